@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plugmart.operators.joins import join_on
+
 _EXAMPLES_SHOWN = 10
 
 
@@ -31,8 +33,10 @@ def expect_none(violations: DataFrame, problem: str) -> None:
 
 
 def expect_unique(rows: DataFrame, keys: Sequence[str] | None, table: str) -> None:
-    """Fail if a key, or without keys a whole row, occurs twice."""
-    expect_none(repeated_keys(rows, keys), f"{table} repeats keys")
+    """Fail if a key, or without keys a whole row, occurs twice, showing rows that hold such keys."""
+    repeated = repeated_keys(rows, keys)
+    if not repeated.isEmpty():
+        expect_none(join_on(repeated, rows, keys or rows.columns), f"{table} repeats keys")
 
 
 def expect_members(facts: DataFrame, dimension: DataFrame, key: str, table: str) -> None:

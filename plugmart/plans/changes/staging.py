@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plugmart.operators.latest import latest
 from plugmart.operators.quality import expect_count
 from plugmart.plans.changes.feed import CHANGE_ORDER, is_delete, pending_loads
-from plugmart.schemas import VEHICLE_ID
+from plugmart.schemas import CHANGES, VEHICLE_ID
 from plugmart.storage.parts import PartedTable
 from plugmart.storage.warehouse import Warehouse
 
@@ -38,7 +39,7 @@ def stage_transient(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
         staged = warehouse.overwrite(TRANSIENT, load.rows)
         expect_count(staged.count(), load.row_count, f"{TRANSIENT} for {load.label}")
         audit.add(load.label, _audit(staged))
-    return audit.read_as(_audit(changes))
+    return audit.read_as(_audit(changes).schema)
 
 
 def persistent_staging(warehouse: Warehouse) -> PartedTable:
@@ -54,7 +55,7 @@ def stage_persistent(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     staging = persistent_staging(warehouse)
     for load in pending_loads(changes, staging.ledger):
         staging.add(load.label, load.rows.distinct())
-    return staging.read_as(changes)
+    return staging.read_as(changes.schema)
 
 
 def backfill_staging(warehouse: Warehouse, changes: DataFrame) -> None:
@@ -70,4 +71,4 @@ def compact_staging(warehouse: Warehouse, recent_loads: int = 3) -> DataFrame:
     if older:
         staging.rewrite(older, lambda rows: latest(rows.dropna(subset=VEHICLE_ID), [VEHICLE_ID], CHANGE_ORDER))
     compacted = F.col("load_date").cast("string").isin(older)
-    return staging.read().withColumn("tier", F.when(compacted, "compacted").otherwise("recent"))
+    return staging.read_as(StructType.fromDDL(CHANGES)).withColumn("tier", F.when(compacted, "compacted").otherwise("recent"))

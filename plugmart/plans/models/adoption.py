@@ -40,7 +40,10 @@ def net_additions(prior: DataFrame, current: DataFrame, changes: DataFrame) -> D
     A vehicle enters when its record was created and moves when it was last edited. The exports do not say
     when one retired, so retirements are spread evenly between a vehicle's last edit and the current export.
     """
-    exported = F.lit(current.agg(F.max(_month("updated_at"))).first()[0]).cast("date")
+    # A mistyped time must not move the end of the history: nothing is later than the load that follows it.
+    before_load = F.trunc(F.date_sub("load_date", 1), "month")
+    bounds = current.agg(F.max(_month("updated_at")).alias("month")).union(changes.agg(F.min(before_load)))
+    exported = F.lit(bounds.agg(F.min("month")).first()[0]).cast("date")
     before, after = F.col("prior"), F.col("current")
     first_known, last_seen = F.coalesce(before, after), _month(before["updated_at"])
     unseen_months = F.greatest(F.months_between(exported, last_seen).cast("int"), F.lit(1))
@@ -57,13 +60,14 @@ def net_additions(prior: DataFrame, current: DataFrame, changes: DataFrame) -> D
             )
         )
     )
-    changed = F.trunc(F.to_date("changed_at"), "month")
+    changed = F.least(F.trunc(F.to_date("changed_at"), "month"), changes.agg(F.max(before_load)).scalar())
     since_export = (
         transitions(current, changes, COUNTY)
         .where(F.col("changed_at").isNotNull())
         .select(F.inline(F.array_compact(F.array(_move(F.col("before"), changed, -1), _move(F.col("after"), changed, 1)))))
     )
-    return between_exports.union(since_export).groupBy(*COUNTY, "month").agg(F.sum("added").alias("added"))
+    not_later = F.when(F.col("month") > exported, exported).otherwise(F.col("month"))
+    return between_exports.withColumn("month", not_later).union(since_export).groupBy(*COUNTY, "month").agg(F.sum("added").alias("added"))
 
 
 def _smoothed(history: Column, smoothing: Column) -> Column:

@@ -8,6 +8,12 @@ def _resolve(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.exists(location)
+
+
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When the file was last written, in epoch milliseconds; None if it does not exist."""
     file_system, location = _resolve(spark, path)

@@ -37,13 +37,18 @@ class KeyedTable:
         self.max_parts = max_parts
         self.path = warehouse.path(table)
         self.ledger = Ledger(self.spark, self.path)
-        self.buckets = self._bucket_count()
+        # The schema and the bucket count, as a file without rows in a folder that is named for the count.
+        self._layout = f"{self.path}/_layout"
+        recorded = folders.names_in(self.spark, self._layout)
+        wanted = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism
+        self.buckets = int(recorded[0] if recorded else wanted)
         if self.ledger.labels:
-            self._register(self.spark.read.parquet(self._folder(_live(self.ledger.labels)[0])))
+            self._register(self.spark.read.parquet(f"{self._layout}/{self.buckets}"))
 
     def start(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, unless the table has been started before."""
         if not self.ledger.labels:
+            rows.where(F.lit(False)).write.parquet(f"{self._layout}/{self.buckets}", mode="overwrite")
             self._register(rows)
             self._write_snapshot(rows.repartition(self.buckets, *self.keys))
 
@@ -75,7 +80,10 @@ class KeyedTable:
     def snapshot(self) -> DataFrame:
         """Compact the table and return that snapshot's plain files, which later merges leave alone."""
         self.compact()
-        return self.spark.read.schema(self.read().schema).parquet(self._folder(self.ledger.labels[-1]))
+        folder, stored = f"{self.path}/{_PART}={self.ledger.labels[-1]}", self.read()
+        if not folders.exists(self.spark, folder):
+            return stored.where(F.lit(False))
+        return self.spark.read.schema(stored.schema).parquet(folder)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The newest rows of the keys that occur in ``wanted``."""
@@ -102,14 +110,8 @@ class KeyedTable:
     def _parts(self, labels: list[str]) -> DataFrame:
         return self.spark.table(self.table).where(F.col(_PART).isin(labels)).drop(_PART)
 
-    def _folder(self, label: str) -> str:
-        return f"{self.path}/{_PART}={checked_label(label)}"
-
     def _write_snapshot(self, rows: DataFrame) -> None:
-        label = f"{_SNAPSHOT}{len(self.ledger.labels)}"
-        # An insert of no rows writes no file, and an empty snapshot must still tell a restart its schema.
-        rows.where(F.lit(False)).write.parquet(self._folder(label), mode="overwrite")
-        self._write(label, rows)
+        self._write(f"{_SNAPSHOT}{len(self.ledger.labels)}", rows)
 
     def _write(self, label: str, rows: DataFrame) -> None:
         labelled = rows.withColumn(_PART, F.lit(checked_label(label)))
@@ -124,16 +126,6 @@ class KeyedTable:
         self.warehouse.register(self.table, rows.schema.toNullable().add(_PART, "string"), layout)
         add_partitions(self.spark, self.table, _PART, self.ledger.labels)
 
-    def _bucket_count(self) -> int:
-        """The count that the table was created with: the setting's, or else one bucket per core."""
-        folder = f"{self.path}/_buckets"
-        recorded = folders.names_in(self.spark, folder)
-        if recorded:
-            return int(recorded[0])
-        count = int(self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism)
-        folders.create_marker(self.spark, f"{folder}/{count}")
-        return count
-
 
 def _live(labels: list[str]) -> list[str]:
     """The last snapshot and the parts after it."""

@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plugmart.storage import folders
 from plugmart.storage.warehouse import Warehouse
@@ -105,9 +106,9 @@ class PartedTable:
         reader = self.spark.read.schema(self._schema).option("basePath", self.path)
         return reader.parquet(*[self.folder(label) for label in labels])
 
-    def read_as(self, shape: DataFrame) -> DataFrame:
-        """All finished rows with the columns of ``shape``; no rows while there is no part."""
-        return self.read().select(*shape.columns) if self.ledger.labels else shape.where(F.lit(False))
+    def read_as(self, schema: StructType) -> DataFrame:
+        """All finished rows with the columns of the schema; no rows while there is no part."""
+        return self.read().select(*schema.names) if self.ledger.labels else self.spark.createDataFrame([], schema)
 
     def read_last(self) -> DataFrame:
         """The part that finished last, for tables in which each part is a whole new version."""
