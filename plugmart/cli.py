@@ -41,8 +41,9 @@ _STREAMS_AFTER_EXPORT = {"change-facts": loaders.ChangeFacts, "county-fleet": lo
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    read_exports = files.export_lines if arguments.by_line else files.export_files
     options = LoadOptions(
-        exports=files.export_files(spark, arguments.exports),
+        exports=read_exports(spark, arguments.exports),
         sales_files=files.sales_files(spark, arguments.sales),
         warehouse_root=arguments.warehouse,
         first_day=arguments.first_day,
@@ -116,7 +117,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--first-day", type=date.fromisoformat, default=calendar.FIRST_DAY, help="of the calendar")
     load.add_argument("--last-day", type=date.fromisoformat, default=calendar.LAST_DAY, help="of the calendar")
     load.add_argument("--iso-year", action="store_true", help="key weeks by ISO year instead of calendar year")
-    load.add_argument("--by-name", action="store_true", help="bind values through each document's column list")
+    reading = load.add_mutually_exclusive_group()
+    reading.add_argument("--by-name", action="store_true", help="bind values through each document's column list")
+    reading.add_argument("--by-line", action="store_true", help="split huge documents that have one record per line")
     load.add_argument("--resume", action="store_true", help="keep the tables that an interrupted run finished")
     load.set_defaults(action=_load)
 
@@ -133,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--inbox", required=True, help="the folder in which documents or changes arrive")
     stream.add_argument("--warehouse", required=True, help="where the tables and the stream's progress are stored")
     stream.add_argument("--data", help="the folder of input tables, for streams that start from the full export")
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; by default catch up and stop")
+    stream.add_argument("--every", help="run on at this interval, such as '5 minutes'; else catch up and stop")
     stream.add_argument("--batch-bytes", type=int, help="about how much input one batch takes at most")
     stream.set_defaults(action=_stream)
 

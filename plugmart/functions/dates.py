@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86_400
 
-# English ordinal endings, by the days of the month that take them; all other days take "th".
-_DAY_SUFFIXES = {"st": (1, 21, 31), "nd": (2, 22), "rd": (3, 23)}
+# English ordinal endings: the usual one, and those after a last digit of 1, 2 and 3.
+_ORDINAL_ENDINGS = ("th", "st", "nd", "rd")
 
 
 def epoch_date(seconds: Column | str) -> Column:
@@ -27,8 +27,9 @@ def is_weekend(date: Column | str) -> Column:
 
 def day_suffix(date: Column | str) -> Column:
     """The ending of the day's ordinal, as in 1st, 22nd and 13th."""
-    special = {day: suffix for suffix, days in _DAY_SUFFIXES.items() for day in days}
-    return F.element_at(F.lit([special.get(day, "th") for day in range(1, 32)]), F.dayofmonth(date))
+    day = F.dayofmonth(date)
+    in_the_teens = day.between(11, 19)
+    return F.get(F.lit(list(_ORDINAL_ENDINGS)), F.when(in_the_teens | (day % 10 > 3), 0).otherwise(day % 10))
 
 
 def date_attributes(date: Column | str) -> dict[str, Column]:

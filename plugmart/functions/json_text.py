@@ -36,3 +36,8 @@ def as_written(value: Column) -> Column:
     """A text value from ``parse_object``, with the numbers in it spelled as in the source."""
     restored = F.regexp_replace(value, f'"?{_MARK}([-+.0-9eE]++){_MARK}"?', "$1")
     return F.when(value.contains(_MARK), restored).otherwise(value)
+
+
+def all_as_written(values: Column) -> Column:
+    """``as_written`` for a column of arrays. Most hold no such number, and are passed on without a look at each."""
+    return F.when(F.concat_ws("", values).contains(_MARK), F.transform(values, as_written)).otherwise(values)

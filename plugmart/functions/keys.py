@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 
 def _spelled_out(columns: tuple[str, ...]) -> Column:
     """One text per combination of values: lengths mark where fields end, and null differs from empty."""
-    texts = [F.col(name).cast("string") for name in columns]
-    fields = [F.coalesce(F.concat(F.octet_length(text), F.lit(":"), text), F.lit("-")) for text in texts]
-    return F.concat(*fields)
+    fields = [f"coalesce(concat(octet_length(string(`{name}`)), ':', `{name}`), '-')" for name in columns]
+    return F.expr(f"concat({', '.join(fields)})")
 
 
 def surrogate_key(*columns: str) -> Column:

@@ -11,6 +11,8 @@ from plugmart.functions.dates import date_attributes, date_key
 FIRST_DAY = date(2020, 1, 1)
 LAST_DAY = date(2030, 1, 1)
 
+WEEK_KEY = ("year", "week_of_year")
+
 _WEEK_ATTRIBUTES = ("date_key", "month", "month_name", "quarter", "week_of_month")
 _DAYS_PER_TASK = 100_000
 

@@ -21,10 +21,10 @@ def connected_components(edges: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
     the graph by a constant factor per pass, so even one long chain takes logarithmically many passes.
     """
     leaders_by_pass = []
+    best = F.min(F.struct("rank", "leader"))["leader"].alias("component")
     for seed in count():
         stars = materialize(_chunk_leaders(edges, seed, chunk_edges), "stars")
-        chosen = stars.groupBy("node").agg(F.min(F.struct("rank", "leader")).alias("best"), F.count("*").alias("chunks"))
-        leaders = materialize(chosen.select("node", F.col("best.leader").alias("component"), "chunks"), "leaders")
+        leaders = materialize(stars.groupBy("node").agg(best, F.count("*").alias("chunks")), "leaders")
         leaders_by_pass.append(leaders.drop("chunks"))
         if leaders.where(F.col("chunks") > 1).isEmpty():
             break
@@ -89,14 +89,18 @@ def linked_groups(rows: DataFrame, member: str, link: str, weight: Column | int
     """
     links = materialize(
         rows.groupBy(link).agg(
-            F.min(member).alias("anchor"), (F.min(member) != F.max(member)).alias("shared"), F.sum(F.lit(weight)).alias("weight")
+            F.min(member).alias("anchor"),
+            (F.min(member) != F.max(member)).alias("shared"),
+            F.sum(F.lit(weight)).alias("weight"),
         ),
         "links",
     )
     shared = lookup(rows.select(member, link), links.where("shared").select(link, "anchor"), [link], "inner")
     edges = shared.where(F.col(member) != F.col("anchor")).select("anchor", member).distinct().toDF("a", "b")
     components = connected_components(edges).toDF(member, "component")
-    anchored = links.groupBy(F.col("anchor").alias(member)).agg(F.count("*").alias("links"), F.sum("weight").alias("weight"))
+    anchored = links.groupBy(F.col("anchor").alias(member)).agg(
+        F.count("*").alias("links"), F.sum("weight").alias("weight")
+    )
     groups = materialize(
         components.join(anchored, member, "left")
         .groupBy("component")

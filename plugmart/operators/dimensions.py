@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugmart.functions.keys import surrogate_key
+from plugmart.parallel import shuffle_tasks
 
 
 @dataclass(frozen=True)
@@ -29,14 +30,14 @@ class Dimension:
         return rows.select(*self.attributes).distinct().select(self.key_column(), *self.attributes)
 
 
-def with_serial_keys(members: DataFrame, attributes: Sequence[str], key: str, after: Column) -> DataFrame:
-    """Give distinct members unique integer keys above ``after``, without sorting them in one task.
+def with_serial_keys(members: DataFrame, key: str, per: Sequence[str] = ()) -> DataFrame:
+    """Give distinct members positive integer keys, unique ``per`` group, without sorting a group in one task.
 
     Members are hashed into lanes, and of n lanes, lane i hands out every n-th number from i on. Lanes are
     about equally long, so few numbers are skipped, and a retried task hands out the same ones.
     """
-    lanes = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    place = F.row_number().over(Window.partitionBy("lane").orderBy(*attributes)).cast("long")
-    return members.withColumn("lane", F.pmod(F.xxhash64(*attributes), F.lit(lanes))).select(
-        (after + (place - 1) * lanes + F.col("lane") + 1).alias(key), *members.columns
+    lanes = shuffle_tasks(members.sparkSession)
+    place = F.row_number().over(Window.partitionBy(*per, "lane").orderBy(*members.columns)).cast("long")
+    return members.withColumn("lane", F.pmod(F.xxhash64(*members.columns), F.lit(lanes))).select(
+        ((place - 1) * lanes + F.col("lane") + 1).alias(key), *members.columns
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugmart.operators.skew import HEAVY_ROWS, is_heavy
+from plugmart.parallel import shuffle_tasks
 
 BROADCAST_BYTES = 32 << 20
 
@@ -14,7 +15,7 @@ _SALT = "_salt"
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join on columns of the same names, with nulls matching nulls."""
+    """An inner, left or anti join on columns of the same names, with nulls matching nulls."""
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
@@ -35,7 +36,7 @@ def lookup(
     """
     if _size_in_bytes(table) <= broadcast_bytes:
         return join_on(rows, F.broadcast(table), keys, how)
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ways = shuffle_tasks(rows.sparkSession)
     heavy = is_heavy(rows, keys, heavy_rows)
     # The partition number spreads even exact copies, and unlike a random salt it is the same on a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(ways))

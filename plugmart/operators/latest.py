@@ -1,8 +1,8 @@
 """The newest row of each key."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -12,5 +12,9 @@ def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFr
     This is an aggregate, not a window: each task sends on one row per key, however many the key has.
     """
     others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(F.struct(*others), F.struct(*order)).alias("winner"))
-    return winners.select(*keys, "winner.*").select(*rows.columns)
+    winners = rows.groupBy(*keys).agg(F.max_by(_struct(others), _struct(order)).alias("winner"))
+    return winners.selectExpr(*[f"`{name}`" if name in keys else f"winner.`{name}`" for name in rows.columns])
+
+
+def _struct(names: Iterable[str]) -> Column:
+    return F.expr(f"struct({', '.join(f'`{name}`' for name in names)})")

@@ -1,11 +1,13 @@
 """Counting what lies within a distance of every point on the globe, without a row per pair of points.
 
-Points become vectors in space, where the date line and the poles are nothing special. They are packed
-into small blocks of close neighbours, each with a bounding box. Two blocks whose boxes are wholly within
-reach of each other just exchange their totals, and only the blocks on the rim are compared in detail.
+Points become vectors in space, where the date line and the poles are nothing special. Close neighbours are
+packed into small blocks, and in crowded places blocks into ever larger bundles, each with a bounding box.
+Two boxes that are wholly within reach of each other just exchange their totals. Only those on the rim are
+opened, down to the blocks, whose points are then compared. The counts are exact.
 """
 
 import math
+from functools import reduce
 from itertools import product
 
 import numpy as np
@@ -13,52 +15,55 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plugmart.parallel import cores
 from plugmart.storage.scratch import materialize
 
 EARTH_RADIUS_KM = 6371.0
 BLOCK_POINTS = 512
+BUNDLE_BOXES = 16
 
 _AXES = ("x", "y", "z")
-_CELL = [f"cell_{axis}" for axis in _AXES]
-_ORDER_BITS = 8
+_CUBE = [f"cube_{axis}" for axis in _AXES]
+_CURVE_BITS = 16
 
 
-def neighbours_within(points: DataFrame, weight: str, radius_km: float, block_points: int = BLOCK_POINTS) -> DataFrame:
+def neighbours_within(
+    points: DataFrame, weight: str, radius_km: float, block_points: int = BLOCK_POINTS, bundle_boxes: int = BUNDLE_BOXES
+) -> DataFrame:
     """Add ``nearby_points`` and ``nearby_weight``: the rows at most the radius away, the row itself included.
 
-    Rows have ``longitude`` and ``latitude`` in degrees, and distance is along a great circle.
+    Rows have ``longitude`` and ``latitude`` in degrees and an integer weight. Distance is along a great circle.
     """
     if radius_km <= 0:
         raise ValueError("The radius must be positive.")
     reach = 2 * EARTH_RADIUS_KM * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
-    placed = materialize(_in_blocks(points, reach, block_points), "points")
-    blocks = materialize(
-        placed.groupBy("block", *_CELL).agg(
-            F.array(*[F.min(axis) for axis in _AXES]).alias("low"),
-            F.array(*[F.max(axis) for axis in _AXES]).alias("high"),
-            F.count("*").alias("size"),
-            F.sum(weight).alias("total"),
-            F.collect_list(F.struct("point", *_AXES, F.col(weight).alias("weight"))).alias("points"),
-        ),
-        "blocks",
-    )
-    pairs = _block_pairs(blocks.drop("points"), reach)
-    from_whole = (
-        pairs.where("whole")
-        .groupBy("block")
-        .agg(F.sum("other_size").alias("nearby_points"), F.sum("other_total").alias("nearby_weight"))
-        .join(placed.select("block", "point"), "block")
-        .drop("block")
-    )
-    counts = (
-        from_whole.unionByName(_compare_points(pairs.where(~F.col("whole")), blocks, reach))
-        .groupBy("point")
-        .agg(F.sum("nearby_points").alias("nearby_points"), F.sum("nearby_weight").alias("nearby_weight"))
+    placed = materialize(_along_curve(points, reach, block_points), "points")
+    blocks = materialize(_blocks(placed, weight), "blocks")
+    most_in_a_cube = blocks.groupBy(*_CUBE).count().agg(F.max("count")).first()[0] or 1
+    span = bundle_boxes ** int(math.log(most_in_a_cube, bundle_boxes))
+
+    pairs = _within_reach(_adjoining(_boxes(blocks, span, bundle_boxes)), reach)
+    credits = [_whole_totals(pairs, blocks, span)]
+    while span > 1:
+        span //= bundle_boxes
+        pairs = _within_reach(_opened(pairs, _boxes(blocks, span, bundle_boxes)), reach)
+        credits.append(_whole_totals(pairs, blocks, span))
+
+    sums = [F.sum(name).alias(name) for name in ("nearby_points", "nearby_weight")]
+    by_block = reduce(DataFrame.union, credits).groupBy(*_CUBE, "block").agg(*sums)
+    by_point = _compare_points(pairs, blocks, reach).groupBy("point").agg(*sums)
+    return (
+        placed.join(by_block.alias("whole"), [*_CUBE, "block"], "left")
+        .join(by_point.alias("rim"), "point", "left")
+        .select(
+            *points.columns,
+            (F.zeroifnull("whole.nearby_points") + F.zeroifnull("rim.nearby_points")).alias("nearby_points"),
+            (F.zeroifnull("whole.nearby_weight") + F.zeroifnull("rim.nearby_weight")).alias("nearby_weight"),
+        )
     )
-    return placed.join(counts, "point").select(*points.columns, "nearby_points", "nearby_weight")
 
 
-def _in_blocks(points: DataFrame, reach: float, block_points: int) -> DataFrame:
+def _along_curve(points: DataFrame, reach: float, block_points: int) -> DataFrame:
     """Number the points along a Z-order curve in cubes as wide as the reach, and cut that line into blocks."""
     longitude, latitude = F.radians("longitude"), F.radians("latitude")
     vectors = {
@@ -66,67 +71,116 @@ def _in_blocks(points: DataFrame, reach: float, block_points: int) -> DataFrame:
         "y": F.cos(latitude) * F.sin(longitude) * EARTH_RADIUS_KM,
         "z": F.sin(latitude) * EARTH_RADIUS_KM,
     }
-    steps = {f"step_{axis}": F.floor(F.col(axis) / reach * (1 << _ORDER_BITS)) for axis in _AXES}
-    cells = {cell: F.shiftright(step, _ORDER_BITS) for cell, step in zip(_CELL, steps)}
+    steps = {f"step_{axis}": F.floor(F.col(axis) / reach * (1 << _CURVE_BITS)) for axis in _AXES}
+    cubes = {cube: F.shiftright(step, _CURVE_BITS) for cube, step in zip(_CUBE, steps)}
     interleaved = [
-        f"shiftleft({step} & {1 << bit}, {2 * bit + lane})" for lane, step in enumerate(steps) for bit in range(_ORDER_BITS)
+        f"shiftleft({step} & {1 << bit}, {2 * bit + lane})"
+        for lane, step in enumerate(steps)
+        for bit in range(_CURVE_BITS)
     ]
-    line = [*_CELL, "curve", *points.columns]
+    line = [*_CUBE, "curve", *points.columns]
     return (
         points.withColumns(vectors)
         .withColumns(steps)
-        .withColumns({**cells, "curve": F.expr(" + ".join(interleaved))})
+        .withColumns({**cubes, "curve": F.expr(" | ".join(interleaved))})
         .repartitionByRange(*line)
         .sortWithinPartitions(*line)
         .withColumn("point", F.monotonically_increasing_id())
-        .withColumn("block", F.concat_ws(" ", *_CELL, F.expr(f"point div {block_points:d}")))
+        .withColumn("block", F.expr(f"point div {block_points:d}"))
         .drop("curve", *steps)
     )
 
 
-def _block_pairs(boxes: DataFrame, reach: float) -> DataFrame:
-    """Blocks of adjoining cubes that may hold points within reach; ``whole`` if all their points are."""
+def _blocks(placed: DataFrame, weight: str) -> DataFrame:
+    return placed.groupBy(*_CUBE, "block").agg(
+        *[F.min(axis).alias(f"low_{axis}") for axis in _AXES],
+        *[F.max(axis).alias(f"high_{axis}") for axis in _AXES],
+        F.count("*").alias("size"),
+        F.sum(weight).alias("total"),
+        F.collect_list(F.struct("point", *_AXES, F.col(weight).alias("weight"))).alias("points"),
+    )
+
+
+def _box(span: int) -> Column:
+    """The name of the box that holds a block, among the boxes that span so many consecutive blocks of a cube."""
+    return F.concat_ws(" ", *_CUBE, F.expr(f"block div {span:d}"))
+
+
+def _boxes(blocks: DataFrame, span: int, bundle_boxes: int) -> DataFrame:
+    return blocks.groupBy(_box(span).alias("box"), _box(span * bundle_boxes).alias("bundle"), *_CUBE).agg(
+        *[F.min(f"low_{axis}").alias(f"low_{axis}") for axis in _AXES],
+        *[F.max(f"high_{axis}").alias(f"high_{axis}") for axis in _AXES],
+        F.sum("size").alias("size"),
+        F.sum("total").alias("total"),
+    )
+
+
+def _as_other(rows: DataFrame) -> DataFrame:
+    return rows.toDF(*[f"other_{name}" for name in rows.columns])
+
+
+def _adjoining(boxes: DataFrame) -> DataFrame:
+    """Each of the few boxes of a cube beside those of its own cube and the 26 around it."""
     offsets = ", ".join(f"array{offset}" for offset in product((-1, 0, 1), repeat=len(_AXES)))
-    around = boxes.withColumn("offset", F.explode(F.expr(f"array({offsets})")))
-    others = boxes.toDF(*[f"other_{name}" for name in boxes.columns])
-    adjoining = [F.col(cell) + F.col("offset")[axis] == F.col(f"other_{cell}") for axis, cell in enumerate(_CELL)]
+    beside = " and ".join(f"{cube} + step[{axis}] = other_{cube}" for axis, cube in enumerate(_CUBE))
+    return boxes.selectExpr("*", f"explode(array({offsets})) as step").join(_as_other(boxes), F.expr(beside))
+
+
+def _rim(pairs: DataFrame) -> DataFrame:
+    """The pairs that need a closer look. Each is a few bytes but much work, so all cores get a share."""
+    return pairs.where(~F.col("whole")).select("box", "other_box").repartition(cores(pairs.sparkSession), "other_box")
+
+
+def _opened(pairs: DataFrame, smaller_boxes: DataFrame) -> DataFrame:
+    """Each pair of bundles on the rim as the pairs of the boxes in them."""
+    bundles = _rim(pairs).toDF("bundle", "other_bundle")
+    return bundles.join(_as_other(smaller_boxes), "other_bundle").join(smaller_boxes, "bundle")
+
 
-    def squared_span(near: str, far: str) -> Column:
-        spans = [
-            F.greatest(F.col(near)[axis] - F.col(f"other_{far}")[axis], F.col(f"other_{near}")[axis] - F.col(far)[axis])
-            for axis in range(len(_AXES))
-        ]
-        return sum(F.greatest(span, F.lit(0.0)) ** 2 for span in spans)
+def _within_reach(pairs: DataFrame, reach: float) -> DataFrame:
+    """The pairs of boxes that may hold points within reach of each other; ``whole`` if all their points are."""
 
+    def reaches(one: str, other: str) -> Column:
+        gaps = [f"greatest({one}_{a} - other_{other}_{a}, other_{one}_{a} - {other}_{a}, 0)" for a in _AXES]
+        return F.expr(" + ".join(f"pow({gap}, 2)" for gap in gaps)) <= reach**2
+
+    near = pairs.where(reaches("low", "high")).withColumn("whole", reaches("high", "low"))
+    return materialize(near.select("box", "other_box", "other_size", "other_total", "whole"), "boxes")
+
+
+def _whole_totals(pairs: DataFrame, blocks: DataFrame, span: int) -> DataFrame:
+    """For each block, the points and weight of the boxes that are wholly within reach of the box that holds it."""
     return (
-        around.join(others, adjoining)
-        .where(squared_span("low", "high") <= reach**2)
-        .select("block", "other_block", "other_size", "other_total", (squared_span("high", "low") <= reach**2).alias("whole"))
+        pairs.where("whole")
+        .groupBy("box")
+        .agg(F.sum("other_size").alias("nearby_points"), F.sum("other_total").alias("nearby_weight"))
+        .join(blocks.withColumn("box", _box(span)), "box")
+        .select(*_CUBE, "block", "nearby_points", "nearby_weight")
     )
 
 
 def _compare_points(pairs: DataFrame, blocks: DataFrame, reach: float) -> DataFrame:
-    """For each point of a pair's first block, the number and weight of the second's points within reach."""
+    """For each point of a rim pair's first block, the number and weight of the second's points within reach."""
 
     def count_near(batches):
         for batch in batches:
-            found = []
+            found = {}
             for pair in batch.itertuples():
-                apart = (pair.x[:, None] - pair.other_x) ** 2
-                apart += (pair.y[:, None] - pair.other_y) ** 2
-                apart += (pair.z[:, None] - pair.other_z) ** 2
-                near = apart <= reach**2
-                found.append(np.column_stack([pair.point, near.sum(axis=1), near @ pair.other_weight]))
-            counts = pd.DataFrame(np.concatenate(found), columns=["point", "nearby_points", "nearby_weight"])
-            yield counts.groupby("point", as_index=False).sum()
-
-    own = blocks.select("block", *[F.col("points")[name].alias(name) for name in ("point", *_AXES)])
-    other = blocks.select(
-        F.col("block").alias("other_block"),
-        *[F.col("points")[name].alias(f"other_{name}") for name in ("weight", *_AXES)],
-    )
-    # A pair is a few bytes but much work, so the number of tasks must not follow from the bytes.
-    tasks = pairs.sparkSession.sparkContext.defaultParallelism
-    spread = pairs.select("block", "other_block").join(other, "other_block").repartition(tasks, "block")
-    detailed = spread.join(own, "block").drop("block", "other_block")
-    return detailed.mapInPandas(count_near, "point long, nearby_points long, nearby_weight long")
+                origin = np.array([[pair.x[0]], [pair.y[0]], [pair.z[0]]])
+                own = np.array([pair.x, pair.y, pair.z]) - origin
+                other = np.array([pair.other_x, pair.other_y, pair.other_z]) - origin
+                apart = own.T @ (-2 * other)
+                apart += (other**2).sum(axis=0)
+                near = apart <= (reach**2 - (own**2).sum(axis=0))[:, None]
+                totals = near @ np.array([np.ones(len(pair.other_x)), pair.other_weight]).T
+                _, so_far = found.get(pair.box, (None, 0))
+                found[pair.box] = pair.point, so_far + totals.astype(np.int64)
+            counts = np.concatenate([np.column_stack(block) for block in found.values()])
+            yield pd.DataFrame(counts, columns=["point", "nearby_points", "nearby_weight"])
+
+    named = blocks.withColumn("box", _box(1))
+    own_points = named.select("box", *[f"points.{name}" for name in ("point", *_AXES)])
+    other_points = _as_other(named.select("box", *[f"points.{name}" for name in ("weight", *_AXES)]))
+    detailed = _rim(pairs).join(other_points, "other_box").repartition(cores(pairs.sparkSession), "box")
+    compared = detailed.join(own_points, "box")
+    return compared.mapInPandas(count_near, "point long, nearby_points long, nearby_weight long")

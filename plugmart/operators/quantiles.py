@@ -16,8 +16,8 @@ def distribution(
     """Describe each group's non-null 32-bit values: ``known``, ``minimum``, ``maximum``, ``mean``, quantiles.
 
     ``percents`` names the quantiles; each is the smallest value with at least that share at or below it.
-    Rows, each counting ``weight`` times, are first counted by value. The counts are then accumulated within bands of 65,536 values and
-    across those bands, so no window holds more than 65,536 rows, whatever the data.
+    Rows, each counting ``weight`` times, are first counted by value. The counts are then accumulated within
+    bands of 65,536 values and across those bands, so no window holds more than 65,536 rows, whatever the data.
     """
     counts = (
         rows.groupBy(*groups, value)

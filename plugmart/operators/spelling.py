@@ -21,7 +21,9 @@ def similar_names(names: DataFrame, candidates: DataFrame, max_distance: int, sh
     name, candidate = F.col("name"), F.col("candidate")
     none = F.array().cast("array<long>")
     slack = range(-max_distance, max_distance + 1)
-    shifted_pieces = [_pieces(name, F.length(name) + longer, shift, max_distance) for longer in slack for shift in slack]
+    shifted_pieces = [
+        _pieces(name, F.length(name) + longer, shift, max_distance) for longer in slack for shift in slack
+    ]
     sought = F.concat(
         F.when(F.length(name) <= short + max_distance, _deletions(name, max_distance)).otherwise(none),
         F.when(F.length(name) > short - max_distance, F.concat(*shifted_pieces)).otherwise(none),

@@ -3,9 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugmart.functions.evaluation import once
 from plugmart.functions.text import to_int
-from plugmart.schemas import RECORD_FIELDS
 from plugmart.sources import exports, sheets
 from plugmart.storage.scratch import materialize
 
@@ -47,7 +45,7 @@ def reconcile(documents: DataFrame) -> DataFrame:
 
 def layout_drift(documents: DataFrame) -> DataFrame:
     """The fields that a document's own column list lacks, adds, or has at another place than declared."""
-    declared = F.lit(list(RECORD_FIELDS))
+    declared = exports.declared_layout()
 
     def index_in(layout: Column) -> Column:
         return F.nullif(F.array_position(layout, F.col("field_name")).cast("int") - 1, F.lit(-1))
@@ -55,7 +53,7 @@ def layout_drift(documents: DataFrame) -> DataFrame:
     expected, actual = F.col("expected_index"), F.col("actual_index")
     drift = F.when(actual.isNull(), "missing").when(expected.isNull(), "unexpected").otherwise("moved")
     return (
-        documents.select("export_id", once(exports.field_names()).alias("layout"))
+        exports.layouts(documents)
         .where(F.col("layout") != declared)
         .withColumn("field_name", F.explode(F.array_union(declared, F.array_compact("layout"))))
         .withColumns({"expected_index": index_in(declared), "actual_index": index_in(F.col("layout"))})

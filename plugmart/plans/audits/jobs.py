@@ -4,11 +4,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugmart.plans.audits import catalog, documents, records
+from plugmart.plans.audits.rules import Rules, check
 from plugmart.plans.layers import bronze
 from plugmart.sources import exports, tables
 from plugmart.storage.warehouse import Warehouse
 
 
+def input_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check what all other jobs rely on: required columns, unique identifiers, and repeats being true copies."""
+    record = ("sid", "id", "position", "created_at", "updated_at")
+    change = ("change_id", "load_date", "changed_at", "op", *record)
+    export, sales_file = ("export_id", "fetched_at"), ("file_id", "outlet_id", "received_at")
+    return check(
+        [
+            Rules("ev_registration", tables.registrations(spark, data_dir), record, alike="sid"),
+            Rules("ev_registration_prior", tables.prior_registrations(spark, data_dir), record, alike="sid"),
+            Rules("registration_changes", tables.changes(spark, data_dir), change, alike="change_id"),
+            Rules("registration_exports", tables.exports(spark, data_dir), export, unique="export_id"),
+            Rules("dataset_columns", tables.dataset_columns(spark, data_dir), ["dataset_id"]),
+            Rules("ev_sales", tables.sales(spark, data_dir), ["outlet_id"]),
+            Rules("sales_files", tables.sales_files(spark, data_dir), sales_file, unique="file_id"),
+        ]
+    )
+
+
 def record_width_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the records that do not have exactly 28 values, and list them."""
     rejects = bronze.rejected_records(exports.records(tables.exports(spark, data_dir)))

@@ -103,7 +103,8 @@ def profile(rows: DataFrame) -> DataFrame:
 
 def conflicting_places(raw: DataFrame) -> DataFrame:
     """The places under each postal code other than its usual one, with their share of its rows."""
-    places = raw.where(F.col("postal_code") != "").groupBy("postal_code", *_PLACE).agg(F.count("*").alias("registrations"))
+    coded = raw.where(F.col("postal_code") != "")
+    places = coded.groupBy("postal_code", *_PLACE).agg(F.count("*").alias("registrations"))
     nulls_last = [part for name in _PLACE for part in (F.col(name).isNull(), F.col(name))]
     usual = places.groupBy("postal_code").agg(
         F.sum("registrations").alias("total"),

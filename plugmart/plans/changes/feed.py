@@ -5,7 +5,7 @@ follow in the order in which they happened, whenever they were loaded: a delete
 change sets its whole row. Rows with the same ``change_id`` are copies of each other.
 """
 
-from collections.abc import Container, Iterator, Sequence
+from collections.abc import Container, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,12 +19,20 @@ from plugmart.storage.scratch import scratch_path
 RECORD_ORDER = ("updated_at", "sid")
 CHANGE_ORDER = ("changed_at", "change_id")
 
+# The label of the part of a table that comes from the full export, before the parts that loads add.
+START = "start"
+
 
 def is_delete() -> Column:
     """Whether a change removes its vehicle."""
     return F.col("op") == "delete"
 
 
+def change_month() -> Column:
+    """The first day of the month in which a change happened."""
+    return F.trunc(F.to_date("changed_at"), "month")
+
+
 def vehicles(export: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The number of each vehicle in a full export, with the given other fields of its newest record."""
     needed = dict.fromkeys([VEHICLE_ID, *fields, *RECORD_ORDER])
@@ -34,8 +42,8 @@ def vehicles(export: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 def starting_events(export: DataFrame, fields: Sequence[str]) -> DataFrame:
     """The export's vehicles in the shape of ``change_events``. Their null time puts them before any change."""
-    return vehicles(export, fields).withColumns(
-        {"changed_at": F.lit(None).cast("timestamp_ntz"), "change_id": F.lit(None).cast("long"), "deleted": F.lit(False)}
+    return vehicles(export, fields).selectExpr(
+        "*", "cast(null as timestamp_ntz) as changed_at", "cast(null as bigint) as change_id", "false as deleted"
     )
 
 
@@ -58,7 +66,7 @@ class Load:
         return self.load_date.isoformat()
 
 
-def pending_loads(changes: DataFrame, finished: Container[str] = ()) -> Iterator[Load]:
+def pending_loads(changes: DataFrame, finished: Container[str] = ()) -> list[Load]:
     """The loads whose labels are not yet finished, in date order.
 
     Several loads are split into folders in one pass, so that the feed is not scanned again for each.
@@ -71,5 +79,4 @@ def pending_loads(changes: DataFrame, finished: Container[str] = ()) -> Iterator
         path = scratch_path(spark, "loads")
         rows.write.partitionBy("load_date").parquet(path)
         rows = spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
-    for day, size in pending.items():
-        yield Load(day, size, rows.where(F.col("load_date") == day))
+    return [Load(day, size, rows.where(F.col("load_date") == day)) for day, size in pending.items()]

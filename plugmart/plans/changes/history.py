@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 from plugmart.operators.latest import latest
 from plugmart.operators.sequences import Sequences
 from plugmart.operators.skew import HEAVY_ROWS, is_heavy
-from plugmart.plans.changes.feed import CHANGE_ORDER, RECORD_ORDER, change_events, starting_events
+from plugmart.plans.changes.feed import CHANGE_ORDER, RECORD_ORDER, change_events, change_month, starting_events
 from plugmart.schemas import ADDRESS, COUNTY, VEHICLE_ID
 
 ADDRESS_HISTORY = "gold.dim_vehicle_address"
 FLEET_SNAPSHOTS = "gold.fact_fleet_snapshot"
+LIFECYCLES = "gold.fact_vehicle_lifecycle"
 
 _EVENTS = Sequences(VEHICLE_ID, CHANGE_ORDER)
 
 
-def transitions(export: DataFrame, changes: DataFrame, fields: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+def transitions(
+    export: DataFrame, changes: DataFrame, fields: Sequence[str], heavy_rows: int = HEAVY_ROWS
+) -> DataFrame:
     """The events that alter a vehicle's fields: ``before`` and ``after`` hold them, or null while it is absent."""
     events = starting_events(export, fields).unionByName(change_events(changes, fields).distinct())
     states = events.select(VEHICLE_ID, *CHANGE_ORDER, F.when(~F.col("deleted"), F.struct(*fields)).alias("after"))
@@ -42,9 +45,32 @@ def address_history(export: DataFrame, changes: DataFrame, heavy_rows: int = HEA
     )
 
 
+def lifecycles(export: DataFrame, changes: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """The accumulating snapshot fact: when each vehicle entered, last moved and retired, and how often.
+
+    ``entered_at`` is null for a vehicle of the export, and ``retired_at`` for one that is on the road now.
+    A move is a change of address, and a return is an entry after a retirement.
+    """
+    at, entered, left = F.col("changed_at"), F.col("before").isNull(), F.col("after").isNull()
+    moved = ~entered & ~left
+    entries = F.count_if(entered)
+    return (
+        transitions(export, changes, ADDRESS, heavy_rows)
+        .groupBy(VEHICLE_ID)
+        .agg(
+            F.when(F.every(at.isNotNull()), F.min(at)).alias("entered_at"),
+            F.count_if(moved).alias("moves"),
+            F.max(F.when(moved, at)).alias("last_moved_at"),
+            (entries - 1).alias("returns"),
+            F.when(F.count_if(left) == entries, F.max(at)).alias("retired_at"),
+        )
+    )
+
+
 def moves_between_counties(export: DataFrame, changes: DataFrame, heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """Per origin and destination: moves, the vehicles that made them, and moves less those the other way."""
-    ends = [F.col(side)[name].alias(f"{end}_{name}") for end, side in (("from", "before"), ("to", "after")) for name in COUNTY]
+    sides = {"from": "before", "to": "after"}
+    ends = [F.col(side)[name].alias(f"{end}_{name}") for end, side in sides.items() for name in COUNTY]
     moves = transitions(export, changes, COUNTY, heavy_rows).select(VEHICLE_ID, *ends).dropna()
     origin, destination = (F.array(f"{end}_state", f"{end}_county") for end in ("from", "to"))
     both_ways = Window.partitionBy(F.least(origin, destination), F.greatest(origin, destination))
@@ -76,13 +102,14 @@ def month_end_counts(export: DataFrame, changes: DataFrame, groups: Sequence[str
     Only a vehicle's last change of each month matters, which bounds its window by the number of months.
     Equal stays are counted together before they are spread over the months that they last.
     """
-    month = F.trunc(F.to_date("changed_at"), "month")
+    month = change_month()
     first, last = (F.lit(bound).cast("date") for bound in changes.agg(F.min(month), F.max(month)).first())
     monthly = latest(change_events(changes, groups).withColumn("month", month), [VEHICLE_ID, "month"], CHANGE_ORDER)
     events = monthly.unionByName(starting_events(export, groups), allowMissingColumns=True)
     next_month = F.lead("month").over(Window.partitionBy(VEHICLE_ID).orderBy("month"))
     return (
-        events.withColumns({"since": F.coalesce("month", first), "until": F.coalesce(F.add_months(next_month, -1), last)})
+        events.withColumn("since", F.coalesce("month", first))
+        .withColumn("until", F.coalesce(F.add_months(next_month, -1), last))
         .where(~F.col("deleted") & (F.col("since") <= F.col("until")))
         .groupBy(*groups, "since", "until")
         .count()

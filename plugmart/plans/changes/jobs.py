@@ -4,7 +4,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plugmart.plans.changes import history, merges, restatements, snapshots, staging
+from plugmart.plans.changes import counts, history, merges, restatements, snapshots, staging
 from plugmart.schemas import ADDRESS, MAKE_MODEL, VEHICLE_ID
 from plugmart.sources import tables
 from plugmart.storage.warehouse import Warehouse
@@ -23,6 +23,11 @@ def transient_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.stage_transient(Warehouse.of(spark), tables.changes(spark, data_dir))
 
 
+def persistent_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each new load to a staging table that keeps all history, exactly once."""
+    return staging.stage_persistent(Warehouse.of(spark), tables.changes(spark, data_dir))
+
+
 def staging_compaction(spark: SparkSession, data_dir: str, recent_loads: int = 3) -> DataFrame:
     """Stage all loads, then reduce the older ones to each vehicle's last change."""
     warehouse = Warehouse.of(spark)
@@ -38,7 +43,7 @@ def registration_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fleet_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the stored count of vehicles per make current from each load's net effect."""
-    return merges.refresh_make_summary(Warehouse.of(spark), *_export_and_changes(spark, data_dir))
+    return counts.refresh_make_summary(Warehouse.of(spark), *_export_and_changes(spark, data_dir))
 
 
 def dim_address_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,6 +68,12 @@ def registration_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.of(spark).overwrite(history.ADDRESS_HISTORY, versions)
 
 
+def vehicle_lifecycle_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one row per vehicle ever registered, with the milestones of its life: entry, moves and retirement."""
+    lives = history.lifecycles(*_export_and_changes(spark, data_dir))
+    return Warehouse.of(spark).overwrite(history.LIFECYCLES, lives)
+
+
 def registrations_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2025, 1, 1), known_after: date = date(2025, 2, 1)
 ) -> DataFrame:
@@ -73,8 +84,8 @@ def registrations_as_of(
 
 def month_end_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the vehicles on the road in each county at every month's end, in a folder per month."""
-    counts = history.county_snapshots(*_export_and_changes(spark, data_dir)).hint("rebalance", "month_end")
-    return Warehouse.of(spark).overwrite(history.FLEET_SNAPSHOTS, counts, partition_by=["month_end"])
+    fleets = history.county_snapshots(*_export_and_changes(spark, data_dir)).hint("rebalance", "month_end")
+    return Warehouse.of(spark).overwrite(history.FLEET_SNAPSHOTS, fleets, partition_by=["month_end"])
 
 
 def county_moves(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Tables that are kept up to date load by load. Offering a load again never changes them."""
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,18 +8,27 @@ from pyspark.sql import functions as F
 from plugmart.operators.dimensions import with_serial_keys
 from plugmart.operators.joins import join_on
 from plugmart.operators.quality import expect_unique
-from plugmart.plans.changes.feed import CHANGE_ORDER, change_events, is_delete, pending_loads, starting_events
+from plugmart.parallel import together
+from plugmart.plans.changes.feed import (
+    CHANGE_ORDER,
+    START,
+    Load,
+    change_events,
+    change_month,
+    is_delete,
+    pending_loads,
+    starting_events,
+)
 from plugmart.schemas import ADDRESS, RECORD_FIELDS, VEHICLE_ID
 from plugmart.storage.keyed import KeyedTable
 from plugmart.storage.parts import Ledger, PartedTable
+from plugmart.storage.scratch import materialize
 from plugmart.storage.warehouse import Warehouse
 
 CURRENT_REGISTRATIONS = "silver.current_registration"
 SERIAL_ADDRESSES = "gold.dim_address_serial"
 FACT_CHANGE = "gold.fact_change"
 
-START = "start"
-
 
 def upsert_registrations(warehouse: Warehouse, export: DataFrame, changes: DataFrame) -> DataFrame:
     """Merge each new load into the current registrations, and return the vehicles that are present.
@@ -28,79 +37,39 @@ def upsert_registrations(warehouse: Warehouse, export: DataFrame, changes: DataF
     """
     fields = [name for name in RECORD_FIELDS if name != VEHICLE_ID]
     current = KeyedTable(warehouse, CURRENT_REGISTRATIONS, [VEHICLE_ID], CHANGE_ORDER)
-    current.start(starting_events(export, fields))
-    for load in pending_loads(changes, current.ledger):
-        current.merge(load.label, change_events(load.rows, fields))
-    present = current.snapshot().where(~F.col("deleted"))
-    return present.select(*RECORD_FIELDS, F.col("change_id").alias("last_change_id"))
+    loads, _ = together(
+        warehouse.spark,
+        lambda: pending_loads(change_events(changes, [*fields, "load_date"]), current.ledger),
+        lambda: current.start(starting_events(export, fields)),
+    )
+    for load in loads:
+        current.merge(load.label, load.rows.drop("load_date"))
+    return current.read().where(~F.col("deleted")).select(*RECORD_FIELDS, F.col("change_id").alias("last_change_id"))
 
 
-class FleetCounts:
-    """Stored counts of vehicles by some of their fields, kept current from the net effect of each batch.
+def grow_addresses(warehouse: Warehouse, export: DataFrame, changes: DataFrame) -> DataFrame:
+    """Add each new load's unknown addresses under higher integer keys. Stored members are never rewritten.
 
-    Beside the counts lies each vehicle's last change. A batch is merged into that, and only the rows that it
-    replaces and stores are counted; the fleet as a whole is counted once, at the start.
+    The load that first brings each address is found for all loads at once, so the dimension is joined once.
     """
-
-    def __init__(self, warehouse: Warehouse, name: str, groups: Sequence[str]):
-        self.groups = list(groups)
-        self.state = KeyedTable(warehouse, f"silver.{name}_state", [VEHICLE_ID], CHANGE_ORDER)
-        self.versions = PartedTable(warehouse, f"gold.{name}")
-
-    def start(self, export: DataFrame) -> None:
-        """Count the vehicles of the full export, unless that has been done."""
-        self.state.start(starting_events(export, self.groups))
-        self._store(START, self._counted(self.state.read(), vehicles=1))
-
-    def apply(self, label: str, changes: DataFrame) -> None:
-        """Store a new version of the counts, with what each group ``gained`` and ``lost`` by the changes."""
-        if label in self.versions.ledger:
-            return
-        self.state.merge(label, change_events(changes, self.groups))
-        before, after = (
-            rows.select(VEHICLE_ID, F.when(~F.col("deleted"), F.struct(*self.groups)).alias(side))
-            for rows, side in zip(self.state.effect(label), ("before", "after"))
-        )
-        moves = after.join(before, VEHICLE_ID, "left").where("not before <=> after")
-        sides = moves.selectExpr("stack(2, after, 1, 1, 0, before, -1, 0, 1) as (side, vehicles, gained, lost)")
-        effect = sides.where("side is not null").select("side.*", "vehicles", "gained", "lost")
-        self._store(label, self._counted(self.current(), F.col("vehicles")).unionByName(effect))
-
-    def current(self) -> DataFrame:
-        """The groups that have ``vehicles`` now."""
-        return self.versions.read_last().where(F.col("vehicles") > 0).select(*self.groups, "vehicles")
-
-    def _counted(self, rows: DataFrame, vehicles) -> DataFrame:
-        return rows.select(*self.groups, F.lit(vehicles).alias("vehicles"), F.expr("0 as gained"), F.expr("0 as lost"))
-
-    def _store(self, label: str, counts: DataFrame) -> None:
-        totals = [F.sum(name).alias(name) for name in ("vehicles", "gained", "lost")]
-        self.versions.add(label, counts.groupBy(*self.groups).agg(*totals))
-
-
-def refresh_make_summary(warehouse: Warehouse, export: DataFrame, changes: DataFrame) -> DataFrame:
-    """Bring the vehicles per make up to date with each new load, and return the counts after every load."""
-    summary = FleetCounts(warehouse, "fleet_by_make", ["make"])
-    summary.start(export)
-    needed = changes.select("load_date", "op", VEHICLE_ID, "make", *CHANGE_ORDER)
-    for load in pending_loads(needed, summary.versions.ledger):
-        summary.apply(load.label, load.rows)
-    after_loads = summary.versions.read().where(F.col("part") != START)
-    return after_loads.select(F.col("part").try_cast("date").alias("load_date"), "make", "vehicles", "gained", "lost")
-
-
-def grow_addresses(warehouse: Warehouse, export: DataFrame, changes: DataFrame) -> DataFrame:
-    """Add each new load's unknown addresses under higher integer keys. Stored members are never rewritten."""
     dimension = PartedTable(warehouse, SERIAL_ADDRESSES)
-    dimension.add(START, with_serial_keys(export.select(*ADDRESS).distinct(), ADDRESS, "address_key", F.lit(0)))
-    for load in pending_loads(changes.where(~is_delete()).select("load_date", *ADDRESS), dimension.ledger):
-        stored = dimension.read()
-        unknown = join_on(load.rows.select(*ADDRESS).distinct(), stored, ADDRESS, "left_anti")
-        highest = stored.agg(F.zeroifnull(F.max("address_key"))).scalar()
-        dimension.add(load.label, with_serial_keys(unknown, ADDRESS, "address_key", highest))
+    dimension.add(START, with_serial_keys(export.select(*ADDRESS).distinct(), "address_key"))
+    brought = changes.where(~is_delete()).groupBy(*ADDRESS).agg(F.min("load_date").alias("load_date"))
+    unknown = join_on(brought, dimension.read(), ADDRESS, "left_anti")
+    numbered = materialize(with_serial_keys(unknown, "serial", per=["load_date"]), "addresses")
+    highest = dimension.read().agg(F.max("address_key")).first()[0] or 0
+    additions = {}
+    for load_date, last_serial in sorted(numbered.groupBy("load_date").max("serial").collect()):
+        members = numbered.where(F.col("load_date") == load_date)
+        additions[load_date.isoformat()] = members.select((F.col("serial") + highest).alias("address_key"), *ADDRESS)
+        highest += last_serial
+    dimension.add_each(additions)
     stored = dimension.read()
-    expect_unique(stored, ADDRESS, SERIAL_ADDRESSES)
-    expect_unique(stored, ["address_key"], SERIAL_ADDRESSES)
+    together(
+        warehouse.spark,
+        lambda: expect_unique(stored, ADDRESS, SERIAL_ADDRESSES),
+        lambda: expect_unique(stored, ["address_key"], SERIAL_ADDRESSES),
+    )
     return stored.select("address_key", *ADDRESS, F.nullif("part", F.lit(START)).cast("date").alias("first_load"))
 
 
@@ -111,12 +80,14 @@ def backfill_change_fact(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     folder to it; neither its older rows nor the other months are rewritten.
     """
     path = warehouse.path(FACT_CHANGE)
-    ledger = Ledger(warehouse.spark, path)
-    facts = changes.withColumn("month", F.trunc(F.to_date("changed_at"), "month"))
-    for load in pending_loads(facts, ledger):
+
+    def write(load: Load) -> None:
         writer = load.rows.distinct().write.partitionBy("month", "load_date")
         writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
-        ledger.record(load.label)
+
+    ledger = Ledger(warehouse.spark, path)
+    facts = changes.withColumn("month", change_month())
+    ledger.write_each({load.label: partial(write, load) for load in pending_loads(facts, ledger)})
     stored = warehouse.adopt(FACT_CHANGE, facts.schema, ["month", "load_date"]) if ledger.labels else facts
     so_far = F.sum("added").over(Window.partitionBy("month").orderBy("load_date"))
     return (

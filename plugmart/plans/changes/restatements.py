@@ -47,4 +47,4 @@ def restate_sales(warehouse: Warehouse, sales: DataFrame, files: DataFrame) -> D
     table = KeyedTable(warehouse, MONTHLY_SALES, ["series_key", "month"], _FILE_ORDER)
     table.start(_sheet_figures(sales))
     table.merge(table.unused_label(), _file_figures(files, month_columns(sales).values()))
-    return table.snapshot().select(*SALES_SERIES, "month", "units", "file_id")
+    return table.read().select(*SALES_SERIES, "month", "units", "file_id")

@@ -53,8 +53,7 @@ def stage_persistent(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     Finished loads are neither read nor written again, so after a stop this is simply called once more.
     """
     staging = persistent_staging(warehouse)
-    for load in pending_loads(changes, staging.ledger):
-        staging.add(load.label, load.rows.distinct())
+    staging.add_each({load.label: load.rows.distinct() for load in pending_loads(changes, staging.ledger)})
     return staging.read_as(changes.schema)
 
 
@@ -70,5 +69,5 @@ def compact_staging(warehouse: Warehouse, recent_loads: int = 3) -> DataFrame:
     older = labels[: max(len(labels) - recent_loads, 0)]
     if older:
         staging.rewrite(older, lambda rows: latest(rows.dropna(subset=VEHICLE_ID), [VEHICLE_ID], CHANGE_ORDER))
-    compacted = F.col("load_date").cast("string").isin(older)
-    return staging.read_as(StructType.fromDDL(CHANGES)).withColumn("tier", F.when(compacted, "compacted").otherwise("recent"))
+    tier = F.when(F.col("load_date").cast("string").isin(older), "compacted").otherwise("recent")
+    return staging.read_as(StructType.fromDDL(CHANGES)).withColumn("tier", tier)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from plugmart.functions.text import clean
 from plugmart.operators.spelling import similar_names
+from plugmart.parallel import together
 from plugmart.schemas import MAKE_MODEL
 from plugmart.storage.scratch import materialize
 
@@ -18,17 +19,18 @@ def match_models(sales: DataFrame, raw: DataFrame, max_distance: int = 2) -> Dat
 
     Both sides shrink to their distinct names first, and only names without an exact match are searched for.
     """
-    spellings = materialize(sales.select(*MAKE_MODEL).distinct().withColumn("name", _full_name()), "spellings")
-    registered = materialize(
-        raw.groupBy(*MAKE_MODEL).count().groupBy(_full_name().alias("candidate")).agg(F.sum("count").alias("registrations")),
-        "names",
-    ).dropna()
+    sold = sales.select(*MAKE_MODEL).distinct().withColumn("name", _full_name())
+    counted = raw.groupBy(*MAKE_MODEL).count()
+    counted = counted.groupBy(_full_name().alias("candidate")).agg(F.sum("count").alias("registrations"))
+    spellings, registered = together(
+        raw.sparkSession, lambda: materialize(sold, "spellings"), lambda: materialize(counted, "names").dropna()
+    )
     names, candidates = spellings.select("name").dropna().distinct(), registered.select("candidate")
     same = F.col("name") == F.col("candidate")
     exact = names.join(candidates, same).withColumn("distance", F.lit(0))
     near = similar_names(names.join(candidates, same, "left_anti"), candidates, max_distance)
-    preference = F.struct("distance", -F.col("registrations"), F.col("candidate").alias("matched_name"), "registrations")
+    preference = F.struct("distance", -F.col("registrations"), "candidate", "registrations")
     best = exact.unionByName(near).join(registered, "candidate").groupBy("name").agg(F.min(preference).alias("best"))
     return spellings.join(best, "name", "left").select(
-        *MAKE_MODEL, "best.matched_name", "best.distance", "best.registrations"
+        *MAKE_MODEL, F.col("best.candidate").alias("matched_name"), "best.distance", "best.registrations"
     )

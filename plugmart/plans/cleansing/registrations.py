@@ -51,7 +51,8 @@ def backfill_ranges(raw: DataFrame) -> DataFrame:
     """
     description = [*_DECODED, VEHICLE_TYPE]
     own = F.col("own")
-    records = materialize(raw.select("sid", *description, to_positive_int("electric_range").alias("own")).distinct(), "cars")
+    ranges = raw.select("sid", *description, to_positive_int("electric_range").alias("own"))
+    records = materialize(ranges.distinct(), "cars")
     groups = F.array(*[F.array(*names) for names in _SIMILAR_CARS.values()])
 
     def in_groups(cars: DataFrame) -> DataFrame:
@@ -70,5 +71,6 @@ def backfill_ranges(raw: DataFrame) -> DataFrame:
             F.get(F.lit(list(_SIMILAR_CARS)), F.min("level")).alias("source"),
         )
     )
-    filled = lookup(unknown, materialize(stand_ins, "ranges"), description).drop(*description).fillna({"source": "none"})
-    return known.select("sid", own.alias("filled_range"), F.lit("own").alias("source")).unionByName(filled)
+    filled = lookup(unknown, materialize(stand_ins, "ranges"), description).drop(*description)
+    kept = known.select("sid", own.alias("filled_range"), F.lit("own").alias("source"))
+    return kept.unionByName(filled.fillna({"source": "none"}))

@@ -2,13 +2,15 @@
 
 import math
 from collections.abc import Mapping, Sequence
+from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plugmart.functions.text import to_positive_int
-from plugmart.plans.reports.fleet import rollup_level, total_level
+from plugmart.operators.rollups import rollup_level, total_level
+from plugmart.parallel import shuffle_tasks
 from plugmart.schemas import COUNTY, VEHICLE_ID, VEHICLE_TYPE
 
 VEHICLE_SKETCHES = "gold.vehicle_sketches"
@@ -20,6 +22,9 @@ _SKETCH_BITS = 14
 _QUANTILE_ACCURACY = 1_000
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
+# With so many counters per value sought, a count is off by less than a sixth of the share that makes it heavy.
+_TRACKED_PER_ITEM = 8
+
 
 def sketch_vehicles(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One HyperLogLog sketch of the vehicle numbers per named source and county, with its ``row_count``."""
@@ -59,20 +64,34 @@ def range_quantiles(raw: DataFrame) -> DataFrame:
 def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """In each text column, the values on at least a share of the rows.
 
-    A frequent-items sketch names about 1 / share candidates per column, and misses no heavy value. A second
+    A frequent-items sketch names at most 2 / share candidates per column, and misses no heavy value. A second
     pass counts those alone, so the long tail of rare values is never shuffled.
     """
-    total = rows.count()
-    candidates = rows.freqItems(list(columns), share).first()
-    counted = [
-        F.when(F.col(name).isin([value for value in values if value is not None]), F.col(name)).alias(name)
-        for name, values in zip(columns, candidates)
-    ]
+    total, *frequent = _frequent_items(rows, columns, most=math.ceil(2 / share))
+    least = max(math.ceil(Fraction(str(share)) * total), 1)
+    # The sketch never counts too few, so whatever it puts below the share is not heavy.
+    candidates = [[value for value, count in items if value is not None and count >= least] for items in frequent]
+    counted = [F.when(F.col(name).isin(values), F.col(name)).alias(name) for name, values in zip(columns, candidates)]
     return (
         rows.select(*counted)
         .unpivot([], list(columns), "column_name", "value")
         .groupBy("column_name", "value")
         .agg(F.count("value").alias("estimated_rows"))
-        .where(F.col("estimated_rows") >= max(math.floor(share * total), 1))
+        .where(F.col("estimated_rows") >= least)
         .withColumn("total_rows", F.lit(total).cast("long"))
     )
+
+
+def _frequent_items(rows: DataFrame, columns: Sequence[str], most: int) -> Row:
+    """The number of rows, and for each column its most frequent values with their estimated counts.
+
+    The tasks' sketches are merged in two steps, so that no task has to take in all of them.
+    """
+    tracked = most * _TRACKED_PER_ITEM
+    merged = [f"approx_top_k_estimate(approx_top_k_combine(`{name}`, {tracked}), {most})" for name in columns]
+    sketches = rows.groupBy(F.spark_partition_id() % shuffle_tasks(rows.sparkSession)).agg(
+        F.count("*").alias("_rows"),
+        *[F.expr(f"approx_top_k_accumulate(`{name}`, {tracked})").alias(name) for name in columns],
+    )
+    found = sketches.groupBy(F.lit(True)).agg(F.struct(F.sum("_rows"), *map(F.expr, merged)).alias("all")).first()
+    return found["all"] if found else Row(0, *[[] for _ in columns])

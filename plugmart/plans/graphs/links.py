@@ -49,4 +49,5 @@ def lineage(descriptions: DataFrame) -> DataFrame:
         .toDF("dataset_id", "source_field", "source_kind")
     )
     paths = shortest_paths(direct.dropna(), "dataset_id", "field_name", "source_field")
-    return lookup(paths, materialize(kinds, "fields"), ["dataset_id", "source_field"]).fillna({"source_kind": "unknown"})
+    described = lookup(paths, materialize(kinds, "fields"), ["dataset_id", "source_field"])
+    return described.fillna({"source_kind": "unknown"})

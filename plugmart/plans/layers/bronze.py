@@ -12,6 +12,7 @@ from plugmart.storage.warehouse import Warehouse
 REGISTRATIONS = "bronze.ev_registration"
 REGISTRATION_QUARANTINE = "bronze.ev_registration_quarantine"
 COLUMNS = "bronze.export_columns"
+DATASET_COLUMNS = "bronze.dataset_columns"
 SALES = "bronze.ev_sales"
 SALES_QUARANTINE = "bronze.ev_sales_quarantine"
 

@@ -37,7 +37,8 @@ SELECT export_id, record_index,
     v[list_position(layout, 'make')] AS "make",
     v[list_position(layout, 'model')] AS "model",
     v[list_position(layout, 'electric_vehicle_type')] AS "electric_vehicle_type",
-    v[list_position(layout, 'clean_alternative_fuel_vehicle_eligibility')] AS "clean_alternative_fuel_vehicle_eligibility",
+    v[list_position(layout, 'clean_alternative_fuel_vehicle_eligibility')]
+        AS "clean_alternative_fuel_vehicle_eligibility",
     v[list_position(layout, 'electric_range')] AS "electric_range",
     v[list_position(layout, 'base_msrp')] AS "base_msrp",
     v[list_position(layout, 'legislative_district')] AS "legislative_district",

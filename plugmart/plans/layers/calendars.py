@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 
 from plugmart.operators import calendar
 from plugmart.operators.quality import expect_count, expect_unique
-from plugmart.storage.scratch import materialize
+from plugmart.parallel import together
 from plugmart.storage.warehouse import Warehouse
 
 DAYS = "bronze.day"
+WEEKS = "bronze.week"
+MONTHS = "bronze.month"
 
 # What silver keeps of the week and month tables.
 WEEK_COLUMNS = ("date", "date_key", "week_of_year", "month", "month_name", "quarter", "year", "week_of_month")
@@ -20,17 +22,22 @@ MONTH_COLUMNS = ("date", "date_key", "month", "month_name", "quarter", "year")
 def load_bronze(warehouse: Warehouse, first: date, last: date, iso_year: bool = False) -> None:
     """Replace the bronze day, week and month tables; fail on a wrong day count or a repeated week."""
     days = warehouse.overwrite(DAYS, calendar.days(warehouse.spark, first, last))
-    expect_count(days.count(), calendar.day_count(first, last), DAYS)
-    weeks = warehouse.overwrite("bronze.week", calendar.weeks(days, iso_year))
-    expect_unique(weeks, ["year", "week_of_year"], "bronze.week")
-    warehouse.overwrite("bronze.month", calendar.months(days))
+    together(
+        warehouse.spark,
+        lambda: expect_count(days.count(), calendar.day_count(first, last), DAYS),
+        lambda: expect_unique(warehouse.overwrite(WEEKS, calendar.weeks(days, iso_year)), calendar.WEEK_KEY, WEEKS),
+        lambda: warehouse.overwrite(MONTHS, calendar.months(days)),
+    )
 
 
 def load_silver(warehouse: Warehouse) -> None:
     """Replace the silver day, week and month tables from the stored bronze ones."""
-    warehouse.overwrite("silver.day", warehouse.read(DAYS))
-    warehouse.overwrite("silver.week", warehouse.read("bronze.week").select(*WEEK_COLUMNS))
-    warehouse.overwrite("silver.month", warehouse.read("bronze.month").select(*MONTH_COLUMNS))
+    together(
+        warehouse.spark,
+        lambda: warehouse.overwrite("silver.day", warehouse.read(DAYS)),
+        lambda: warehouse.overwrite("silver.week", warehouse.read(WEEKS).select(*WEEK_COLUMNS)),
+        lambda: warehouse.overwrite("silver.month", warehouse.read(MONTHS).select(*MONTH_COLUMNS)),
+    )
 
 
 def extend_days(warehouse: Warehouse, dates: DataFrame) -> DataFrame:
@@ -38,7 +45,14 @@ def extend_days(warehouse: Warehouse, dates: DataFrame) -> DataFrame:
     spark = warehouse.spark
     stored = warehouse.read_or_create(DAYS, calendar.days(spark))
     first, last = stored.select("date").union(dates.select("date")).agg(F.min("date"), F.max("date")).first()
-    missing = materialize(calendar.days(spark, first, last).join(stored, "date", "left_anti"), "days")
+    # The frame keeps the list of files that it was read with, so it does not see the appended days.
+    missing = calendar.days(spark, first, last).join(stored, "date", "left_anti")
     if not missing.isEmpty():
         warehouse.append(DAYS, missing)
     return missing
+
+
+def covering_days(warehouse: Warehouse, dates: DataFrame) -> DataFrame:
+    """The whole stored day table, once it has been widened to cover every ``date``."""
+    extend_days(warehouse, dates)
+    return warehouse.read(DAYS)

@@ -1,6 +1,7 @@
 """The star schema: dimensions, the facts keyed to them, and the bridge to utilities."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,9 @@ from plugmart.operators.dimensions import Dimension
 from plugmart.operators.joins import lookup
 from plugmart.operators.quality import expect_count, expect_members, expect_unique
 from plugmart.operators.reshape import month_columns, monthly_totals
+from plugmart.parallel import together
 from plugmart.plans.layers import silver
-from plugmart.plans.layers.calendars import MONTH_COLUMNS
+from plugmart.plans.layers.calendars import MONTH_COLUMNS, WEEK_COLUMNS
 from plugmart.schemas import ADDRESS, ELIGIBILITY, MAKE_MODEL, VEHICLE_ID, VEHICLE_TYPE
 from plugmart.storage.warehouse import Warehouse
 
@@ -28,7 +30,9 @@ DIM_CAR_SPEC = Dimension("gold.dim_car_spec", "car_key", _SPECIFICATION)
 DIM_CAR = Dimension("gold.dim_car", "vehicle_key", (*_SPECIFICATION, "vin", VEHICLE_ID))
 
 DIM_DAY = "gold.dim_day"
+DIM_WEEK = "gold.dim_week"
 DIM_MONTH = "gold.dim_month"
+DIM_SALES_MONTH = "gold.dim_sales_month"
 FACT_REGISTRATION = "gold.fact_registration"
 FACT_MONTHLY_SALES = "gold.fact_monthly_sales"
 BRIDGE_UTILITY = "gold.bridge_utility"
@@ -44,6 +48,23 @@ def load_dimension(warehouse: Warehouse, dimension: Dimension, rows: DataFrame)
     return stored
 
 
+def _load_dates(warehouse: Warehouse, table: str, dates: DataFrame) -> DataFrame:
+    stored = warehouse.overwrite(table, dates)
+    expect_unique(stored, ["date_key"], table)
+    return stored
+
+
+def load_weeks(warehouse: Warehouse, days: DataFrame) -> DataFrame:
+    """Replace the week dimension with the weeks of the days, and prove that its key is unique."""
+    return _load_dates(warehouse, DIM_WEEK, calendar.weeks(days).select(*WEEK_COLUMNS))
+
+
+def load_months(warehouse: Warehouse, days: DataFrame, table: str = DIM_MONTH) -> DataFrame:
+    """Replace a month dimension with every month that has one of the days, and prove that its key is unique."""
+    firsts = days.select(F.col("first_day_of_month").alias("date")).distinct()
+    return _load_dates(warehouse, table, calendar.with_date_attributes(firsts).select(*MONTH_COLUMNS))
+
+
 def load_star(
     warehouse: Warehouse, table: str, rows: DataFrame, dimensions: Sequence[Dimension], keep: Sequence[str]
 ) -> DataFrame:
@@ -51,10 +72,14 @@ def load_star(
 
     Fails if a dimension key repeats, a fact's key finds no member, or facts and rows differ in number.
     """
-    facts = warehouse.overwrite(table, rows.select(*keep, *[dimension.key_column() for dimension in dimensions]))
-    expect_count(facts.count(), rows.count(), table)
-    for dimension in dimensions:
-        expect_members(facts, load_dimension(warehouse, dimension, rows), dimension.key, table)
+    keyed = rows.select(*keep, *[dimension.key_column() for dimension in dimensions])
+    writes = [partial(warehouse.overwrite, dimension.table, dimension.members(rows)) for dimension in dimensions]
+    facts, *stored = together(warehouse.spark, partial(warehouse.overwrite, table, keyed), *writes)
+    checks = [lambda: expect_count(facts.count(), rows.count(), table)]
+    for dimension, members in zip(dimensions, stored):
+        checks.append(partial(expect_unique, members, [dimension.key], dimension.table))
+        checks.append(partial(expect_members, facts, members, dimension.key, table))
+    together(warehouse.spark, *checks)
     return facts
 
 
@@ -69,9 +94,11 @@ def load_registration_star(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """One fact per bronze row, keyed to its day of creation, its location and its car specification."""
     dimensions = [DIM_LOCATION, DIM_CAR_SPEC]
     rows = silver.typed(raw, "created_at").withColumn("date_key", calendar.calendar_key(epoch_date("created_at")))
-    facts = load_star(warehouse, FACT_REGISTRATION, rows, dimensions, keep=["vin", VEHICLE_ID, "date_key"])
-    days = warehouse.overwrite(DIM_DAY, calendar.days(warehouse.spark))
-    expect_unique(days, ["date_key"], DIM_DAY)
+    facts, days = together(
+        warehouse.spark,
+        lambda: load_star(warehouse, FACT_REGISTRATION, rows, dimensions, keep=["vin", VEHICLE_ID, "date_key"]),
+        lambda: _load_dates(warehouse, DIM_DAY, calendar.days(warehouse.spark)),
+    )
     expect_members(facts, days, "date_key", FACT_REGISTRATION)
     return with_attributes(warehouse, facts, dimensions)
 
@@ -80,23 +107,31 @@ def load_sales_star(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
     """One fact per model and month of the sheets, over all outlets, returned with its dimensions."""
     covered = month_columns(sales).values()
     days = calendar.days(warehouse.spark, min(covered), max(covered))
-    months = warehouse.overwrite(DIM_MONTH, calendar.months(days).select(*MONTH_COLUMNS))
-    models = load_dimension(warehouse, DIM_SALES_MODEL, sales)
     keyed = monthly_totals(sales, MAKE_MODEL).select(
         DIM_SALES_MODEL.key_column(), date_key("month").alias("date_key"), "units", "cells"
     )
-    facts = warehouse.overwrite(FACT_MONTHLY_SALES, keyed)
-    expect_members(facts, models, DIM_SALES_MODEL.key, FACT_MONTHLY_SALES)
-    expect_members(facts, months, "date_key", FACT_MONTHLY_SALES)
+    facts, models, months = together(
+        warehouse.spark,
+        lambda: warehouse.overwrite(FACT_MONTHLY_SALES, keyed),
+        lambda: load_dimension(warehouse, DIM_SALES_MODEL, sales),
+        lambda: load_months(warehouse, days, DIM_SALES_MONTH),
+    )
+    together(
+        warehouse.spark,
+        lambda: expect_members(facts, models, DIM_SALES_MODEL.key, FACT_MONTHLY_SALES),
+        lambda: expect_members(facts, months, "date_key", FACT_MONTHLY_SALES),
+    )
     # Month labels reach over one century, so this dimension has 1,200 rows at most.
     return facts.join(F.broadcast(months), "date_key").join(models, DIM_SALES_MODEL.key)
 
 
 def utility_bridge(raw: DataFrame) -> DataFrame:
     """One row per record and utility. A record's weights add up to 1, so sums over the bridge stay whole."""
-    listed = raw.select("sid", "electric_utility").distinct().select("sid", utility_names("electric_utility").alias("names"))
     return (
-        listed.withColumn("weight", F.try_divide(F.lit(1.0), F.size("names")))
+        raw.select("sid", "electric_utility")
+        .distinct()
+        .withColumn("names", utility_names("electric_utility"))
+        .withColumn("weight", F.try_divide(F.lit(1.0), F.size("names")))
         .select("sid", "weight", F.posexplode_outer("names").alias("place", "utility"))
         .where(F.col("utility").isNotNull())
         .select("sid", "utility", (F.col("place") + 1).alias("ordinal"), "weight")

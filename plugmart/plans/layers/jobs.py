@@ -1,14 +1,13 @@
 """Jobs that load the layers. Each stores its tables in the session's warehouse and returns what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from plugmart.functions.dates import epoch_date
 from plugmart.functions.months import english_label
 from plugmart.operators.dimensions import Dimension
 from plugmart.operators.reshape import melt_months
 from plugmart.plans.layers import bronze, calendars, gold, silver
-from plugmart.plans.layers.loads import LoadOptions, load_warehouse
+from plugmart.plans.layers.loads import LoadOptions, load_warehouse, resume_registration_layers
 from plugmart.plans.layers.publish import publish
 from plugmart.schemas import MAKE_MODEL, SALES_SERIES
 from plugmart.sources import exports, tables
@@ -22,6 +21,11 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_warehouse(spark, LoadOptions(*inputs, warehouse_root=Warehouse.of(spark).root))
 
 
+def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the registrations through all layers, keeping the tables that an interrupted run had finished."""
+    return resume_registration_layers(spark, Warehouse.of(spark).root, tables.registrations(spark, data_dir))
+
+
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the raw, typed and dimensional registrations into a relational database."""
     return publish(Database.of(spark), tables.registrations(spark, data_dir))
@@ -42,6 +46,12 @@ def column_metadata_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.of(spark).overwrite(bronze.COLUMNS, exports.data_dictionary(tables.exports(spark, data_dir)))
 
 
+def dataset_dictionary_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the column descriptions of the other registration data sets in the same flat form."""
+    dictionary = exports.flatten_descriptions(tables.dataset_columns(spark, data_dir), "dataset_id")
+    return Warehouse.of(spark).overwrite(bronze.DATASET_COLUMNS, dictionary)
+
+
 def sales_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the wide sales files as long rows of text, each file read by its own header."""
     return bronze.load_sales(Warehouse.of(spark), tables.sales_files(spark, data_dir))
@@ -59,10 +69,31 @@ def silver_registration_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.load_registrations(Warehouse.of(spark), tables.registrations(spark, data_dir))
 
 
+def silver_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the sales files in bronze and store them typed, ready to be joined to a month dimension."""
+    warehouse = Warehouse.of(spark)
+    return silver.load_sales(warehouse, bronze.load_sales(warehouse, tables.sales_files(spark, data_dir)))
+
+
+def _registration_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.registrations(spark, data_dir).select(epoch_date("created_at").alias("date"))
+
+
 def calendar_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Widen the stored day table until it has a row for every registration's date."""
-    dates = tables.registrations(spark, data_dir).select(epoch_date("created_at").alias("date"))
-    return calendars.extend_days(Warehouse.of(spark), dates)
+    return calendars.extend_days(Warehouse.of(spark), _registration_dates(spark, data_dir))
+
+
+def dim_week_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the week dimension over the widened calendar, so that every registration has its week."""
+    warehouse = Warehouse.of(spark)
+    return gold.load_weeks(warehouse, calendars.covering_days(warehouse, _registration_dates(spark, data_dir)))
+
+
+def dim_month_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the month dimension over the widened calendar, so that every registration has its month."""
+    warehouse = Warehouse.of(spark)
+    return gold.load_months(warehouse, calendars.covering_days(warehouse, _registration_dates(spark, data_dir)))
 
 
 def _load_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:

@@ -1,16 +1,17 @@
 """Whole loads, from the inputs through all three layers. Each layer is built from the stored one before."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugmart.operators import calendar
+from plugmart.parallel import together
 from plugmart.plans.layers import bronze, calendars, gold, silver
-from plugmart.storage.warehouse import ResumedWarehouse, Warehouse, split_name
+from plugmart.sources.literals import small_frame
+from plugmart.storage.warehouse import LAYERS, ResumedWarehouse, Warehouse, split_name
 
 FULL_LOAD_TABLES = (
     *[f"{layer}.{name}" for layer in ("bronze", "silver") for name in ("day", "week", "month", "ev_registration")],
@@ -44,12 +45,18 @@ def load_warehouse(spark: SparkSession, options: LoadOptions) -> DataFrame:
     """Replace bronze, silver and gold, and return each table's ``row_count`` as read back."""
     warehouse = (ResumedWarehouse if options.resume else Warehouse)(spark, options.warehouse_root)
 
-    calendars.load_bronze(warehouse, options.first_day, options.last_day, options.iso_year)
-    raw = bronze.load_registrations(warehouse, options.exports, options.by_name)
-    bronze.load_sales(warehouse, options.sales_files)
+    raw, _, _ = together(
+        spark,
+        lambda: bronze.load_registrations(warehouse, options.exports, options.by_name),
+        lambda: bronze.load_sales(warehouse, options.sales_files),
+        lambda: calendars.load_bronze(warehouse, options.first_day, options.last_day, options.iso_year),
+    )
 
-    calendars.load_silver(warehouse)
-    typed = silver.load_registrations(warehouse, raw)
+    typed, _ = together(
+        spark,
+        lambda: silver.load_registrations(warehouse, raw),
+        lambda: calendars.load_silver(warehouse),
+    )
 
     dimensions = [gold.DIM_LOCATION, gold.DIM_CAR]
     described = {attribute for dimension in dimensions for attribute in dimension.attributes}
@@ -61,26 +68,28 @@ def load_warehouse(spark: SparkSession, options: LoadOptions) -> DataFrame:
 def load_registration_layers(warehouse: Warehouse, raw: DataFrame) -> None:
     """Take records that are already rows through bronze and silver to the address and model dimensions."""
     typed = silver.load_registrations(warehouse, warehouse.overwrite(bronze.REGISTRATIONS, raw))
-    for dimension in (gold.DIM_ADDRESS, gold.DIM_MAKE_MODEL):
-        gold.load_dimension(warehouse, dimension, typed)
+    together(
+        warehouse.spark,
+        lambda: gold.load_dimension(warehouse, gold.DIM_ADDRESS, typed),
+        lambda: gold.load_dimension(warehouse, gold.DIM_MAKE_MODEL, typed),
+    )
 
 
 def resume_registration_layers(spark: SparkSession, root: str, raw: DataFrame) -> DataFrame:
     """Finish a ``load_registration_layers`` that stopped; report each table as 'kept' or 'built'."""
     warehouse = ResumedWarehouse(spark, root)
     load_registration_layers(warehouse, raw)
-    reports = [
-        row_counts(warehouse, [table]).withColumn("action", F.lit(action)) for table, action in warehouse.actions.items()
-    ]
-    return reduce(DataFrame.union, reports)
+    kept = [table for table, action in warehouse.actions.items() if action == "kept"]
+    action = F.when(F.concat_ws(".", "layer", "table_name").isin(kept), "kept").otherwise("built")
+    return row_counts(warehouse, list(warehouse.actions)).withColumn("action", action)
 
 
-def row_counts(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
-    """One row per stored table: ``layer``, ``table_name`` and ``row_count``."""
+def row_counts(warehouse: Warehouse, tables: Sequence[str]) -> DataFrame:
+    """One row per stored table, by layer and name: ``layer``, ``table_name`` and ``row_count``.
 
-    def counted(table: str) -> DataFrame:
-        layer, name = split_name(table)
-        names = [F.lit(layer).alias("layer"), F.lit(name).alias("table_name")]
-        return warehouse.read(table).agg(*names, F.count("*").alias("row_count"))
-
-    return reduce(DataFrame.union, map(counted, tables))
+    The tables are counted now, so that the report still tells of this load once a later one has replaced them.
+    """
+    ordered = sorted(tables, key=lambda table: (LAYERS.index(split_name(table)[0]), table))
+    counts = together(warehouse.spark, *[warehouse.read(table).count for table in ordered])
+    report = [(*split_name(table), count) for table, count in zip(ordered, counts)]
+    return small_frame(warehouse.spark, report, "layer string, table_name string, row_count bigint")

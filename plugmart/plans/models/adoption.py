@@ -15,6 +15,7 @@ from plugmart.functions.dates import epoch_date
 from plugmart.functions.evaluation import once
 from plugmart.operators import calendar
 from plugmart.operators.reshape import months_between
+from plugmart.plans.changes.feed import change_month
 from plugmart.plans.changes.history import transitions
 from plugmart.plans.changes.snapshots import paired
 from plugmart.schemas import COUNTY
@@ -34,40 +35,42 @@ def _move(side: Column, month: Column, added: int) -> Column:
     return F.when(side.isNotNull(), F.struct(*county, month.alias("month"), F.lit(added).alias("added")))
 
 
-def net_additions(prior: DataFrame, current: DataFrame, changes: DataFrame) -> DataFrame:
-    """The vehicles ``added`` per county and ``month``, less those that left. They add up to today's fleet.
+def _moves(rows: DataFrame, *moves: Column) -> DataFrame:
+    return rows.select(F.inline(F.array_compact(F.array(*moves))))
 
-    A vehicle enters when its record was created and moves when it was last edited. The exports do not say
-    when one retired, so retirements are spread evenly between a vehicle's last edit and the current export.
-    """
+
+def net_additions(prior: DataFrame, current: DataFrame, changes: DataFrame) -> DataFrame:
+    """The vehicles ``added`` per county and ``month``, less those that left. They add up to today's fleet."""
     # A mistyped time must not move the end of the history: nothing is later than the load that follows it.
     before_load = F.trunc(F.date_sub("load_date", 1), "month")
     bounds = current.agg(F.max(_month("updated_at")).alias("month")).union(changes.agg(F.min(before_load)))
     exported = F.lit(bounds.agg(F.min("month")).first()[0]).cast("date")
+    changed = F.least(change_month(), changes.agg(F.max(before_load)).scalar())
+    steps = transitions(current, changes, COUNTY).where(F.col("changed_at").isNotNull())
+    since_export = _moves(steps, _move(F.col("before"), changed, -1), _move(F.col("after"), changed, 1))
+    moves = _moves_until_export(prior, current, exported).union(since_export)
+    return moves.groupBy(*COUNTY, "month").agg(F.sum("added").alias("added"))
+
+
+def _moves_until_export(prior: DataFrame, current: DataFrame, exported: Column) -> DataFrame:
+    """What two exports tell: a vehicle enters when its record was created, and moves when it was last edited.
+
+    They do not say when one retired, so retirements are spread evenly between the last edit and the export.
+    """
     before, after = F.col("prior"), F.col("current")
     first_known, last_seen = F.coalesce(before, after), _month(before["updated_at"])
     unseen_months = F.greatest(F.months_between(exported, last_seen).cast("int"), F.lit(1))
     retired = F.add_months(exported, -F.pmod(F.hash(before), unseen_months))
-    left = F.when(after.isNull(), retired).otherwise(_month(after["updated_at"]))
-    between_exports = paired(prior, current, [*COUNTY, "created_at", "updated_at"]).select(
-        F.inline(
-            F.array_compact(
-                F.array(
-                    _move(first_known, _month(first_known["created_at"]), 1),
-                    _move(before, left, -1),
-                    _move(F.when(before.isNotNull(), after), left, 1),
-                )
-            )
-        )
+    vehicles = paired(prior, current, [*COUNTY, "created_at", "updated_at"]).withColumn(
+        "left_in", F.when(after.isNull(), retired).otherwise(_month(after["updated_at"]))
     )
-    changed = F.least(F.trunc(F.to_date("changed_at"), "month"), changes.agg(F.max(before_load)).scalar())
-    since_export = (
-        transitions(current, changes, COUNTY)
-        .where(F.col("changed_at").isNotNull())
-        .select(F.inline(F.array_compact(F.array(_move(F.col("before"), changed, -1), _move(F.col("after"), changed, 1)))))
+    moves = _moves(
+        vehicles,
+        _move(first_known, _month(first_known["created_at"]), 1),
+        _move(before, F.col("left_in"), -1),
+        _move(F.when(before.isNotNull(), after), F.col("left_in"), 1),
     )
-    not_later = F.when(F.col("month") > exported, exported).otherwise(F.col("month"))
-    return between_exports.withColumn("month", not_later).union(since_export).groupBy(*COUNTY, "month").agg(F.sum("added").alias("added"))
+    return moves.withColumn("month", F.when(F.col("month") > exported, exported).otherwise(F.col("month")))
 
 
 def _smoothed(history: Column, smoothing: Column) -> Column:

@@ -1,8 +1,9 @@
 """Estimating a car's range and clean fuel verdict from its description.
 
 Records created before a cut-off train the models, later ones test them, and those without a known value
-are only scored. Models are fitted on the distinct descriptions, weighted by their records, so the cost of
-an iteration does not grow with the fleet. Hashed features bound their size and admit unseen names.
+are only scored. Models are fitted on the distinct descriptions, weighted by their records, and each
+description is scored once, so a record costs no more than a lookup. Hashed features bound a model's size
+and admit unseen names.
 """
 
 import math
@@ -15,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugmart.functions.text import clean, to_int, to_positive_int
+from plugmart.operators.joins import lookup
 from plugmart.schemas import ELIGIBILITY, MAKE_MODEL, VEHICLE_TYPE
 from plugmart.storage.scratch import materialize
 
@@ -22,17 +24,23 @@ from plugmart.storage.scratch import materialize
 TEST_FROM = "1704067200"
 
 _DESCRIPTION = (*MAKE_MODEL, "model_year", VEHICLE_TYPE)
+_RECORD = ("sid", "split", "actual")
 _PLAUSIBLE_YEARS = (1990, 2050)
 _TYPICAL_YEAR = 2020
 _FEATURE_SLOTS = 1 << 15
 
 
 def _examples(raw: DataFrame, actual: Column, test_from: str) -> DataFrame:
-    split = F.when(actual.isNull(), "score").when(F.col("created_at") >= test_from, "test").otherwise("train")
-    return materialize(raw.select("sid", split.alias("split"), actual.alias("actual"), *_DESCRIPTION).distinct(), "cars")
+    split = F.when(F.col("actual").isNull(), "score").when(F.col("created_at") >= test_from, "test").otherwise("train")
+    cars = raw.withColumn("actual", actual).withColumn("split", split)
+    return materialize(cars.select(*_RECORD, *_DESCRIPTION).distinct(), "cars")
 
 
-def _with_features(cars: DataFrame, by_year: bool) -> DataFrame:
+def _training_value() -> Column:
+    return F.when(F.col("split") == "train", F.col("actual"))
+
+
+def _with_features(descriptions: DataFrame, by_year: bool) -> DataFrame:
     """Effects of type, make and model, and a drift over model years; ``by_year`` adds each model's own years."""
     make, model, kind = (F.col(f"clean_{name}") for name in (*MAKE_MODEL, VEHICLE_TYPE))
     year = F.col("year")
@@ -46,8 +54,13 @@ def _with_features(cars: DataFrame, by_year: bool) -> DataFrame:
     if by_year:
         features["model_year_effect"] = F.concat(model, F.lit("|"), year)
     cleaned = {f"clean_{name}": clean(name) for name in (*MAKE_MODEL, VEHICLE_TYPE)}
-    described = cars.withColumns(cleaned | {"year": to_int("model_year")}).withColumns(features)
-    return FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(features), outputCol="features").transform(described)
+    described = descriptions.withColumns(cleaned | {"year": to_int("model_year")}).withColumns(features)
+    hasher = FeatureHasher(numFeatures=_FEATURE_SLOTS, inputCols=list(features), outputCol="features")
+    return materialize(hasher.transform(described).select(*descriptions.columns, "features"), "descriptions")
+
+
+def _with_predictions(cars: DataFrame, predictions: DataFrame) -> DataFrame:
+    return lookup(cars, materialize(predictions, "predictions"), _DESCRIPTION).drop(*_DESCRIPTION)
 
 
 def estimate_ranges(raw: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
@@ -57,20 +70,18 @@ def estimate_ranges(raw: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
     mistyped ranges, and batteries improve by a percentage per year rather than by a number of miles.
     """
     cars = _examples(raw, to_positive_int("electric_range"), test_from)
-    medians = (
-        cars.where(F.col("split") == "train")
-        .groupBy(*_DESCRIPTION)
-        .agg(F.log(F.percentile_approx("actual", 0.5)).alias("label"), F.count("*").alias("weight"))
+    medians = cars.groupBy(*_DESCRIPTION).agg(
+        F.log(F.percentile_approx(_training_value(), 0.5)).alias("label"), F.count(_training_value()).alias("weight")
     )
-    training = materialize(_with_features(medians, by_year=False).select("features", "label", "weight"), "training")
-    least, most = training.agg(F.min("label"), F.max("label")).first()
+    descriptions = _with_features(medians, by_year=False)
+    least, most = descriptions.agg(F.min("label"), F.max("label")).first()
     if least == most:
         constant = F.lit(None if least is None else math.exp(least)).cast("double")
-        return cars.select("sid", "split", "actual", constant.alias("predicted"))
-    model = LinearRegression(weightCol="weight", regParam=0.001, maxIter=25, solver="l-bfgs").fit(training)
+        return cars.select(*_RECORD, constant.alias("predicted"))
+    regression = LinearRegression(weightCol="weight", regParam=0.001, maxIter=25, solver="l-bfgs")
+    scored = regression.fit(descriptions.dropna(subset="label")).transform(descriptions)
     bounded = F.least(F.greatest("prediction", F.lit(least)), F.lit(most))
-    scored = model.transform(_with_features(cars, by_year=False))
-    return scored.select("sid", "split", "actual", F.exp(bounded).alias("predicted"))
+    return _with_predictions(cars, scored.select(*_DESCRIPTION, F.exp(bounded).alias("predicted")))
 
 
 def predict_eligibility(raw: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
@@ -79,20 +90,19 @@ def predict_eligibility(raw: DataFrame, test_from: str = TEST_FROM) -> DataFrame
     A verdict counts as known only beside a known range. The model is a logistic regression, and never sees
     the range itself, which the cars to be scored lack.
     """
-    verdict = F.when(to_positive_int("electric_range").isNotNull(), F.col(ELIGIBILITY))
-    cars = _examples(raw, verdict, test_from)
-    counts = cars.where(F.col("split") == "train").groupBy(*_DESCRIPTION, "actual").agg(F.count("*").alias("weight"))
-    training = materialize(_with_features(counts, by_year=True).select("features", "actual", "weight"), "training")
-    indexer = StringIndexer(inputCol="actual", outputCol="label", stringOrderType="alphabetAsc").fit(training)
+    cars = _examples(raw, F.when(to_positive_int("electric_range").isNotNull(), F.col(ELIGIBILITY)), test_from)
+    counts = cars.groupBy(*_DESCRIPTION, _training_value().alias("verdict")).agg(F.count("*").alias("weight"))
+    descriptions = _with_features(counts, by_year=True)
+    training = descriptions.dropna(subset="verdict")
+    indexer = StringIndexer(inputCol="verdict", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     verdicts = F.lit(indexer.labels).cast("array<string>")
     if len(indexer.labels) < 2:
         only = F.get(verdicts, 0)
-        return cars.select("sid", "split", "actual", only.alias("predicted"), F.when(only.isNotNull(), 1.0).alias("confidence"))
-    regression = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=25)
-    return regression.fit(indexer.transform(training)).transform(_with_features(cars, by_year=True)).select(
-        "sid",
-        "split",
-        "actual",
+        return cars.select(*_RECORD, only.alias("predicted"), F.when(only.isNotNull(), 1.0).alias("confidence"))
+    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=25).fit(indexer.transform(training))
+    predictions = model.transform(descriptions.dropDuplicates(_DESCRIPTION)).select(
+        *_DESCRIPTION,
         F.get(verdicts, F.col("prediction").cast("int")).alias("predicted"),
         F.array_max(vector_to_array("probability")).alias("confidence"),
     )
+    return _with_predictions(cars, predictions)

@@ -1,25 +1,14 @@
 """What the registered fleet consists of. Every row is one registration, repeats included."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugmart.functions.text import to_int, to_positive_int, utility_at
-from plugmart.operators.joins import join_on
 from plugmart.operators.quantiles import distribution
+from plugmart.operators.rollups import rollup_level, total_level
 from plugmart.schemas import COUNTY, ELIGIBILITY, MAKE_MODEL, VEHICLE_ID, VEHICLE_TYPE
 
 _PLACE = (*COUNTY, "city")
-_TOTAL = "total"
-
-
-def rollup_level(*columns: str) -> Column:
-    """In a rollup over the columns, the name of the finest one that a row is grouped by, or 'total'."""
-    return F.get(F.lit([*reversed(columns), _TOTAL]), F.bit_count(F.grouping_id())).alias("level")
-
-
-def total_level(spark: SparkSession) -> DataFrame:
-    """The ``level`` of the grand total, whose row a rollup omits when it has no input."""
-    return spark.range(1, numPartitions=1).select(F.lit(_TOTAL).alias("level"))
 
 
 def geography_rollup(raw: DataFrame) -> DataFrame:
@@ -67,14 +56,16 @@ def top_models(raw: DataFrame, places: int) -> DataFrame:
 
     Totals come from an aggregate of their own, so that Spark can trim the ranking before its shuffle.
     """
-    counts = raw.select(*COUNTY, *MAKE_MODEL).dropna().groupBy(*COUNTY, *MAKE_MODEL).agg(F.count("*").alias("registrations"))
+    named = raw.select(*COUNTY, *MAKE_MODEL).dropna()
+    counts = named.groupBy(*named.columns).agg(F.count("*").alias("registrations"))
     totals = counts.groupBy(*COUNTY).agg(F.sum("registrations").alias("total"))
     ranking = Window.partitionBy(*COUNTY).orderBy(F.desc("registrations"), *MAKE_MODEL)
     return (
         counts.withColumn("place", F.row_number().over(ranking))
         .where(F.col("place") <= places)
         .join(totals, list(COUNTY))
-        .select(*COUNTY, "place", *MAKE_MODEL, "registrations", (F.col("registrations") / F.col("total")).alias("share"))
+        .withColumn("share", F.col("registrations") / F.col("total"))
+        .select(*COUNTY, "place", *MAKE_MODEL, "registrations", "share")
     )
 
 
@@ -87,8 +78,9 @@ def make_shares(raw: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("registrations"))
     )
     years = counts.groupBy("model_year").agg(F.sum("registrations").alias("total"))
-    years_before = years.select((F.col("model_year").cast("long") + 1).alias("model_year"), F.col("total").alias("before"))
-    year_before = Window.partitionBy("make").orderBy(F.col("model_year").cast("long")).rangeBetween(-1, -1)
+    year = F.col("model_year").cast("long")
+    years_before = years.select((year + 1).alias("model_year"), F.col("total").alias("before"))
+    year_before = Window.partitionBy("make").orderBy(year).rangeBetween(-1, -1)
     return (
         counts.withColumn("previous", F.zeroifnull(F.sum("registrations").over(year_before)))
         .join(years, "model_year")

@@ -76,8 +76,8 @@ def reporting_gaps(sales: DataFrame) -> DataFrame:
 def sold_and_registered(sales: DataFrame, raw: DataFrame) -> DataFrame:
     """Units sold in each year of the sheets beside the cars registered with that model year, by cleaned name."""
     years = sorted({month.year for month in month_columns(sales).values()})
-    sold = monthly_totals(sales, MAKE_MODEL).dropna(subset="units").select(*MAKE_MODEL, F.year("month").alias("year"), "units")
-    registered = raw.groupBy(*MAKE_MODEL, "model_year").count().select(*MAKE_MODEL, to_int("model_year").alias("year"), "count")
+    sold = monthly_totals(sales, MAKE_MODEL).dropna(subset="units").withColumn("year", F.year("month"))
+    registered = raw.groupBy(*MAKE_MODEL, "model_year").count().withColumn("year", to_int("model_year"))
     units_sold = F.col("units_sold")
     return (
         sold.unionByName(registered, allowMissingColumns=True)

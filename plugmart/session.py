@@ -9,6 +9,11 @@ _SETTINGS = {
     # The sales sheets have a hundred columns, all of which should show in a printed plan.
     "spark.sql.debug.maxToStringFields": "1000",
     "spark.ui.enabled": "false",
+    # Loads and stream batches repeat the same plans. With one class loader and a larger cache they compile once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the Python line of every column expression takes a dozen calls into the JVM each time.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

@@ -8,9 +8,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugmart.functions.evaluation import once
-from plugmart.functions.json_text import as_written, parse_object
+from plugmart.functions.json_text import all_as_written, as_written, parse_object
 from plugmart.schemas import COLUMN_DESCRIPTION, RECORD_FIELDS
 
+_DATA = "data array<array<string>>"
+# Descriptions are taken as text at first and then typed one by one, so that a stray one spoils no other.
+_META = "view struct<columns: array<string>>"
+
 # The columns of the data dictionary, each with its place in a nested column description.
 _DICTIONARY = {
     "id": "id",
@@ -30,6 +34,11 @@ _DICTIONARY = {
 }
 
 
+def declared_layout() -> Column:
+    """The names of a record's positions, as the warehouse expects them."""
+    return F.lit(list(RECORD_FIELDS))
+
+
 def records(documents: DataFrame, by_name: bool = False) -> DataFrame:
     """One row per record, with ``record_index`` and ``values`` beside the document's columns.
 
@@ -38,58 +47,76 @@ def records(documents: DataFrame, by_name: bool = False) -> DataFrame:
     unaccounted for. A record ``fits`` if it is as wide as its layout: the declared one, or with ``by_name`` the
     document's own column list. ``places`` is null for the declared layout, and else says where its fields are.
     """
-    declared = F.lit(list(RECORD_FIELDS))
-    data = parse_object("body", "data array<array<string>>")["data"]
-    own_layout = once(field_names()) if by_name else F.lit(None).cast("array<string>")
-    differs = (F.array_size("layout") > 0) & (F.col("layout") != declared)
-    places = F.transform(declared, lambda name: F.array_position("layout", name).cast("int") - 1)
+    parsed = _parsed_with_own_layout(documents) if by_name else _parsed_with_declared_layout(documents)
     readable = F.col("readable")
     return (
-        documents.select("*", own_layout.alias("layout"))
-        .select("*", once(data).alias("data"))
-        .withColumn("readable", F.forall("data", lambda record: record.isNotNull()).eqNullSafe(True))
-        .withColumns(
-            {
-                "body": F.when(~readable, F.col("body")),
-                "places": F.when(differs, places),
-                "width": F.when(differs, F.array_size("layout")).otherwise(len(RECORD_FIELDS)),
-            }
-        )
+        parsed.withColumn("readable", F.forall("data", lambda record: record.isNotNull()).eqNullSafe(True))
+        .withColumn("body", F.when(~readable, F.col("body")))
         .select("*", F.posexplode_outer(F.when(readable, F.col("data"))).alias("record_index", "record"))
         .select(
             *documents.columns,
             "readable",
             "places",
             "record_index",
-            F.transform("record", as_written).alias("values"),
+            all_as_written(F.col("record")).alias("values"),
             F.array_size("record").eqNullSafe(F.col("width")).alias("fits"),
         )
     )
 
 
+def _parsed_with_declared_layout(documents: DataFrame) -> DataFrame:
+    return documents.select(
+        "*",
+        once(parse_object("body", _DATA)["data"]).alias("data"),
+        F.lit(None).cast("array<int>").alias("places"),
+        F.lit(len(RECORD_FIELDS)).alias("width"),
+    )
+
+
+def _parsed_with_own_layout(documents: DataFrame) -> DataFrame:
+    declared = declared_layout()
+    differs = (F.array_size("layout") > 0) & (F.col("layout") != declared)
+    places = F.transform(declared, lambda name: F.array_position("layout", name).cast("int") - 1)
+    return (
+        documents.select("*", once(parse_object("body", f"meta string, {_DATA}")).alias("document"))
+        .select("*", once(_field_names(F.from_json("document.meta", _META))).alias("layout"))
+        .select(
+            *documents.columns,
+            "document.data",
+            F.when(differs, places).alias("places"),
+            F.when(differs, F.array_size("layout")).otherwise(len(RECORD_FIELDS)).alias("width"),
+        )
+    )
+
+
 def fields(fitting: DataFrame, *keep: str) -> DataFrame:
     """Rows from ``records`` as the kept columns and the declared fields; one that the layout lacks is null."""
-    bound = [f"get(`values`, coalesce(places[{place}], {place})) as `{name}`" for place, name in enumerate(RECORD_FIELDS)]
+    bound = [f"get(`values`, coalesce(places[{at}], {at})) as `{name}`" for at, name in enumerate(RECORD_FIELDS)]
     return fitting.selectExpr(*keep, *bound)
 
 
-def _descriptions(fields: str) -> Column:
-    """The elements of ``meta.view.columns``. Each is typed on its own, so a stray one spoils no other."""
-    meta = parse_object("body", "meta struct<view: struct<columns: array<string>>>")["meta"]
-    return F.transform(
-        meta["view"]["columns"], lambda element: F.when(element.startswith("{"), F.from_json(element, fields))
-    )
+def _meta() -> Column:
+    return parse_object("body", f"meta struct<{_META}>")["meta"]
+
+
+def _descriptions(meta: Column, schema: str) -> Column:
+    """The elements of ``view.columns``, with null for any that is no object."""
+    return F.transform(meta["view"]["columns"], lambda text: F.when(text.startswith("{"), F.from_json(text, schema)))
+
+
+def _field_names(meta: Column) -> Column:
+    return F.transform(_descriptions(meta, "fieldName string"), lambda column: as_written(column["fieldName"]))
 
 
-def field_names() -> Column:
-    """The names that ``body`` gives its positions, with null for a nameless one; null without a list."""
-    return F.transform(_descriptions("fieldName string"), lambda column: as_written(column["fieldName"]))
+def layouts(documents: DataFrame) -> DataFrame:
+    """Each document's own ``layout``: its positions' names, with null for a nameless one; null without a list."""
+    return documents.select("export_id", once(_field_names(_meta())).alias("layout"))
 
 
 def flatten_descriptions(descriptions: DataFrame, owner: str) -> DataFrame:
     """Nested column descriptions as flat rows: one per description, flag and source column."""
     return (
-        descriptions.select(owner, *[F.col(path).alias(name) for name, path in _DICTIONARY.items()])
+        descriptions.selectExpr(owner, *[f"{path} as {name}" for name, path in _DICTIONARY.items()])
         .withColumn("flags", F.explode_outer("flags"))
         .withColumn("source_columns", F.explode_outer("source_columns"))
     )
@@ -98,7 +125,7 @@ def flatten_descriptions(descriptions: DataFrame, owner: str) -> DataFrame:
 def data_dictionary(documents: DataFrame) -> DataFrame:
     """The flattened column descriptions of every document."""
     descriptions = (
-        documents.select("export_id", F.explode(_descriptions(COLUMN_DESCRIPTION)).alias("described"))
+        documents.select("export_id", F.explode(_descriptions(_meta(), COLUMN_DESCRIPTION)).alias("described"))
         .where(F.col("described").isNotNull())
         .select("export_id", "described.*")
     )

@@ -3,31 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plugmart.operators.quality import expect_none
+
 # A sales file belongs to the outlet that a folder on its path names.
 _OUTLET_FOLDER = r"/outlet_id=(\d+)/"
 
+# In a downloaded export, the first record follows the key "data", and each other one starts a line with a comma.
+_DATA_OPENS = r'\s*"data"\s*:\s*\['
+_RECORD_LINE = rf"(?s)\A(?:{_DATA_OPENS}|\s*,)\s*([\[\]].*)"
+
 
-def _whole_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
-    files = spark.read.text(path, wholetext=True, pathGlobFilter=pattern, recursiveFileLookup=True)
+def _texts(spark: SparkSession, path: str, pattern: str, whole: bool) -> DataFrame:
+    files = spark.read.text(path, wholetext=whole, pathGlobFilter=pattern, recursiveFileLookup=True)
     modified = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     return files.select(
         F.col("_metadata.file_path").alias("path"),
         F.convert_timezone(None, F.lit("UTC"), modified).alias("modified_at"),
         # Spreadsheet programs put a byte order mark before the text; it is not part of it.
-        F.ltrim("value", F.lit("\ufeff")).alias("body"),
+        F.ltrim("value", F.lit("\N{BYTE ORDER MARK}")).alias("body"),
     )
 
 
+def _as_exports(texts: DataFrame) -> DataFrame:
+    return texts.select(F.xxhash64("path").alias("export_id"), F.col("modified_at").alias("fetched_at"), "body")
+
+
 def export_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``*.json`` file at or under the path. ``export_id`` is a hash of the file's path."""
-    return _whole_files(spark, path, "*.json").select(
-        F.xxhash64("path").alias("export_id"), F.col("modified_at").alias("fetched_at"), "body"
+    return _as_exports(_texts(spark, path, "*.json", whole=True))
+
+
+def export_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``export_files`` for documents too large for one task, provided that each record has a line to itself.
+
+    Spark splits such files among tasks, and every record becomes a little document of its own, without the
+    column list or its place in the file. Fails on a file that is laid out in another way or is cut off.
+    """
+    rest = F.col("rest")
+    closes = rest.rlike(r"(?:\A|\])\s*\]\s*\z") & F.json_array_length(F.concat(F.lit("["), rest)).isNotNull()
+    lines = _texts(spark, path, "*.json", whole=False).withColumn("rest", F.regexp_extract("body", _RECORD_LINE, 1))
+    ends = lines.groupBy("path").agg(
+        F.count_if((rest != "") & F.col("body").rlike(rf"\A{_DATA_OPENS}")).alias("first_records"),
+        F.count_if(closes).alias("last_records"),
     )
+    expect_none(ends.where("first_records != 1 or last_records != 1"), "Some exports cannot be read line by line")
+    document = F.concat(F.lit('{"data":['), rest, F.when(closes, "}").otherwise("]}"))
+    return _as_exports(lines.where(rest != "").withColumn("body", document))
 
 
 def sales_files(spark: SparkSession, path: str) -> DataFrame:
     """One row per ``*.csv`` file at or under the path; a folder ``outlet_id=7`` gives it its outlet."""
-    return _whole_files(spark, path, "*.csv").select(
+    return _texts(spark, path, "*.csv", whole=True).select(
         F.xxhash64("path").alias("file_id"),
         F.regexp_extract("path", _OUTLET_FOLDER, 1).try_cast("long").alias("outlet_id"),
         F.col("modified_at").alias("received_at"),

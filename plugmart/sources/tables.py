@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plugmart import schemas
+from plugmart.parallel import spread_for_parsing
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str | None) -> DataFrame:
@@ -26,7 +27,7 @@ def changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloaded JSON export documents, one per row."""
-    return _read(spark, data_dir, "registration_exports", schemas.EXPORTS)
+    return spread_for_parsing(_read(spark, data_dir, "registration_exports", schemas.EXPORTS), "export_id")
 
 
 def dataset_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,4 +42,4 @@ def sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files that outlets sent, one per row."""
-    return _read(spark, data_dir, "sales_files", schemas.SALES_FILES)
+    return spread_for_parsing(_read(spark, data_dir, "sales_files", schemas.SALES_FILES), "file_id")

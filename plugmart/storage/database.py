@@ -17,7 +17,7 @@ _WRITE_OPTIONS = {"numPartitions": "32", "batchsize": "10000"}
 class Database:
     """A connection: the JDBC URL, and options of Spark's JDBC source such as ``user`` and ``password``.
 
-    ``numPartitions`` bounds how many connections write at the same time.
+    ``numPartitions`` bounds how many connections write to one table at the same time.
     """
 
     url: str

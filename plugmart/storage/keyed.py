@@ -1,18 +1,21 @@
 """Upserts on plain Parquet: a bucketed table that holds the newest row of each key."""
 
 import uuid
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugmart.operators.latest import latest
+from plugmart.parallel import cores, estimated_bytes
 from plugmart.storage import folders
 from plugmart.storage.parts import Ledger, add_partitions, checked_label
 from plugmart.storage.warehouse import Warehouse
 
 BUCKETS_SETTING = "spark.plugmart.buckets"
 
+_BUCKET_BYTES = 1 << 30
 _PART = "part"
 _SNAPSHOT = "snapshot-"
 
@@ -35,19 +38,21 @@ class KeyedTable:
         self.keys = list(keys)
         self.order = list(order)
         self.max_parts = max_parts
-        self.path = warehouse.path(table)
-        self.ledger = Ledger(self.spark, self.path)
+        path = warehouse.path(table)
+        self.ledger = Ledger(self.spark, path)
+        # Spark asks the catalog for the parts only when a query runs, so two folders must never share this name.
+        self._all_parts = f"{table}_parts_{zlib.crc32(path.encode()):08x}"
         # The schema and the bucket count, as a file without rows in a folder that is named for the count.
-        self._layout = f"{self.path}/_layout"
+        self._layout = f"{path}/_layout"
         recorded = folders.names_in(self.spark, self._layout)
-        wanted = self.spark.conf.get(BUCKETS_SETTING, None) or self.spark.sparkContext.defaultParallelism
-        self.buckets = int(recorded[0] if recorded else wanted)
+        self.buckets = int(recorded[0]) if recorded else None
         if self.ledger.labels:
             self._register(self.spark.read.parquet(f"{self._layout}/{self.buckets}"))
 
     def start(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, unless the table has been started before."""
         if not self.ledger.labels:
+            self.buckets = self.buckets or self._buckets_for(rows)
             rows.where(F.lit(False)).write.parquet(f"{self._layout}/{self.buckets}", mode="overwrite")
             self._register(rows)
             self._write_snapshot(rows.repartition(self.buckets, *self.keys))
@@ -56,34 +61,30 @@ class KeyedTable:
         """Insert or update each key with its newest row, unless the table holds one at least as new."""
         if label in self.ledger:
             return
-        self.start(rows.where(F.lit(False)))
+        if not self.ledger.labels:
+            self.start(rows.where(F.lit(False)))
         if len(_live(self.ledger.labels)) >= self.max_parts:
             self.compact()
-        stored = (
-            self._parts(_live(self.ledger.labels))
-            .where(F.col(self.order[0]).isNotNull())
-            .select(*[F.col(key).alias(f"stored_{key}") for key in self.keys], F.struct(*self.order).alias("stored"))
-        )
-        outdated = [F.col(key) == F.col(f"stored_{key}") for key in self.keys]
-        outdated.append(F.struct(*self.order) <= F.col("stored"))
-        arriving = latest(rows, self.keys, self.order).repartition(self.buckets, *self.keys)
-        self._write(label, arriving.join(stored, outdated, "left_anti"))
+        # Starting rows lose anyway, and file statistics let the scan pass them over.
+        stored = self._parts(_live(self.ledger.labels)).where(F.col(self.order[0]).isNotNull()).alias("stored")
+        arriving = latest(rows, self.keys, self.order).repartition(self.buckets, *self.keys).alias("arriving")
+        old, new = (F.struct(*[f"{side}.{name}" for name in self.order]) for side in ("stored", "arriving"))
+        same_key = [F.col(f"arriving.{key}") == F.col(f"stored.{key}") for key in self.keys]
+        self._write(label, arriving.join(stored.hint("merge"), [*same_key, new <= old], "left_anti"))
 
     def unused_label(self) -> str:
         """A label for a merge that has no name of its own."""
         return f"merge-{uuid.uuid4().hex}"
 
     def read(self) -> DataFrame:
-        """The newest row of every key."""
-        return self._newest(self.ledger.labels)
-
-    def snapshot(self) -> DataFrame:
-        """Compact the table and return that snapshot's plain files, which later merges leave alone."""
-        self.compact()
-        folder, stored = f"{self.path}/{_PART}={self.ledger.labels[-1]}", self.read()
-        if not folders.exists(self.spark, folder):
-            return stored.where(F.lit(False))
-        return self.spark.read.schema(stored.schema).parquet(folder)
+        """The newest row of every key, as of now: later merges do not alter what this frame holds."""
+        snapshot, *merges = _live(self.ledger.labels)
+        rows = self._parts([snapshot])
+        if not merges:
+            return rows
+        changed = self._parts(merges)
+        untouched = rows.join(changed.select(*self.keys), self.keys, "left_anti")
+        return latest(changed, self.keys, self.order).unionByName(untouched)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The newest rows of the keys that occur in ``wanted``."""
@@ -100,22 +101,25 @@ class KeyedTable:
         if len(_live(self.ledger.labels)) > 1:
             self._write_snapshot(self.read())
 
-    def _newest(self, labels: list[str], wanted: DataFrame | None = None) -> DataFrame:
+    def _buckets_for(self, rows: DataFrame) -> int:
+        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        fitting = min(max(cores(self.spark), estimated_bytes(rows) // _BUCKET_BYTES), most)
+        return int(self.spark.conf.get(BUCKETS_SETTING, None) or fitting)
+
+    def _newest(self, labels: list[str], wanted: DataFrame) -> DataFrame:
         live = _live(labels)
-        rows = self._parts(live)
-        if wanted is not None:
-            rows = rows.join(wanted, self.keys, "left_semi")
+        rows = self._parts(live).join(wanted, self.keys, "left_semi")
         return rows if len(live) == 1 else latest(rows, self.keys, self.order)
 
     def _parts(self, labels: list[str]) -> DataFrame:
-        return self.spark.table(self.table).where(F.col(_PART).isin(labels)).drop(_PART)
+        return self.spark.table(self._all_parts).where(F.col(_PART).isin(labels)).drop(_PART)
 
     def _write_snapshot(self, rows: DataFrame) -> None:
         self._write(f"{_SNAPSHOT}{len(self.ledger.labels)}", rows)
 
     def _write(self, label: str, rows: DataFrame) -> None:
-        labelled = rows.withColumn(_PART, F.lit(checked_label(label)))
-        labelled.select(*self.spark.table(self.table).columns).write.insertInto(self.table, overwrite=True)
+        labelled = rows.selectExpr(*self._columns, f"'{checked_label(label)}' as {_PART}")
+        labelled.write.insertInto(self._all_parts, overwrite=True)
         self.ledger.record(label)
 
     def _register(self, rows: DataFrame) -> None:
@@ -123,8 +127,9 @@ class KeyedTable:
             f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_PART})"
             f" CLUSTERED BY ({', '.join(self.keys)}) INTO {self.buckets} BUCKETS"
         )
-        self.warehouse.register(self.table, rows.schema.toNullable().add(_PART, "string"), layout)
-        add_partitions(self.spark, self.table, _PART, self.ledger.labels)
+        self._columns = [f"`{name}`" for name in rows.columns]
+        self.warehouse.register(self.table, rows.schema.toNullable().add(_PART, "string"), layout, self._all_parts)
+        add_partitions(self.spark, self._all_parts, _PART, self.ledger.labels)
 
 
 def _live(labels: list[str]) -> list[str]:

@@ -6,18 +6,21 @@ writer at a time.
 """
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from plugmart.parallel import started
 from plugmart.storage import folders
 from plugmart.storage.warehouse import Warehouse
 
 _LABEL = re.compile(r"[A-Za-z0-9-]+")
 _READY = "ready"
 _APPLIED = "applied"
+_WRITES_AT_ONCE = 4
 
 
 class Ledger:
@@ -36,6 +39,14 @@ class Ledger:
         folders.create_marker(self._spark, f"{self._folder}/{len(self.labels):010d}_{label}")
         self.labels.append(label)
 
+    def write_each(self, writes: Mapping[str, Callable[[], None]]) -> None:
+        """Run the writes of the unfinished labels. A few run at a time, but they finish in the given order."""
+        new = [checked_label(label) for label in writes if label not in self]
+        with started(self._spark, [writes[label] for label in new], _WRITES_AT_ONCE) as writing:
+            for label, write in zip(new, writing):
+                write.result()
+                self.record(label)
+
 
 def checked_label(label: str) -> str:
     """The label, if it can name a folder and a partition as it is."""
@@ -76,14 +87,23 @@ class PartedTable:
         """Store the rows as a new part, over any leftovers, unless a part with this label is finished."""
         if label not in self.ledger:
             self._write(label, rows)
-            self._finish([label], rows)
+            self.ledger.record(label)
+            self._show([label], rows)
+
+    def add_each(self, parts: Mapping[str, DataFrame]) -> None:
+        """Like ``add`` for each labelled part in turn, except that their writes overlap."""
+        if parts:
+            self.ledger.write_each({label: partial(self._write, label, rows) for label, rows in parts.items()})
+            self._show(list(parts), next(iter(parts.values())))
 
     def add_many(self, rows: DataFrame) -> None:
         """Like ``add`` for each label that the rows hold in the part column, but in a single write."""
         new = [label for label in self._labels_in(rows) if label not in self.ledger]
         if new:
             self._write_many(rows.where(F.col(self.column).cast("string").isin(new)))
-            self._finish(new, rows)
+            for label in new:
+                self.ledger.record(checked_label(label))
+            self._show(new, rows)
 
     def rewrite(self, labels: list[str], revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace finished parts with what ``revise`` leaves of their rows; other parts are not touched.
@@ -124,9 +144,7 @@ class PartedTable:
         writer = rows.write.partitionBy(self.column).option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite")
 
-    def _finish(self, labels: list[str], rows: DataFrame) -> None:
-        for label in labels:
-            self.ledger.record(checked_label(label))
+    def _show(self, labels: list[str], rows: DataFrame) -> None:
         if self._schema:
             add_partitions(self.spark, self.table, self.column, labels)
         else:

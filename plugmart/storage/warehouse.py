@@ -37,6 +37,7 @@ class Warehouse:
         # The catalog would resolve a relative path against another folder than the readers do.
         self.root = root.rstrip("/") if urlparse(root).scheme else os.path.abspath(root)
         self._schemas: dict[str, StructType] = {}
+        self._claimed: set[str] = set()
 
     @classmethod
     def new(cls, spark: SparkSession) -> "Warehouse":
@@ -59,7 +60,7 @@ class Warehouse:
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace the table's schema and rows, and return the stored rows."""
-        self._create_layer(table)
+        self._claim(table)
         rows.write.saveAsTable(
             table, format="parquet", mode="overwrite", partitionBy=list(partition_by) or None, path=self.path(table)
         )
@@ -83,7 +84,8 @@ class Warehouse:
         """The stored rows. They are found by path, so also by a session whose catalog is empty."""
         schema = self._schemas.get(table)
         rows = self.spark.read.load(self.path(table), format="parquet", schema=schema)
-        return rows.select(*schema.names) if schema else rows
+        # Partition columns are read last, wherever they stood.
+        return rows.select(*schema.names) if schema and schema.names != rows.columns else rows
 
     def read_or_create(self, table: str, rows: DataFrame) -> DataFrame:
         """The stored table, which is first written from the rows if it is missing or unfinished."""
@@ -93,16 +95,25 @@ class Warehouse:
         """A few rows of the table, to look at."""
         return self.read(table).limit(rows)
 
-    def register(self, table: str, schema: StructType, layout: str = "") -> None:
-        """Point the table's catalog name at its folder; ``layout`` holds partition and bucket clauses."""
-        self._create_layer(table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
+    def register(self, table: str, schema: StructType, layout: str = "", name: str | None = None) -> None:
+        """Point a catalog name, by default the table's own, at its folder, with partition and bucket clauses."""
+        name = name or table
+        self._claim(name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         columns, location = schema.toNullable().toDDL(), _literal(self.path(table))
-        self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION {location}")
+        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {location}")
 
-    def _create_layer(self, table: str) -> None:
+    def _claim(self, table: str) -> None:
+        """Create the table's layer, and refuse a name whose replacement would delete a managed table's files."""
+        if table in self._claimed:
+            return
         layer, _ = split_name(table)
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION {_literal(f'{self.root}/{layer}')}")
+        catalog = self.spark.catalog
+        if not catalog.tableExists(table):
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer} LOCATION {_literal(f'{self.root}/{layer}')}")
+        elif catalog.getTable(table).tableType != "EXTERNAL":
+            raise ValueError(f"The catalog already has a {table} that is not an external table; it is left alone.")
+        self._claimed.add(table)
 
 
 class ResumedWarehouse(Warehouse):

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from plugmart.operators import calendar
 from plugmart.operators.joins import lookup
+from plugmart.parallel import together
+from plugmart.plans.changes.counts import FleetCounts
 from plugmart.plans.changes.feed import CHANGE_ORDER, change_events, is_delete, starting_events
-from plugmart.plans.changes.merges import FleetCounts
 from plugmart.plans.layers import bronze, gold, silver
-from plugmart.schemas import ADDRESS, COUNTY, MAKE_MODEL, VEHICLE_ID
+from plugmart.schemas import ADDRESS, BUSINESS_FIELDS, COUNTY, MAKE_MODEL, VEHICLE_ID
 from plugmart.sources import exports
 from plugmart.storage.keyed import KeyedTable
 from plugmart.storage.parts import PartedTable
 from plugmart.storage.scratch import cached
 from plugmart.storage.warehouse import Warehouse
 
+_CHANGE = ("change_id", "load_date", "changed_at", "op")
+
 
 def first_deliveries(changes: DataFrame, stored: PartedTable) -> DataFrame:
     """The changes that the table does not hold yet, each once. Both have ``change_id`` and ``load_date``.
@@ -34,12 +37,14 @@ def first_deliveries(changes: DataFrame, stored: PartedTable) -> DataFrame:
 class ExportIngest:
     """Appends the records of export documents to bronze, and what does not fit to a quarantine."""
 
+    columns = ("export_id", "body")
+
     def __init__(self, warehouse: Warehouse):
         self.records = PartedTable(warehouse, "bronze.streamed_registration")
         self.quarantine = PartedTable(warehouse, "bronze.streamed_registration_quarantine")
 
     def load(self, label: str, batch: DataFrame) -> None:
-        with cached(exports.records(batch.select("export_id", "body"))) as records:
+        with cached(exports.records(batch)) as records:
             self.records.add(label, bronze.loaded_records(records))
             self.quarantine.add(label, bronze.rejected_records(records))
 
@@ -50,12 +55,13 @@ class ExportIngest:
 class SilverChanges:
     """Appends each change once to silver, typed like the registrations."""
 
+    columns = (*_CHANGE, *BUSINESS_FIELDS)
+
     def __init__(self, warehouse: Warehouse):
         self.changes = PartedTable(warehouse, "silver.registration_changes")
 
     def load(self, label: str, batch: DataFrame) -> None:
-        typed = silver.typed(batch, "change_id", "load_date", "changed_at", "op")
-        self.changes.add(label, first_deliveries(typed, self.changes))
+        self.changes.add(label, silver.typed(first_deliveries(batch, self.changes), *_CHANGE))
 
     def result(self) -> DataFrame:
         return self.changes.read().drop("load_date", self.changes.column)
@@ -65,6 +71,7 @@ class LatestVehicles:
     """Keeps the newest change of every vehicle; a deleted one stays, marked as such."""
 
     _FIELDS = ("vin", *MAKE_MODEL, *ADDRESS)
+    columns = (*_CHANGE, VEHICLE_ID, *_FIELDS)
 
     def __init__(self, warehouse: Warehouse):
         self.vehicles = KeyedTable(warehouse, "silver.changed_vehicles", [VEHICLE_ID], CHANGE_ORDER)
@@ -73,18 +80,20 @@ class LatestVehicles:
         self.vehicles.merge(label, change_events(batch, self._FIELDS))
 
     def result(self) -> DataFrame:
-        return self.vehicles.snapshot().select(VEHICLE_ID, "change_id", "changed_at", "deleted", *self._FIELDS)
+        return self.vehicles.read().select(VEHICLE_ID, "change_id", "changed_at", "deleted", *self._FIELDS)
 
 
 class DailyChanges:
     """Counts changes by the day on which they happened; late ones correct past days."""
 
+    columns = _CHANGE
+
     def __init__(self, warehouse: Warehouse):
         self.counted = PartedTable(warehouse, "silver.counted_changes")
         self.versions = PartedTable(warehouse, "gold.daily_changes")
 
     def load(self, label: str, batch: DataFrame) -> None:
-        self.counted.add(label, first_deliveries(batch.select("change_id", "load_date", "changed_at", "op"), self.counted))
+        self.counted.add(label, first_deliveries(batch, self.counted))
         day = F.to_date("changed_at")
         counts = self.counted.read([label]).select(
             day.alias("date"),
@@ -105,23 +114,27 @@ class DailyChanges:
 class ChangeFacts:
     """Turns inserts and updates into facts, looked up in dimensions that are stored once from a full export."""
 
+    columns = (*_CHANGE, VEHICLE_ID, *ADDRESS)
+
     def __init__(self, warehouse: Warehouse, export: DataFrame):
-        self.vehicles = KeyedTable(warehouse, "gold.dim_export_vehicle", [VEHICLE_ID], CHANGE_ORDER)
-        self.vehicles.start(starting_events(export, ["postal_code"]))
-        self.addresses = warehouse.read_or_create("gold.dim_export_address", gold.DIM_ADDRESS.members(export))
-        self.days = warehouse.read_or_create(gold.DIM_DAY, calendar.days(warehouse.spark)).select("date", "date_key")
         self.facts = PartedTable(warehouse, "gold.fact_streamed_change")
+        self.vehicles = KeyedTable(warehouse, "gold.dim_export_vehicle", [VEHICLE_ID], CHANGE_ORDER)
+        self.addresses, self.days, _ = together(
+            warehouse.spark,
+            lambda: warehouse.read_or_create("gold.dim_export_address", gold.DIM_ADDRESS.members(export)),
+            lambda: warehouse.read_or_create(gold.DIM_DAY, calendar.days(warehouse.spark)).select("date", "date_key"),
+            lambda: self.vehicles.start(starting_events(export, ["postal_code"])),
+        )
 
     def load(self, label: str, batch: DataFrame) -> None:
-        kept = batch.where(~is_delete()).select(
-            "change_id", "load_date", F.to_date("changed_at").alias("date"), VEHICLE_ID, *ADDRESS
-        )
+        kept = batch.where(~is_delete()).withColumn("date", F.to_date("changed_at"))
         named = self.vehicles.rows_for(kept).select(
             VEHICLE_ID, F.lit(True).alias("found"), F.col("postal_code").alias("export_postal_code")
         )
         with cached(named) as vehicles:
-            matched = lookup(lookup(first_deliveries(kept, self.facts), vehicles, [VEHICLE_ID]), self.addresses, ADDRESS)
-            facts = matched.join(self.days, "date", "left").select(
+            matched = lookup(first_deliveries(kept, self.facts), vehicles, [VEHICLE_ID])
+            matched = lookup(matched, self.addresses, ADDRESS)
+            facts = matched.join(F.broadcast(self.days), "date", "left").select(
                 "change_id",
                 VEHICLE_ID,
                 "postal_code",
@@ -140,12 +153,14 @@ class ChangeFacts:
 class CountyFleet:
     """Counts the vehicles per county, from a full export on, as they arrive, move and leave."""
 
+    columns = (*_CHANGE, VEHICLE_ID, *COUNTY)
+
     def __init__(self, warehouse: Warehouse, export: DataFrame):
         self.counts = FleetCounts(warehouse, "fleet_by_county", COUNTY)
         self.counts.start(export)
 
     def load(self, label: str, batch: DataFrame) -> None:
-        self.counts.apply(label, batch)
+        self.counts.apply({label: batch})
 
     def result(self) -> DataFrame:
         return self.counts.current()

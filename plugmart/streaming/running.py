@@ -1,5 +1,6 @@
 """Running a loader on a stream of arriving files, or on a stored table played back in order of arrival."""
 
+from collections.abc import Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,9 @@ from plugmart.storage.scratch import scratch_path
 class Loader(Protocol):
     """Stores the batches of a stream. Loading a batch again under its label must change nothing."""
 
+    # The input columns that it needs. Spark does not prune a scan from inside a batch, so this is done before.
+    columns: Sequence[str]
+
     def load(self, label: str, batch: DataFrame) -> None: ...
 
     def result(self) -> DataFrame: ...
@@ -31,8 +35,13 @@ def start(stream: DataFrame, loader: Loader, progress: str, every: str | None =
     stop Spark repeats the unfinished batch under its old number, which makes the loader exactly-once.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda batch, number: loader.load(f"batch-{number}", batch))
-    return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+    return (
+        stream.select(*loader.columns)
+        .writeStream.foreachBatch(lambda batch, number: loader.load(f"batch-{number}", batch))
+        .option("checkpointLocation", progress)
+        .trigger(**trigger)
+        .start()
+    )
 
 
 def replay(table: DataFrame, arrived: str, loader: Loader, deliveries: int = 3) -> DataFrame:
@@ -47,6 +56,7 @@ def replay(table: DataFrame, arrived: str, loader: Loader, deliveries: int = 3)
     first, last = table.agg(F.zeroifnull(F.min(time)), F.zeroifnull(F.max(time))).first()
     span = F.floor((time - first) * deliveries / (last - first + 1))
     for delivery in range(deliveries):
-        table.where(span == delivery).write.parquet(f"{folder}/inbox", mode="append")
-        start(arrivals(spark, f"{folder}/inbox", table.schema), loader, f"{folder}/progress").awaitTermination()
+        delivered = table.where(span == delivery).select(*loader.columns)
+        delivered.write.parquet(f"{folder}/inbox", mode="append")
+        start(arrivals(spark, f"{folder}/inbox", delivered.schema), loader, f"{folder}/progress").awaitTermination()
     return loader.result()

@@ -21,11 +21,12 @@ MONTH_COLUMNS = [label.lower().replace("-", "_").replace(" ", "_") for label in
 INTEGERS = [None, "", "0", "7", " 7 ", "07", "7.0", "12.5", "12.", ".5", "+215", "-2", "-0.5", "1e3", "n/a", "1,204"]
 INTEGERS += ["2147483647", "2147483648", "70000", "\t30\n", "\x0b31", "\x0132", "٣", "250", "31"]
 NAMES = [None, "", " ", "Alba", "ALBA", " alba\t", "Albe", "Älba", 'A, "b"', "two\nlines", "Ａ", "\U0001f697", "a:b"]
-POINTS = ["-120.1 40.2", "-120.10 40.2", "-120.11 40.21", "-120.25 40.25", "-0.1 -0.1", "0 0", "179.99 10", "-179.99 10"]
-POINTS += ["180 90", "-20 89.99", "181 0", "40.2 -120.1", "1e1 2", "1  2", "1. 2"]
-SECONDS = ["1577836799", "1577836800", "1704067199", "1704067200", "1735516800", "1893542399", "1893542400", "1609459200"]
-SECONDS += ["1570000000", "999999999", "abc", "", "12345678901", " 1600000000"]
-METAS = [None, "{ }", '{"rejected": {}}', '{"rejected": ', '{"rejected": [1], "note": "list"}', '[{"rejected": {"a": 1}}]']
+POINTS = ["-120.1 40.2", "-120.10 40.2", "-120.11 40.21", "-120.25 40.25", "-0.1 -0.1", "0 0"]
+POINTS += ["179.99 10", "-179.99 10", "180 90", "-20 89.99", "181 0", "40.2 -120.1", "1e1 2", "1  2", "1. 2"]
+SECONDS = ["1577836799", "1577836800", "1704067199", "1704067200", "1735516800", "1893542399", "1893542400"]
+SECONDS += ["1609459200", "1570000000", "999999999", "abc", "", "12345678901", " 1600000000"]
+METAS = [None, "{ }", '{"rejected": {}}', '{"rejected": ', '{"rejected": [1], "note": "list"}']
+METAS += ['[{"rejected": {"a": 1}}]']
 METAS += ['{"rejected": {"a": 1, "b": null, "a": "x\\"y", "": 12.5}}', '{"rejected": {"a": true}} and more']
 
 POOLS = {
@@ -81,7 +82,8 @@ def _changes(rng: random.Random) -> list:
         record = _record(rng, f"s{rng.randrange(230, 3000)}")
         if op == "delete":
             record |= {name: None for name in BUSINESS_FIELDS if name != "dol_vehicle_id" and rng.random() < 0.8}
-        rows.append({"change_id": change_id, "load_date": rng.choice(loads), "changed_at": rng.choice(times), "op": op} | record)
+        when = {"load_date": rng.choice(loads), "changed_at": rng.choice(times)}
+        rows.append({"change_id": change_id, **when, "op": op, **record})
     nameless_delete = {"change_id": 1000, "load_date": date(2024, 9, 1), "op": "delete", "dol_vehicle_id": None}
     return _with_repeats(rng, [*rows, rows[0] | nameless_delete])
 
@@ -89,12 +91,13 @@ def _changes(rng: random.Random) -> list:
 def _description(rng: random.Random, name: str | None, sources: list) -> dict:
     parameters = rng.choice([None, {"region": rng.choice([None, "r1", "r2"]), "primary_key": "k"}])
     strategy = {"source_columns": sources, "type": rng.choice([None, "region"]), "parameters": parameters}
+    without_sources = [None, strategy, strategy | {"source_columns": None}]
     return {
         "id": rng.choice(["-1", "7"]),
         "name": rng.choice(NAMES),
         "fieldName": name,
         "flags": rng.choice([None, [], ["hidden"], [None], ["derived", "hidden", "hidden"]]),
-        "computationStrategy": strategy if sources else rng.choice([None, strategy, strategy | {"source_columns": None}]),
+        "computationStrategy": strategy if sources else rng.choice(without_sources),
         "format": rng.choice([None, {"align": None}, {"align": "left"}]),
     }
 
@@ -114,12 +117,16 @@ def _exports(rng: random.Random) -> list:
     fields = list(RECORD_FIELDS)
     layouts = [fields, fields[::-1], fields[:-1], ["added", *fields], [None, "vin", *fields[2:]], []]
     values = [*NAMES, 7, -1, 12.5, True, {"kind": "withheld", "codes": [1, 7]}, [], "12.50", 'say "1.50", \\']
-    bodies = [None, "", "<html>", "null", "[]", '{"error": true}', '{"data": []}', '{"data": [[1], 5]}', '{"data": [null]}']
-    bodies += ['{"data": "[[1]]"}', '{"meta": {"view": {"columns": 5}}, "data": [[]]}']
+    bodies = [None, "", "<html>", "null", "[]", '{"error": true}', '{"data": []}', '{"data": [[1], 5]}']
+    bodies += ['{"data": [null]}', '{"data": "[[1]]"}', '{"meta": {"view": {"columns": 5}}, "data": [[]]}']
     for layout in layouts * 2:
         widths = [28, 28, len(layout), len(layout), 27, 29, 0]
-        data = [([rng.choice([None, 1, "1", "s1", "s2", "s3"])] + rng.choices(values, k=30))[:width] for width in widths]
-        columns = [_description(rng, name, rng.choices(fields, k=rng.randrange(3))) | {"position": 3} for name in layout]
+        data = [
+            ([rng.choice([None, 1, "1", "s1", "s2", "s3"])] + rng.choices(values, k=30))[:width] for width in widths
+        ]
+        columns = [
+            _description(rng, name, rng.choices(fields, k=rng.randrange(3))) | {"position": 3} for name in layout
+        ]
         columns[1:2] = rng.choice([columns[1:2], columns[1:2], [5], [None]])
         meta = rng.choice([{"view": {"columns": columns}}] * 5 + ["none"])
         bodies.append(json.dumps({"meta": meta, "data": data + data[:1]}, indent=rng.choice([None, 1])))
@@ -133,7 +140,8 @@ def _exports(rng: random.Random) -> list:
 def _sales(rng: random.Random) -> list:
     cells = [cell for cell in INTEGERS if cell != "70000"] + [None] * 10
     lines = [
-        {"outlet_id": rng.randrange(3), "make": rng.choice(NAMES), "model": rng.choice(NAMES[:5]), "logo": rng.choice(NAMES)}
+        {"outlet_id": rng.randrange(3), "make": rng.choice(NAMES), "model": rng.choice(NAMES[:5])}
+        | {"logo": rng.choice(NAMES)}
         | {name: rng.choice(cells) for name in MONTH_COLUMNS}
         for _ in range(40)
     ]
@@ -147,18 +155,23 @@ def _sales_files(rng: random.Random) -> list:
         return ",".join('"' + text.replace('"', '""') + '"' if quote else text for text, quote in zip(texts, quoted))
 
     labels = [*LABELS[:4], "janv 2012", "Feb-12", "feb 2012", "janv-20", "Dec 1999", "Q1, 2020", "", "oct-20 "]
-    bodies = [None, "", "\n", "Make,Model", "Make,Model,Logo", "Make,Model,Logo\na,b,c\n", "Brand,Name,Logo,janv-12\na,b,c,1"]
+    bodies = [
+        None, "", "\n", "Make,Model", "Make,Model,Logo", "Make,Model,Logo\na,b,c\n", "Brand,Name,Logo,janv-12\na,b,c,1"
+    ]
     bodies += ["Make,Model,Logos,janv-12\na,b,c,1", 'Make,Model,Logo,janv-12\na,"b,c,1\n', '\nMake,Model,Logo\n""\n \n']
     for _ in range(14):
         header = ["Make", "Model", "Logo", *rng.choices(labels, k=8)]
-        lines = [
-            line(rng.choices([*NAMES[:5], *NAMES[8:10], "a\r\nb"], k=3) + rng.choices(INTEGERS, k=rng.choice([8, 8, 8, 7, 9])))
-            for _ in range(8)
-        ]
+        names = [*NAMES[:5], *NAMES[8:10], "a\r\nb"]
+        lines = [line(rng.choices(names, k=3) + rng.choices(INTEGERS, k=rng.choice([8, 8, 8, 7, 9]))) for _ in range(8)]
         ending = rng.choice(["\n", "\r\n"])
         bodies.append(ending.join([line(header), *lines, "", lines[0]]) + rng.choice(["", ending]))
     return [
-        {"file_id": number, "outlet_id": rng.randrange(2), "received_at": datetime(2021, 1, rng.randint(1, 3)), "body": body}
+        {
+            "file_id": number,
+            "outlet_id": rng.randrange(2),
+            "received_at": datetime(2021, 1, rng.randint(1, 3)),
+            "body": body,
+        }
         for number, body in enumerate(bodies)
     ]
 
@@ -186,7 +199,9 @@ def _schemas() -> dict[str, list]:
 def write(folder: Path, seed: int = 1, empty: bool = False) -> str:
     """Write all seven input tables into the folder, and return its path."""
     rng = random.Random(seed)
-    contents = [*_registrations(rng), _changes(rng), _exports(rng), _dataset_columns(rng), _sales(rng), _sales_files(rng)]
+    contents = [
+        *_registrations(rng), _changes(rng), _exports(rng), _dataset_columns(rng), _sales(rng), _sales_files(rng)
+    ]
     for (name, fields), rows in zip(_schemas().items(), contents):
         pq.write_table(pa.Table.from_pylist([] if empty else rows, pa.schema(fields)), folder / f"{name}.parquet")
     return str(folder)

@@ -26,7 +26,9 @@ def test_days_and_months(spark):
 
 def test_weeks_are_described_by_their_earliest_day(spark):
     for iso_year, count in ((False, 525), (True, 523)):
-        first_days = {(day.isocalendar().year if iso_year else day.year, day.isocalendar().week): day for day in ALL_DAYS[::-1]}
+        first_days = {
+            (day.isocalendar().year if iso_year else day.year, day.isocalendar().week): day for day in ALL_DAYS[::-1]
+        }
         expected = [
             (*week, day, int(f"{day:%Y%m%d}"), day.month, f"{day:%B}", (day.month + 2) // 3, (day.day + 6) // 7)
             for week, day in first_days.items()

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plugmart.plans.changes import history, merges, restatements, staging
+from plugmart.plans.changes.counts import FleetCounts, refresh_make_summary
 from plugmart.sources import tables
 from plugmart.storage.parts import Ledger
 from plugmart.storage.warehouse import Warehouse
@@ -53,7 +54,7 @@ LOADS = {
     "persistent": lambda warehouse, _, feed: staging.stage_persistent(warehouse, feed),
     "change fact": lambda warehouse, _, feed: merges.backfill_change_fact(warehouse, feed),
     "upsert": merges.upsert_registrations,
-    "summary": merges.refresh_make_summary,
+    "summary": refresh_make_summary,
     "addresses": merges.grow_addresses,
 }
 
@@ -77,13 +78,13 @@ def test_a_late_change_revives_nothing_even_after_compaction(warehouse, export,
 
 
 def test_a_stop_between_state_and_counts_loses_no_effect(warehouse, export, feed):
-    counts = merges.FleetCounts(warehouse, "sample", ["county"])
+    counts = FleetCounts(warehouse, "sample", ["county"])
     counts.start(export)
     with stopping_at(Ledger, "record", call=2):
-        counts.apply("all", feed)
-    counts = merges.FleetCounts(warehouse, "sample", ["county"])
+        counts.apply({"all": feed})
+    counts = FleetCounts(warehouse, "sample", ["county"])
     assert_rows(counts.current(), [("North", 2)])
-    counts.apply("all", feed)
+    counts.apply({"all": feed})
     assert_rows(counts.current(), [("South", 1), (None, 1)])
 
 

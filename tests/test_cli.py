@@ -35,4 +35,6 @@ def test_a_stream_goes_on_where_it_left_off(spark, warehouse, tmp_path):
     for delivery in ([first], [first, second]):
         changes(spark, *delivery).write.parquet(inbox, mode="append")
         main(["stream", "silver-changes", "--inbox", inbox, "--warehouse", warehouse.root])
-    assert_rows(spark.table("silver.registration_changes").select("change_id", "part"), [(1, "batch-0"), (2, "batch-1")])
+    assert_rows(
+        spark.table("silver.registration_changes").select("change_id", "part"), [(1, "batch-0"), (2, "batch-1")]
+    )

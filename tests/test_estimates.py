@@ -14,7 +14,8 @@ def test_distinct_vehicles(spark, data_dir):
     for table in ("ev_registration_prior", "ev_registration", "registration_changes"):
         for row in table_rows(data_dir, table):
             if row["dol_vehicle_id"] is not None and row.get("op") != "delete":
-                for group in ("county", row["state"], row["county"]), ("state", row["state"], None), ("total", None, None):
+                state, county = row["state"], row["county"]
+                for group in ("county", state, county), ("state", state, None), ("total", None, None):
                     seen[group].append(row["dol_vehicle_id"])
     result = rows_of(jobs.approx_distinct_vehicles(spark, data_dir))
     assert Counter(row[:4] for row in result) == Counter((*group, len(numbers)) for group, numbers in seen.items())

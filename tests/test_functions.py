@@ -52,16 +52,23 @@ def test_epoch_date_is_the_utc_day(spark):
 
 
 def test_month_labels(spark):
-    unknown = dict.fromkeys([None, "", "Janv-12", "feb 2012", "janv-1912", "janv-012", "janv_12", "oct-12\n", "Q1 2020"])
+    unknown = dict.fromkeys(
+        [None, "", "Janv-12", "feb 2012", "janv-1912", "janv-012", "janv_12", "oct-12\n", "Q1 2020"]
+    )
     check(spark, months.label_month, plain.LABEL_MONTHS | unknown)
     check(spark, months.english_label, {date(2012, 9, 1): "Sep 2012", None: None}, "date")
-    assert [months.column_month(name) for name in ("juil_13", "Feb 2012", "make")] == [date(2013, 7, 1), date(2012, 2, 1), None]
+    named = [months.column_month(name) for name in ("juil_13", "Feb 2012", "make")]
+    assert named == [date(2013, 7, 1), date(2012, 2, 1), None]
     assert [months.sheet_label(date(2012, month, 1)) for month in (1, 2)] == ["janv-12", "Feb 2012"]
 
 
 def test_coordinates_are_both_there_or_both_null(spark):
-    invalid = dict.fromkeys([None, "POINT EMPTY", "POINT (40 -120)", "POINT (181 0)", "POINT (1. 2)", "POINT (1 2)\n"], [None] * 2)
-    check(spark, lambda value: F.array(*points.coordinates(value).values()), {"POINT (-180 90.0)": [-180, 90]} | invalid)
+    invalid = dict.fromkeys(
+        [None, "POINT EMPTY", "POINT (40 -120)", "POINT (181 0)", "POINT (1. 2)", "POINT (1 2)\n"], [None] * 2
+    )
+    check(
+        spark, lambda value: F.array(*points.coordinates(value).values()), {"POINT (-180 90.0)": [-180, 90]} | invalid
+    )
 
 
 def test_keys_tell_null_from_empty_and_keep_field_ends(spark):
@@ -84,15 +91,40 @@ def test_json_values_keep_their_spelling(spark):
 
 
 def test_json_must_be_exactly_one_valid_object(spark):
-    wrong = ['{"v": []} x', '{"v": []}{"v": []}', '{"v": []},{"v": []}', '{"v": []}]', '[{"v": []}]', '{"v": [', '{"v": [1,]}']
-    wrong += ["{'v': []}", '{"v": [NaN]}', '{"v": [01.5]}', '{"v": [1.]}', '{"v": [], 1.5: 2}', '{"v": [], "x": "\n"}', "", None]
+    wrong = [
+        '{"v": []} x',
+        '{"v": []}{"v": []}',
+        '{"v": []},{"v": []}',
+        '{"v": []}]',
+        '[{"v": []}]',
+        '{"v": [',
+        '{"v": [1,]}',
+    ]
+    wrong += [
+        "{'v': []}",
+        '{"v": [NaN]}',
+        '{"v": [01.5]}',
+        '{"v": [1.]}',
+        '{"v": [], 1.5: 2}',
+        '{"v": [], "x": "\n"}',
+        "",
+        None,
+    ]
     check(spark, _values, dict.fromkeys(wrong) | {' {"x": {}, "v": [1]}\n': ["1"]})
 
 
 def test_long_texts_are_parsed_whole(spark):
     count = 200_000
-    check(spark, lambda body: F.size(_values(body)), {json.dumps({"v": ['"' * count] + [1.5, "x", 7] * count}): 3 * count + 1})
-    check(spark, lambda body: F.size(csv_text.csv_lines(body)), {'"a""b",c\n' * count + '"' + '""' * count + '"': count + 1})
+    check(
+        spark,
+        lambda body: F.size(_values(body)),
+        {json.dumps({"v": ['"' * count] + [1.5, "x", 7] * count}): 3 * count + 1},
+    )
+    check(
+        spark,
+        lambda body: F.size(csv_text.csv_lines(body)),
+        {'"a""b",c\n' * count + '"' + '""' * count + '"': count + 1},
+    )
 
 
 def test_csv_lines_and_fields(spark):

@@ -22,6 +22,16 @@ def test_sales_csv_load(spark, data_dir):
     assert_rows(JOBS["sales_csv_load"](spark, data_dir), expected)
 
 
+def test_silver_sales_load(spark, data_dir):
+    months = {label: (month, int(f"{month:%Y%m%d}")) for label, month in plain.LABEL_MONTHS.items()}
+    expected = [
+        (file["file_id"], make, model, *months.get(label, (None, None)), plain.integer(text))
+        for file in table_rows(data_dir, "sales_files")
+        for make, model, _, label, text in plain.sheet_cells(file["body"])
+    ]
+    assert_rows(JOBS["silver_sales_load"](spark, data_dir), expected)
+
+
 def test_sales_file_audit(spark, data_dir):
     expected = []
     for file in table_rows(data_dir, "sales_files"):
@@ -74,7 +84,10 @@ def _records(body: str | None) -> list[list]:
 
 def test_warehouse_full_load(spark, data_dir):
     records = [
-        {name: plain.integer(str(value)) if name in INTEGER_FIELDS else repr(value) for name, value in zip(RECORD_FIELDS, record)}
+        {
+            name: plain.integer(str(value)) if name in INTEGER_FIELDS else repr(value)
+            for name, value in zip(RECORD_FIELDS, record)
+        }
         for document in table_rows(data_dir, "registration_exports")
         for record in _records(document["body"])
         if len(record) == 28
@@ -85,12 +98,16 @@ def test_warehouse_full_load(spark, data_dir):
 
     sizes = {"day": 3654, "week": 525, "month": 121, "ev_registration": len(records)}
     location = "county city state postal_code counties congressional_districts legislative_district vehicle_location"
-    car = "make model model_year electric_vehicle_type clean_alternative_fuel_vehicle_eligibility electric_range base_msrp"
+    car = "make model model_year electric_vehicle_type clean_alternative_fuel_vehicle_eligibility"
     expected = [(layer, *size) for layer in ("bronze", "silver") for size in sizes.items()] + [
-        ("bronze", "ev_sales", sum(len(plain.sheet_cells(file["body"])) for file in table_rows(data_dir, "sales_files"))),
+        (
+            "bronze",
+            "ev_sales",
+            sum(len(plain.sheet_cells(file["body"])) for file in table_rows(data_dir, "sales_files")),
+        ),
         ("gold", "fact_registration", len(records)),
         ("gold", "dim_location", distinct(location)),
-        ("gold", "dim_car", distinct(f"{car} vin dol_vehicle_id")),
+        ("gold", "dim_car", distinct(f"{car} electric_range base_msrp vin dol_vehicle_id")),
     ]
     assert_rows(JOBS["warehouse_full_load"](spark, data_dir), expected)
 
@@ -106,7 +123,9 @@ def test_model_name_matching(spark, data_dir):
         others = [other for other in registered if name and other and abs(len(other) - len(name)) <= 2]
         ranked = [(plain.edit_distance(name, other), -registered[other], other) for other in others]
         distance, _, best = min(ranked, default=(3, 0, None))
-        expected.append((*spelling, best, distance, registered[best]) if distance <= 2 else (*spelling, None, None, None))
+        expected.append(
+            (*spelling, best, distance, registered[best]) if distance <= 2 else (*spelling, None, None, None)
+        )
     assert_rows(JOBS["model_name_matching"](spark, data_dir), expected)
 
 
@@ -125,7 +144,11 @@ def test_dim_address_incremental(spark, data_dir):
 # Without input, only the calendar, the reports per table or column, and grand totals have rows.
 ROWS_WITHOUT_INPUT = {
     "warehouse_full_load": 12,
+    "warehouse_restart": 4,
     "warehouse_publish": 5,
+    "dim_week_load": 525,
+    "dim_month_load": 121,
+    "input_rule_check": 31,
     "registration_column_profile": 28,
     "fleet_geography_rollup": 1,
     "approx_distinct_vehicles": 1,

@@ -1,9 +1,11 @@
 """Whole loads from files, restarts, and publishing. The broken files are made up for the tests."""
 
 import json
+from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from plugmart import LoadOptions, QualityError, load_warehouse
 from plugmart.cli import main
@@ -11,7 +13,7 @@ from plugmart.operators import calendar
 from plugmart.operators.dimensions import Dimension
 from plugmart.plans.layers import calendars, gold, loads, publish
 from plugmart.schemas import RECORD_FIELDS
-from plugmart.sources import files
+from plugmart.sources import exports, files
 from plugmart.storage.database import Database
 from tests.support import assert_rows, data_files, registrations, rows_of, settings, stopping_at
 
@@ -20,7 +22,9 @@ from tests.support import assert_rows, data_files, registrations, rows_of, setti
 def downloads(tmp_path):
     folder = tmp_path / "downloads"
     (folder / "outlet_id=7").mkdir(parents=True)
-    car = dict.fromkeys(RECORD_FIELDS) | {"sid": "s1", "make": "Alba", "electric_range": 12.5, "electric_utility": "A||B"}
+    car = dict.fromkeys(RECORD_FIELDS) | {
+        "sid": "s1", "make": "Alba", "electric_range": 12.5, "electric_utility": "A||B"
+    }
     data = [list(car.values()), list(car.values()), ["short", None]]
     (folder / "page-1.json").write_text(json.dumps({"data": data}, indent=2))
     (folder / "page-2.json").write_text('{"data": [["cut off')
@@ -30,7 +34,9 @@ def downloads(tmp_path):
 
 
 def _options(spark, downloads, warehouse, **options):
-    return LoadOptions(files.export_files(spark, downloads), files.sales_files(spark, downloads), warehouse.root, **options)
+    return LoadOptions(
+        files.export_files(spark, downloads), files.sales_files(spark, downloads), warehouse.root, **options
+    )
 
 
 def test_full_load_from_files_sets_faults_aside_and_can_be_repeated(spark, downloads, warehouse, capsys):
@@ -38,7 +44,9 @@ def test_full_load_from_files_sets_faults_aside_and_can_be_repeated(spark, downl
     assert "fact_registration" in capsys.readouterr().out
     typed = spark.table("silver.ev_registration").select("make", "electric_range", "electric_utility_1")
     assert_rows(typed, [("Alba", 12, "B")] * 2)
-    assert_rows(spark.table("bronze.ev_sales").select("model", "date", "sales"), [("One", "Jan 2012", "3"), ("One", None, None)])
+    assert_rows(
+        spark.table("bronze.ev_sales").select("model", "date", "sales"), [("One", "Jan 2012", "3"), ("One", None, None)]
+    )
     assert_rows(
         spark.table("bronze.ev_registration_quarantine").select("reason", "values", "body"),
         [("wrong_width", ["short", None], None), ("unreadable", None, '{"data": [["cut off')],
@@ -56,6 +64,35 @@ def test_full_load_from_files_sets_faults_aside_and_can_be_repeated(spark, downl
         assert_rows(spark.table(table), rows)
 
 
+def _one_record_per_line(records: list) -> str:
+    meta = json.dumps({"view": {"columns": [{"flags": ["hidden"]}]}}, indent=2)
+    listed = "\n, ".join(map(json.dumps, records))
+    return f'{{\n  "meta" : {meta},\n  "data" : [ {listed} ]\n}}\n'
+
+
+def test_a_large_export_is_split_among_tasks_and_gives_the_same_records(spark, tmp_path):
+    records = [[f"s{number}", "] ]", 12.5, [number]][: number % 5] for number in range(500)]
+    for name, listed in {"many": records, "one": [["a", ["b"]]], "none": []}.items():
+        (tmp_path / f"{name}.json").write_text(_one_record_per_line(listed))
+    whole = exports.records(files.export_files(spark, str(tmp_path))).select("values").dropna()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        split = exports.records(files.export_lines(spark, str(tmp_path))).select("values").dropna()
+        assert_rows(split, rows_of(whole))
+        per_task = Counter(rows_of(split.select(F.spark_partition_id())))
+    assert per_task.total() == 501 and max(per_task.values()) < 200
+
+
+@pytest.mark.parametrize(
+    "text",
+    [json.dumps({"data": [[1]]}), json.dumps({"data": [[1]]}, indent=2), _one_record_per_line([[1], [2], [3]])[:-9]],
+    ids=["one line", "one value per line", "cut off"],
+)
+def test_an_export_in_another_layout_is_not_read_by_line(spark, tmp_path, text):
+    (tmp_path / "export.json").write_text(text)
+    with pytest.raises(QualityError, match="export.json"):
+        files.export_lines(spark, str(tmp_path))
+
+
 def test_sales_files_take_their_outlet_from_the_folder(spark, downloads):
     assert_rows(files.sales_files(spark, downloads).select("outlet_id"), [(7,), (None,)])
 
@@ -110,12 +147,16 @@ def test_a_wrong_day_count_fails_the_load(spark, warehouse, monkeypatch):
 
 def test_publishing_twice_leaves_the_rows_unchanged(spark, tmp_path):
     database = Database.embedded(spark, str(tmp_path / "database"))
-    raw = registrations(spark, {"city": "Älba \U0001f697", "county": "", "meta": "x" * 50_000}, {"base_msrp": " 7.5"}, {})
+    raw = registrations(
+        spark, {"city": "Älba \U0001f697", "county": "", "meta": "x" * 50_000}, {"base_msrp": " 7.5"}, {}
+    )
     for _ in range(2):
         assert {row.row_count for row in publish.publish(database, raw).where("schema_name != 'mrt'").collect()} == {3}
     assert_rows(database.read(spark, "stg", "ev_registration"), rows_of(raw))
     assert_rows(database.read(spark, "int", "ev_registration").select("base_msrp"), [(7,), (None,), (None,)])
-    star = database.read(spark, "mrt", "fact_registration").join(database.read(spark, "mrt", "dim_address"), "address_key")
+    star = database.read(spark, "mrt", "fact_registration").join(
+        database.read(spark, "mrt", "dim_address"), "address_key"
+    )
     assert_rows(star.select("county"), [("",), (None,), (None,)])
 
 
@@ -127,5 +168,7 @@ def test_publishing_fails_if_the_database_keeps_counting_other_rows(spark, tmp_p
 
 def test_the_connection_comes_from_the_session_settings(spark):
     # The address and the user are made up; nothing connects to them.
-    with settings(spark, {"spark.plugmart.jdbc.url": "jdbc:postgresql://db.example/cars", "spark.plugmart.jdbc.user": "loader"}):
+    with settings(
+        spark, {"spark.plugmart.jdbc.url": "jdbc:postgresql://db.example/cars", "spark.plugmart.jdbc.user": "loader"}
+    ):
         assert Database.of(spark) == Database("jdbc:postgresql://db.example/cars", {"user": "loader"})

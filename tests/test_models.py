@@ -19,11 +19,10 @@ from tests.support import assert_rows, frame, registrations, rows_of, table_rows
 
 
 def _splits(data_dir, actual_of):
-    records = {row["sid"]: row for row in table_rows(data_dir, "ev_registration")}
-    return [
-        (sid, "score" if actual_of(row) is None else "test" if row["created_at"] >= "1704067200" else "train", actual_of(row))
-        for sid, row in records.items()
-    ]
+    def split(row):
+        return "score" if actual_of(row) is None else "test" if row["created_at"] >= "1704067200" else "train"
+
+    return {(row["sid"], split(row), actual_of(row)) for row in table_rows(data_dir, "ev_registration")}
 
 
 def test_range_regression(spark, data_dir, sample_dir):
@@ -34,7 +33,8 @@ def test_range_regression(spark, data_dir, sample_dir):
     if data_dir == sample_dir:
         guess = mean(row.actual for row in rows if row.split == "train")
         tested = [row for row in rows if row.split == "test"]
-        assert mean(abs(row.actual - row.predicted) for row in tested) < 0.3 * mean(abs(row.actual - guess) for row in tested)
+        error = mean(abs(row.actual - row.predicted) for row in tested)
+        assert error < 0.3 * mean(abs(row.actual - guess) for row in tested)
 
 
 def test_eligibility_classifier(spark, data_dir, sample_dir):
@@ -53,7 +53,10 @@ def test_eligibility_classifier(spark, data_dir, sample_dir):
 @pytest.mark.parametrize("model", [cars.estimate_ranges, cars.predict_eligibility])
 def test_models_learn_nothing_from_test_rows(spark, model):
     def predictions(test_range, test_verdict):
-        known = [{"make": make, "electric_range": miles, ELIGIBILITY: make} for make, miles in [("A", "30"), ("B", "300")] * 3]
+        known = [
+            {"make": make, "electric_range": miles, ELIGIBILITY: make}
+            for make, miles in [("A", "30"), ("B", "300")] * 3
+        ]
         tested = {"make": "A", "created_at": cars.TEST_FROM, "electric_range": test_range, ELIGIBILITY: test_verdict}
         return model(registrations(spark, *known, *[tested] * 9, {"make": "unseen"}, {})).drop("actual")
 
@@ -89,7 +92,9 @@ def test_sales_forecast(spark, data_dir, sample_dir):
     for line in table_rows(data_dir, "ev_sales"):
         units = {month: plain.integer(line[name]) for name, month in zip(MONTH_COLUMNS, MONTHS)}
         series[line["outlet_id"], line["make"], line["model"]].update({m: n for m, n in units.items() if n is not None})
-    last_year = {key: [units for month, units in months.items() if month.year == 2018] for key, months in series.items()}
+    last_year = {
+        key: [units for month, units in months.items() if month.year == 2018] for key, months in series.items()
+    }
     result = jobs.sales_forecast(spark, data_dir)
     expected = [(*key, month, series[key].get(month)) for key in series if last_year[key] for month in MONTHS[-12:]]
     assert_rows(result.drop("forecast"), expected)
@@ -104,7 +109,9 @@ def test_sales_forecast(spark, data_dir, sample_dir):
 def test_sales_forecast_learns_nothing_from_its_year(spark, sample_dir):
     sheets = tables.sales(spark, sample_dir)
     altered = sheets.withColumns({name: F.lit("999") for name in MONTH_COLUMNS[-12:]})
-    assert_rows(sales.forecast_sales(altered, 2019).drop("actual"), rows_of(sales.forecast_sales(sheets, 2019).drop("actual")))
+    assert_rows(
+        sales.forecast_sales(altered, 2019).drop("actual"), rows_of(sales.forecast_sales(sheets, 2019).drop("actual"))
+    )
 
 
 def test_adoption_forecast_starts_from_the_true_fleet_and_widens(spark, data_dir):
@@ -112,7 +119,9 @@ def test_adoption_forecast_starts_from_the_true_fleet_and_widens(spark, data_dir
     last_month = max(row.month_end for row in fleets)
     result = jobs.county_adoption_forecast(spark, data_dir)
     known = result.where("months_ahead = 0 and current_vehicles != 0").select("state", "county", "lower", "upper")
-    assert_rows(known, [(row.state, row.county, *[float(row.vehicles)] * 2) for row in fleets if row.month_end == last_month])
+    assert_rows(
+        known, [(row.state, row.county, *[float(row.vehicles)] * 2) for row in fleets if row.month_end == last_month]
+    )
     paths = defaultdict(list)
     for row in sorted(result.collect(), key=lambda row: row.date):
         assert 0 <= row.lower <= row.forecast <= row.upper

@@ -20,6 +20,7 @@ from plugmart.operators.reshape import melt_months, monthly_series
 from plugmart.operators.sequences import SLICE, Sequences
 from plugmart.operators.skew import is_heavy
 from plugmart.operators.spelling import similar_names
+from plugmart.plans.audits.rules import Rules, check
 from tests import plain
 from tests.support import assert_rows, executed_plan, frame, rows_of, settings
 
@@ -37,11 +38,25 @@ def test_failed_checks_show_the_offenders(spark):
         quality.expect_count(rows.count(), 5, "sample")
 
 
+def test_broken_input_rules_are_counted(spark):
+    rows = frame(spark, "id int, text string", [(1, "a"), (1, "a"), (2, ""), (2, None), (3, None)])
+    assert_rows(
+        check([Rules("sample", rows, required=["id", "text"], unique="id", alike="id")]).drop("table_name"),
+        [
+            ("required", "id", 0, True),
+            ("required", "text", 2, False),
+            ("unique", "id", 2, False),
+            ("alike", "id", 1, False),
+        ],
+    )
+
+
 @pytest.mark.parametrize("hot_key", ["hot", None])
 def test_lookup_spreads_a_hot_key_when_the_table_is_too_large_to_broadcast(spark, hot_key):
     values = [(hot_key if number % 3 == 0 else str(number % 50), number) for number in range(3000)]
     labels = {key: f"label {key}" for key in [hot_key, *map(str, range(40))]}
-    rows, table = frame(spark, "key string, number int", values), frame(spark, "key string, label string", labels.items())
+    rows = frame(spark, "key string, number int", values)
+    table = frame(spark, "key string, label string", labels.items())
     with settings(spark, MANY_TASKS):
         small, large = lookup(rows, table, ["key"]), lookup(rows, table, ["key"], broadcast_bytes=100, heavy_rows=100)
         for result in (small, large):
@@ -52,8 +67,13 @@ def test_lookup_spreads_a_hot_key_when_the_table_is_too_large_to_broadcast(spark
 
 def test_sequences_carry_values_across_the_slices_of_heavy_keys(spark):
     rng = random.Random(1)
-    runs = {key: [rng.choice([None, 1, 2, 3]) for _ in range(size)] for key, size in {"a": 400, "b": 60, "c": 5, "d": 1}.items()}
-    rows = frame(spark, "key string, at int, value int", [(key, *item) for key, run in runs.items() for item in enumerate(run)])
+    runs = {
+        key: [rng.choice([None, 1, 2, 3]) for _ in range(size)]
+        for key, size in {"a": 400, "b": 60, "c": 5, "d": 1}.items()
+    }
+    rows = frame(
+        spark, "key string, at int, value int", [(key, *item) for key, run in runs.items() for item in enumerate(run)]
+    )
     sequences = Sequences("key", ["at"])
     with settings(spark, MANY_TASKS):
         sliced = sequences.sliced(rows, is_heavy(rows, ["key"], heavy_rows=50))
@@ -66,35 +86,45 @@ def test_sequences_carry_values_across_the_slices_of_heavy_keys(spark):
     expected = []
     for key, run in runs.items():
         kept = run[:100] + run[300:]
-        expected += zip([key] * len(kept), kept, [None, *kept], [*kept[1:], None], accumulate(value or 0 for value in kept))
+        expected += zip(
+            [key] * len(kept), kept, [None, *kept], [*kept[1:], None], accumulate(value or 0 for value in kept)
+        )
     assert_rows(result.drop("at", SLICE), expected)
 
 
 def test_sequences_without_heavy_keys_are_a_plain_window(spark):
     rows = spark.range(100).selectExpr("id % 7 as key", "id")
     sequences = Sequences("key", ["id"])
-    plan = executed_plan(sequences.with_previous(sequences.sliced(rows, is_heavy(rows, ["key"])), "previous", F.col("id")))
+    plan = executed_plan(
+        sequences.with_previous(sequences.sliced(rows, is_heavy(rows, ["key"])), "previous", F.col("id"))
+    )
     assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
 
 
 def test_distribution_is_exact_across_bands(spark):
     rng = random.Random(1)
     pool = [-(2**31), -65537, -1, 0, 1, 65535, 65536, 65537, 10**6, 2**31 - 1]
-    groups = {key: sorted(rng.choices(pool, k=size)) for key, size in {None: 10, "one": 1, "two": 2, "many": 101}.items()}
+    groups = {
+        key: sorted(rng.choices(pool, k=size)) for key, size in {None: 10, "one": 1, "two": 2, "many": 101}.items()
+    }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]] + [("none", None)]
     expected = [
         (key, len(values), values[0], values[-1], sum(values) / len(values))
         + tuple(values[math.ceil(len(values) * percent / 100) - 1] for percent in (50, 90))
         for key, values in groups.items()
     ]
-    assert_rows(distribution(frame(spark, "key string, value int", rows), ["key"], "value", {"p50": 50, "p90": 90}), expected)
+    assert_rows(
+        distribution(frame(spark, "key string, value int", rows), ["key"], "value", {"p50": 50, "p90": 90}), expected
+    )
 
 
 def test_reshaping_follows_the_month_names_not_their_order(spark):
     lines = [(None, "1", "x"), (None, "2.5", None)]
     sheet = frame(spark, "Make string, `mars-12` string, `Dec 2011` string", lines)
     assert_rows(monthly_series(sheet, ["Make"]), [(None, [None, None, None, 3])])
-    expected = [(None, month, cell) for line in lines for month, cell in zip([date(2012, 3, 1), date(2011, 12, 1)], line[1:])]
+    expected = [
+        (None, month, cell) for line in lines for month, cell in zip([date(2012, 3, 1), date(2011, 12, 1)], line[1:])
+    ]
     assert_rows(melt_months(sheet, ["Make"], "cell"), expected)
     with pytest.raises(ValueError, match="names a month"):
         melt_months(sheet.select("Make"), ["Make"], "cell")
@@ -128,7 +158,9 @@ def test_shortest_paths_on_a_long_cycle_with_shortcuts(spark):
 @pytest.mark.parametrize("max_distance, short", [(2, 48), (2, 6), (1, 0), (3, 5), (0, 4)])
 def test_similar_names_finds_every_pair(spark, max_distance, short):
     rng = random.Random(1)
-    names, candidates = ({"".join(rng.choices("aé\U0001f697", k=rng.randrange(11))) for _ in range(120)} for _ in range(2))
+    names, candidates = (
+        {"".join(rng.choices("aé\U0001f697", k=rng.randrange(11))) for _ in range(120)} for _ in range(2)
+    )
     pairs = [(name, candidate, plain.edit_distance(name, candidate)) for name in names for candidate in candidates]
     sides = frame(spark, "name string", zip(names)), frame(spark, "candidate string", zip(candidates))
     assert_rows(similar_names(*sides, max_distance, short), [pair for pair in pairs if pair[2] <= max_distance])
@@ -148,8 +180,9 @@ def test_neighbours_in_a_city_across_the_date_line_and_at_a_pole(spark, radius_k
     pole = [(rng.uniform(-180, 180), rng.uniform(89.93, 90)) for _ in range(60)]
     points = [(*point, rng.randint(1, 9)) for point in city + city[:5] + date_line + pole]
     nearby = [[other[2] for other in points if _kilometres(point, other) <= radius_km] for point in points]
+    rows = frame(spark, "longitude double, latitude double, cars long", points)
     with settings(spark, MANY_TASKS):
-        result = neighbours_within(frame(spark, "longitude double, latitude double, cars long", points), "cars", radius_km, block_points)
+        result = neighbours_within(rows, "cars", radius_km, block_points, bundle_boxes=3)
         assert_rows(result, [(*point, len(weights), sum(weights)) for point, weights in zip(points, nearby)])
 
 

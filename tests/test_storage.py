@@ -23,6 +23,14 @@ def test_overwrite_replaces_rows_and_schema_at_the_table_path(spark, warehouse):
     assert_rows(Warehouse(spark, warehouse.root).read("gold.sample"), [("a",)])
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
+    warehouse.overwrite("gold.sample", spark.range(1))
+    spark.range(3).write.saveAsTable("gold.managed_elsewhere")
+    with pytest.raises(ValueError, match="not an external table"):
+        warehouse.overwrite("gold.managed_elsewhere", spark.range(1))
+    assert spark.table("gold.managed_elsewhere").count() == 3
+
+
 @pytest.mark.parametrize("table", ["sample", "lead.sample", "gold.../up", "gold.a b"])
 def test_table_names_cannot_leave_their_layer(warehouse, table):
     with pytest.raises(ValueError, match="layer.name"):
@@ -56,6 +64,13 @@ def test_an_unfinished_part_is_invisible_and_then_replaced(spark, warehouse):
     assert_rows(spark.table("bronze.sample"), [(0, "one"), (5, "two")])
 
 
+def test_parts_that_are_written_side_by_side_finish_in_order_up_to_a_failure(spark, warehouse):
+    failing = spark.range(1).selectExpr("cast(raise_error('no space left') as long) as id")
+    with pytest.raises(Exception, match="no space left"):
+        PartedTable(warehouse, "bronze.sample").add_each({"a": spark.range(1), "b": failing, "c": spark.range(2)})
+    assert_rows(PartedTable(warehouse, "bronze.sample").read(), [(0, "a")])
+
+
 def test_an_interrupted_rewrite_is_finished_on_opening(spark, warehouse):
     table = PartedTable(warehouse, "bronze.sample")
     table.add_many(frame(spark, "id int, part string", [(1, "a"), (2, "a"), (3, "b"), (4, "c")]))
@@ -90,7 +105,10 @@ def test_merges_survive_stops_compaction_and_another_cluster_size(spark, warehou
     rng = random.Random(1)
     newest = {}
     for step in range(5):
-        rows = [(key, version, f"{key}{version}") for key, version in zip(rng.choices("abcdefgh", k=6), rng.sample(range(50), 6))]
+        rows = [
+            (key, version, f"{key}{version}")
+            for key, version in zip(rng.choices("abcdefgh", k=6), rng.sample(range(50), 6))
+        ]
         with settings(spark, {BUCKETS_SETTING: str(step + 2)}):
             _keyed(warehouse).start(_versions(spark))
             with stopping_at(Ledger, "record"):
@@ -99,7 +117,17 @@ def test_merges_survive_stops_compaction_and_another_cluster_size(spark, warehou
             assert_rows(table.read(), newest.values())
             table.merge(str(step), _versions(spark, *rows))
         newest = {row[0]: row for row in sorted([*newest.values(), *rows])}
-    assert_rows(table.snapshot(), newest.values())
+    table.compact()
+    assert_rows(table.read(), newest.values())
+
+
+def test_a_read_keeps_its_rows_through_later_merges_here_and_in_another_warehouse(spark, warehouse):
+    table = _keyed(warehouse)
+    table.merge("one", _versions(spark, ("a", 1, "here")))
+    earlier = table.read()
+    table.merge("two", _versions(spark, ("a", 2, "later")))
+    _keyed(Warehouse.new(spark)).merge("one", _versions(spark, ("a", 1, "elsewhere")))
+    assert_rows(earlier, [("a", 1, "here")])
 
 
 def test_stored_rows_of_a_keyed_table_are_not_shuffled(spark, warehouse):
@@ -112,8 +140,16 @@ def test_stored_rows_of_a_keyed_table_are_not_shuffled(spark, warehouse):
 
 def test_csv_export_reads_back_exactly(spark, tmp_path):
     rng = random.Random(1)
-    names = [None, "", '""', "null", *["".join(rng.choices('a ,"\\\n\r\t#é\x00\'', k=rng.randint(1, 4))) for _ in range(1500)]]
+    names = [
+        None,
+        "",
+        '""',
+        "null",
+        *["".join(rng.choices('a ,"\\\n\r\t#é\x00\'', k=rng.randint(1, 4))) for _ in range(1500)],
+    ]
     rows = [(name, rng.choice(names[:20]), 2020 + number % 2, number) for number, name in enumerate(names)]
-    stored = export_csv(frame(spark, "make string, model string, year int, n long", rows), str(tmp_path / "csv"), ["year"])
+    stored = export_csv(
+        frame(spark, "make string, model string, year int, n long", rows), str(tmp_path / "csv"), ["year"]
+    )
     assert_rows(stored, rows)
     assert next(Path(tmp_path, "csv", "year=2020").glob("*.csv")).read_text().startswith("make,model,n\n")

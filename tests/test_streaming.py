@@ -29,6 +29,7 @@ class StopsAfterSecondBatch:
 
     def __init__(self, loader):
         self.loader = loader
+        self.columns = loader.columns
 
     def load(self, label, batch):
         self.loader.load(label, batch)
@@ -44,7 +45,9 @@ def test_shuffled_arrivals_and_a_restart(spark, warehouse, awkward_dir, tmp_path
     (tmp_path / "inbox").mkdir()
     for file in range(3):
         pq.write_table(table.take(order[file::3]), tmp_path / "inbox" / f"{file}.parquet")
-    stream = running.arrivals(spark, str(tmp_path / "inbox"), schemas.EXPORTS if exports else schemas.CHANGES, batch_bytes=1)
+    stream = running.arrivals(
+        spark, str(tmp_path / "inbox"), schemas.EXPORTS if exports else schemas.CHANGES, batch_bytes=1
+    )
     export, progress = tables.registrations(spark, awkward_dir), str(tmp_path / "progress")
 
     with pytest.raises(StreamingQueryException, match="Stop"):
