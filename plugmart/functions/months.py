@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 # How the sheets spell the months, January to December.
 SHEET_MONTHS = ("janv", "Feb", "mars", "Apr", "May", "juin", "juil", "Aug", "sept", "oct", "nov", "Dec")
 
-_ENGLISH_LABEL = "MMM yyyy"
+# The date pattern of the uniform labels in the long tables.
+ENGLISH_LABEL = "MMM yyyy"
+
 _LABEL = rf"\A({'|'.join(SHEET_MONTHS)})[- ](?:20)?(\d\d)\z"
 _COLUMN_MONTHS = [name.lower() for name in SHEET_MONTHS]
 _COLUMN_NAME = re.compile(rf"({'|'.join(_COLUMN_MONTHS)})[-_ ](?:20)?([0-9][0-9])")
@@ -24,12 +26,12 @@ def label_month(label: Column | str) -> Column:
 
 def english_label(month: Column | str) -> Column:
     """The uniform label of a month, as in 'Jan 2012'."""
-    return F.date_format(month, _ENGLISH_LABEL)
+    return F.date_format(month, ENGLISH_LABEL)
 
 
 def english_month(label: Column | str) -> Column:
     """The first day of the month that an ``english_label`` names."""
-    return F.try_to_date(label, _ENGLISH_LABEL)
+    return F.try_to_date(label, ENGLISH_LABEL)
 
 
 def column_month(name: str) -> date | None:

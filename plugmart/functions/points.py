@@ -3,14 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NUMBER = r"(-?\d++(?:\.\d++)?)"
-_POINT = rf"\APOINT \({_NUMBER} {_NUMBER}\)\z"
+_NUMBER = r"-?\d++(?:\.\d++)?"
+_POINT = rf"\APOINT \(({_NUMBER} {_NUMBER})\)\z"
 
 
 def coordinates(location: Column | str) -> dict[str, Column]:
     """The columns ``longitude`` and ``latitude``; both are null unless the text is a point on the globe."""
-    longitude, latitude = (
-        F.nullif(F.regexp_extract(location, _POINT, group), F.lit("")).cast("double") for group in (1, 2)
-    )
-    valid = (F.abs(longitude) <= 180) & (F.abs(latitude) <= 90)
-    return {"longitude": F.when(valid, longitude), "latitude": F.when(valid, latitude)}
+    # An array of one match or none lets the text be parsed a single time.
+    matches = F.regexp_extract_all(location, F.lit(_POINT), 1)
+    pairs = F.transform(matches, lambda numbers: F.split(numbers, " ").cast("array<double>"))
+    point = F.get(F.filter(pairs, lambda pair: (F.abs(pair[0]) <= 180) & (F.abs(pair[1]) <= 90)), 0)
+    return {"longitude": point[0], "latitude": point[1]}

@@ -1,5 +1,7 @@
 """Typing and tidying of raw text."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,9 +15,12 @@ _UTILITY_SEPARATOR = r"\|\|?"
 def to_int(text: Column | str) -> Column:
     """The 32-bit integer that the text spells, with any fraction dropped; null for all other text.
 
-    A plain cast fails on bad text under ANSI mode, and ``try_cast`` alone would lose '12.5'.
+    A plain cast fails on bad text under ANSI mode, and ``try_cast`` alone would lose '12.5'. Most values
+    are just digits, and are spared the regular expression.
     """
-    return F.nullif(F.regexp_extract(text, _INTEGER, 1), F.lit("")).try_cast("int")
+    has_others = F.ltrim(text, F.lit(string.digits)) != ""
+    whole = F.when(has_others, empty_to_null(F.regexp_extract(text, _INTEGER, 1))).otherwise(empty_to_null(text))
+    return whole.try_cast("int")
 
 
 def to_positive_int(text: Column | str) -> Column:

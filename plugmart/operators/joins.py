@@ -1,15 +1,14 @@
 """Joins in which null is a value like any other."""
 
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugmart.operators.skew import HEAVY_ROWS, is_heavy
 from plugmart.parallel import shuffle_tasks
 
-BROADCAST_BYTES = 32 << 20
-
 _BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
@@ -26,15 +25,17 @@ def lookup(
     table: DataFrame,
     keys: Sequence[str],
     how: str = "left",
-    broadcast_bytes: int = BROADCAST_BYTES,
+    broadcast_bytes: int | None = None,
     heavy_rows: int = HEAVY_ROWS,
 ) -> DataFrame:
     """``join_on`` for rows whose keys are skewed and a stored table that has each key once.
 
-    The table is measured first and broadcast if it is small. Otherwise both sides are shuffled: the rows
-    of a heavy key are salted over all tasks, and the table's one row for that key is copied to each.
+    The table's uncompressed size is measured first, and it is broadcast if that is within ``broadcast_bytes``,
+    by default the session's own threshold. Otherwise both sides are shuffled: the rows of a heavy key are
+    salted over all tasks, and the table's one row for that key is copied to each.
     """
-    if _size_in_bytes(table) <= broadcast_bytes:
+    limit = _broadcast_threshold(rows.sparkSession) if broadcast_bytes is None else broadcast_bytes
+    if limit > 0 and _size_in_bytes(table) <= limit:
         return join_on(rows, F.broadcast(table), keys, how)
     ways = shuffle_tasks(rows.sparkSession)
     heavy = is_heavy(rows, keys, heavy_rows)
@@ -45,6 +46,12 @@ def lookup(
     return join_on(salted, copied.hint("merge"), [*keys, _SALT], how).drop(_SALT)
 
 
+def _broadcast_threshold(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
 def _size_in_bytes(table: DataFrame) -> int:
     text = F.concat_ws("", *[F.col(name).cast("string") for name in table.columns])
     return table.agg(F.sum(F.octet_length(text) + _BYTES_PER_FIELD * len(table.columns))).first()[0] or 0

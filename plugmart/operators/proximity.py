@@ -166,12 +166,13 @@ def _compare_points(pairs: DataFrame, blocks: DataFrame, reach: float) -> DataFr
         for batch in batches:
             found = {}
             for pair in batch.itertuples():
+                # Squared distances come from a matrix product, which is precise only for short vectors.
                 origin = np.array([[pair.x[0]], [pair.y[0]], [pair.z[0]]])
                 own = np.array([pair.x, pair.y, pair.z]) - origin
                 other = np.array([pair.other_x, pair.other_y, pair.other_z]) - origin
                 apart = own.T @ (-2 * other)
                 apart += (other**2).sum(axis=0)
-                near = apart <= (reach**2 - (own**2).sum(axis=0))[:, None]
+                near = np.less_equal(apart, (reach**2 - (own**2).sum(axis=0))[:, None], out=apart)
                 totals = near @ np.array([np.ones(len(pair.other_x)), pair.other_weight]).T
                 _, so_far = found.get(pair.box, (None, 0))
                 found[pair.box] = pair.point, so_far + totals.astype(np.int64)

@@ -1,6 +1,6 @@
 """Between wide sheets, with one column per month, and long rows."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -23,12 +23,21 @@ def first_month(sheet: DataFrame) -> date:
     return min(month_columns(sheet).values())
 
 
-def melt_months(sheet: DataFrame, keep: Sequence[str], value: str) -> DataFrame:
-    """One row per line and month column, null cells included: the kept columns, ``month`` and the cell."""
+def melt_months(sheet: DataFrame, keep: Sequence[str], value: str, month_format: str | None = None) -> DataFrame:
+    """One row per line and month column, null cells included: the kept columns, ``month`` and the cell.
+
+    The month is its first day, or with a date pattern a label, which is then made once per column.
+    """
     months = month_columns(sheet)
-    cells = sheet.select(*keep, F.posexplode(F.array(*[f"`{name}`" for name in months])).alias("place", value))
-    first_days = F.expr(f"""array({", ".join(f"date'{month}'" for month in months.values())})""")
-    return cells.select(*keep, F.get(first_days, "place").alias("month"), value)
+    constants = [f"date'{month}'" for month in months.values()]
+    if month_format:
+        constants = [f"date_format({month}, '{month_format}')" for month in constants]
+    cells = sheet.select(*keep, F.posexplode(_cells(months)).alias("place", value))
+    return cells.select(*keep, F.expr(f"get(array({', '.join(constants)}), place)").alias("month"), value)
+
+
+def _cells(names: Iterable[str]) -> Column:
+    return F.expr(f"array({', '.join(f'`{name}`' for name in names)})")
 
 
 def monthly_totals(sheet: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,9 +60,8 @@ def monthly_series(sheet: DataFrame, keys: Sequence[str]) -> DataFrame:
     totals = ["null"] * (max(places) + 1)
     for index, place in enumerate(places):
         totals[place] = f"sum(cells[{index}])"
-    cells = F.transform(F.array(*[f"`{name}`" for name in months]), to_int)
     return (
-        sheet.select(*keys, cells.alias("cells"))
+        sheet.select(*keys, F.transform(_cells(months), to_int).alias("cells"))
         .groupBy(*keys)
         .agg(F.expr(f"array({', '.join(totals)})").alias("units"))
     )
@@ -73,10 +81,11 @@ def months_between(first: date, last: date) -> int:
 
 def month_matrix(rows: DataFrame, keys: Sequence[str], day: Column) -> DataFrame:
     """One row per key and year, counting its dated rows in the columns ``month_01`` to ``month_12``."""
-    dated = rows.select(*keys, day.alias("day")).where(F.col("day").isNotNull())
     counts = [F.count_if(F.col("month") == month).alias(f"month_{month:02d}") for month in range(1, 13)]
     return (
-        dated.select(*keys, F.year("day").alias("year"), F.month("day").alias("month"))
+        rows.withColumn("day", day)
+        .select(*keys, F.year("day").alias("year"), F.month("day").alias("month"))
         .groupBy(*keys, "year")
         .agg(*counts)
+        .dropna(subset="year")
     )

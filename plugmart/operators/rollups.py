@@ -1,6 +1,8 @@
 """Naming the levels of a rollup, so that a subtotal's nulls can be told from null data."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _TOTAL = "total"
@@ -11,6 +13,8 @@ def rollup_level(*columns: str) -> Column:
     return F.get(F.lit([*reversed(columns), _TOTAL]), F.bit_count(F.grouping_id())).alias("level")
 
 
-def total_level(spark: SparkSession) -> DataFrame:
-    """The ``level`` of the grand total, whose row a rollup omits when it has no input."""
-    return spark.range(1, numPartitions=1).select(F.lit(_TOTAL).alias("level"))
+def with_grand_total(rollup: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The counts of a rollup over the columns, added up per row, and a total of zeros if it had no input."""
+    total = rollup.sparkSession.range(1, numPartitions=1).select(F.lit(_TOTAL).alias("level"))
+    counts = [F.zeroifnull(F.sum(name)).alias(name) for name in rollup.drop("level", *columns).columns]
+    return rollup.unionByName(total, allowMissingColumns=True).groupBy("level", *columns).agg(*counts)

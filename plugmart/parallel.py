@@ -43,8 +43,8 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def spread_for_parsing(documents: DataFrame, key: str) -> DataFrame:
-    """Stored documents on enough tasks to parse them quickly. Only a table too small to split is shuffled."""
-    size, most = estimated_bytes(documents), cores(documents.sparkSession)
+def spread_for_parsing(texts: DataFrame) -> DataFrame:
+    """A stored table on enough tasks to parse it quickly. Only one that is too small to split is shuffled."""
+    size, most = estimated_bytes(texts), cores(texts.sparkSession)
     tasks = min(size // _PARSED_BYTES_PER_TASK, most)
-    return documents.repartition(tasks, key) if tasks > 1 and size < most * _LEAST_SPLIT_BYTES else documents
+    return texts.repartition(tasks) if tasks > 1 and 2 * size < most * _LEAST_SPLIT_BYTES else texts

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plugmart.functions.text import to_positive_int
-from plugmart.operators.rollups import rollup_level, total_level
+from plugmart.operators.rollups import rollup_level, with_grand_total
 from plugmart.parallel import shuffle_tasks
 from plugmart.schemas import COUNTY, VEHICLE_ID, VEHICLE_TYPE
 
@@ -46,8 +46,7 @@ def distinct_vehicles(sketches: DataFrame) -> DataFrame:
         F.sum("row_count").alias("row_count"),
         F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("vehicles"),
     )
-    with_total = estimates.join(total_level(sketches.sparkSession), "level", "full")
-    return with_total.fillna(0, ["row_count", "vehicles"])
+    return with_grand_total(estimates, COUNTY)
 
 
 def range_quantiles(raw: DataFrame) -> DataFrame:

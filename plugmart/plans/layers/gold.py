@@ -93,7 +93,8 @@ def with_attributes(warehouse: Warehouse, facts: DataFrame, dimensions: Sequence
 def load_registration_star(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """One fact per bronze row, keyed to its day of creation, its location and its car specification."""
     dimensions = [DIM_LOCATION, DIM_CAR_SPEC]
-    rows = silver.typed(raw, "created_at").withColumn("date_key", calendar.calendar_key(epoch_date("created_at")))
+    dated = silver.typed(raw.withColumn("date", epoch_date("created_at")), "date")
+    rows = dated.withColumn("date_key", calendar.calendar_key(F.col("date")))
     facts, days = together(
         warehouse.spark,
         lambda: load_star(warehouse, FACT_REGISTRATION, rows, dimensions, keep=["vin", VEHICLE_ID, "date_key"]),

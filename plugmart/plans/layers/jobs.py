@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from plugmart.functions.dates import epoch_date
-from plugmart.functions.months import english_label
+from plugmart.functions.months import ENGLISH_LABEL
 from plugmart.operators.dimensions import Dimension
 from plugmart.operators.reshape import melt_months
 from plugmart.plans.layers import bronze, calendars, gold, silver
@@ -59,9 +59,8 @@ def sales_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the month columns of the sales sheets into long rows with uniform English labels."""
-    line = [*SALES_SERIES, "logo"]
-    cells = melt_months(tables.sales(spark, data_dir), line, "sales")
-    return cells.select(*line, english_label("month").alias("date"), "sales")
+    cells = melt_months(tables.sales(spark, data_dir), [*SALES_SERIES, "logo"], "sales", ENGLISH_LABEL)
+    return cells.withColumnRenamed("month", "date")
 
 
 def silver_registration_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from plugmart.functions.text import to_int, to_positive_int, utility_at
 from plugmart.operators.quantiles import distribution
-from plugmart.operators.rollups import rollup_level, total_level
+from plugmart.operators.rollups import rollup_level, with_grand_total
 from plugmart.schemas import COUNTY, ELIGIBILITY, MAKE_MODEL, VEHICLE_ID, VEHICLE_TYPE
 
 _PLACE = (*COUNTY, "city")
@@ -24,12 +24,8 @@ def geography_rollup(raw: DataFrame) -> DataFrame:
         .rollup(*_PLACE)
         .agg(level, F.sum("count").alias("registrations"), F.count_distinct(*MAKE_MODEL).alias("models"))
     )
-    return (
-        vehicles.unionByName(models, allowMissingColumns=True)
-        .unionByName(total_level(raw.sparkSession), allowMissingColumns=True)
-        .groupBy("level", *_PLACE)
-        .agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in ("registrations", "vehicles", "models")])
-    )
+    counts = with_grand_total(vehicles.unionByName(models, allowMissingColumns=True), _PLACE)
+    return counts.select("level", *_PLACE, "registrations", "vehicles", "models")
 
 
 def eligibility_subtotals(raw: DataFrame) -> DataFrame:

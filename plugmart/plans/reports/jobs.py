@@ -59,7 +59,7 @@ def iso_weekly_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 def registration_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export new registrations as wide monthly CSV sheets, one folder per year."""
     matrix = month_matrix(tables.registrations(spark, data_dir), MAKE_MODEL, epoch_date("created_at"))
-    return export_csv(matrix, Warehouse.of(spark).path(timeline.MONTH_SHEETS), partition_by=["year"])
+    return export_csv(Warehouse.of(spark), timeline.MONTH_SHEETS, matrix, partition_by=["year"])
 
 
 def sales_growth(spark: SparkSession, data_dir: str) -> DataFrame:

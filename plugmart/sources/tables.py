@@ -27,7 +27,7 @@ def changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloaded JSON export documents, one per row."""
-    return spread_for_parsing(_read(spark, data_dir, "registration_exports", schemas.EXPORTS), "export_id")
+    return spread_for_parsing(_read(spark, data_dir, "registration_exports", schemas.EXPORTS))
 
 
 def dataset_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,9 +37,9 @@ def dataset_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide sales sheets. Which months they cover is taken from the table's own columns."""
-    return _read(spark, data_dir, "ev_sales", None)
+    return spread_for_parsing(_read(spark, data_dir, "ev_sales", None))
 
 
 def sales_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files that outlets sent, one per row."""
-    return spread_for_parsing(_read(spark, data_dir, "sales_files", schemas.SALES_FILES), "file_id")
+    return spread_for_parsing(_read(spark, data_dir, "sales_files", schemas.SALES_FILES))

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from plugmart.storage.warehouse import Warehouse
+
 _DIALECT = {
     "header": True,
     "escape": '"',
@@ -15,8 +17,9 @@ _DIALECT = {
 }
 
 
-def export_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the files at the path and return their rows. Null is an empty field, empty text is ``""``."""
+def export_csv(warehouse: Warehouse, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Replace a table with CSV files and return their rows. Null is an empty field, empty text is ``""``."""
+    path = warehouse.path(table)
     rows.write.partitionBy(*partition_by).csv(path, mode="overwrite", **_DIALECT)
     # With the default null text the reader takes "" for null too; with an unused one, only bare fields are.
     stored = rows.sparkSession.read.csv(path, rows.schema, multiLine=True, nullValue=uuid.uuid4().hex, **_DIALECT)

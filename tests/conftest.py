@@ -12,12 +12,13 @@ from tests import awkward_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC, so that a result that depends on the session's time zone is noticed.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # Without these limits, the records of thousands of small jobs fill the default heap.
+        # Without these limits, the records of thousands of small jobs fill the heap.
         "spark.sql.ui.retainedExecutions": "10",
         "spark.ui.retainedJobs": "10",
         "spark.ui.retainedStages": "10",

@@ -65,6 +65,12 @@ def test_lookup_spreads_a_hot_key_when_the_table_is_too_large_to_broadcast(spark
         assert max(Counter(rows_of(large.select(F.spark_partition_id()))).values()) < 1000
 
 
+@pytest.mark.parametrize("threshold, broadcast", [("1MB", True), ("1k", False), ("-1", False)])
+def test_lookup_broadcasts_only_within_the_threshold_of_the_session(spark, threshold, broadcast):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        assert ("Broadcast" in executed_plan(lookup(spark.range(500), spark.range(100), ["id"]))) == broadcast
+
+
 def test_sequences_carry_values_across_the_slices_of_heavy_keys(spark):
     rng = random.Random(1)
     runs = {

@@ -138,7 +138,7 @@ def test_stored_rows_of_a_keyed_table_are_not_shuffled(spark, warehouse):
         assert "Exchange" not in executed_plan(table.read()) + executed_plan(table.effect("one")[0])
 
 
-def test_csv_export_reads_back_exactly(spark, tmp_path):
+def test_csv_export_reads_back_exactly(spark, warehouse):
     rng = random.Random(1)
     names = [
         None,
@@ -148,8 +148,6 @@ def test_csv_export_reads_back_exactly(spark, tmp_path):
         *["".join(rng.choices('a ,"\\\n\r\t#é\x00\'', k=rng.randint(1, 4))) for _ in range(1500)],
     ]
     rows = [(name, rng.choice(names[:20]), 2020 + number % 2, number) for number, name in enumerate(names)]
-    stored = export_csv(
-        frame(spark, "make string, model string, year int, n long", rows), str(tmp_path / "csv"), ["year"]
-    )
-    assert_rows(stored, rows)
-    assert next(Path(tmp_path, "csv", "year=2020").glob("*.csv")).read_text().startswith("make,model,n\n")
+    written = frame(spark, "make string, model string, year int, n long", rows)
+    assert_rows(export_csv(warehouse, "gold.sheets", written, ["year"]), rows)
+    assert next(Path(warehouse.path("gold.sheets"), "year=2020").glob("*.csv")).read_text().startswith("make,model,n\n")
