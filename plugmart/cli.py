@@ -1,7 +1,8 @@
-"""The command line: load the warehouse from files, run a job or a stream, or look at a table."""
+"""The command line: load the warehouse from files, publish it, run a job or a stream, or look at a table."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
@@ -14,12 +15,16 @@ from plugmart.plans.changes import jobs as changes
 from plugmart.plans.cleansing import jobs as cleansing
 from plugmart.plans.estimates import jobs as estimates
 from plugmart.plans.graphs import jobs as graphs
+from plugmart.plans.layers import bronze
 from plugmart.plans.layers import jobs as layers
 from plugmart.plans.layers.loads import LoadOptions, load_warehouse
+from plugmart.plans.layers.publish import publish
 from plugmart.plans.models import jobs as models
 from plugmart.plans.reports import jobs as reports
 from plugmart.session import build_session
 from plugmart.sources import files, tables
+from plugmart.storage.database import Database
+from plugmart.storage.scratch import tidied
 from plugmart.storage.warehouse import ROOT_SETTING, Warehouse
 from plugmart.streaming import jobs as replays
 from plugmart.streaming import loaders, running
@@ -55,6 +60,11 @@ def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
     load_warehouse(spark, options).show(truncate=False)
 
 
+def _publish(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    raw = Warehouse(spark, arguments.warehouse).read(bronze.REGISTRATIONS)
+    publish(Database.of(spark), raw).show(truncate=False)
+
+
 def _parameters(job: Callable) -> dict[str, inspect.Parameter]:
     """What a job takes besides the session and the input folder."""
     return dict(list(inspect.signature(job).parameters.items())[2:])
@@ -123,6 +133,10 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--resume", action="store_true", help="keep the tables that an interrupted run finished")
     load.set_defaults(action=_load)
 
+    publishing = commands.add_parser("publish", help="copy the registrations to the database of the session's settings")
+    publishing.add_argument("--warehouse", required=True, help="the folder under which the layers are stored")
+    publishing.set_defaults(action=_publish)
+
     run = commands.add_parser("run", help="run one job on a folder of input tables")
     run.add_argument("job", choices=JOBS, metavar="JOB")
     run.add_argument("--data", required=True, help="the folder of input tables")
@@ -153,5 +167,9 @@ def main(command_line: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(command_line)
     if arguments.command == "jobs":
         _list_jobs()
-    else:
-        arguments.action(SparkSession.getActiveSession() or build_session(), arguments)
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("plugmart").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or build_session()
+    with tidied(spark):
+        arguments.action(spark, arguments)

@@ -11,8 +11,9 @@ _ORDINAL_ENDINGS = ("th", "st", "nd", "rd")
 
 def epoch_date(seconds: Column | str) -> Column:
     """The UTC day of a time given as 1 to 10 digits of epoch seconds, in any session time zone."""
-    digits = F.regexp_substr(seconds, F.lit(r"\A\d{1,10}\z"))
-    return F.date_from_unix_date(F.floor(digits.cast("long") / _SECONDS_PER_DAY).cast("int"))
+    text = F.col(seconds) if isinstance(seconds, str) else seconds
+    number = F.when(text.rlike(r"\A\d{1,10}\z"), text.cast("long"))
+    return F.date_from_unix_date(F.floor(number / _SECONDS_PER_DAY).cast("int"))
 
 
 def date_key(date: Column | str) -> Column:

@@ -1,13 +1,19 @@
-"""Control over how often a costly expression is computed."""
+"""Control over where and how often a costly expression is computed.
+
+Spark copies an ordinary column's expression into each filter that it pushes past the column. That parses a
+document several times, or cleans a name once per record although the names were first counted to avoid it.
+Nothing is pushed past the output of a generator.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def once(expression: Column) -> Column:
-    """The expression as a selected column that is computed a single time per row.
-
-    Spark copies an ordinary column's expression into each filter that it pushes past the column, which
-    would parse a document several times. Nothing is pushed past the output of a generator.
-    """
+    """The expression as a selected column that is computed a single time per row, where it is selected."""
     return F.explode(F.array(expression))
+
+
+def each_once(**expressions: Column) -> Column:
+    """Like ``once`` for several named columns."""
+    return F.inline(F.array(F.struct(*[expression.alias(name) for name, expression in expressions.items()])))

@@ -18,13 +18,17 @@ _PLAIN_INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_PLAIN_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
+# What may be a number that does not survive parsing. Integers and short decimals such as 12.5 do.
+_FRAGILE_NUMBER = r"[\[,:]\s*+(?:-0|-?(?!\d{1,6}\.\d(?![\deE]))\d++[.eE])"
+
 
 def parse_object(text: Column | str, fields: str) -> Column:
     """The declared fields of a text that is exactly one valid JSON object; null for any other text.
 
     A field whose value has the wrong shape is null. Pass each text value through ``as_written``.
     """
-    protected = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    protected = F.coalesce(F.when(F.rlike(text, F.lit(_FRAGILE_NUMBER)), marked), text)
     # The parser reaches the second element only if nothing but one whole value stands before it.
     pair = F.concat(F.lit("["), protected, F.lit(f',{{"_end":"{_MARK}"}}]'))
     parsed = F.from_json(pair, f"array<struct<{fields}, _end string>>", _STRICT)

@@ -18,3 +18,9 @@ def surrogate_key(*columns: str) -> Column:
 def fingerprint(*columns: str) -> Column:
     """32 bytes that stand in for many wide columns where rows are only compared for equality."""
     return F.unhex(F.sha2(_spelled_out(columns), 256))
+
+
+def checksum(*columns: str) -> Column:
+    """64 cheap bits that tell two versions of one row apart. They are too few to tell all rows of a table apart."""
+    fields = [f"`{name}`, isnull(`{name}`)" for name in columns]
+    return F.expr(f"xxhash64({', '.join(fields)})")

@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 # How the sheets spell the months, January to December.
 SHEET_MONTHS = ("janv", "Feb", "mars", "Apr", "May", "juin", "juil", "Aug", "sept", "oct", "nov", "Dec")
 
-# The date pattern of the uniform labels in the long tables.
+# The uniform labels of the long tables: their date pattern, and how that spells the months.
 ENGLISH_LABEL = "MMM yyyy"
+_ENGLISH_MONTHS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-_LABEL = rf"\A({'|'.join(SHEET_MONTHS)})[- ](?:20)?(\d\d)\z"
+_LABEL = rf"\A(?:{'|'.join(SHEET_MONTHS)})[- ](?:20)?\d\d\z"
 _COLUMN_MONTHS = [name.lower() for name in SHEET_MONTHS]
 _COLUMN_NAME = re.compile(rf"({'|'.join(_COLUMN_MONTHS)})[-_ ](?:20)?([0-9][0-9])")
 
 
 def label_month(label: Column | str) -> Column:
     """The first day of the month that a header label names; null for any other label."""
-    month = F.array_position(F.lit(list(SHEET_MONTHS)), F.regexp_extract(label, _LABEL, 1))
-    year = F.regexp_extract(label, _LABEL, 2).try_cast("int") + 2000
+    name = F.substring_index(F.substring_index(label, "-", 1), " ", 1)
+    year = F.substring(label, -2, 2).try_cast("int") + 2000
+    month = F.array_position(F.lit(list(SHEET_MONTHS)), name)
     return F.when(F.rlike(label, F.lit(_LABEL)), F.make_date(year, month, F.lit(1)))
 
 
@@ -30,8 +32,9 @@ def english_label(month: Column | str) -> Column:
 
 
 def english_month(label: Column | str) -> Column:
-    """The first day of the month that an ``english_label`` names."""
-    return F.try_to_date(label, ENGLISH_LABEL)
+    """The first day of the month that an ``english_label`` names. A date parser takes several times as long."""
+    month = F.nullif(F.array_position(F.lit(list(_ENGLISH_MONTHS)), F.substring(label, 1, 3)), F.lit(0))
+    return F.make_date(F.substring(label, -4, 4).try_cast("int"), month, F.lit(1))
 
 
 def column_month(name: str) -> date | None:

@@ -9,8 +9,8 @@ _POINT = rf"\APOINT \(({_NUMBER} {_NUMBER})\)\z"
 
 def coordinates(location: Column | str) -> dict[str, Column]:
     """The columns ``longitude`` and ``latitude``; both are null unless the text is a point on the globe."""
-    # An array of one match or none lets the text be parsed a single time.
-    matches = F.regexp_extract_all(location, F.lit(_POINT), 1)
-    pairs = F.transform(matches, lambda numbers: F.split(numbers, " ").cast("array<double>"))
-    point = F.get(F.filter(pairs, lambda pair: (F.abs(pair[0]) <= 180) & (F.abs(pair[1]) <= 90)), 0)
-    return {"longitude": point[0], "latitude": point[1]}
+    matched = F.regexp_extract(location, _POINT, 1)
+    numbers = F.when(matched != "", matched)
+    longitude, latitude = (F.substring_index(numbers, " ", end).cast("double") for end in (1, -1))
+    on_globe = (F.abs(longitude) <= 180) & (F.abs(latitude) <= 90)
+    return {"longitude": F.when(on_globe, longitude), "latitude": F.when(on_globe, latitude)}

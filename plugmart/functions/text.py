@@ -11,6 +11,9 @@ _INTEGER = r"\A\s*+([+-]?\d++)(?:\.\d*+)?\s*+\z"
 # One or two vertical bars separate the names in a utility list.
 _UTILITY_SEPARATOR = r"\|\|?"
 
+# All white space other than a single blank holds one of these.
+_UNTIDY_SPACE = ("  ", "\t", "\n", "\v", "\f", "\r")
+
 
 def to_int(text: Column | str) -> Column:
     """The 32-bit integer that the text spells, with any fraction dropped; null for all other text.
@@ -39,8 +42,13 @@ def empty_to_null(text: Column | str) -> Column:
 
 
 def clean(text: Column | str) -> Column:
-    """Upper case with single inner spaces and no outer ones; null if nothing is left."""
-    return empty_to_null(F.upper(F.trim(F.regexp_replace(text, r"\s+", " "))))
+    """Upper case with single inner spaces and no outer ones; null if nothing is left.
+
+    Searching for untidy space costs a fraction of the regular expression, which few values need.
+    """
+    untidy = F.greatest(*[F.contains(text, F.lit(space)) for space in _UNTIDY_SPACE])
+    spaced = F.coalesce(F.when(untidy, F.regexp_replace(text, r"\s+", " ")), text)
+    return empty_to_null(F.upper(F.trim(spaced)))
 
 
 def utility_at(utilities: Column | str, place: int) -> Column:

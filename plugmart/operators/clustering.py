@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Point = tuple[float, float]
@@ -57,13 +57,17 @@ def settle(points: DataFrame, centres: list[Point], clusters: int, tolerance: fl
 
 
 def _assigned(points: DataFrame, centres: list[Point]) -> DataFrame:
-    options = F.transform(
-        F.lit([list(centre) for centre in centres]).cast("array<array<double>>"),
-        lambda centre, number: F.struct(
-            ((F.col("x") - centre[0]) ** 2 + (F.col("y") - centre[1]) ** 2).alias("squared_distance"),
-            number.alias("cluster"),
-            centre[0].alias("centre_x"),
-            centre[1].alias("centre_y"),
-        ),
+    """The points with their nearest centre, or the first of several."""
+    xs, ys = (F.lit([centre[axis] for centre in centres]).cast("array<double>") for axis in (0, 1))
+
+    def squared_distance(centre_x: Column, centre_y: Column) -> Column:
+        across, up = F.col("x") - centre_x, F.col("y") - centre_y
+        return across * across + up * up
+
+    return (
+        points.withColumn("distances", F.zip_with(xs, ys, squared_distance))
+        .withColumn("squared_distance", F.array_min("distances"))
+        .withColumn("cluster", F.array_position("distances", F.col("squared_distance")).cast("int") - 1)
+        .withColumns({"centre_x": F.get(xs, "cluster"), "centre_y": F.get(ys, "cluster")})
+        .drop("distances")
     )
-    return points.select("*", F.inline(F.array(F.array_min(options))))

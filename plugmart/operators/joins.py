@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugmart.operators.skew import HEAVY_ROWS, is_heavy
+from plugmart.operators.skew import HEAVY_ROWS, heavy_keys
 from plugmart.parallel import shuffle_tasks
 
 _BYTES_PER_FIELD = 16
@@ -37,8 +37,10 @@ def lookup(
     limit = _broadcast_threshold(rows.sparkSession) if broadcast_bytes is None else broadcast_bytes
     if limit > 0 and _size_in_bytes(table) <= limit:
         return join_on(rows, F.broadcast(table), keys, how)
+    heavy = heavy_keys(rows, keys, heavy_rows)
+    if heavy is None:
+        return join_on(rows, table.hint("merge"), keys, how)
     ways = shuffle_tasks(rows.sparkSession)
-    heavy = is_heavy(rows, keys, heavy_rows)
     # The partition number spreads even exact copies, and unlike a random salt it is the same on a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(ways))
     salted = rows.withColumn(_SALT, F.when(heavy, salt).otherwise(0))

@@ -1,20 +1,23 @@
-"""The newest row of each key."""
+"""One row of each key: the newest, or any of its copies."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_RANK = "_rank"
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key, the row with the greatest ``order``, in which null is least. Ties must be copies.
 
-    This is an aggregate, not a window: each task sends on one row per key, however many the key has.
+    Spark applies a limit on the rank before the shuffle too (``WindowGroupLimit``), so each task sends on one
+    row per key, however many the key has.
     """
-    others = [name for name in rows.columns if name not in keys]
-    winners = rows.groupBy(*keys).agg(F.max_by(_struct(others), _struct(order)).alias("winner"))
-    return winners.selectExpr(*[f"`{name}`" if name in keys else f"winner.`{name}`" for name in rows.columns])
+    newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, order))
+    return rows.withColumn(_RANK, F.row_number().over(newest_first)).where(f"{_RANK} = 1").drop(_RANK)
 
 
-def _struct(names: Iterable[str]) -> Column:
-    return F.expr(f"struct({', '.join(f'`{name}`' for name in names)})")
+def without_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``distinct`` where rows that share the key are copies, but comparing and shuffling by the key alone."""
+    return latest(rows, [key], [key])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from plugmart.operators.joins import join_on
@@ -25,9 +25,14 @@ def orphan_keys(facts: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
     return used.join(dimension.select(key), key, "left_anti")
 
 
+def _examples(violations: DataFrame) -> list[Row]:
+    """The first few rows. Sorted, all tasks look for them at once; a plain ``take`` would try a few at a time."""
+    return violations.orderBy(*violations.columns).take(_EXAMPLES_SHOWN)
+
+
 def expect_none(violations: DataFrame, problem: str) -> None:
     """Fail if there is any row, showing the first few."""
-    examples = violations.take(_EXAMPLES_SHOWN)
+    examples = _examples(violations)
     if examples:
         raise QualityError(f"{problem}, for example: {[row.asDict() for row in examples]}")
 
@@ -35,7 +40,7 @@ def expect_none(violations: DataFrame, problem: str) -> None:
 def expect_unique(rows: DataFrame, keys: Sequence[str] | None, table: str) -> None:
     """Fail if a key, or without keys a whole row, occurs twice, showing rows that hold such keys."""
     repeated = repeated_keys(rows, keys)
-    if not repeated.isEmpty():
+    if _examples(repeated):
         expect_none(join_on(repeated, rows, keys or rows.columns), f"{table} repeats keys")
 
 

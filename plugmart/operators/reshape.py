@@ -1,5 +1,6 @@
 """Between wide sheets, with one column per month, and long rows."""
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from datetime import date
 
@@ -29,17 +30,20 @@ def melt_months(sheet: DataFrame, keep: Sequence[str], value: str, month_format:
     The month is its first day, or with a date pattern a label, which is then made once per column.
     """
     months = month_columns(sheet)
-    constants = [f"date'{month}'" for month in months.values()]
-    if month_format:
-        constants = [f"date_format({month}, '{month_format}')" for month in constants]
     cells = sheet.select(*keep, F.posexplode(_cells(months)).alias("place", value))
-    return cells.select(*keep, F.expr(f"get(array({', '.join(constants)}), place)").alias("month"), value)
+    return cells.select(*keep, F.get(_dates(months.values(), month_format), "place").alias("month"), value)
 
 
+# Arrays over a hundred columns are written as SQL, which takes one call into the JVM instead of thousands.
 def _cells(names: Iterable[str]) -> Column:
     return F.expr(f"array({', '.join(f'`{name}`' for name in names)})")
 
 
+def _dates(dates: Iterable[date], pattern: str | None = None) -> Column:
+    constants = [f"date_format(date'{day}', '{pattern}')" if pattern else f"date'{day}'" for day in dates]
+    return F.expr(f"array({', '.join(constants)})")
+
+
 def monthly_totals(sheet: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key and month of the sheet: ``units`` adds up the integer cells, and ``cells`` counts them."""
     units = melt_months(sheet, keys, "cell").select(*keys, "month", to_int("cell").alias("units"))
@@ -53,17 +57,38 @@ def monthly_series(sheet: DataFrame, keys: Sequence[str]) -> DataFrame:
     key instead of one per month, and whatever follows along a series needs no window.
     """
     months = month_columns(sheet)
-    first = min(months.values())
-    places = [months_between(first, month) for month in months.values()]
-    if len(set(places)) < len(places):
+    first, last = min(months.values()), max(months.values())
+    if len(set(months.values())) < len(months):
         raise ValueError(f"Several columns name the same month: {list(months)}")
-    totals = ["null"] * (max(places) + 1)
-    for index, place in enumerate(places):
-        totals[place] = f"sum(cells[{index}])"
+    columns = [[] for _ in range(months_between(first, last) + 1)]
+    for name, month in months.items():
+        columns[months_between(first, month)].append(name)
+    return _wide_totals(sheet, keys, columns)
+
+
+def period_totals(sheet: DataFrame, keys: Sequence[str], months: int) -> DataFrame:
+    """The ``units`` per key and ``period`` (its first day) that has an integer; 3 months are calendar quarters."""
+    columns = defaultdict(list)
+    for name, month in month_columns(sheet).items():
+        columns[month.replace(month=month.month - (month.month - 1) % months)].append(name)
+    totals = _wide_totals(sheet, keys, list(columns.values()))
+    cells = totals.select(*keys, F.posexplode_outer("units").alias("place", "units")).dropna(subset="units")
+    return cells.select(*keys, F.get(_dates(columns), "place").alias("period"), "units")
+
+
+def _wide_totals(sheet: DataFrame, keys: Sequence[str], column_groups: Sequence[Sequence[str]]) -> DataFrame:
+    """One row per key, whose array ``units`` holds the sum of the integers in each group of columns, or null."""
+    names = [name for group in column_groups for name in group]
+
+    def total(group: Sequence[str]) -> str:
+        cells = [f"cells[{names.index(name)}]" for name in group] or ["int(null)"]
+        added = " + ".join(f"coalesce({cell}, 0L)" for cell in cells)
+        return f"sum({cells[0]})" if len(cells) == 1 else f"sum(nvl2(coalesce({', '.join(cells)}), {added}, null))"
+
     return (
-        sheet.select(*keys, F.transform(_cells(months), to_int).alias("cells"))
+        sheet.select(*keys, F.transform(_cells(names), to_int).alias("cells"))
         .groupBy(*keys)
-        .agg(F.expr(f"array({', '.join(totals)})").alias("units"))
+        .agg(F.expr(f"array({', '.join(map(total, column_groups))})").alias("units"))
     )
 
 

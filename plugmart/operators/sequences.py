@@ -26,8 +26,10 @@ class Sequences:
     key: str
     order: Sequence[str]
 
-    def sliced(self, rows: DataFrame, heavy: Column) -> DataFrame:
+    def sliced(self, rows: DataFrame, heavy: Column | None) -> DataFrame:
         """The rows with the slice number that the other methods need; keys that are ``heavy`` are cut."""
+        if heavy is None:
+            return rows.withColumn(SLICE, F.lit(_UNCUT))
         whole = rows.where(~heavy).withColumn(SLICE, F.lit(_UNCUT))
         ranged = rows.where(heavy).repartitionByRange(self.key, *self.order)
         # Range bounds come from a sample, so the slices are written down before anything relies on them.
@@ -51,9 +53,7 @@ class Sequences:
         so_far = Window.partitionBy(self.key, SLICE).orderBy(*self.order).rowsBetween(Window.unboundedPreceding, 0)
         return carried.withColumn(name, F.sum(value).over(so_far) + F.coalesce(_CARRIED, F.lit(0))).drop(_CARRIED)
 
-    def _with_neighbour(
-        self, rows: DataFrame, name: str, value: Column, edge: Column, descending: bool
-    ) -> DataFrame:
+    def _with_neighbour(self, rows: DataFrame, name: str, value: Column, edge: Column, descending: bool) -> DataFrame:
         offset = -1 if descending else 1
         slices = Window.partitionBy(self.key).orderBy(SLICE)
         carried = self._with_carried(rows, edge, F.lag("summary", offset).over(slices))

@@ -11,8 +11,8 @@ HEAVY_ROWS = 20_000
 _MOST_HEAVY_KEYS = 1_000
 
 
-def is_heavy(rows: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> Column:
-    """A condition on the key columns that holds for the keys on more than ``heavy_rows`` of the rows.
+def heavy_keys(rows: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> Column | None:
+    """A condition that holds for the keys on more than ``heavy_rows`` of the rows; None if there is no such key.
 
     It costs one pass over the key columns. Callers only use it to decide how rows are spread over tasks,
     so no result depends on which keys it names.
@@ -20,4 +20,4 @@ def is_heavy(rows: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS)
     key = F.xxhash64(*keys)
     counts = rows.groupBy(key.alias("key")).count().where(F.col("count") > heavy_rows)
     heavy = [row["key"] for row in counts.orderBy(F.desc("count")).take(_MOST_HEAVY_KEYS)]
-    return key.isin(heavy) if heavy else F.lit(False)
+    return key.isin(heavy) if heavy else None

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,7 @@ def started(spark: SparkSession, steps: Sequence[Callable], at_once: int) -> Ite
     """Start the steps in order, so many at a time. No step outlives the block, even if the block fails."""
     pool = ThreadPoolExecutor(at_once)
     try:
-        yield [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        yield [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     finally:
         pool.shutdown(cancel_futures=True)
 

@@ -65,20 +65,20 @@ def layout_drift(documents: DataFrame) -> DataFrame:
 def audit_sales_files(files: DataFrame) -> DataFrame:
     """Per file: whether it is usable, and how many of its lines, labels and cells are faulty."""
     fits = F.col("fits")
-
-    def cells_that(condition) -> Column:
-        faulty = F.filter(sheets.line_cells(), lambda cell: cell["month"].isNotNull() & condition(cell["text"]))
-        return F.sum(F.when(fits, F.size(faulty)).otherwise(0))
-
+    monthly = F.filter(sheets.line_cells(), lambda _, place: F.get("months", place).isNotNull())
+    empty = F.array_size("cells") - F.array_size("filled")
+    bad = F.array_size(F.filter("filled", lambda text: to_int(text).isNull()))
     unknown_labels = F.array_size("months") - F.array_size(F.array_compact("months"))
     return (
         sheets.lines(files.select("file_id", "body"))
+        .withColumn("cells", F.when(fits, monthly))
+        .withColumn("filled", F.array_remove("cells", ""))
         .groupBy("file_id", "usable")
         .agg(
             F.count_if(fits).alias("good_lines"),
             F.count_if(F.col("fields").isNotNull() & ~fits).alias("bad_lines"),
             F.zeroifnull(F.max(unknown_labels)).cast("long").alias("unknown_labels"),
-            cells_that(lambda text: text == "").alias("empty_cells"),
-            cells_that(lambda text: (text != "") & to_int(text).isNull()).alias("bad_cells"),
+            F.zeroifnull(F.sum(empty)).alias("empty_cells"),
+            F.zeroifnull(F.sum(bad)).alias("bad_cells"),
         )
     )

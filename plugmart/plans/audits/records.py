@@ -15,7 +15,7 @@ from plugmart.storage.scratch import materialize
 
 _PLACE = ("state", "county", "city")
 _CAR = ("vin", *MAKE_MODEL, "model_year")
-_CHECKED_DIMENSIONS = {"address": ADDRESS, "make_model": MAKE_MODEL, "vehicle": ("vin", VEHICLE_ID)}
+_CHECKED_DIMENSIONS = {"address": ADDRESS, "make_model": MAKE_MODEL, "vehicle": (VEHICLE_ID, "vin")}
 _SHORTEST_REJECTION = '{"rejected":{"":0}}'
 
 

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugmart.functions.keys import fingerprint
+from plugmart.functions.keys import checksum
 from plugmart.operators.quality import repeated_keys
 
 
@@ -34,8 +34,9 @@ def _findings(rules: Rules) -> Iterator[DataFrame]:
     if rules.unique:
         yield report(repeated_keys(rules.rows, [rules.unique]), finding("unique", rules.unique, F.count("*")))
     if rules.alike:
-        versions = rules.rows.select(rules.alike, fingerprint(*rules.rows.columns)).distinct()
-        yield report(repeated_keys(versions, [rules.alike]), finding("alike", rules.alike, F.count("*")))
+        versions = rules.rows.select(rules.alike, checksum(*rules.rows.columns).alias("version"))
+        compared = versions.groupBy(rules.alike).agg((F.min("version") != F.max("version")).alias("differs"))
+        yield report(compared, finding("alike", rules.alike, F.count_if("differs")))
 
 
 def check(tables: Iterable[Rules]) -> DataFrame:

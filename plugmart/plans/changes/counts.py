@@ -1,16 +1,16 @@
 """Counts of the fleet that are kept current from the net effect of each load or stream batch."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugmart.parallel import started, together
+from plugmart.parallel import together
 from plugmart.plans.changes.feed import CHANGE_ORDER, START, change_events, pending_loads, starting_events
 from plugmart.schemas import VEHICLE_ID
 from plugmart.storage.keyed import KeyedTable
 from plugmart.storage.parts import PartedTable
+from plugmart.storage.scratch import materialize
 from plugmart.storage.warehouse import Warehouse
 
 
@@ -22,7 +22,6 @@ class FleetCounts:
     """
 
     def __init__(self, warehouse: Warehouse, name: str, groups: Sequence[str]):
-        self.spark = warehouse.spark
         self.groups = list(groups)
         self.state = KeyedTable(warehouse, f"silver.{name}_state", [VEHICLE_ID], CHANGE_ORDER)
         self.versions = PartedTable(warehouse, f"gold.{name}")
@@ -31,44 +30,58 @@ class FleetCounts:
         """Count the vehicles of the full export, unless that has been done."""
         if START not in self.versions.ledger:
             self.state.start(starting_events(export, self.groups))
-            self._store(START, self._unchanged(self.state.read().withColumn("vehicles", F.lit(1))))
+            counts = self.state.read().groupBy(*self.groups).agg(F.count("*").alias("vehicles"))
+            self.versions.add(START, counts.selectExpr("*", "0L as gained", "0L as lost"))
 
     def apply(self, batches: Mapping[str, DataFrame]) -> None:
         """Store a version per labelled batch of changes, in order, with what each group ``gained`` and ``lost``.
 
-        While one batch's effect is being counted, the next batch is already being merged.
+        However many batches there are to catch up with, the vehicles' stored states are read once.
         """
-        new = [label for label in batches if label not in self.versions.ledger]
-        merges = [partial(self.state.merge, label, change_events(batches[label], self.groups)) for label in new]
-        with started(self.spark, merges, at_once=1) as merging:
-            for label, merge in zip(new, merging):
-                merge.result()
-                self._store(label, self._unchanged(self.current()).unionByName(self._effect(label)))
+        self.state.merge_each({label: change_events(batch, self.groups) for label, batch in batches.items()})
+        uncounted = [label for label in self.state.merges if label not in self.versions.ledger]
+        if not uncounted:
+            return
+        effects = self._effects(uncounted)
+        if len(uncounted) > 1:
+            effects = materialize(effects, "effects")
+        counts = effects.unionByName(self.current(), allowMissingColumns=True)
+        self.versions.add_each(
+            {label: self._version(counts, label, later=uncounted[place + 1 :]) for place, label in enumerate(uncounted)}
+        )
 
     def current(self) -> DataFrame:
         """The groups that have ``vehicles`` now."""
         return self.versions.read_last().where(F.col("vehicles") > 0).select(*self.groups, "vehicles")
 
-    def _effect(self, label: str) -> DataFrame:
-        """For each vehicle that the batch moved: a gain for its new group, and a loss for its old one."""
+    def _effects(self, labels: list[str]) -> DataFrame:
+        """Per merged batch (``part``) and group: the vehicles that it gained and lost, and the balance."""
         before, after = (
-            rows.select(VEHICLE_ID, F.when(~F.col("deleted"), F.struct(*self.groups)).alias(side))
-            for rows, side in zip(self.state.effect(label), ("before", "after"))
+            F.when(~row["deleted"], F.struct(*[row[name].alias(name) for name in self.groups]))
+            for row in (F.col("before"), F.col("after"))
         )
         return (
-            after.join(before.hint("merge"), VEHICLE_ID, "left")
+            self.state.effects(labels)
+            .withColumns({"before": before, "after": after})
             .where("not before <=> after")
-            .selectExpr("stack(2, after, 1, 1, 0, before, -1, 0, 1) as (side, vehicles, gained, lost)")
+            .selectExpr("part", "stack(2, after, 1, 0, before, 0, 1) as (side, gained, lost)")
             .where("side is not null")
-            .selectExpr("side.*", "vehicles", "gained", "lost")
+            .select("part", "side.*", "gained", "lost")
+            .groupBy("part", *self.groups)
+            .agg(F.sum("gained").alias("gained"), F.sum("lost").alias("lost"))
+            .withColumn("vehicles", F.col("gained") - F.col("lost"))
         )
 
-    def _unchanged(self, counts: DataFrame) -> DataFrame:
-        return counts.selectExpr(*self.groups, "vehicles", "0 as gained", "0 as lost")
-
-    def _store(self, label: str, counts: DataFrame) -> None:
-        totals = [F.sum(name).alias(name) for name in ("vehicles", "gained", "lost")]
-        self.versions.add(label, counts.groupBy(*self.groups).agg(*totals))
+    def _version(self, counts: DataFrame, label: str, later: list[str]) -> DataFrame:
+        """The stored counts with all effects but those of later batches, for groups with vehicles before or after."""
+        part = F.col("part")
+        own = [F.sum(F.when(part == label, F.col(name)).otherwise(0)).alias(name) for name in ("gained", "lost")]
+        return (
+            counts.where(part.isNull() | ~part.isin(later))
+            .groupBy(*self.groups)
+            .agg(F.sum("vehicles").alias("vehicles"), *own)
+            .where("vehicles > 0 or lost > 0")
+        )
 
 
 def refresh_make_summary(warehouse: Warehouse, export: DataFrame, changes: DataFrame) -> DataFrame:

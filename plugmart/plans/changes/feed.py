@@ -22,6 +22,9 @@ CHANGE_ORDER = ("changed_at", "change_id")
 # The label of the part of a table that comes from the full export, before the parts that loads add.
 START = "start"
 
+# Copying the feed into a folder per load, and reading that, costs about as much as reading it so many times.
+_PASSES_PER_COPY = 4
+
 
 def is_delete() -> Column:
     """Whether a change removes its vehicle."""
@@ -67,16 +70,23 @@ class Load:
 
 
 def pending_loads(changes: DataFrame, finished: Container[str] = ()) -> list[Load]:
-    """The loads whose labels are not yet finished, in date order.
+    """The loads of a stored feed whose labels are not yet finished, in date order.
 
-    Several loads are split into folders in one pass, so that the feed is not scanned again for each.
+    A feed usually lies in order of arrival, so that file statistics lead each load's scan to its own rows. Only
+    one whose files mix many loads is first split into folders, so that it is not read whole for each.
     """
     spark = changes.sparkSession
-    sizes = sorted(changes.groupBy("load_date").count().collect())
-    pending = {day: size for day, size in sizes if day.isoformat() not in finished}
-    rows = changes.where(F.col("load_date").isin(list(pending)))
-    if len(pending) > 1:
+    loads = sorted(
+        changes.select("load_date", F.spark_partition_id().alias("split"))
+        .groupBy("load_date")
+        .agg(F.count("*").alias("size"), F.approx_count_distinct("split").alias("splits"), F.max("split").alias("last"))
+        .collect()
+    )
+    pending = [load for load in loads if load.load_date.isoformat() not in finished]
+    all_splits = max((load.last + 1 for load in loads), default=0)
+    if sum(load.splits for load in pending) > _PASSES_PER_COPY * all_splits:
         path = scratch_path(spark, "loads")
-        rows.write.partitionBy("load_date").parquet(path)
-        rows = spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
-    return [Load(day, size, rows.where(F.col("load_date") == day)) for day, size in pending.items()]
+        wanted = changes.where(F.col("load_date").isin([load.load_date for load in pending]))
+        wanted.write.partitionBy("load_date").parquet(path)
+        changes = spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
+    return [Load(load.load_date, load.size, changes.where(F.col("load_date") == load.load_date)) for load in pending]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plugmart.operators.latest import latest
 from plugmart.operators.sequences import Sequences
-from plugmart.operators.skew import HEAVY_ROWS, is_heavy
+from plugmart.operators.skew import HEAVY_ROWS, heavy_keys
 from plugmart.plans.changes.feed import CHANGE_ORDER, RECORD_ORDER, change_events, change_month, starting_events
 from plugmart.schemas import ADDRESS, COUNTY, VEHICLE_ID
 
@@ -23,9 +23,13 @@ def transitions(
     export: DataFrame, changes: DataFrame, fields: Sequence[str], heavy_rows: int = HEAVY_ROWS
 ) -> DataFrame:
     """The events that alter a vehicle's fields: ``before`` and ``after`` hold them, or null while it is absent."""
-    events = starting_events(export, fields).unionByName(change_events(changes, fields).distinct())
+    heavy = heavy_keys(change_events(changes, ()), [VEHICLE_ID], heavy_rows)
+    happened = change_events(changes, fields)
+    # A repeat alters nothing, so it need only be removed where it could crowd a task. Otherwise both sides of the
+    # union are spread by vehicle, and the windows need no shuffle of their own.
+    happened = happened.repartition(VEHICLE_ID) if heavy is None else happened.distinct()
+    events = starting_events(export, fields).unionByName(happened)
     states = events.select(VEHICLE_ID, *CHANGE_ORDER, F.when(~F.col("deleted"), F.struct(*fields)).alias("after"))
-    heavy = is_heavy(change_events(changes, ()), [VEHICLE_ID], heavy_rows)
     stepped = _EVENTS.with_previous(_EVENTS.sliced(states, heavy), "before", F.col("after"))
     return stepped.where(~F.col("before").eqNullSafe(F.col("after")))
 

@@ -98,6 +98,12 @@ def export_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return snapshots.differences(*_both_exports(spark, data_dir))
 
 
+def export_change_feed(spark: SparkSession, data_dir: str, exported_on: date = date(2024, 7, 1)) -> DataFrame:
+    """Store the difference of two full exports as a load of changes, for a source that has no change feed."""
+    feed = snapshots.change_feed(*_both_exports(spark, data_dir), exported_on)
+    return Warehouse.of(spark).overwrite(snapshots.DERIVED_CHANGES, feed)
+
+
 def district_fleet_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each legislative district's growth between two exports by new, retired and moved vehicles."""
     return snapshots.growth(*_both_exports(spark, data_dir), area=["state", "legislative_district"])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from plugmart.operators.dimensions import with_serial_keys
 from plugmart.operators.joins import join_on
+from plugmart.operators.latest import without_copies
 from plugmart.operators.quality import expect_unique
 from plugmart.parallel import together
 from plugmart.plans.changes.feed import (
@@ -42,8 +43,7 @@ def upsert_registrations(warehouse: Warehouse, export: DataFrame, changes: DataF
         lambda: pending_loads(change_events(changes, [*fields, "load_date"]), current.ledger),
         lambda: current.start(starting_events(export, fields)),
     )
-    for load in loads:
-        current.merge(load.label, load.rows.drop("load_date"))
+    current.merge_each({load.label: load.rows.drop("load_date") for load in loads})
     return current.read().where(~F.col("deleted")).select(*RECORD_FIELDS, F.col("change_id").alias("last_change_id"))
 
 
@@ -82,7 +82,7 @@ def backfill_change_fact(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     path = warehouse.path(FACT_CHANGE)
 
     def write(load: Load) -> None:
-        writer = load.rows.distinct().write.partitionBy("month", "load_date")
+        writer = without_copies(load.rows, "change_id").write.partitionBy("month", "load_date")
         writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
 
     ledger = Ledger(warehouse.spark, path)

@@ -1,50 +1,59 @@
 """Merging the figures that outlets restate in later files into the long sales table."""
 
+import uuid
 from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugmart.functions.keys import surrogate_key
 from plugmart.functions.months import sheet_label
 from plugmart.functions.text import empty_to_null, to_int
 from plugmart.operators.reshape import first_month, month_columns, monthly_series, series_rows
+from plugmart.parallel import shuffle_tasks
 from plugmart.schemas import MAKE_MODEL, SALES_SERIES
 from plugmart.sources import sheets
 from plugmart.storage.keyed import KeyedTable
+from plugmart.storage.parts import PartedTable
 from plugmart.storage.warehouse import Warehouse
 
 MONTHLY_SALES = "silver.monthly_sales"
+MERGED_FILES = "silver.monthly_sales_files"
 
 _FILE_ORDER = ("received_at", "file_id")
 
 
 def _sheet_figures(sales: DataFrame) -> DataFrame:
     named = sales.withColumns({name: empty_to_null(name) for name in MAKE_MODEL})
-    series = monthly_series(named, SALES_SERIES).withColumn("series_key", surrogate_key(*SALES_SERIES))
     no_file = {"received_at": F.lit(None).cast("timestamp_ntz"), "file_id": F.lit(None).cast("long")}
-    return series_rows(series, first_month(sales)).dropna(subset="units").withColumns(no_file)
+    figures = series_rows(monthly_series(named, SALES_SERIES), first_month(sales))
+    return figures.dropna(subset="units").withColumns(no_file)
 
 
 def _file_figures(files: DataFrame, months: Iterable[date]) -> DataFrame:
+    """Each file's own sums. The files are spread by their number, so their far more numerous cells stay put."""
+    spread = files.repartition(shuffle_tasks(files.sparkSession), "file_id")
     return (
-        sheets.cells(sheets.lines(files), "outlet_id", *_FILE_ORDER)
+        sheets.cells(sheets.lines(spread), "outlet_id", *_FILE_ORDER, label="labels", month="months")
         .where(F.col("sales").isNotNull() & F.col("label").isin([sheet_label(month) for month in months]))
         .groupBy(*SALES_SERIES, "month", *_FILE_ORDER)
         .agg(F.sum(to_int("sales")).alias("units"))
         .dropna(subset="units")
-        .withColumn("series_key", surrogate_key(*SALES_SERIES))
     )
 
 
 def restate_sales(warehouse: Warehouse, sales: DataFrame, files: DataFrame) -> DataFrame:
-    """Start the long table from the sheets, merge the files into it, and return it.
+    """Start the long table from the sheets, merge the files that are new into it, and return it.
 
     For each outlet, model and month the newest file with a figure wins, in whatever order files are merged
     and however often. Empty cells erase nothing, and months that the sheets lack are not taken.
     """
-    table = KeyedTable(warehouse, MONTHLY_SALES, ["series_key", "month"], _FILE_ORDER)
+    table = KeyedTable(warehouse, MONTHLY_SALES, [*SALES_SERIES, "month"], _FILE_ORDER)
     table.start(_sheet_figures(sales))
-    table.merge(table.unused_label(), _file_figures(files, month_columns(sales).values()))
+    merged = PartedTable(warehouse, MERGED_FILES)
+    new = files.join(merged.read(), "file_id", "left_anti") if merged.ledger.labels else files
+    if not new.isEmpty():
+        label = uuid.uuid4().hex
+        table.merge(label, _file_figures(new, month_columns(sales).values()))
+        merged.add(label, new.select("file_id"))
     return table.read().select(*SALES_SERIES, "month", "units", "file_id")

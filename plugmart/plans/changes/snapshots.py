@@ -1,12 +1,21 @@
 """Comparing two full exports, for the time in which there was no change feed."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plugmart.operators.dimensions import with_serial_keys
 from plugmart.plans.changes.feed import vehicles
-from plugmart.schemas import BUSINESS_FIELDS, VEHICLE_ID
+from plugmart.schemas import BUSINESS_FIELDS, RECORD_FIELDS, SYSTEM_FIELDS, VEHICLE_ID
+
+DERIVED_CHANGES = "bronze.export_changes"
+
+_COMPARED = [name for name in BUSINESS_FIELDS if name != VEHICLE_ID]
+
+# A derived change's number is its day's number followed by so many bits.
+_SERIAL_BITS = 40
 
 
 def paired(prior: DataFrame, current: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -20,11 +29,10 @@ def paired(prior: DataFrame, current: DataFrame, fields: Sequence[str]) -> DataF
 
 def differences(prior: DataFrame, current: DataFrame) -> DataFrame:
     """The vehicles that were added, removed or changed, and for the changed ones in which fields."""
-    compared = [name for name in BUSINESS_FIELDS if name != VEHICLE_ID]
-    differing = [F.when(~F.col(f"prior.{name}").eqNullSafe(F.col(f"current.{name}")), name) for name in compared]
+    differing = [F.when(~F.col(f"prior.{name}").eqNullSafe(F.col(f"current.{name}")), name) for name in _COMPARED]
     status = F.when(F.col("prior").isNull(), "added").when(F.col("current").isNull(), "removed").otherwise("changed")
     return (
-        paired(prior, current, ["sid", *compared])
+        paired(prior, current, ["sid", *_COMPARED])
         .select(
             VEHICLE_ID,
             status.alias("status"),
@@ -36,6 +44,30 @@ def differences(prior: DataFrame, current: DataFrame) -> DataFrame:
     )
 
 
+def change_feed(prior: DataFrame, current: DataFrame, exported_on: date) -> DataFrame:
+    """The inserts, updates and deletes that lead from one export to the next, as one load of the change feed.
+
+    All are dated to the start of the day of the later export. Their numbers include that day, so the loads from
+    a series of exports can share a feed. A delete keeps the system fields and the vehicle's number.
+    """
+    op = F.when(F.col("prior").isNull(), "insert").when(F.col("current").isNull(), "delete").otherwise("update")
+    records = [export.withColumn("business", F.struct(*_COMPARED)) for export in (prior, current)]
+    changed = (
+        paired(*records, [*SYSTEM_FIELDS, "business"])
+        .where("not prior.business <=> current.business")
+        .withColumn("last_seen", F.coalesce("current", "prior").dropFields("business"))
+        .select(VEHICLE_ID, op.alias("op"), "last_seen.*", "current.business.*")
+    )
+    day = F.lit(exported_on)
+    return with_serial_keys(changed, "serial").select(
+        (F.shiftleft(F.unix_date(day).cast("long"), _SERIAL_BITS) + F.col("serial")).alias("change_id"),
+        day.alias("load_date"),
+        day.cast("timestamp_ntz").alias("changed_at"),
+        "op",
+        *RECORD_FIELDS,
+    )
+
+
 def growth(prior: DataFrame, current: DataFrame, area: Sequence[str]) -> DataFrame:
     """Each area's vehicles in both exports, with the arrivals and departures that explain the difference."""
     sides = paired(prior, current, area).selectExpr(

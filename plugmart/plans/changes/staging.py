@@ -1,13 +1,17 @@
 """Three kinds of staging area: transient (one load at a time), persistent (all history) and mixed."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plugmart.operators.latest import latest
+from plugmart.operators.latest import latest, without_copies
 from plugmart.operators.quality import expect_count
-from plugmart.plans.changes.feed import CHANGE_ORDER, is_delete, pending_loads
+from plugmart.parallel import started
+from plugmart.plans.changes.feed import CHANGE_ORDER, Load, is_delete, pending_loads
 from plugmart.schemas import CHANGES, VEHICLE_ID
+from plugmart.sources.literals import small_frame
 from plugmart.storage.parts import PartedTable
 from plugmart.storage.warehouse import Warehouse
 
@@ -21,24 +25,34 @@ def _by_load(warehouse: Warehouse, table: str) -> PartedTable:
 
 
 def _audit(staged: DataFrame) -> DataFrame:
-    changes = staged.groupBy("load_date", "change_id", "changed_at", "op", VEHICLE_ID).count()
-    return changes.groupBy("load_date").agg(
-        F.sum("count").alias("staged_rows"),
-        F.count("*").alias("changes"),
-        F.count_if(is_delete()).alias("deletes"),
+    return staged.groupBy("load_date").agg(
+        F.count("*").alias("staged_rows"),
+        F.count_distinct("change_id").alias("changes"),
+        F.count_distinct(F.when(is_delete(), F.col("change_id"))).alias("deletes"),
         F.count_distinct(VEHICLE_ID).alias("vehicles"),
         F.min("changed_at").alias("first_changed_at"),
         F.max("changed_at").alias("last_changed_at"),
     )
 
 
+def _pass_through(warehouse: Warehouse, load: Load) -> DataFrame:
+    """Replace the staging table with the load, and return the one audit row that describes it as stored."""
+    audit = _audit(warehouse.overwrite(TRANSIENT, load.rows))
+    figures = audit.collect()
+    expect_count(sum(row.staged_rows for row in figures), load.row_count, f"{TRANSIENT} for {load.label}")
+    return small_frame(warehouse.spark, figures, audit.schema.toNullable().toDDL())
+
+
 def stage_transient(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Let each new load replace the staging table, and return the audit rows of all loads so far."""
+    """Let each new load in turn replace the staging table, and return the audit rows of all loads so far.
+
+    While one load's audit row is being stored, the next load is already being staged.
+    """
     audit = _by_load(warehouse, AUDIT)
-    for load in pending_loads(changes, audit.ledger):
-        staged = warehouse.overwrite(TRANSIENT, load.rows)
-        expect_count(staged.count(), load.row_count, f"{TRANSIENT} for {load.label}")
-        audit.add(load.label, _audit(staged))
+    loads = pending_loads(changes, audit.ledger)
+    with started(warehouse.spark, [partial(_pass_through, warehouse, load) for load in loads], at_once=1) as staging:
+        for load, staged in zip(loads, staging):
+            audit.add(load.label, staged.result())
     return audit.read_as(_audit(changes).schema)
 
 
@@ -53,13 +67,14 @@ def stage_persistent(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     Finished loads are neither read nor written again, so after a stop this is simply called once more.
     """
     staging = persistent_staging(warehouse)
-    staging.add_each({load.label: load.rows.distinct() for load in pending_loads(changes, staging.ledger)})
+    loads = pending_loads(changes, staging.ledger)
+    staging.add_each({load.label: without_copies(load.rows, "change_id") for load in loads})
     return staging.read_as(changes.schema)
 
 
 def backfill_staging(warehouse: Warehouse, changes: DataFrame) -> None:
     """Add all new loads in one write. It is quicker than load by load, but a stop loses all of them."""
-    persistent_staging(warehouse).add_many(changes.distinct())
+    persistent_staging(warehouse).add_many(without_copies(changes, "change_id"))
 
 
 def compact_staging(warehouse: Warehouse, recent_loads: int = 3) -> DataFrame:

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugmart.functions.months import english_label
 from plugmart.schemas import RECORD_FIELDS
 from plugmart.sources import exports, sheets
 from plugmart.storage.scratch import cached
@@ -65,10 +64,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 
 def load_sales(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """Replace the bronze sales, one row per line and month column, and their quarantine."""
-    with cached(sheets.lines(files.select("file_id", "body"))) as lines:
-        long_rows = sheets.cells(lines, "file_id").select(
-            "file_id", "make", "model", "logo", english_label("month").alias("date"), "sales"
-        )
-        stored = warehouse.overwrite(SALES, long_rows)
+    with cached(sheets.lines(files.select("file_id", "body")).drop("labels", "months")) as lines:
+        stored = warehouse.overwrite(SALES, sheets.cells(lines, "file_id", date="dates"))
         warehouse.overwrite(SALES_QUARANTINE, rejected_lines(lines))
     return stored

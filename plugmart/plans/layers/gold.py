@@ -54,6 +54,11 @@ def _load_dates(warehouse: Warehouse, table: str, dates: DataFrame) -> DataFrame
     return stored
 
 
+def load_days(warehouse: Warehouse, days: DataFrame) -> DataFrame:
+    """Replace the day dimension, and prove that its key is unique."""
+    return _load_dates(warehouse, DIM_DAY, days)
+
+
 def load_weeks(warehouse: Warehouse, days: DataFrame) -> DataFrame:
     """Replace the week dimension with the weeks of the days, and prove that its key is unique."""
     return _load_dates(warehouse, DIM_WEEK, calendar.weeks(days).select(*WEEK_COLUMNS))
@@ -98,7 +103,7 @@ def load_registration_star(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     facts, days = together(
         warehouse.spark,
         lambda: load_star(warehouse, FACT_REGISTRATION, rows, dimensions, keep=["vin", VEHICLE_ID, "date_key"]),
-        lambda: _load_dates(warehouse, DIM_DAY, calendar.days(warehouse.spark)),
+        lambda: load_days(warehouse, calendar.days(warehouse.spark)),
     )
     expect_members(facts, days, "date_key", FACT_REGISTRATION)
     return with_attributes(warehouse, facts, dimensions)

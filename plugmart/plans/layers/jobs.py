@@ -83,6 +83,12 @@ def calendar_extension(spark: SparkSession, data_dir: str) -> DataFrame:
     return calendars.extend_days(Warehouse.of(spark), _registration_dates(spark, data_dir))
 
 
+def dim_day_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the day dimension over the widened calendar, so that every registration has its day."""
+    warehouse = Warehouse.of(spark)
+    return gold.load_days(warehouse, calendars.covering_days(warehouse, _registration_dates(spark, data_dir)))
+
+
 def dim_week_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the week dimension over the widened calendar, so that every registration has its week."""
     warehouse = Warehouse.of(spark)

@@ -18,7 +18,7 @@ from plugmart.operators.reshape import months_between
 from plugmart.plans.changes.feed import change_month
 from plugmart.plans.changes.history import transitions
 from plugmart.plans.changes.snapshots import paired
-from plugmart.schemas import COUNTY
+from plugmart.schemas import COUNTY, VEHICLE_ID
 from plugmart.storage.scratch import materialize
 
 _HISTORY_MONTHS = 36
@@ -36,7 +36,7 @@ def _move(side: Column, month: Column, added: int) -> Column:
 
 
 def _moves(rows: DataFrame, *moves: Column) -> DataFrame:
-    return rows.select(F.inline(F.array_compact(F.array(*moves))))
+    return rows.select(F.explode(F.array(*moves)).alias("move")).dropna().select("move.*")
 
 
 def net_additions(prior: DataFrame, current: DataFrame, changes: DataFrame) -> DataFrame:
@@ -57,16 +57,15 @@ def _moves_until_export(prior: DataFrame, current: DataFrame, exported: Column)
 
     They do not say when one retired, so retirements are spread evenly between the last edit and the export.
     """
+    months = {"created": _month("created_at"), "edited": _month("updated_at")}
     before, after = F.col("prior"), F.col("current")
-    first_known, last_seen = F.coalesce(before, after), _month(before["updated_at"])
-    unseen_months = F.greatest(F.months_between(exported, last_seen).cast("int"), F.lit(1))
-    retired = F.add_months(exported, -F.pmod(F.hash(before), unseen_months))
-    vehicles = paired(prior, current, [*COUNTY, "created_at", "updated_at"]).withColumn(
-        "left_in", F.when(after.isNull(), retired).otherwise(_month(after["updated_at"]))
-    )
+    first_known = F.coalesce(before, after)
+    unseen_months = F.greatest(F.months_between(exported, before["edited"]).cast("int"), F.lit(1))
+    retired = F.add_months(exported, -F.pmod(F.hash(VEHICLE_ID), unseen_months))
+    vehicles = paired(prior.withColumns(months), current.withColumns(months), [*COUNTY, *months])
     moves = _moves(
-        vehicles,
-        _move(first_known, _month(first_known["created_at"]), 1),
+        vehicles.withColumn("left_in", F.when(after.isNull(), retired).otherwise(after["edited"])),
+        _move(first_known, first_known["created"], 1),
         _move(before, F.col("left_in"), -1),
         _move(F.when(before.isNotNull(), after), F.col("left_in"), 1),
     )

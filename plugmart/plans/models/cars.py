@@ -63,6 +63,20 @@ def _with_predictions(cars: DataFrame, predictions: DataFrame) -> DataFrame:
     return lookup(cars, materialize(predictions, "predictions"), _DESCRIPTION).drop(*_DESCRIPTION)
 
 
+def _median_log_ranges(cars: DataFrame) -> DataFrame:
+    """Each description with the median logarithm of its training ranges as ``label``, and their number as ``weight``.
+
+    Ranges are counted in steps of a thousandth first, so a median is taken over 22,000 counts at most.
+    """
+    logarithm = F.log(_training_value())
+    return (
+        cars.groupBy(*_DESCRIPTION, F.floor(logarithm * 1000))
+        .agg(F.min(logarithm).alias("step"), F.count(logarithm).alias("weight"))
+        .groupBy(*_DESCRIPTION)
+        .agg(F.percentile("step", 0.5, F.col("weight")).alias("label"), F.sum("weight").alias("weight"))
+    )
+
+
 def estimate_ranges(raw: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
     """One row per record, with its ``split``, its ``actual`` range if known, and the ``predicted`` one.
 
@@ -70,10 +84,7 @@ def estimate_ranges(raw: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
     mistyped ranges, and batteries improve by a percentage per year rather than by a number of miles.
     """
     cars = _examples(raw, to_positive_int("electric_range"), test_from)
-    medians = cars.groupBy(*_DESCRIPTION).agg(
-        F.log(F.percentile_approx(_training_value(), 0.5)).alias("label"), F.count(_training_value()).alias("weight")
-    )
-    descriptions = _with_features(medians, by_year=False)
+    descriptions = _with_features(_median_log_ranges(cars), by_year=False)
     least, most = descriptions.agg(F.min("label"), F.max("label")).first()
     if least == most:
         constant = F.lit(None if least is None else math.exp(least)).cast("double")

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugmart.operators.reshape import first_month, monthly_series, months_between
+from plugmart.operators.reshape import first_month, month_columns, monthly_series, months_between
 from plugmart.schemas import SALES_SERIES
 from plugmart.storage.scratch import materialize
 
@@ -59,6 +59,8 @@ def forecast_sales(sales: DataFrame, year: int) -> DataFrame:
 
     Nothing from the forecast year or later is learned from.
     """
+    years = range(year - _HISTORY_YEARS, year + 1)
+    sales = sales.drop(*[name for name, month in month_columns(sales).items() if month.year not in years])
     january = months_between(first_month(sales), date(year, 1, 1))
 
     def months_from(start: int, count: int) -> Column:

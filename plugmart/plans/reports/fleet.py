@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plugmart.functions.evaluation import once
 from plugmart.functions.text import to_int, to_positive_int, utility_at
 from plugmart.operators.quantiles import distribution
 from plugmart.operators.rollups import rollup_level, with_grand_total
@@ -70,7 +71,9 @@ def make_shares(raw: DataFrame) -> DataFrame:
     counts = (
         raw.groupBy("model_year", "make")
         .count()
-        .groupBy(to_int("model_year").alias("model_year"), "make")
+        .withColumn("model_year", once(to_int("model_year")))
+        .dropna(subset="model_year")
+        .groupBy("model_year", "make")
         .agg(F.sum("count").alias("registrations"))
     )
     years = counts.groupBy("model_year").agg(F.sum("registrations").alias("total"))
@@ -91,12 +94,12 @@ def make_shares(raw: DataFrame) -> DataFrame:
 
 def range_and_price(raw: DataFrame) -> DataFrame:
     """The exact distributions of known ranges and list prices per make and vehicle type."""
-    groups = ["make", VEHICLE_TYPE, "measure"]
+    groups, measures = ["make", VEHICLE_TYPE, "measure"], ["electric_range", "base_msrp"]
     values = (
-        raw.unpivot(["make", VEHICLE_TYPE], ["electric_range", "base_msrp"], "measure", "text")
-        .groupBy(*groups, "text")
+        raw.groupBy("make", VEHICLE_TYPE, *measures)
         .count()
-        .withColumn("value", to_positive_int("text"))
+        .unpivot(["make", VEHICLE_TYPE, "count"], measures, "measure", "text")
+        .withColumn("value", once(to_positive_int("text")))
     )
     return distribution(values, groups, "value", {"median": 50, "p90": 90}, weight=F.col("count"))
 

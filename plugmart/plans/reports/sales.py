@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plugmart.functions.evaluation import each_once
 from plugmart.functions.text import clean, to_int
-from plugmart.operators.reshape import first_month, month_columns, monthly_series, monthly_totals, series_rows
+from plugmart.operators.reshape import first_month, month_columns, monthly_series, period_totals, series_rows
 from plugmart.schemas import MAKE_MODEL, SALES_SERIES
 
 
@@ -30,18 +31,15 @@ def model_growth(sales: DataFrame) -> DataFrame:
 def make_ranking(sales: DataFrame) -> DataFrame:
     """Each make's units, market share, place and selling outlets per quarter."""
     units = F.col("units")
-    quarter = Window.partitionBy("year", "quarter")
+    quarter = Window.partitionBy("period")
     total = F.sum(units).over(quarter)
     return (
-        series_rows(monthly_series(sales, ["outlet_id", "make"]), first_month(sales))
-        .dropna(subset="units")
-        .groupBy("outlet_id", "make", F.year("month").alias("year"), F.quarter("month").alias("quarter"))
-        .agg(F.sum(units).alias("units"))
-        .groupBy("year", "quarter", "make")
+        period_totals(sales, ["outlet_id", "make"], months=3)
+        .groupBy("period", "make")
         .agg(F.sum(units).alias("units"), F.count_if(units > 0).alias("outlets"))
         .select(
-            "year",
-            "quarter",
+            F.year("period").alias("year"),
+            F.quarter("period").alias("quarter"),
             "make",
             units,
             F.when(total > 0, units / total).alias("share"),
@@ -54,14 +52,16 @@ def make_ranking(sales: DataFrame) -> DataFrame:
 def reporting_gaps(sales: DataFrame) -> DataFrame:
     """The runs of months without a figure between two months in which an outlet reported the model."""
     start = F.lit(first_month(sales))
-    places = F.array_compact(F.transform("units", lambda units, place: F.when(units.isNotNull(), place)))
+    places = F.sequence(F.lit(0), F.size("units") - 1)
+    reported = F.filter(places, lambda place: F.get("units", place).isNotNull())
+    before_gaps = F.filter("reported", lambda place, index: F.get("reported", index + 1) > place + 1)
     before, after = F.col("before"), F.col("after")
     return (
         monthly_series(sales, SALES_SERIES)
-        .withColumn("reported", places)
-        .select("*", F.posexplode_outer("reported").alias("index", "before"))
-        .withColumn("after", F.get("reported", F.col("index") + 1))
-        .where(after - before > 1)
+        .withColumn("reported", reported)
+        .withColumn("before", F.explode(before_gaps))
+        # Positions count from 1, so this is the reported place after the one found.
+        .withColumn("after", F.get("reported", F.array_position("reported", before).cast("int")))
         .select(
             *SALES_SERIES,
             F.add_months(start, before + 1).alias("first_month"),
@@ -76,14 +76,15 @@ def reporting_gaps(sales: DataFrame) -> DataFrame:
 def sold_and_registered(sales: DataFrame, raw: DataFrame) -> DataFrame:
     """Units sold in each year of the sheets beside the cars registered with that model year, by cleaned name."""
     years = sorted({month.year for month in month_columns(sales).values()})
-    sold = monthly_totals(sales, MAKE_MODEL).dropna(subset="units").withColumn("year", F.year("month"))
+    sold = period_totals(sales, MAKE_MODEL, months=12).withColumn("year", F.year("period"))
     registered = raw.groupBy(*MAKE_MODEL, "model_year").count().withColumn("year", to_int("model_year"))
     units_sold = F.col("units_sold")
     return (
         sold.unionByName(registered, allowMissingColumns=True)
-        .groupBy(*[clean(name).alias(name) for name in MAKE_MODEL], "year")
-        .agg(F.sum("units").alias("units_sold"), F.zeroifnull(F.sum("count")).alias("registrations"))
+        .select("units", "count", each_once(make=clean("make"), model=clean("model"), year=F.col("year")))
         .dropna(subset=list(MAKE_MODEL))
         .where(F.col("year").isin(years))
+        .groupBy(*MAKE_MODEL, "year")
+        .agg(F.sum("units").alias("units_sold"), F.zeroifnull(F.sum("count")).alias("registrations"))
         .withColumn("ratio", F.when(units_sold > 0, F.col("registrations") / units_sold))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugmart.functions.dates import epoch_date
+from plugmart.functions.evaluation import once
 from plugmart.operators import calendar
 from plugmart.schemas import VEHICLE_TYPE
 
@@ -12,7 +13,7 @@ MONTH_SHEETS = "gold.registration_month_sheets"
 
 def _per_day(raw: DataFrame, *groups: str) -> DataFrame:
     counts = raw.groupBy(*groups, epoch_date("created_at").alias("date")).agg(F.count("*").alias("registrations"))
-    return counts.where(calendar.in_calendar(F.col("date")))
+    return counts.withColumn("date", once(F.col("date"))).where(calendar.in_calendar(F.col("date")))
 
 
 def daily_series(raw: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from plugmart.functions.csv_text import csv_fields, csv_lines
 from plugmart.functions.evaluation import once
-from plugmart.functions.months import label_month
+from plugmart.functions.months import english_label, label_month
 from plugmart.functions.text import empty_to_null
 from plugmart.schemas import SALES_HEADER
 
@@ -22,38 +22,43 @@ def _after(array: str, skipped: int) -> Column:
 def lines(files: DataFrame) -> DataFrame:
     """One row per data line, beside the file's columns.
 
-    ``usable`` says whether the file is CSV with the expected header, whose further fields are ``labels`` and
-    name ``months``. ``fields`` holds the line, and ``fits`` says whether it is as wide as the header. A file
-    without data lines gives one row whose ``fields`` is null; ``body`` is kept only where it is unusable.
+    ``usable`` says whether the file is CSV with the expected header. Its further fields are ``labels``; they name
+    ``months``, which ``dates`` spells uniformly. ``fields`` holds the line, and ``fits`` says whether it is as wide
+    as the header. A file without data lines gives one row whose ``fields`` is null; ``body`` is kept only where
+    it is unusable.
     """
     leading = len(SALES_HEADER)
     usable = F.col("usable")
     return (
         files.select("*", once(csv_lines("body")).alias("lines"))
         .select("*", once(csv_fields(F.get("lines", 0))).alias("header"))
+        .withColumn("width", F.array_size("header"))
         .withColumn("usable", F.slice("header", 1, leading).eqNullSafe(F.lit(list(SALES_HEADER))))
         .withColumns({"body": F.when(~usable, F.col("body")), "labels": F.when(usable, _after("header", leading))})
         .withColumn("months", F.transform("labels", label_month))
+        .withColumn("dates", F.transform("months", english_label))
         .select("*", F.posexplode_outer(F.when(usable, _after("lines", 1))).alias("line_index", "line"))
-        .select(
-            *files.columns, "usable", "labels", "months", "line_index", once(csv_fields(F.col("line"))).alias("fields")
-        )
-        .withColumn("fits", usable & F.array_size("fields").eqNullSafe(F.array_size("labels") + leading))
+        .select("*", once(csv_fields(F.col("line"))).alias("fields"))
+        .withColumn("fits", usable & F.array_size("fields").eqNullSafe(F.col("width")))
+        .drop("lines", "header", "width", "line")
     )
 
 
 def line_cells() -> Column:
-    """The month columns of a row from ``lines``, as an array of (``label``, ``month``, ``text``)."""
-    zipped = F.arrays_zip("labels", "months", _after("fields", len(SALES_HEADER)))
-    return zipped.cast("array<struct<label: string, month: date, text: string>>")
+    """The texts in the month columns of a row from ``lines``."""
+    return _after("fields", len(SALES_HEADER))
 
 
-def cells(file_lines: DataFrame, *keep: str) -> DataFrame:
-    """One row per line that fits and month column: make, model, logo, label, month and the text ``sales``."""
+def cells(file_lines: DataFrame, *keep: str, **headings: str) -> DataFrame:
+    """One row per line that fits and month column: the kept columns, make, model, logo and the text ``sales``.
+
+    A heading such as ``month="months"`` adds a column with the cell's entry in that array of the header.
+    """
     names = [empty_to_null(F.get("fields", place)).alias(name) for place, name in enumerate(_NAME_FIELDS)]
+    headed = [F.get(array, "place").alias(name) for name, array in headings.items()]
     return (
         file_lines.where("fits")
-        .select(*keep, *names, "labels", "months", "fields")
-        .select(*keep, *_NAME_FIELDS, F.inline(line_cells()))
-        .select(*keep, *_NAME_FIELDS, "label", "month", empty_to_null("text").alias("sales"))
+        .select(*keep, *names, *headings.values(), "fields")
+        .select("*", F.posexplode(line_cells()).alias("place", "text"))
+        .select(*keep, *_NAME_FIELDS, *headed, empty_to_null("text").alias("sales"))
     )

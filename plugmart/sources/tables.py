@@ -1,13 +1,23 @@
-"""The raw input tables, each stored as ``<data_dir>/<name>.parquet`` (a file or a folder)."""
+"""The raw input tables, each a Parquet file or folder at ``<data_dir>/<name>.parquet`` or ``<data_dir>/<name>``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plugmart import schemas
 from plugmart.parallel import spread_for_parsing
+from plugmart.storage import folders
+
+CHANGES = "registration_changes"
+EXPORTS = "registration_exports"
+
+
+def path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where an input table lies. Since the ending may be missing, a bronze layer can serve as the folder."""
+    bare = f"{data_dir}/{name}"
+    return bare if folders.exists(spark, bare) else f"{bare}.parquet"
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str | None) -> DataFrame:
-    return spark.read.load(f"{data_dir}/{name}.parquet", format="parquet", schema=schema)
+    return spark.read.load(path(spark, data_dir, name), format="parquet", schema=schema)
 
 
 def registrations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +32,12 @@ def prior_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The inserts, updates and deletes since the latest full export."""
-    return _read(spark, data_dir, "registration_changes", schemas.CHANGES)
+    return _read(spark, data_dir, CHANGES, schemas.CHANGES)
 
 
 def exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Downloaded JSON export documents, one per row."""
-    return spread_for_parsing(_read(spark, data_dir, "registration_exports", schemas.EXPORTS))
+    return spread_for_parsing(_read(spark, data_dir, EXPORTS, schemas.EXPORTS))
 
 
 def dataset_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,13 @@
 """A relational database reached through JDBC."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plugmart.storage.scratch import runs_in_one_process, scratch_path
+from plugmart.storage.scratch import runs_in_one_process, unused_path
 
 JDBC_SETTINGS = "spark.plugmart.jdbc."
 
@@ -38,7 +39,7 @@ class Database:
             return cls(options.pop("url"), options)
         if not runs_in_one_process(spark):
             raise ValueError(f"Set {JDBC_SETTINGS}url to a database that all executors can reach.")
-        return cls.embedded(spark, urlparse(scratch_path(spark, "database")).path)
+        return cls.embedded(spark, urlparse(unused_path(spark, "database")).path)
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
@@ -48,11 +49,27 @@ class Database:
             system.setProperty("derby.stream.error.file", f"{folder}.log")
         return cls(f"jdbc:derby:{folder};create=true")
 
+    def create_schemas(self, spark: SparkSession, schemas: Iterable[str]) -> None:
+        """Create those of the schemas that are missing."""
+        with self._transaction(spark) as (statement, catalog):
+            for schema in schemas:
+                if not _found(catalog.getSchemas(None, schema)):
+                    statement.execute(f"CREATE SCHEMA {_quoted(schema)}")
+
     def replace(self, schema: str, table: str, rows: DataFrame) -> None:
         """Replace a table. Each task inserts its rows in one transaction."""
         options = {**_WRITE_OPTIONS, **self.options, "url": self.url, "dbtable": _quoted(schema, table)}
         rows.write.save(format="jdbc", mode="overwrite", **options)
 
+    def swap_in(self, spark: SparkSession, tables: Iterable[tuple[str, str]], suffix: str) -> None:
+        """Replace each (schema, table) with the table whose name has the suffix, all in one transaction."""
+        rename = "RENAME TABLE {} TO {}" if self.url.startswith("jdbc:derby:") else "ALTER TABLE {} RENAME TO {}"
+        with self._transaction(spark) as (statement, catalog):
+            for schema, table in tables:
+                if _found(catalog.getTables(None, schema, table, None)):
+                    statement.execute(f"DROP TABLE {_quoted(schema, table)}")
+                statement.execute(rename.format(_quoted(schema, table + suffix), _quoted(table)))
+
     def row_count(self, spark: SparkSession, schema: str, table: str) -> int:
         """The table's size, counted by the database."""
         return int(self._load(spark, query=f"SELECT COUNT(*) AS n FROM {_quoted(schema, table)}").first()[0])
@@ -64,6 +81,30 @@ class Database:
     def _load(self, spark: SparkSession, **source: str) -> DataFrame:
         return spark.read.load(format="jdbc", url=self.url, **self.options, **source)
 
+    @contextmanager
+    def _transaction(self, spark: SparkSession) -> Iterator[tuple]:
+        """A JDBC statement and the database's catalog. What the block executes takes effect together or not at all."""
+        jvm = spark._jvm
+        if "driver" in self.options:
+            # This makes a class from ``--jars`` known to JDBC, as Spark's own reads and writes do.
+            jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.options["driver"])
+        properties = jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        with closing(jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection.createStatement(), connection.getMetaData()
+            except BaseException:
+                connection.rollback()
+                raise
+            connection.commit()
+
+
+def _found(results) -> bool:
+    with closing(results):
+        return results.next()
+
 
 def _quoted(*names: str) -> str:
     """Quoting is needed because the schema name ``int`` is a reserved word."""

@@ -32,3 +32,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It either exists afterwards or does not, which makes it a safe commit."""
     file_system, location = _resolve(spark, path)
     file_system.createNewFile(location)
+
+
+def file_count(spark: SparkSession, path: str) -> int:
+    """How many files lie at or under the path."""
+    file_system, location = _resolve(spark, path)
+    return file_system.getContentSummary(location).getFileCount()
+
+
+def remove(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that this run made for itself, with all that is in it."""
+    file_system, location = _resolve(spark, folder)
+    file_system.delete(location, True)

@@ -1,32 +1,33 @@
 """Upserts on plain Parquet: a bucketed table that holds the newest row of each key."""
 
-import uuid
 import zlib
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugmart.operators.latest import latest
-from plugmart.parallel import cores, estimated_bytes
+from plugmart.parallel import cores, estimated_bytes, shuffle_tasks
 from plugmart.storage import folders
 from plugmart.storage.parts import Ledger, add_partitions, checked_label
 from plugmart.storage.warehouse import Warehouse
 
 BUCKETS_SETTING = "spark.plugmart.buckets"
 
-_BUCKET_BYTES = 1 << 30
+_LEAST_BUCKET_BYTES = 16 << 20
+_MOST_BUCKET_BYTES = 2 << 30
 _PART = "part"
 _SNAPSHOT = "snapshot-"
 
 
 class KeyedTable:
-    """A snapshot followed by one part per merge, which holds only the rows that the merge changed.
+    """A merge-on-read table: a snapshot, followed by one part per merge with that merge's newest row of each key.
 
-    ``keys`` are never null. Of two rows of a key, the one with the greater ``order`` wins, and a row whose
-    order is null (a starting row) loses to any other. All parts are bucketed alike by key, so a merge
-    shuffles only the arriving rows, and never the stored ones. Once ``max_parts`` have piled up they are
-    folded into a new snapshot.
+    Of two rows of a key, the one with the greater ``order`` wins, and a row whose order is null (a starting
+    row) loses to any other. So a merge costs only as much as its own rows, and a late one cannot undo a newer
+    one. All parts are bucketed alike by key, and reading picks the winners without a shuffle. Once
+    ``max_parts`` have piled up they are folded into a new snapshot. In SQL, the table is a view of the winners.
     """
 
     def __init__(
@@ -46,8 +47,15 @@ class KeyedTable:
         self._layout = f"{path}/_layout"
         recorded = folders.names_in(self.spark, self._layout)
         self.buckets = int(recorded[0]) if recorded else None
+        self._columns: list[str] = []
         if self.ledger.labels:
             self._register(self.spark.read.parquet(f"{self._layout}/{self.buckets}"))
+            self._show()
+
+    @property
+    def merges(self) -> list[str]:
+        """The labels of the finished merges, in order."""
+        return [label for label in self.ledger.labels if not label.startswith(_SNAPSHOT)]
 
     def start(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, unless the table has been started before."""
@@ -55,72 +63,93 @@ class KeyedTable:
             self.buckets = self.buckets or self._buckets_for(rows)
             rows.where(F.lit(False)).write.parquet(f"{self._layout}/{self.buckets}", mode="overwrite")
             self._register(rows)
-            self._write_snapshot(rows.repartition(self.buckets, *self.keys))
+            self._add_snapshot(self._in_buckets(rows))
 
     def merge(self, label: str, rows: DataFrame) -> None:
         """Insert or update each key with its newest row, unless the table holds one at least as new."""
-        if label in self.ledger:
+        self.merge_each({label: rows})
+
+    def merge_each(self, loads: Mapping[str, DataFrame]) -> None:
+        """Merge the loads whose labels are new. Their writes overlap, but they take effect one by one, in order."""
+        new = {label: rows for label, rows in loads.items() if label not in self.ledger}
+        if not new:
             return
-        if not self.ledger.labels:
-            self.start(rows.where(F.lit(False)))
+        self.start(next(iter(new.values())).where(F.lit(False)))
         if len(_live(self.ledger.labels)) >= self.max_parts:
             self.compact()
-        # Starting rows lose anyway, and file statistics let the scan pass them over.
-        stored = self._parts(_live(self.ledger.labels)).where(F.col(self.order[0]).isNotNull()).alias("stored")
-        arriving = latest(rows, self.keys, self.order).repartition(self.buckets, *self.keys).alias("arriving")
-        old, new = (F.struct(*[f"{side}.{name}" for name in self.order]) for side in ("stored", "arriving"))
-        same_key = [F.col(f"arriving.{key}") == F.col(f"stored.{key}") for key in self.keys]
-        self._write(label, arriving.join(stored.hint("merge"), [*same_key, new <= old], "left_anti"))
-
-    def unused_label(self) -> str:
-        """A label for a merge that has no name of its own."""
-        return f"merge-{uuid.uuid4().hex}"
+        self._add({label: self._in_buckets(self._winners(rows)) for label, rows in new.items()})
 
     def read(self) -> DataFrame:
         """The newest row of every key, as of now: later merges do not alter what this frame holds."""
-        snapshot, *merges = _live(self.ledger.labels)
-        rows = self._parts([snapshot])
-        if not merges:
-            return rows
-        changed = self._parts(merges)
-        untouched = rows.join(changed.select(*self.keys), self.keys, "left_anti")
-        return latest(changed, self.keys, self.order).unionByName(untouched)
+        return self._newest()
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
-        """The newest rows of the keys that occur in ``wanted``."""
-        return self._newest(self.ledger.labels, wanted.select(*self.keys).distinct())
-
-    def effect(self, label: str) -> tuple[DataFrame, DataFrame]:
-        """The rows that a finished merge replaced, and the rows that it stored."""
-        after = self._parts([label])
-        earlier = self.ledger.labels[: self.ledger.labels.index(label)]
-        return self._newest(earlier, after.select(*self.keys)), after
+        """The newest rows of the non-null keys that occur in ``wanted``."""
+        return self._newest(wanted.select(*self.keys).distinct())
+
+    def effects(self, labels: Sequence[str]) -> DataFrame:
+        """What finished merges did: per ``part`` and non-null key that it changed, the rows ``before`` and ``after``.
+
+        ``before`` is null for a new key. The table is read once for all the merges, and a key's window holds
+        at most one row per part.
+        """
+        finished = self.ledger.labels
+        first, last = min(map(finished.index, labels)), max(map(finished.index, labels))
+        involved = _live(finished[:first]) + finished[first : last + 1]
+        earlier = (
+            Window.partitionBy(*self.keys)
+            .orderBy(F.array_position(F.lit(involved), F.col(_PART)))
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        row, rank = F.struct(*self._columns), F.struct(*self.order)
+        wins = F.coalesce(rank > F.max(rank).over(earlier), F.lit(True))
+        return (
+            self._parts(involved)
+            .join(self._parts(labels).select(*self.keys), self.keys, "left_semi")
+            .withColumns({"before": F.max_by(row, rank).over(earlier), "after": row, "wins": wins})
+            .where(F.col("wins") & F.col(_PART).isin(list(labels)))
+            .select(_PART, "before", "after")
+        )
 
     def compact(self) -> None:
         """Fold all parts into one snapshot, bucket by bucket. The old parts stay for running readers."""
         if len(_live(self.ledger.labels)) > 1:
-            self._write_snapshot(self.read())
+            self._add_snapshot(self.read())
 
     def _buckets_for(self, rows: DataFrame) -> int:
+        """As many as a shuffle has tasks, if that suits the size: the shuffle that finds the rows then buckets them."""
+        size, buckets = estimated_bytes(rows), shuffle_tasks(self.spark)
+        if not _LEAST_BUCKET_BYTES <= size // buckets <= _MOST_BUCKET_BYTES:
+            buckets = max(cores(self.spark), size // _MOST_BUCKET_BYTES)
         most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        fitting = min(max(cores(self.spark), estimated_bytes(rows) // _BUCKET_BYTES), most)
-        return int(self.spark.conf.get(BUCKETS_SETTING, None) or fitting)
+        return int(self.spark.conf.get(BUCKETS_SETTING, None) or min(buckets, most))
+
+    def _in_buckets(self, rows: DataFrame) -> DataFrame:
+        return rows.repartition(self.buckets, *self.keys)
+
+    def _winners(self, rows: DataFrame) -> DataFrame:
+        return latest(rows, self.keys, self.order)
 
-    def _newest(self, labels: list[str], wanted: DataFrame) -> DataFrame:
-        live = _live(labels)
-        rows = self._parts(live).join(wanted, self.keys, "left_semi")
-        return rows if len(live) == 1 else latest(rows, self.keys, self.order)
+    def _newest(self, wanted: DataFrame | None = None) -> DataFrame:
+        live = _live(self.ledger.labels)
+        rows = self._parts(live).drop(_PART)
+        if wanted is not None:
+            rows = rows.join(wanted, self.keys, "left_semi")
+        return rows if len(live) == 1 else self._winners(rows)
 
-    def _parts(self, labels: list[str]) -> DataFrame:
-        return self.spark.table(self._all_parts).where(F.col(_PART).isin(labels)).drop(_PART)
+    def _parts(self, labels: Sequence[str]) -> DataFrame:
+        return self.spark.table(self._all_parts).where(F.col(_PART).isin(list(labels)))
 
-    def _write_snapshot(self, rows: DataFrame) -> None:
-        self._write(f"{_SNAPSHOT}{len(self.ledger.labels)}", rows)
+    def _add_snapshot(self, rows: DataFrame) -> None:
+        self._add({f"{_SNAPSHOT}{len(self.ledger.labels)}": rows})
+
+    def _add(self, parts: Mapping[str, DataFrame]) -> None:
+        self.ledger.write_each({label: partial(self._write, label, rows) for label, rows in parts.items()})
+        self._show()
 
     def _write(self, label: str, rows: DataFrame) -> None:
         labelled = rows.selectExpr(*self._columns, f"'{checked_label(label)}' as {_PART}")
         labelled.write.insertInto(self._all_parts, overwrite=True)
-        self.ledger.record(label)
 
     def _register(self, rows: DataFrame) -> None:
         layout = (
@@ -131,6 +160,16 @@ class KeyedTable:
         self.warehouse.register(self.table, rows.schema.toNullable().add(_PART, "string"), layout, self._all_parts)
         add_partitions(self.spark, self._all_parts, _PART, self.ledger.labels)
 
+    def _show(self) -> None:
+        """Let the view under the table's name give what ``read`` gives now."""
+        live = ", ".join(f"'{checked_label(label)}'" for label in _live(self.ledger.labels))
+        newest_first = ", ".join(f"{name} DESC" for name in self.order)
+        rank = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {newest_first})"
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.table} AS SELECT {', '.join(self._columns)}"
+            f" FROM (SELECT *, {rank} AS _rank FROM {self._all_parts} WHERE {_PART} IN ({live})) WHERE _rank = 1"
+        )
+
 
 def _live(labels: list[str]) -> list[str]:
     """The last snapshot and the parts after it."""

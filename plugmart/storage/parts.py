@@ -5,6 +5,7 @@ any point thus leaves the table as it was, and offering a part again changes not
 writer at a time.
 """
 
+import logging
 import re
 from collections.abc import Callable, Mapping
 from functools import partial
@@ -22,12 +23,15 @@ _READY = "ready"
 _APPLIED = "applied"
 _WRITES_AT_ONCE = 4
 
+_log = logging.getLogger(__name__)
+
 
 class Ledger:
     """The labels of a table's finished parts, in the order in which they finished."""
 
     def __init__(self, spark: SparkSession, table_path: str):
         self._spark = spark
+        self._table_path = table_path
         self._folder = f"{table_path}/_finished"
         self.labels = [name.partition("_")[2] for name in folders.names_in(spark, self._folder)]
 
@@ -38,6 +42,7 @@ class Ledger:
         """Mark the part as finished."""
         folders.create_marker(self._spark, f"{self._folder}/{len(self.labels):010d}_{label}")
         self.labels.append(label)
+        _log.info("Finished %s of %s", label, self._table_path)
 
     def write_each(self, writes: Mapping[str, Callable[[], None]]) -> None:
         """Run the writes of the unfinished labels. A few run at a time, but they finish in the given order."""

@@ -4,11 +4,17 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plugmart.storage import folders
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# The scratch paths that were handed out within the innermost ``tidied`` block.
+_handed_out: ContextVar[list[str]] = ContextVar("scratch_paths")
+
 
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether the session is local, so that every task sees the same disk and memory."""
@@ -26,11 +32,31 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the cluster's shared checkpoint folder."""
+def unused_path(spark: SparkSession, purpose: str) -> str:
+    """A new path in the cluster's shared checkpoint folder."""
     return f"{_shared_folder(spark).rstrip('/')}/plugmart/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """An ``unused_path`` for something that is needed only until a job's result has been used."""
+    path = unused_path(spark, purpose)
+    _handed_out.get([]).append(path)
+    return path
+
+
+@contextmanager
+def tidied(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that were made within the block once it ends. Use a job's result before that."""
+    made = []
+    token = _handed_out.set(made)
+    try:
+        yield
+    finally:
+        _handed_out.reset(token)
+        for path in made:
+            folders.remove(spark, path)
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Write the rows to the shared folder and read them back.
 

@@ -1,5 +1,6 @@
 """The layered warehouse: table ``layer.name`` is an external Parquet table at ``<root>/layer/name``."""
 
+import logging
 import os
 import re
 from collections.abc import Sequence
@@ -9,13 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plugmart.storage import folders
-from plugmart.storage.scratch import scratch_path
+from plugmart.storage.scratch import unused_path
 
 LAYERS = ("bronze", "silver", "gold")
 ROOT_SETTING = "spark.plugmart.warehouse"
 
 _TABLE_NAME = re.compile(rf"({'|'.join(LAYERS)})\.(\w+)", re.ASCII)
 
+_log = logging.getLogger(__name__)
+
 
 def split_name(table: str) -> tuple[str, str]:
     """The layer and the name of a table, checked so that both are safe in paths and statements."""
@@ -42,7 +45,7 @@ class Warehouse:
     @classmethod
     def new(cls, spark: SparkSession) -> "Warehouse":
         """An empty warehouse in the cluster's shared checkpoint folder."""
-        return cls(spark, scratch_path(spark, "warehouse"))
+        return cls(spark, unused_path(spark, "warehouse"))
 
     @classmethod
     def of(cls, spark: SparkSession) -> "Warehouse":
@@ -65,6 +68,7 @@ class Warehouse:
             table, format="parquet", mode="overwrite", partitionBy=list(partition_by) or None, path=self.path(table)
         )
         self._schemas[table] = rows.schema
+        _log.info("Stored %s at %s", table, self.path(table))
         return self.read(table)
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:

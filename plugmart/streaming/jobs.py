@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plugmart import schemas
 from plugmart.sources import tables
 from plugmart.storage.warehouse import Warehouse
 from plugmart.streaming import loaders
@@ -9,12 +10,13 @@ from plugmart.streaming.running import Loader, replay
 
 
 def _replay_changes(spark: SparkSession, data_dir: str, loader: Loader) -> DataFrame:
-    return replay(tables.changes(spark, data_dir), "load_date", loader)
+    return replay(spark, tables.path(spark, data_dir, tables.CHANGES), schemas.CHANGES, "load_date", loader)
 
 
 def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest export documents into bronze as they arrive, each record exactly once."""
-    return replay(tables.exports(spark, data_dir), "fetched_at", loaders.ExportIngest(Warehouse.new(spark)))
+    loader = loaders.ExportIngest(Warehouse.new(spark))
+    return replay(spark, tables.path(spark, data_dir, tables.EXPORTS), schemas.EXPORTS, "fetched_at", loader)
 
 
 def stream_silver_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plugmart.operators import calendar
 from plugmart.operators.joins import lookup
+from plugmart.operators.latest import without_copies
 from plugmart.parallel import together
 from plugmart.plans.changes.counts import FleetCounts
 from plugmart.plans.changes.feed import CHANGE_ORDER, change_events, is_delete, starting_events
@@ -28,10 +29,11 @@ def first_deliveries(changes: DataFrame, stored: PartedTable) -> DataFrame:
 
     Copies of a change share its load date, so file statistics rule out all stored loads but the batch's own.
     """
+    arrived = without_copies(changes, "change_id")
     if not stored.ledger.labels:
-        return changes.distinct()
+        return arrived
     loads = [load_date for (load_date,) in changes.select("load_date").distinct().collect()]
-    return changes.distinct().join(stored.read().where(F.col("load_date").isin(loads)), "change_id", "left_anti")
+    return arrived.join(stored.read().where(F.col("load_date").isin(loads)), "change_id", "left_anti")
 
 
 class ExportIngest:

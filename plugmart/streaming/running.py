@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from plugmart.parallel import spread_for_parsing
+from plugmart.storage import folders
 from plugmart.storage.scratch import scratch_path
 
 
@@ -44,19 +46,26 @@ def start(stream: DataFrame, loader: Loader, progress: str, every: str | None =
     )
 
 
-def replay(table: DataFrame, arrived: str, loader: Loader, deliveries: int = 3) -> DataFrame:
-    """Rebuild a new loader's tables from stored history, and return its result.
+def replay(spark: SparkSession, path: str, schema: str, arrived: str, loader: Loader, batches: int = 3) -> DataFrame:
+    """Rebuild a new loader's tables from the history stored at a path, in about so many batches; return its result.
 
-    The time in the column ``arrived`` is cut into equal spans. Each span's rows are delivered to an inbox
-    unchanged, and the stream is started to catch up with them, as a scheduled job would be.
+    A table of many files is itself the inbox. One of few files is cut into equal spans of the time in the
+    column ``arrived``. Each span's rows are delivered to an inbox unchanged, and the stream is started to
+    catch up with them, as a scheduled job would be.
     """
-    spark = table.sparkSession
     folder = scratch_path(spark, "replay")
+    inbox, progress = f"{folder}/inbox", f"{folder}/progress"
+    files_per_batch = folders.file_count(spark, path) // batches
+    if files_per_batch > 1:
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        start(stream, loader, progress).awaitTermination()
+        return loader.result()
+    table = spark.read.schema(schema).parquet(path)
     time = F.unix_seconds(F.col(arrived).cast("timestamp"))
     first, last = table.agg(F.zeroifnull(F.min(time)), F.zeroifnull(F.max(time))).first()
-    span = F.floor((time - first) * deliveries / (last - first + 1))
-    for delivery in range(deliveries):
-        delivered = table.where(span == delivery).select(*loader.columns)
-        delivered.write.parquet(f"{folder}/inbox", mode="append")
-        start(arrivals(spark, f"{folder}/inbox", delivered.schema), loader, f"{folder}/progress").awaitTermination()
+    span = F.floor((time - first) * batches / (last - first + 1))
+    for delivery in range(batches):
+        delivered = spread_for_parsing(table.where(span == delivery).select(*loader.columns))
+        delivered.write.parquet(inbox, mode="append")
+        start(arrivals(spark, inbox, delivered.schema), loader, progress).awaitTermination()
     return loader.result()

@@ -1,12 +1,15 @@
 """Incremental loads end the same after stops and repeats, and a very busy vehicle changes no result."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from plugmart.plans.changes import history, merges, restatements, staging
+from plugmart import QualityError
+from plugmart.plans.changes import history, merges, restatements, snapshots, staging
 from plugmart.plans.changes.counts import FleetCounts, refresh_make_summary
+from plugmart.plans.changes.feed import pending_loads
 from plugmart.sources import tables
 from plugmart.storage.parts import Ledger
 from plugmart.storage.warehouse import Warehouse
@@ -93,6 +96,13 @@ def test_transient_staging_holds_the_last_load_only(spark, warehouse, feed):
     assert_rows(spark.table(staging.TRANSIENT).select("change_id"), [(5,)])
 
 
+def test_transient_staging_fails_if_rows_go_missing(warehouse, feed, monkeypatch):
+    overwrite = Warehouse.overwrite
+    monkeypatch.setattr(Warehouse, "overwrite", lambda self, table, rows: overwrite(self, table, rows.distinct()))
+    with pytest.raises(QualityError, match="2024-08-01 has 2 rows instead of 3"):
+        staging.stage_transient(warehouse, feed)
+
+
 def test_compaction_empties_outdated_loads_and_leaves_recent_ones_alone(spark, warehouse, feed):
     staging.stage_persistent(warehouse, feed)
     recent_folder = staging.persistent_staging(warehouse).folder("2024-10-01")
@@ -120,6 +130,31 @@ def test_restatements_may_arrive_in_any_order_and_again(spark, warehouse, awkwar
     for arrived in (~older, older, older):
         result = restatements.restate_sales(warehouse, sales, files.where(arrived))
     assert_rows(result, expected)
+    stored = data_files(warehouse.root)
+    restatements.restate_sales(warehouse, sales, files)
+    assert data_files(warehouse.root) == stored
+
+
+@pytest.mark.parametrize("day, copied", [("id div 10", False), ("id % 8", True)], ids=["in order", "mixed"])
+def test_a_feed_is_split_only_if_its_files_mix_many_loads(spark, tmp_path, day, copied):
+    rows = spark.range(80, numPartitions=8).selectExpr(f"date_add(date'2024-01-01', int({day})) as load_date", "id")
+    rows.write.parquet(str(tmp_path / "feed"))
+    stored = spark.read.parquet(str(tmp_path / "feed"))
+    loads = pending_loads(stored, finished=["2024-01-02"])
+    assert [(load.load_date.day, load.row_count) for load in loads] == [(day, 10) for day in (1, 3, 4, 5, 6, 7, 8)]
+    assert_rows(loads[1].rows, rows_of(rows.where("load_date = '2024-01-03'")))
+    assert set(loads[1].rows.inputFiles()).isdisjoint(stored.inputFiles()) == copied
+
+
+def test_changes_derived_from_a_series_of_exports_lead_to_the_last(spark, warehouse, export):
+    second = registrations(spark, {"dol_vehicle_id": "1", "make": "A", "county": "South"}, {"dol_vehicle_id": "3"})
+    third = registrations(spark, {"dol_vehicle_id": "2", "make": "B"}, {"dol_vehicle_id": "3"}, {"make": "nameless"})
+    feed = snapshots.change_feed(export, second, date(2024, 1, 1)).union(
+        snapshots.change_feed(second, third, date(2024, 1, 2))
+    )
+    assert feed.select("change_id").distinct().count() == feed.count() == 5
+    current = merges.upsert_registrations(warehouse, export, feed)
+    assert_rows(current.select("dol_vehicle_id", "make", "county"), [("2", "B", None), ("3", None, None)])
 
 
 @pytest.mark.parametrize(

@@ -2,6 +2,7 @@
 
 import json
 import random
+import re
 from datetime import date
 
 import pytest
@@ -35,7 +36,7 @@ def test_to_positive_int(spark):
 
 
 def test_clean_is_idempotent(spark):
-    cases = {value: plain.clean(value) for value in [None, *random_texts("aÉéß \t\n\x0b\xa0")]}
+    cases = {value: plain.clean(value) for value in [None, *random_texts("aÉéß \t\n\x0b\x0c\r\xa0")]}
     check(spark, text.clean, cases)
     check(spark, lambda value: text.clean(text.clean(value)), cases)
 
@@ -57,6 +58,8 @@ def test_month_labels(spark):
     )
     check(spark, months.label_month, plain.LABEL_MONTHS | unknown)
     check(spark, months.english_label, {date(2012, 9, 1): "Sep 2012", None: None}, "date")
+    uniform = {f"{month:%b %Y}": month for month in plain.LABEL_MONTHS.values()}
+    check(spark, months.english_month, uniform | dict.fromkeys([None, "", "Q1 2020"]))
     named = [months.column_month(name) for name in ("juil_13", "Feb 2012", "make")]
     assert named == [date(2013, 7, 1), date(2012, 2, 1), None]
     assert [months.sheet_label(date(2012, month, 1)) for month in (1, 2)] == ["janv-12", "Feb 2012"]
@@ -74,7 +77,7 @@ def test_coordinates_are_both_there_or_both_null(spark):
 def test_keys_tell_null_from_empty_and_keep_field_ends(spark):
     values = [None, "", "-", "a", "aa", "1:a", "0:", ":"]
     pairs = frame(spark, "one string, other string", [(one, other) for one in values for other in values])
-    for key in (keys.surrogate_key, keys.fingerprint):
+    for key in (keys.surrogate_key, keys.fingerprint, keys.checksum):
         found = {value for (value,) in rows_of(pairs.select(key("one", "other")))}
         assert len(found) == len(values) ** 2 and None not in found
 
@@ -90,6 +93,13 @@ def test_json_values_keep_their_spelling(spark):
     check(spark, _values, {body: [*strings, *spellings, None]})
 
 
+def test_a_number_keeps_its_spelling_as_the_only_one_of_its_text(spark):
+    number = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
+    spellings = [text for text in random_texts("0001234579..-e", count=20_000, longest=10) if number.fullmatch(text)]
+    spellings += ["-0.0", "-0.5", "999999.9", "10000000.5", "1.5E3", "0.0001"]
+    check(spark, _values, {f'{{"v": [\n{spelling}]}}': [spelling] for spelling in spellings})
+
+
 def test_json_must_be_exactly_one_valid_object(spark):
     wrong = [
         '{"v": []} x',

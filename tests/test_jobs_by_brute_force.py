@@ -2,11 +2,12 @@
 
 import json
 from collections import Counter, defaultdict
+from datetime import date, datetime
 
 import pytest
 
 from plugmart.cli import JOBS
-from plugmart.schemas import ADDRESS, INTEGER_FIELDS, RECORD_FIELDS
+from plugmart.schemas import ADDRESS, BUSINESS_FIELDS, INTEGER_FIELDS, RECORD_FIELDS
 from tests import plain
 from tests.awkward_tables import MONTHS
 from tests.support import assert_rows, rows_of, table_rows
@@ -141,11 +142,34 @@ def test_dim_address_incremental(spark, data_dir):
     assert list(loads) == sorted(loads, key=lambda load: str(load or ""))
 
 
+def test_export_change_feed(spark, data_dir):
+    def newest(table: str) -> dict:
+        records = sorted(table_rows(data_dir, table), key=lambda row: (row["updated_at"], row["sid"]))
+        return {row["dol_vehicle_id"]: row for row in records if row["dol_vehicle_id"] is not None}
+
+    prior, current = newest("ev_registration_prior"), newest("ev_registration")
+    expected = [
+        ("delete", row | dict.fromkeys(BUSINESS_FIELDS) | {"dol_vehicle_id": number})
+        for number, row in prior.items()
+        if number not in current
+    ]
+    for number, row in current.items():
+        if number not in prior:
+            expected.append(("insert", row))
+        elif any(row[name] != prior[number][name] for name in BUSINESS_FIELDS):
+            expected.append(("update", row))
+    result = JOBS["export_change_feed"](spark, data_dir)
+    dated = date(2024, 7, 1), datetime(2024, 7, 1)
+    assert_rows(result.drop("change_id"), [(*dated, op, *row.values()) for op, row in expected])
+    assert len(set(rows_of(result.select("change_id")))) == len(expected)
+
+
 # Without input, only the calendar, the reports per table or column, and grand totals have rows.
 ROWS_WITHOUT_INPUT = {
     "warehouse_full_load": 12,
     "warehouse_restart": 4,
     "warehouse_publish": 5,
+    "dim_day_load": 3654,
     "dim_week_load": 525,
     "dim_month_load": 121,
     "input_rule_check": 31,

@@ -11,7 +11,7 @@ from plugmart import LoadOptions, QualityError, load_warehouse
 from plugmart.cli import main
 from plugmart.operators import calendar
 from plugmart.operators.dimensions import Dimension
-from plugmart.plans.layers import calendars, gold, loads, publish
+from plugmart.plans.layers import bronze, calendars, gold, loads, publish
 from plugmart.schemas import RECORD_FIELDS
 from plugmart.sources import exports, files
 from plugmart.storage.database import Database
@@ -100,10 +100,10 @@ def test_sales_files_take_their_outlet_from_the_folder(spark, downloads):
 def test_full_load_resumes_without_rewriting_bronze(spark, downloads, warehouse):
     with stopping_at(calendars, "load_silver"):
         load_warehouse(spark, _options(spark, downloads, warehouse))
-    bronze = data_files(f"{warehouse.root}/bronze")
+    landed = data_files(f"{warehouse.root}/bronze")
     counts = load_warehouse(spark, _options(spark, downloads, warehouse, resume=True))
     assert ("gold", "fact_registration", 2) in rows_of(counts)
-    assert data_files(f"{warehouse.root}/bronze") == bronze
+    assert data_files(f"{warehouse.root}/bronze") == landed
 
 
 def test_restart_rebuilds_what_is_unfinished_or_older_than_its_source(spark, warehouse):
@@ -160,10 +160,27 @@ def test_publishing_twice_leaves_the_rows_unchanged(spark, tmp_path):
     assert_rows(star.select("county"), [("",), (None,), (None,)])
 
 
-def test_publishing_fails_if_the_database_keeps_counting_other_rows(spark, tmp_path, monkeypatch):
+def test_a_failed_publication_leaves_all_published_tables_as_they_were(spark, tmp_path, monkeypatch):
+    database = Database.embedded(spark, str(tmp_path / "database"))
+    names = [("stg", "other"), ("stg", "sample")]
+    publish.publish_tables(spark, database, dict.fromkeys(names, spark.range(1)))
     monkeypatch.setattr(Database, "row_count", lambda *_: 4)
     with pytest.raises(QualityError, match="stg.sample has 4 rows instead of 3"):
-        publish.publish_table(Database.embedded(spark, str(tmp_path / "database")), "stg", "sample", spark.range(3))
+        publish.publish_tables(spark, database, dict(zip(names, [spark.range(4), spark.range(3)])))
+    with pytest.raises(Exception, match="missing_incoming"):
+        database.swap_in(spark, [*names, ("stg", "missing")], "_incoming")
+    for name in names:
+        assert_rows(database.read(spark, *name), [(0,)])
+
+
+def test_a_loaded_warehouse_can_be_published_and_reported_on(spark, downloads, warehouse, tmp_path):
+    database, report = Database.embedded(spark, str(tmp_path / "database")), str(tmp_path / "report")
+    bronze.load_registrations(warehouse, files.export_files(spark, downloads))
+    with settings(spark, {"spark.plugmart.jdbc.url": database.url}):
+        main(["publish", "--warehouse", warehouse.root])
+    assert_rows(database.read(spark, "mrt", "dim_make_model").select("make", "model"), [("Alba", None)])
+    main(["run", "duplicate_registrations", "--data", f"{warehouse.root}/bronze", "--output", report])
+    assert_rows(spark.read.parquet(report), [("s1", None, 2, 1)])
 
 
 def test_the_connection_comes_from_the_session_settings(spark):

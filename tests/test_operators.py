@@ -16,9 +16,9 @@ from plugmart.operators.components import connected_components
 from plugmart.operators.joins import lookup
 from plugmart.operators.proximity import neighbours_within
 from plugmart.operators.quantiles import distribution
-from plugmart.operators.reshape import melt_months, monthly_series
+from plugmart.operators.reshape import melt_months, monthly_series, period_totals
 from plugmart.operators.sequences import SLICE, Sequences
-from plugmart.operators.skew import is_heavy
+from plugmart.operators.skew import heavy_keys
 from plugmart.operators.spelling import similar_names
 from plugmart.plans.audits.rules import Rules, check
 from tests import plain
@@ -82,7 +82,7 @@ def test_sequences_carry_values_across_the_slices_of_heavy_keys(spark):
     )
     sequences = Sequences("key", ["at"])
     with settings(spark, MANY_TASKS):
-        sliced = sequences.sliced(rows, is_heavy(rows, ["key"], heavy_rows=50))
+        sliced = sequences.sliced(rows, heavy_keys(rows, ["key"], heavy_rows=50))
     assert max(Counter(rows_of(sliced.select("key", SLICE))).values()) < 100
 
     # The filter empties whole slices, which the values must then be carried past.
@@ -102,7 +102,7 @@ def test_sequences_without_heavy_keys_are_a_plain_window(spark):
     rows = spark.range(100).selectExpr("id % 7 as key", "id")
     sequences = Sequences("key", ["id"])
     plan = executed_plan(
-        sequences.with_previous(sequences.sliced(rows, is_heavy(rows, ["key"])), "previous", F.col("id"))
+        sequences.with_previous(sequences.sliced(rows, heavy_keys(rows, ["key"])), "previous", F.col("id"))
     )
     assert "Join" not in plan and plan.count("Exchange hashpartitioning") == 1
 
@@ -136,6 +136,14 @@ def test_reshaping_follows_the_month_names_not_their_order(spark):
         melt_months(sheet.select("Make"), ["Make"], "cell")
 
 
+def test_period_totals_keep_zero_and_leave_out_periods_without_an_integer(spark):
+    most = 2**31 - 1
+    lines = [("a", str(most), str(most), "n/a", "1"), ("a", None, "1", None, "-1"), ("b", None, None, None, None)]
+    sheet = frame(spark, "make string, janv_12 string, mars_12 string, apr_2012 string, dec_2013 string", lines)
+    expected = [("a", date(2012, 1, 1), 2 * most + 1), ("a", date(2013, 10, 1), 0)]
+    assert_rows(period_totals(sheet, ["make"], months=3), expected)
+
+
 def test_components_of_a_chain_a_star_and_pairs_over_many_chunks(spark):
     chain, star = [f"c{number:04d}" for number in range(1500)], [f"s{number}" for number in range(800)]
     groups = [chain, star, ["", "x\x00a"], ["x\x00b", "x"], *[[f"p{number}", f"q{number}"] for number in range(50)]]

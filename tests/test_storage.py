@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from plugmart.storage import scratch
+from plugmart.parallel import together
+from plugmart.storage import folders, scratch
 from plugmart.storage.csv_files import export_csv
 from plugmart.storage.keyed import BUCKETS_SETTING, KeyedTable
 from plugmart.storage.parts import Ledger, PartedTable
 from plugmart.storage.warehouse import ROOT_SETTING, Warehouse
-from tests.support import assert_rows, data_files, executed_plan, frame, settings, stopping_at
+from tests.support import assert_rows, data_files, executed_plan, frame, rows_of, settings, stopping_at
 
 
 def test_overwrite_replaces_rows_and_schema_at_the_table_path(spark, warehouse):
@@ -50,6 +51,16 @@ def test_folders_follow_the_session_settings(spark, tmp_path):
         assert Warehouse.of(spark).root == str(tmp_path)
 
 
+def test_tidying_removes_only_the_scratch_folders_made_within_the_block(spark):
+    earlier = scratch.materialize(spark.range(1), "earlier")
+    with scratch.tidied(spark):
+        (within,) = together(spark, lambda: scratch.materialize(spark.range(2), "within"))
+        table = Warehouse.new(spark).overwrite("gold.sample", within)
+        files = within.inputFiles()
+    assert files and not any(folders.exists(spark, file) for file in files)
+    assert (earlier.count(), table.count()) == (1, 2)
+
+
 def test_an_unfinished_part_is_invisible_and_then_replaced(spark, warehouse):
     table = PartedTable(warehouse, "bronze.sample")
     table.add("one", spark.range(1))
@@ -96,9 +107,32 @@ def test_merges_keep_the_newest_row_and_tell_their_effect(spark, warehouse):
     table.merge("two", _versions(spark, ("a", 3, "late"), ("a", 5, "five"), ("c", 2, "two"), ("d", 1, "new")))
     table.merge("two", _versions(spark, ("b", 9, "offered under a finished label")))
     assert_rows(table.read(), [("a", 5, "five"), ("b", None, "start"), ("c", 2, "two"), ("d", 1, "new")])
-    before, after = table.effect("two")
-    assert_rows(before, [("c", 1, None)])
-    assert_rows(after, [("c", 2, "two"), ("d", 1, "new")])
+    assert_rows(spark.table("silver.sample"), rows_of(table.read()))
+    first = [("one", "a", None, "start", "a", 5, "five"), ("one", None, None, None, "c", 1, None)]
+    second = [("two", "c", 1, None, "c", 2, "two"), ("two", None, None, None, "d", 1, "new")]
+    for labels, expected in (["two"], second), (["one"], first), (["one", "two"], first + second):
+        assert_rows(table.effects(labels).select("part", "before.*", "after.*"), expected)
+
+
+def test_a_late_row_loses_to_a_compacted_one(spark, warehouse):
+    table = _keyed(warehouse)
+    table.merge("one", _versions(spark, ("a", 5, "five"), ("b", 1, "one"), (None, 2, "two")))
+    table.compact()
+    table.merge("two", _versions(spark, ("a", 3, "late"), ("b", 2, "two"), (None, 1, "late")))
+    assert_rows(table.read(), [("a", 5, "five"), ("b", 2, "two"), (None, 2, "two")])
+    assert_rows(
+        table.effects(table.merges).select("part", "before.value", "after.value"),
+        [("one", None, "five"), ("one", None, "one"), ("two", "one", "two")],
+    )
+
+
+def test_merges_take_effect_in_order_up_to_a_failure(spark, warehouse):
+    failing = _versions(spark, ("a", 2, "two")).selectExpr("key", "version", "string(raise_error('no space')) as value")
+    loads = {"one": _versions(spark, ("a", 1, "one")), "two": failing, "three": _versions(spark, ("a", 3, "three"))}
+    with pytest.raises(Exception, match="no space"):
+        _keyed(warehouse).merge_each(loads)
+    assert_rows(_keyed(warehouse).read(), [("a", 1, "one")])
+    assert_rows(spark.table("silver.sample"), [("a", 1, "one")])
 
 
 def test_merges_survive_stops_compaction_and_another_cluster_size(spark, warehouse):
@@ -135,7 +169,7 @@ def test_stored_rows_of_a_keyed_table_are_not_shuffled(spark, warehouse):
     table.start(_versions(spark, ("a", None, "start")))
     table.merge("one", _versions(spark, ("a", 1, "one")))
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        assert "Exchange" not in executed_plan(table.read()) + executed_plan(table.effect("one")[0])
+        assert "Exchange" not in executed_plan(table.read()) + executed_plan(table.effects(["one"]))
 
 
 def test_csv_export_reads_back_exactly(spark, warehouse):

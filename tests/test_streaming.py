@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from plugmart import schemas
 from plugmart.sources import tables
-from plugmart.streaming import loaders, running
+from plugmart.streaming import jobs, loaders, running
 from tests.support import Stop, assert_matches_sql
 
 SQL = Path(loaders.__file__).parent
@@ -58,3 +58,13 @@ def test_shuffled_arrivals_and_a_restart(spark, warehouse, awkward_dir, tmp_path
 
     assert [batch.batchId for batch in resumed.recentProgress] == [1, 2]
     assert_matches_sql(loader.result(), (SQL / f"{job}.sql").read_text(), awkward_dir)
+
+
+def test_a_history_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
+    table = pq.read_table(f"{awkward_dir}/registration_changes.parquet")
+    (tmp_path / tables.CHANGES).mkdir()
+    for file in range(8):
+        pq.write_table(table.take(list(range(file, len(table), 8))), tmp_path / tables.CHANGES / f"{file}.parquet")
+    result = jobs.stream_silver_changes(spark, str(tmp_path))
+    assert_matches_sql(result, (SQL / "stream_silver_changes.sql").read_text(), awkward_dir)
+    assert spark.table("silver.registration_changes").select("part").distinct().count() == 4
