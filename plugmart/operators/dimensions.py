@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from plugmart.functions.keys import surrogate_key
 from plugmart.parallel import shuffle_tasks
 
+# With a single lane per task, hashing would give some tasks three lanes and leave others idle.
+_LANES_PER_TASK = 16
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -33,10 +36,10 @@ class Dimension:
 def with_serial_keys(members: DataFrame, key: str, per: Sequence[str] = ()) -> DataFrame:
     """Give distinct members positive integer keys, unique ``per`` group, without sorting a group in one task.
 
-    Members are hashed into lanes, and of n lanes, lane i hands out every n-th number from i on. Lanes are
-    about equally long, so few numbers are skipped, and a retried task hands out the same ones.
+    Members are hashed into lanes, and of n lanes, lane i hands out every n-th number from i on. Numbers are
+    skipped only where lanes differ in length, and a retried task hands out the same ones.
     """
-    lanes = shuffle_tasks(members.sparkSession)
+    lanes = _LANES_PER_TASK * shuffle_tasks(members.sparkSession)
     place = F.row_number().over(Window.partitionBy(*per, "lane").orderBy(*members.columns)).cast("long")
     return members.withColumn("lane", F.pmod(F.xxhash64(*members.columns), F.lit(lanes))).select(
         ((place - 1) * lanes + F.col("lane") + 1).alias(key), *members.columns

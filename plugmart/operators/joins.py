@@ -27,17 +27,19 @@ def lookup(
     how: str = "left",
     broadcast_bytes: int | None = None,
     heavy_rows: int = HEAVY_ROWS,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """``join_on`` for rows whose keys are skewed and a stored table that has each key once.
 
     The table's uncompressed size is measured first, and it is broadcast if that is within ``broadcast_bytes``,
     by default the session's own threshold. Otherwise both sides are shuffled: the rows of a heavy key are
-    salted over all tasks, and the table's one row for that key is copied to each.
+    salted over all tasks, and the table's one row for that key is copied to each. Rows that are costly to
+    compute, such as those of an earlier lookup, should name their ``source``, in which keys are counted instead.
     """
     limit = _broadcast_threshold(rows.sparkSession) if broadcast_bytes is None else broadcast_bytes
     if limit > 0 and _size_in_bytes(table) <= limit:
         return join_on(rows, F.broadcast(table), keys, how)
-    heavy = heavy_keys(rows, keys, heavy_rows)
+    heavy = heavy_keys(rows if source is None else source, keys, heavy_rows)
     if heavy is None:
         return join_on(rows, table.hint("merge"), keys, how)
     ways = shuffle_tasks(rows.sparkSession)

@@ -36,7 +36,8 @@ def cores(spark: SparkSession) -> int:
 
 def shuffle_tasks(spark: SparkSession) -> int:
     """Over how many tasks a shuffle spreads its rows."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

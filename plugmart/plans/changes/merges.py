@@ -1,5 +1,6 @@
 """Tables that are kept up to date load by load. Offering a load again never changes them."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -54,7 +55,9 @@ def grow_addresses(warehouse: Warehouse, export: DataFrame, changes: DataFrame)
     """
     dimension = PartedTable(warehouse, SERIAL_ADDRESSES)
     dimension.add(START, with_serial_keys(export.select(*ADDRESS).distinct(), "address_key"))
-    brought = changes.where(~is_delete()).groupBy(*ADDRESS).agg(F.min("load_date").alias("load_date"))
+    finished = [date.fromisoformat(label) for label in dimension.ledger.labels if label != START]
+    arrived = changes.where(~is_delete() & ~F.col("load_date").isin(finished))
+    brought = arrived.groupBy(*ADDRESS).agg(F.min("load_date").alias("load_date"))
     unknown = join_on(brought, dimension.read(), ADDRESS, "left_anti")
     numbered = materialize(with_serial_keys(unknown, "serial", per=["load_date"]), "addresses")
     highest = dimension.read().agg(F.max("address_key")).first()[0] or 0

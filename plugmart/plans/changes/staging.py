@@ -74,7 +74,7 @@ def stage_persistent(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 
 def backfill_staging(warehouse: Warehouse, changes: DataFrame) -> None:
     """Add all new loads in one write. It is quicker than load by load, but a stop loses all of them."""
-    persistent_staging(warehouse).add_many(without_copies(changes, "change_id"))
+    persistent_staging(warehouse).add_many(changes, partial(without_copies, key="change_id"))
 
 
 def compact_staging(warehouse: Warehouse, recent_loads: int = 3) -> DataFrame:

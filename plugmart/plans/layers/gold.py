@@ -90,9 +90,10 @@ def load_star(
 
 def with_attributes(warehouse: Warehouse, facts: DataFrame, dimensions: Sequence[Dimension]) -> DataFrame:
     """The facts with the attributes that their keys find in the stored dimensions."""
+    described = facts
     for dimension in dimensions:
-        facts = lookup(facts, warehouse.read(dimension.table), [dimension.key])
-    return facts
+        described = lookup(described, warehouse.read(dimension.table), [dimension.key], source=facts)
+    return described
 
 
 def load_registration_star(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
@@ -103,9 +104,14 @@ def load_registration_star(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     facts, days = together(
         warehouse.spark,
         lambda: load_star(warehouse, FACT_REGISTRATION, rows, dimensions, keep=["vin", VEHICLE_ID, "date_key"]),
-        lambda: load_days(warehouse, calendar.days(warehouse.spark)),
+        # A stored day dimension may have been widened beyond the calendar, and is kept.
+        lambda: warehouse.read_or_create(DIM_DAY, calendar.days(warehouse.spark)),
+    )
+    together(
+        warehouse.spark,
+        lambda: expect_unique(days, ["date_key"], DIM_DAY),
+        lambda: expect_members(facts, days, "date_key", FACT_REGISTRATION),
     )
-    expect_members(facts, days, "date_key", FACT_REGISTRATION)
     return with_attributes(warehouse, facts, dimensions)
 
 

@@ -44,6 +44,7 @@ class LoadOptions:
 def load_warehouse(spark: SparkSession, options: LoadOptions) -> DataFrame:
     """Replace bronze, silver and gold, and return each table's ``row_count`` as read back."""
     warehouse = (ResumedWarehouse if options.resume else Warehouse)(spark, options.warehouse_root)
+    warehouse.begin_load()
 
     raw, _, _ = together(
         spark,
@@ -67,6 +68,7 @@ def load_warehouse(spark: SparkSession, options: LoadOptions) -> DataFrame:
 
 def load_registration_layers(warehouse: Warehouse, raw: DataFrame) -> None:
     """Take records that are already rows through bronze and silver to the address and model dimensions."""
+    warehouse.begin_load()
     typed = silver.load_registrations(warehouse, warehouse.overwrite(bronze.REGISTRATIONS, raw))
     together(
         warehouse.spark,

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plugmart.operators.quality import expect_none
+from plugmart.schemas import SALES_HEADER
 
 # A sales file belongs to the outlet that a folder on its path names.
 _OUTLET_FOLDER = r"/outlet_id=(\d+)/"
@@ -59,3 +60,14 @@ def sales_files(spark: SparkSession, path: str) -> DataFrame:
         F.col("modified_at").alias("received_at"),
         "body",
     )
+
+
+def sales_sheets(spark: SparkSession, path: str) -> DataFrame:
+    """Sales files that all have the same header, as one wide table. Outside a folder ``outlet_id=7`` the outlet is 0.
+
+    This is Spark's own CSV reader, so it is for files that are known to be sound: it sets no faulty line aside.
+    """
+    sheets = spark.read.csv(path, header=True, enforceSchema=False, multiLine=True, escape='"')
+    outlet = F.col("outlet_id") if "outlet_id" in sheets.columns else F.lit(0)
+    named = sheets.withColumnsRenamed({name: name.lower() for name in SALES_HEADER})
+    return named.withColumn("outlet_id", outlet.cast("long"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plugmart import schemas
 from plugmart.parallel import spread_for_parsing
+from plugmart.sources import files
 from plugmart.storage import folders
 
 CHANGES = "registration_changes"
@@ -46,7 +47,10 @@ def dataset_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The wide sales sheets. Which months they cover is taken from the table's own columns."""
+    """The wide sales sheets, which may also be ``ev_sales.csv``. Their own columns say which months they cover."""
+    as_csv = f"{data_dir}/ev_sales.csv"
+    if folders.exists(spark, as_csv):
+        return files.sales_sheets(spark, as_csv)
     return spread_for_parsing(_read(spark, data_dir, "ev_sales", None))
 
 

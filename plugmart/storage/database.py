@@ -13,6 +13,13 @@ JDBC_SETTINGS = "spark.plugmart.jdbc."
 
 _WRITE_OPTIONS = {"numPartitions": "32", "batchsize": "10000"}
 
+# Derby's log is sized for small transactions, and would keep a bulk load waiting for the disk.
+_DERBY_LOG_BYTES = {
+    "derby.storage.logBufferSize": 1 << 20,
+    "derby.storage.logSwitchInterval": 16 << 20,
+    "derby.storage.checkpointInterval": 128 << 20,
+}
+
 
 @dataclass(frozen=True)
 class Database:
@@ -45,8 +52,9 @@ class Database:
     def embedded(cls, spark: SparkSession, folder: str) -> "Database":
         """A Derby database in a new local folder, inside the session's own process. It opens no port."""
         system = spark._jvm.java.lang.System
-        if system.getProperty("derby.stream.error.file") is None:
-            system.setProperty("derby.stream.error.file", f"{folder}.log")
+        for name, value in {"derby.stream.error.file": f"{folder}.log", **_DERBY_LOG_BYTES}.items():
+            if system.getProperty(name) is None:
+                system.setProperty(name, str(value))
         return cls(f"jdbc:derby:{folder};create=true")
 
     def create_schemas(self, spark: SparkSession, schemas: Iterable[str]) -> None:

@@ -29,9 +29,9 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
 
 
 def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file. It either exists afterwards or does not, which makes it a safe commit."""
+    """Write an empty file. It either exists afterwards or does not, which makes it a safe commit."""
     file_system, location = _resolve(spark, path)
-    file_system.createNewFile(location)
+    file_system.create(location).close()
 
 
 def file_count(spark: SparkSession, path: str) -> int:

@@ -16,7 +16,6 @@ from plugmart.storage.warehouse import Warehouse
 BUCKETS_SETTING = "spark.plugmart.buckets"
 
 _LEAST_BUCKET_BYTES = 16 << 20
-_MOST_BUCKET_BYTES = 2 << 30
 _PART = "part"
 _SNAPSHOT = "snapshot-"
 
@@ -117,10 +116,8 @@ class KeyedTable:
             self._add_snapshot(self.read())
 
     def _buckets_for(self, rows: DataFrame) -> int:
-        """As many as a shuffle has tasks, if that suits the size: the shuffle that finds the rows then buckets them."""
-        size, buckets = estimated_bytes(rows), shuffle_tasks(self.spark)
-        if not _LEAST_BUCKET_BYTES <= size // buckets <= _MOST_BUCKET_BYTES:
-            buckets = max(cores(self.spark), size // _MOST_BUCKET_BYTES)
+        """As many as a shuffle has tasks, so that the shuffle that finds the rows buckets them; fewer for few rows."""
+        buckets = max(cores(self.spark), min(shuffle_tasks(self.spark), estimated_bytes(rows) // _LEAST_BUCKET_BYTES))
         most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
         return int(self.spark.conf.get(BUCKETS_SETTING, None) or min(buckets, most))
 

@@ -101,11 +101,15 @@ class PartedTable:
             self.ledger.write_each({label: partial(self._write, label, rows) for label, rows in parts.items()})
             self._show(list(parts), next(iter(parts.values())))
 
-    def add_many(self, rows: DataFrame) -> None:
-        """Like ``add`` for each label that the rows hold in the part column, but in a single write."""
+    def add_many(self, rows: DataFrame, revise: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Like ``add`` for each label that the rows hold in the part column, but in a single write.
+
+        ``revise`` is applied to the rows of the new parts alone, and must leave each of them a row.
+        """
         new = [label for label in self._labels_in(rows) if label not in self.ledger]
         if new:
-            self._write_many(rows.where(F.col(self.column).cast("string").isin(new)))
+            values = [F.lit(label).cast(self.column_type) for label in new]
+            self._write_many(revise(rows.where(F.col(self.column).isin(values))))
             for label in new:
                 self.ledger.record(checked_label(label))
             self._show(new, rows)

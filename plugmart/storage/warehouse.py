@@ -16,6 +16,7 @@ LAYERS = ("bronze", "silver", "gold")
 ROOT_SETTING = "spark.plugmart.warehouse"
 
 _TABLE_NAME = re.compile(rf"({'|'.join(LAYERS)})\.(\w+)", re.ASCII)
+_LOAD_BEGUN = "_load_begun"
 
 _log = logging.getLogger(__name__)
 
@@ -57,6 +58,10 @@ class Warehouse:
         """The folder that holds the table."""
         return "/".join((self.root, *split_name(table)))
 
+    def begin_load(self) -> None:
+        """Note that a load of several tables begins, so that resuming it keeps no table of an earlier one."""
+        folders.create_marker(self.spark, f"{self.root}/{_LOAD_BEGUN}")
+
     def finished_at(self, table: str) -> int | None:
         """When the table's last write completed; None if it is missing or was left half written."""
         return folders.modified_at(self.spark, f"{self.path(table)}/_SUCCESS")
@@ -123,13 +128,17 @@ class Warehouse:
 class ResumedWarehouse(Warehouse):
     """A warehouse in which a load that stopped midway is run again, and skips what it had finished.
 
-    A table is kept if its write completed after that of every table in the layers before it. Anything
-    else is half written, missing or left from an older load, and is built. ``actions`` records which.
+    A table is kept if its write completed after the load began, and after that of every table in the layers before
+    it. Anything else is half written, missing or left from an older load, and is built. ``actions`` records which.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(spark, root)
         self.actions: dict[str, str] = {}
+        self._begun = folders.modified_at(spark, f"{self.root}/{_LOAD_BEGUN}") or 0
+
+    def begin_load(self) -> None:
+        """The load began with the interrupted run."""
 
     def overwrite(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         kept = self._is_current(table)
@@ -141,4 +150,4 @@ class ResumedWarehouse(Warehouse):
         finished = self.finished_at(table)
         earlier_layers = LAYERS[: LAYERS.index(split_name(table)[0])]
         sources = [other for other in list(self.actions) if split_name(other)[0] in earlier_layers]
-        return finished is not None and all(finished > self.finished_at(source) for source in sources)
+        return finished is not None and finished > max([self._begun, *map(self.finished_at, sources)])

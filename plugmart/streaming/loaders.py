@@ -134,8 +134,8 @@ class ChangeFacts:
             VEHICLE_ID, F.lit(True).alias("found"), F.col("postal_code").alias("export_postal_code")
         )
         with cached(named) as vehicles:
-            matched = lookup(first_deliveries(kept, self.facts), vehicles, [VEHICLE_ID])
-            matched = lookup(matched, self.addresses, ADDRESS)
+            matched = lookup(first_deliveries(kept, self.facts), vehicles, [VEHICLE_ID], source=kept)
+            matched = lookup(matched, self.addresses, ADDRESS, source=kept)
             facts = matched.join(F.broadcast(self.days), "date", "left").select(
                 "change_id",
                 VEHICLE_ID,

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from datetime import date
 from pathlib import Path
 
 import pytest
@@ -11,7 +12,7 @@ from plugmart import LoadOptions, QualityError, load_warehouse
 from plugmart.cli import main
 from plugmart.operators import calendar
 from plugmart.operators.dimensions import Dimension
-from plugmart.plans.layers import bronze, calendars, gold, loads, publish
+from plugmart.plans.layers import bronze, calendars, gold, jobs, loads, publish
 from plugmart.schemas import RECORD_FIELDS
 from plugmart.sources import exports, files
 from plugmart.storage.database import Database
@@ -97,6 +98,13 @@ def test_sales_files_take_their_outlet_from_the_folder(spark, downloads):
     assert_rows(files.sales_files(spark, downloads).select("outlet_id"), [(7,), (None,)])
 
 
+def test_sales_jobs_read_a_wide_csv_file_as_it_is(spark, tmp_path):
+    (tmp_path / "ev_sales.csv").write_text('Make,Model,Logo,janv-12,Feb 2012\nAlba,"One,\n""S""",,3,\n')
+    expected = [(0, "Alba", 'One,\n"S"', None, *cell) for cell in [("Jan 2012", "3"), ("Feb 2012", None)]]
+    assert_rows(jobs.sales_unpivot(spark, str(tmp_path)), expected)
+    assert_rows(jobs.fact_monthly_sales_load(spark, str(tmp_path)).select("units"), [(3,), (None,)])
+
+
 def test_full_load_resumes_without_rewriting_bronze(spark, downloads, warehouse):
     with stopping_at(calendars, "load_silver"):
         load_warehouse(spark, _options(spark, downloads, warehouse))
@@ -106,6 +114,16 @@ def test_full_load_resumes_without_rewriting_bronze(spark, downloads, warehouse)
     assert data_files(f"{warehouse.root}/bronze") == landed
 
 
+def test_resuming_keeps_nothing_from_the_load_before_the_interrupted_one(spark, downloads, warehouse):
+    warehouse.begin_load()
+    bronze.load_sales(warehouse, files.sales_files(spark, downloads))
+    Path(downloads, "outlet_id=7", "sales.csv").write_text("Make,Model,Logo,janv-12\nAlba,Two,,5\n")
+    with stopping_at(bronze, "load_sales"):
+        load_warehouse(spark, _options(spark, downloads, warehouse))
+    load_warehouse(spark, _options(spark, downloads, warehouse, resume=True))
+    assert_rows(spark.table(bronze.SALES).select("model", "sales"), [("Two", "5")])
+
+
 def test_restart_rebuilds_what_is_unfinished_or_older_than_its_source(spark, warehouse):
     def resume(raw):
         report = loads.resume_registration_layers(spark, warehouse.root, raw)
@@ -138,6 +156,12 @@ def test_a_fact_without_a_member_fails_the_load(spark, warehouse, monkeypatch):
         gold.load_registration_star(warehouse, registrations(spark, {"make": "A"}, {"make": "B"}))
 
 
+def test_the_star_keeps_a_widened_day_dimension(spark, warehouse):
+    gold.load_days(warehouse, calendar.days(spark, first=date(2019, 12, 31)))
+    gold.load_registration_star(warehouse, registrations(spark, {}))
+    assert spark.table(gold.DIM_DAY).count() == 3655
+
+
 def test_a_wrong_day_count_fails_the_load(spark, warehouse, monkeypatch):
     days = calendar.days(spark)
     monkeypatch.setattr(calendar, "days", lambda *_: days.where("date_key != 20200229"))

@@ -13,6 +13,7 @@ from plugmart.operators import quality
 from plugmart.operators.closure import shortest_paths
 from plugmart.operators.clustering import settle
 from plugmart.operators.components import connected_components
+from plugmart.operators.dimensions import with_serial_keys
 from plugmart.operators.joins import lookup
 from plugmart.operators.proximity import neighbours_within
 from plugmart.operators.quantiles import distribution
@@ -71,6 +72,13 @@ def test_lookup_broadcasts_only_within_the_threshold_of_the_session(spark, thres
         assert ("Broadcast" in executed_plan(lookup(spark.range(500), spark.range(100), ["id"]))) == broadcast
 
 
+def test_serial_keys_are_unique_nearly_dense_and_made_by_all_tasks(spark):
+    with settings(spark, MANY_TASKS):
+        keys, tasks = zip(*rows_of(with_serial_keys(spark.range(40_000), "key").select("key", F.spark_partition_id())))
+    assert len(set(keys)) == 40_000 and 0 < min(keys) and max(keys) < 50_000
+    assert len(set(tasks)) == 8 and max(Counter(tasks).values()) < 8_000
+
+
 def test_sequences_carry_values_across_the_slices_of_heavy_keys(spark):
     rng = random.Random(1)
     runs = {

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from plugmart.parallel import together
+from plugmart.parallel import cores, together
 from plugmart.storage import folders, scratch
 from plugmart.storage.csv_files import export_csv
 from plugmart.storage.keyed import BUCKETS_SETTING, KeyedTable
@@ -155,6 +155,12 @@ def test_merges_survive_stops_compaction_and_another_cluster_size(spark, warehou
     assert_rows(table.read(), newest.values())
 
 
+def test_starting_rows_of_unknown_size_get_no_more_buckets_than_the_session_has_tasks(spark, warehouse):
+    table = _keyed(warehouse)
+    table.start(spark.createDataFrame([("a", None, "start")], "key string, version int, value string"))
+    assert table.buckets == max(cores(spark), 8)
+
+
 def test_a_read_keeps_its_rows_through_later_merges_here_and_in_another_warehouse(spark, warehouse):
     table = _keyed(warehouse)
     table.merge("one", _versions(spark, ("a", 1, "here")))
