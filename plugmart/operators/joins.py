@@ -12,6 +12,9 @@ from plugmart.parallel import shuffle_tasks
 _BYTES_PER_FIELD = 16
 _SALT = "_salt"
 
+# Salts are hashed to tasks, and a handful of them would often meet in the same one.
+_LEAST_SALTS = 128
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left or anti join on columns of the same names, with nulls matching nulls."""
@@ -42,7 +45,7 @@ def lookup(
     heavy = heavy_keys(rows if source is None else source, keys, heavy_rows)
     if heavy is None:
         return join_on(rows, table.hint("merge"), keys, how)
-    ways = shuffle_tasks(rows.sparkSession)
+    ways = max(shuffle_tasks(rows.sparkSession), _LEAST_SALTS)
     # The partition number spreads even exact copies, and unlike a random salt it is the same on a retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(ways))
     salted = rows.withColumn(_SALT, F.when(heavy, salt).otherwise(0))

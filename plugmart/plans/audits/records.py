@@ -34,18 +34,20 @@ def duplicates(raw: DataFrame) -> DataFrame:
 def shared_vehicle_numbers(raw: DataFrame) -> DataFrame:
     """The vehicle numbers on several records, and how far those records differ.
 
-    The numbers are found from two narrow columns first, so that only their rows are compared in full.
+    The numbers on several rows are found from their column alone, so that only those rows are compared in full.
     """
-    shared = repeated_keys(raw.select(VEHICLE_ID, "sid").distinct(), [VEHICLE_ID]).toDF(VEHICLE_ID, "records")
+    repeated = materialize(repeated_keys(raw, [VEHICLE_ID]).select(VEHICLE_ID), "numbers")
     compared = raw.select(VEHICLE_ID, "sid", "updated_at", *ADDRESS, *_CAR)
     return (
-        lookup(compared, materialize(shared, "numbers"), [VEHICLE_ID], "inner")
-        .groupBy(VEHICLE_ID, "records")
+        lookup(compared, repeated, [VEHICLE_ID], "inner")
+        .groupBy(VEHICLE_ID)
         .agg(
+            F.count_distinct("sid").alias("records"),
             F.count_distinct(F.struct(*ADDRESS)).alias("addresses"),
             F.count_distinct(F.struct(*_CAR)).alias("cars"),
             F.max(F.struct("updated_at", "sid"))["sid"].alias("latest_sid"),
         )
+        .where(F.col("records") > 1)
     )
 
 

@@ -63,7 +63,7 @@ def test_lookup_spreads_a_hot_key_when_the_table_is_too_large_to_broadcast(spark
         for result in (small, large):
             assert_rows(result, [(key, number, labels.get(key)) for key, number in values])
         assert "Broadcast" in executed_plan(small) and "Broadcast" not in executed_plan(large)
-        assert max(Counter(rows_of(large.select(F.spark_partition_id()))).values()) < 1000
+        assert max(Counter(rows_of(large.select(F.spark_partition_id()))).values()) < 700
 
 
 @pytest.mark.parametrize("threshold, broadcast", [("1MB", True), ("1k", False), ("-1", False)])
