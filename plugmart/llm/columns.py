@@ -24,7 +24,7 @@ def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:
     row = F.col("row")
     for name, value in results.items():
         row = row.withField(name, value)
-    return rows.select(F.inline(F.array(row)))
+    return rows.select(row.alias("row")).select("row.*")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
