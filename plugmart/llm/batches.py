@@ -46,8 +46,9 @@ def with_results(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             for part in slices(texts, slice_bytes):
-                values = zip(compute(texts[part].cast(pa.string())), fields, strict=True)
-                yield pa.StructArray.from_arrays([pa.array(value, field.type) for value, field in values], fields=fields)
+                values = compute(texts[part].cast(pa.string()))
+                arrays = [pa.array(value, field.type) for value, field in zip(values, fields, strict=True)]
+                yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     computed = F.arrow_udf(apply, results)(text_of())
     # As the output of a generator, a result is not computed again for a filter that uses it.
@@ -111,6 +112,11 @@ class Pieces(NamedTuple):
         starts = np.flatnonzero(is_start)
         return cls.of(cut(data, np.append(starts, len(data))), np.searchsorted(starts, bounds))
 
+    def expand(self, lists: pa.ListArray) -> pa.ListArray:
+        """Given a list for each distinct piece, the lists of each text's pieces joined into one."""
+        each = lists.take(self.places)
+        return pa.ListArray.from_arrays(each.offsets.take(self.bounds), each.values)
+
 
 def split_words(texts: pa.Array) -> Pieces:
     """The runs of anything but ASCII white space, with A to Z in lower case."""

@@ -44,16 +44,20 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     return rows.withColumn("text", F.arrow_udf(compute, "string")("token_ids"))
 
 
-def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """The rows with ``n_tokens``, ``packed_ids`` and the text ``decoded`` from them, in a single pass.
+def _packed(ids: pa.ListArray) -> pa.Array:
+    return cut(ids.values.to_numpy().astype("<u4").view(np.uint8), 4 * ids.offsets.to_numpy())
 
-    The ids are packed as training shards hold them: unsigned 32-bit integers, little-endian, end to end.
+
+def round_trip(docs: DataFrame, tokenizer_file: str, packed: bool = False) -> DataFrame:
+    """The rows with ``n_tokens``, the ``token_ids`` and the text ``decoded`` from them, in a single pass.
+
+    Ids that are ``packed`` are bytes as training shards hold them: unsigned 32-bit integers, little-endian.
     """
     vocabulary = ByteLevelVocabulary(tokenizer_file)
 
     def compute(texts: pa.Array) -> list:
         ids = vocabulary.encode(texts)
-        packed = cut(ids.values.to_numpy().astype("<u4").view(np.uint8), 4 * ids.offsets.to_numpy())
-        return [ids.value_lengths(), packed, vocabulary.decode(ids)]
+        return [ids.value_lengths(), _packed(ids) if packed else ids, vocabulary.decode(ids)]
 
-    return with_results(docs, "n_tokens long, packed_ids binary, decoded string", compute, BLOCK_BYTES)
+    schema = f"n_tokens long, token_ids {'binary' if packed else 'array<int>'}, decoded string"
+    return with_results(docs, schema, compute, BLOCK_BYTES)

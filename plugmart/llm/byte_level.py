@@ -128,14 +128,10 @@ class ByteLevelVocabulary:
         """Into how many tokens each pre-token is merged."""
         return self.merge(pre_tokens).value_lengths().to_numpy()
 
-    def encode_pieces(self, pieces: Pieces) -> pa.ListArray:
-        """The token ids of texts that are already cut into pre-tokens. Equal pre-tokens are merged only once."""
-        each = self.merge(pieces.distinct).take(pieces.places)
-        return pa.ListArray.from_arrays(each.offsets.take(pieces.bounds), each.values)
-
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The token ids of each text."""
-        return self.encode_pieces(self.pre_tokens(texts))
+        """The token ids of each text. Equal pre-tokens are merged only once."""
+        pieces = self.pre_tokens(texts)
+        return pieces.expand(self.merge(pieces.distinct))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The text of each list. Null and unknown ids are skipped, and broken characters become U+FFFD."""
