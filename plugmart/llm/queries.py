@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugmart.llm import bpe, corpus, decontamination, language, search, secrets, token_counts
+from plugmart.llm import bpe, corpus, decontamination, jaccard, language, lines, scoring, search, secrets, token_counts
 
 _LANGUAGE_TEST_FOLD = 0
+_SCORING_TEST_FOLD = 1
 _QUANTIZATION_STEPS = 256
 _QUERY_EVERY = 50
 _NEIGHBOURS = 5
@@ -20,15 +21,34 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the bytes and SentencePiece tokens of every document, and flag those too long for one context."""
-    counted = token_counts.count_tokens(corpus.documents(spark, data_dir), corpus.tokenizer_file(corpus.PIECE_TOKENIZER))
+    tokenizer = corpus.tokenizer_file(corpus.PIECE_TOKENIZER)
+    counted = token_counts.count_tokens(corpus.documents(spark, data_dir), tokenizer)
     return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit", "n_whole")
 
 
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from every document the lines that are within one edit of an earlier line of the corpus."""
+    return lines.dedup_lines(corpus.documents(spark, data_dir).select("doc_id", "text"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
+    return jaccard.near_duplicate_groups(corpus.documents(spark, data_dir))
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every document that holds a passage of a benchmark item, with that item."""
     return decontamination.find_leaks(corpus.documents(spark, data_dir), corpus.benchmark(spark, data_dir))
 
 
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document under language models that learn from four folds and hold out the fifth."""
+    held_out = (corpus.fold() == _SCORING_TEST_FOLD).alias("held_out")
+    docs = corpus.documents(spark, data_dir).select("doc_id", held_out, "text")
+    model = scoring.fit_scoring_model(docs.where(~F.col("held_out")), corpus.tokenizer_file(corpus.BYTE_TOKENIZER))
+    return scoring.score_texts(docs, model)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the secrets in every document. Each document stands for a repository, and its source for the owner."""
     scanned = secrets.scan_secrets(corpus.documents(spark, data_dir), repository="doc_id", owner="source")
@@ -49,8 +69,9 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, giving a digest of the ids and of the decoded text."""
-    encoded = bpe.round_trip(corpus.documents(spark, data_dir), corpus.tokenizer_file(corpus.BYTE_TOKENIZER))
-    digests = [F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
+    tokenizer = corpus.tokenizer_file(corpus.BYTE_TOKENIZER)
+    encoded = bpe.round_trip(corpus.documents(spark, data_dir), tokenizer, packed=True)
+    digests = [F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
