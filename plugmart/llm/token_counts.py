@@ -57,7 +57,7 @@ class PieceVocabulary:
     def merged_lengths(self, pre_tokens: pa.Array) -> np.ndarray:
         """Into how many tokens each pre-token is merged; zero for a string without a leading blank, which is none."""
         # The model supplies the first blank itself, except to an empty text.
-        words = pc.binary_slice(pre_tokens, 1, sys.maxsize >> 1).to_numpy(zero_copy_only=False)
+        words = pc.binary_replace_slice(pre_tokens, 0, 1, b"").to_numpy(zero_copy_only=False)
         is_pre_token = pc.starts_with(pre_tokens, " ").to_numpy(zero_copy_only=False)
         lengths = np.zeros(len(words), np.int64)
         lengths[is_pre_token] = [len(ids) or 1 for ids in self._model.encode(list(words[is_pre_token]), num_threads=1)]
