@@ -121,7 +121,7 @@ class _PassageIndex:
         yield hits[lowest[(last_needed < len(hits)) & (width <= self.budgets[passages])]]
 
     def _align(self, text: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> np.ndarray:
-        """The fewest edits that turn each whole passage into text around a diagonal, one row of all tables at a time."""
+        """The fewest edits that turn each passage into text around a diagonal. All tables advance row by row."""
         reach = int(self.budgets.max())
         steps = np.arange(2 * reach + 1, dtype=np.int32)[:, None]
         wanted, lengths = self.characters[passages].T, self.lengths[passages]
@@ -134,7 +134,7 @@ class _PassageIndex:
         return costs.min(axis=0)
 
     def search(self, text: np.ndarray, bounds: np.ndarray) -> Iterator[pd.DataFrame]:
-        """The verified matches in texts that lie end to end: the text's ``row``, ``item``, ``passage`` and ``edits``."""
+        """The verified matches in texts that lie end to end, as ``row``, ``item``, ``passage`` and ``edits``."""
         hashes = _gram_hashes(text, self.gram_length)
         for bands in self._bands(hashes, bounds[0], len(hashes)):
             for start in range(0, len(bands), _BANDS_AT_ONCE):

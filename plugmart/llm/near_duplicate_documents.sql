@@ -8,7 +8,8 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id, concat_ws(
-        ' ', word, lead(word, 1) OVER along, lead(word, 2) OVER along, lead(word, 3) OVER along, lead(word, 4) OVER along
+        ' ', word, lead(word, 1) OVER along, lead(word, 2) OVER along,
+        lead(word, 3) OVER along, lead(word, 4) OVER along
     ) AS shingle
     FROM words WINDOW along AS (PARTITION BY doc_id ORDER BY place) QUALIFY place <= greatest(n_words - 4, 1)
 ), sizes AS MATERIALIZED (

@@ -56,7 +56,7 @@ class Schedule:
 
 @dataclass(frozen=True)
 class ScoringModel:
-    """A trained ``network`` with its ``vocabulary``, and the stored table of each training ``word`` and its ``count``."""
+    """A trained ``network`` with its ``vocabulary``, and a stored table of each training word's count."""
 
     word_counts: DataFrame
     vocabulary: ByteLevelVocabulary

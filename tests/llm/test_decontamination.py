@@ -47,7 +47,8 @@ def test_it_agrees_with_aligning_everything(spark, matching, block_chars):
 def test_odd_rows(spark):
     chance = random.Random(0)
     item, echo = "What is the made-up answer to this invented question", "ha " * 26
-    texts = [None, item.upper().replace(" ", ",\n"), item[:26], item[26:], prose(chance, 100_000) + item, "ha " * 60_000]
+    shouted, buried = item.upper().replace(" ", ",\n"), prose(chance, 100_000) + item
+    texts = [None, shouted, item[:26], item[26:], buried, "ha " * 60_000]
     docs = numbered(spark, texts).withColumn("leaks", F.lit("mine")).coalesce(1)
     benchmark = frame(spark, BENCHMARK, [(1, item), (1, item), (None, echo), (2, None), (3, ""), (4, "what is")])
     leaks = [(1, 1, 0), (4, 1, 0), (5, None, 0)]

@@ -45,12 +45,12 @@ def plain_baseline(training: list, texts: list) -> list[tuple]:
         return [*re.findall(rb"[^ \t-\r]+", (text or "").encode().lower()), "end"]
 
     counts = Counter(token for text in training for token in tokens(text))
-    whole = counts.total() + 0.5 * (len(counts) + 1)
-    return [
-        (len(own), sum(token in counts for token in own), total, sum(math.log10((counts[t] + 0.5) / whole) for t in own))
-        for total in [counts.total()]
-        for own in map(tokens, texts)
-    ]
+    total = counts.total()
+
+    def log10(token) -> float:
+        return math.log10((counts[token] + 0.5) / (total + 0.5 * (len(counts) + 1)))
+
+    return [(len(own), sum(one in counts for one in own), total, sum(map(log10, own))) for own in map(tokens, texts)]
 
 
 def test_next_token_probabilities_sum_to_one(network):
