@@ -1,10 +1,12 @@
 """Projecting each county's fleet, with uncertainty bands.
 
 The exports and the change feed give each county's net additions per month. Exponential smoothing follows
-their level, as quickly as best predicts that county's own past, and the fleet is projected at the latest
-level. The bands come from the same model: they widen both with monthly noise and with drift of the level.
+their level through the whole history, as quickly as best predicts that county's own past, and the fleet is
+projected at the latest level. The bands widen with monthly noise, with drift of the level and with the growth
+that is projected, and are calibrated on rolling backtests pooled over all counties.
 """
 
+import math
 from datetime import date
 from statistics import NormalDist
 
@@ -21,9 +23,19 @@ from plugmart.plans.changes.snapshots import paired
 from plugmart.schemas import COUNTY, VEHICLE_ID
 from plugmart.storage.scratch import materialize
 
-_HISTORY_MONTHS = 36
 _SMOOTHING_CHOICES = (0.05, 0.1, 0.2, 0.4, 0.7, 1.0)
 
+# Each month's forecast error weighs this much of the next one's. Even a county without any errors is not certain.
+_ERROR_DECAY = 0.9
+_LEAST_VARIANCE = 0.03
+
+# The whole market may speed up or slow down by about this share, which no county's own past would foretell.
+_MARKET_SHIFT = 0.5
+
+# Stand-ins for the month of a retirement between two exports, and for the place of a vehicle without a date.
+_SOMETIME = date.max
+_UNDATED = -1
+
 
 def _month(seconds: Column | str) -> Column:
     return F.trunc(epoch_date(seconds), "month")
@@ -55,34 +67,98 @@ def net_additions(prior: DataFrame, current: DataFrame, changes: DataFrame) -> D
 def _moves_until_export(prior: DataFrame, current: DataFrame, exported: Column) -> DataFrame:
     """What two exports tell: a vehicle enters when its record was created, and moves when it was last edited.
 
-    They do not say when one retired, so retirements are spread evenly between the last edit and the export.
+    They do not say when one retired, so each month between them takes an equal share of a county's retirements.
     """
     months = {"created": _month("created_at"), "edited": _month("updated_at")}
-    before, after = F.col("prior"), F.col("current")
+    before, after, month = F.col("prior"), F.col("current"), F.col("month")
     first_known = F.coalesce(before, after)
-    unseen_months = F.greatest(F.months_between(exported, before["edited"]).cast("int"), F.lit(1))
-    retired = F.add_months(exported, -F.pmod(F.hash(VEHICLE_ID), unseen_months))
-    vehicles = paired(prior.withColumns(months), current.withColumns(months), [*COUNTY, *months])
     moves = _moves(
-        vehicles.withColumn("left_in", F.when(after.isNull(), retired).otherwise(after["edited"])),
+        paired(prior.withColumns(months), current.withColumns(months), [*COUNTY, *months]),
         _move(first_known, first_known["created"], 1),
-        _move(before, F.col("left_in"), -1),
-        _move(F.when(before.isNotNull(), after), F.col("left_in"), 1),
+        _move(before, F.when(after.isNull(), _SOMETIME).otherwise(after["edited"]), -1),
+        _move(F.when(before.isNotNull(), after), after["edited"], 1),
     )
-    return moves.withColumn("month", F.when(F.col("month") > exported, exported).otherwise(F.col("month")))
+    after_prior = F.add_months(prior.agg(F.max(months["edited"])).scalar(), 1)
+    unseen = F.sequence(F.least(after_prior, exported), exported, F.expr("interval 1 month"))
+    dated = F.array(F.when(month > exported, exported).otherwise(month))
+    return (
+        moves.groupBy(*COUNTY, "month")
+        .agg(F.sum("added").alias("added"))
+        .withColumn("months", F.when(month == _SOMETIME, unseen).otherwise(dated))
+        .select(*COUNTY, F.explode("months").alias("month"), (F.col("added") / F.size("months")).alias("added"))
+    )
+
+
+def _smoothed(history: Column, start: Column, smoothing: Column) -> Column:
+    """Exponential smoothing: at the start and after each month, the one-step ``variance``, level and fleet."""
 
+    def state(variance: Column, level: Column, fleet: Column) -> Column:
+        fields = {"variance": variance, "smoothing": smoothing, "level": level, "fleet": fleet}
+        return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-def _smoothed(history: Column, smoothing: Column) -> Column:
-    """Exponential smoothing of an array: the ``squared_error`` of its one-step forecasts and the last ``level``."""
+    def step(states: Column, added: Column) -> Column:
+        last = F.element_at(states, -1)
+        error = added - last["level"]
+        variance = _ERROR_DECAY * last["variance"] + (1 - _ERROR_DECAY) * error * error
+        return F.array_append(states, state(variance, last["level"] + smoothing * error, last["fleet"] + added))
 
-    def state(squared_error: Column, level: Column) -> Column:
-        return F.struct(squared_error.alias("squared_error"), smoothing.alias("smoothing"), level.alias("level"))
+    return F.aggregate(history, F.array(state(F.lit(0.0), F.get(history, 0), start)), step)
 
-    def step(so_far: Column, added: Column) -> Column:
-        error = added - so_far["level"]
-        return state(so_far["squared_error"] + error * error, so_far["level"] + smoothing * error)
 
-    return F.aggregate(history, state(F.lit(0.0), F.get(history, 0).cast("double")), step)
+def _fits(additions: DataFrame, first: date, months: int) -> DataFrame:
+    """Each county's ``fits``: for every month, the state of the smoothing that had done best up to then."""
+    place = F.coalesce(F.months_between("month", F.lit(first)).cast("int"), F.lit(_UNDATED))
+
+    def added_in(month: Column) -> Column:
+        return F.zeroifnull(F.col("by_month")[month])
+
+    def best_after(_, month: Column) -> Column:
+        return F.array_min(F.transform("paths", lambda path: path[month + 1]))
+
+    def path(smoothing: Column) -> Column:
+        return _smoothed(F.col("history"), added_in(F.lit(_UNDATED)), smoothing)
+
+    return (
+        additions.groupBy(*COUNTY)
+        .agg(F.map_from_entries(F.collect_list(F.struct(place, F.col("added").cast("double")))).alias("by_month"))
+        .withColumn("history", once(F.transform(F.sequence(F.lit(0), F.lit(months - 1)), added_in)))
+        .withColumn("paths", once(F.transform(F.lit(list(_SMOOTHING_CHOICES)), path)))
+        .select(*COUNTY, F.transform("history", best_after).alias("fits"))
+    )
+
+
+def _projection(fit: Column, months_ahead: Column) -> tuple[Column, Column]:
+    """The fleet that a fit expects so many months on, and the scale of its error."""
+    ahead, smoothing = months_ahead.cast("double"), fit["smoothing"]
+    # Each month's surprise counts once itself, and by the smoothing factor again in every later month.
+    surprises = ahead + smoothing * ahead * (ahead - 1) + smoothing**2 * ahead * (ahead - 1) * (2 * ahead - 1) / 6
+    growth = ahead * fit["level"]
+    noise = F.greatest(fit["variance"], F.lit(_LEAST_VARIANCE)) * surprises
+    return fit["fleet"] + growth, F.sqrt(noise + (_MARKET_SHIFT * growth) ** 2)
+
+
+def _band_widths(counties: DataFrame, horizon: int, confidence: float) -> list[float]:
+    """For each number of months ahead, how many error scales a band reaches to either side.
+
+    Every county is projected from every past month, and the band is as wide as it had to be to hold the given share
+    of those outcomes, large counties weighing more. Beyond the longest backtest, its width is carried on.
+    """
+    ahead = F.col("later") - F.col("origin")
+    centre, scale = _projection(F.col("fit"), ahead)
+    # Rounding bounds the number of distinct values that a percentile is taken over.
+    miss = F.round(F.log1p(F.abs(F.col("outcome") - centre) / scale), 3)
+    backtests = (
+        counties.select(F.col("fits.fleet").alias("fleets"), F.posexplode("fits").alias("origin", "fit"))
+        .select("origin", "fit", F.posexplode("fleets").alias("later", "outcome"))
+        .where(ahead.between(1, horizon) & (F.col("fit.fleet") >= 1))
+        .groupBy(ahead)
+        .agg(F.expm1(F.percentile(miss, confidence, F.round(F.sqrt("fit.fleet")).cast("long"))))
+    )
+    measured, widths = dict(backtests.collect()), [NormalDist().inv_cdf((1 + confidence) / 2)]
+    for months in range(1, horizon):
+        # An error scale grows with the root of the months at least, so this keeps a band from narrowing.
+        widths.append(max(measured.get(months, widths[-1]), widths[-1] * math.sqrt((months - 1) / months)))
+    return widths
 
 
 def project_fleet(additions: DataFrame, until: date = calendar.LAST_DAY, confidence: float = 0.9) -> DataFrame:
@@ -92,33 +168,21 @@ def project_fleet(additions: DataFrame, until: date = calendar.LAST_DAY, confide
     ``upper``, which are meant to hold the true fleet with the given confidence.
     """
     additions = materialize(additions, "additions")
-    last = additions.agg(F.max("month")).first()[0] or until
-    age = F.coalesce(F.months_between(F.lit(last), "month").cast("int"), F.lit(_HISTORY_MONTHS))
-    oldest_first = F.sequence(F.lit(_HISTORY_MONTHS - 1), F.lit(0))
-    fits = F.transform(F.lit(list(_SMOOTHING_CHOICES)), lambda smoothing: _smoothed(F.col("history"), smoothing))
-    counties = (
-        additions.groupBy(*COUNTY, F.least(age, F.lit(_HISTORY_MONTHS)).alias("age"))
-        .agg(F.sum("added").alias("added"))
-        .groupBy(*COUNTY)
-        .agg(
-            F.sum("added").alias("current_vehicles"),
-            F.map_from_entries(F.collect_list(F.struct("age", "added"))).alias("by_age"),
+    first, last = (month or until for month in additions.agg(F.min("month"), F.max("month")).first())
+    counties = materialize(_fits(additions, first, months_between(first, last) + 1), "fits")
+    horizon = max(months_between(last, until), 0)
+    widths = F.lit(_band_widths(counties, horizon, confidence)[:horizon]).cast("array<double>")
+    latest = F.element_at("fits", -1)
+    centre, scale = _projection(F.col("fit"), F.col("months_ahead"))
+    bands = {"forecast": centre, "lower": centre - F.col("width") * scale, "upper": centre + F.col("width") * scale}
+    return (
+        counties.select(*COUNTY, latest.withField("fleet", F.round(latest["fleet"])).alias("fit"))
+        .select("*", F.posexplode(widths).alias("months_ahead", "width"))
+        .select(
+            *COUNTY,
+            F.add_months(F.lit(last), F.col("months_ahead") + 1).alias("date"),
+            "months_ahead",
+            F.col("fit.fleet").cast("long").alias("current_vehicles"),
+            *[F.greatest(value, F.lit(0.0)).alias(name) for name, value in bands.items()],
         )
-        .withColumn("history", F.transform(oldest_first, lambda months: F.zeroifnull(F.col("by_age")[months])))
-        .select(*COUNTY, "current_vehicles", once(F.array_min(fits)).alias("fit"))
-    )
-    ahead, smoothing = F.col("months_ahead").cast("double"), F.col("fit.smoothing")
-    # Each month's surprise counts once itself, and by the smoothing factor again in every later month.
-    surprises = ahead + smoothing * ahead * (ahead - 1) + smoothing**2 * ahead * (ahead - 1) * (2 * ahead - 1) / 6
-    variance = F.greatest("fit.squared_error", F.lit(1.0)) / (_HISTORY_MONTHS - 1)
-    margin = F.sqrt(variance * surprises) * NormalDist().inv_cdf((1 + confidence) / 2)
-    centre = F.col("current_vehicles") + ahead * F.col("fit.level")
-    bands = {"forecast": centre, "lower": centre - margin, "upper": centre + margin}
-    horizon = F.lit(list(range(months_between(last, until)))).cast("array<int>")
-    return counties.withColumn("months_ahead", F.explode(horizon)).select(
-        *COUNTY,
-        F.add_months(F.lit(last), F.col("months_ahead") + 1).alias("date"),
-        "months_ahead",
-        "current_vehicles",
-        *[F.greatest(value, F.lit(0.0)).alias(name) for name, value in bands.items()],
     )

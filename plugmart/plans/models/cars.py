@@ -8,6 +8,7 @@ and admit unseen names.
 
 import math
 
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, StringIndexer
 from pyspark.ml.functions import vector_to_array
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from plugmart.functions.text import clean, to_int, to_positive_int
 from plugmart.operators.joins import lookup
+from plugmart.operators.quality import QualityError
 from plugmart.schemas import ELIGIBILITY, MAKE_MODEL, VEHICLE_TYPE
 from plugmart.storage.scratch import materialize
 
@@ -29,6 +31,13 @@ _PLAUSIBLE_YEARS = (1990, 2050)
 _TYPICAL_YEAR = 2020
 _FEATURE_SLOTS = 1 << 15
 
+# A fit ends when it no longer improves by this share. One that reaches the bound on its steps first is an error.
+_TOLERANCE = 1e-5
+_MOST_ITERATIONS = 2_000
+
+# Each verdict costs a coefficient for every feature slot. Many more than the usual three mean a broken column.
+_MOST_VERDICTS = 64
+
 
 def _examples(raw: DataFrame, actual: Column, test_from: str) -> DataFrame:
     split = F.when(F.col("actual").isNull(), "score").when(F.col("created_at") >= test_from, "test").otherwise("train")
@@ -59,6 +68,15 @@ def _with_features(descriptions: DataFrame, by_year: bool) -> DataFrame:
     return materialize(hasher.transform(described).select(*descriptions.columns, "features"), "descriptions")
 
 
+def _fitted(estimator: LinearRegression | LogisticRegression, training: DataFrame) -> Model:
+    """A ridge-penalised fit to the weighted rows, carried on until it converges."""
+    estimator.setParams(weightCol="weight", regParam=0.001, tol=_TOLERANCE, maxIter=_MOST_ITERATIONS)
+    model = estimator.fit(training)
+    if model.summary.totalIterations >= _MOST_ITERATIONS:
+        raise ArithmeticError(f"{type(estimator).__name__} has not converged in {_MOST_ITERATIONS} iterations.")
+    return model
+
+
 def _with_predictions(cars: DataFrame, predictions: DataFrame) -> DataFrame:
     return lookup(cars, materialize(predictions, "predictions"), _DESCRIPTION).drop(*_DESCRIPTION)
 
@@ -89,8 +107,7 @@ def estimate_ranges(raw: DataFrame, test_from: str = TEST_FROM) -> DataFrame:
     if least == most:
         constant = F.lit(None if least is None else math.exp(least)).cast("double")
         return cars.select(*_RECORD, constant.alias("predicted"))
-    regression = LinearRegression(weightCol="weight", regParam=0.001, maxIter=25, solver="l-bfgs")
-    scored = regression.fit(descriptions.dropna(subset="label")).transform(descriptions)
+    scored = _fitted(LinearRegression(solver="l-bfgs"), descriptions.dropna(subset="label")).transform(descriptions)
     bounded = F.least(F.greatest("prediction", F.lit(least)), F.lit(most))
     return _with_predictions(cars, scored.select(*_DESCRIPTION, F.exp(bounded).alias("predicted")))
 
@@ -105,12 +122,14 @@ def predict_eligibility(raw: DataFrame, test_from: str = TEST_FROM) -> DataFrame
     counts = cars.groupBy(*_DESCRIPTION, _training_value().alias("verdict")).agg(F.count("*").alias("weight"))
     descriptions = _with_features(counts, by_year=True)
     training = descriptions.dropna(subset="verdict")
+    if training.select("verdict").distinct().count() > _MOST_VERDICTS:
+        raise QualityError(f"{ELIGIBILITY} holds more than {_MOST_VERDICTS} different verdicts.")
     indexer = StringIndexer(inputCol="verdict", outputCol="label", stringOrderType="alphabetAsc").fit(training)
     verdicts = F.lit(indexer.labels).cast("array<string>")
     if len(indexer.labels) < 2:
         only = F.get(verdicts, 0)
         return cars.select(*_RECORD, only.alias("predicted"), F.when(only.isNotNull(), 1.0).alias("confidence"))
-    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=25).fit(indexer.transform(training))
+    model = _fitted(LogisticRegression(), indexer.transform(training))
     predictions = model.transform(descriptions.dropDuplicates(_DESCRIPTION)).select(
         *_DESCRIPTION,
         F.get(verdicts, F.col("prediction").cast("int")).alias("predicted"),

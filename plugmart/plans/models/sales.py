@@ -9,64 +9,66 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugmart.operators.reshape import first_month, month_columns, monthly_series, months_between
+from plugmart.operators.reshape import first_month, monthly_series, months_between
 from plugmart.schemas import SALES_SERIES
 from plugmart.storage.scratch import materialize
 
-_HISTORY_YEARS = 3
-_HISTORY_MONTHS = 12 * _HISTORY_YEARS
-
 # In a series' level, each month weighs this much of the month after it.
 _DECAY = 0.88
 
-# Thin data can suggest any growth; no more than a halving or doubling per year is carried forward.
-_GROWTH_LIMITS = (0.5, 2.0)
+# The same for each year, in the market's seasons, which hardly change, and in its growth, which does.
+_SEASON_DECAY = 0.8
+_GROWTH_DECAY = 0.4
+
+# Growth that is measured on this many pairs of months is believed by half.
+_EVEN_EVIDENCE = 24
 
 
 def _total(numbers: Column) -> Column:
     return F.aggregate(F.array_compact(numbers), F.lit(0.0), lambda total, number: total + number)
 
 
-def _market_index(series: DataFrame) -> list[float]:
-    """The market's strength in each month of the history and the year after: season times yearly growth."""
-    years = series.select(
-        "history", F.explode(F.sequence(F.lit(0), F.lit(_HISTORY_MONTHS - 12), F.lit(12))).alias("start")
-    ).withColumn("months", F.slice("history", F.col("start") + 1, 12))
-    units = F.col("units")
-    year_before = F.get("history", F.col("start") + F.col("month") - 12)
-    comparable = units.isNotNull() & year_before.isNotNull()
+def _market_index(series: DataFrame, years: int) -> list[float]:
+    """The market's strength in each month of so many years of history and the year after: season times growth."""
+    by_year = series.select("history", F.explode(F.sequence(F.lit(0), F.lit(years - 1))).alias("year"))
+    start, units = 12 * F.col("year"), F.col("units")
+    year_before = F.get("history", start + F.col("month") - 12)
+    season_weight, growth_weight = (F.pow(decay, years - 1 - F.col("year")) for decay in (_SEASON_DECAY, _GROWTH_DECAY))
+    growth_weight = F.when(year_before.isNotNull(), growth_weight)
     by_month = (
-        years.withColumn("mean", F.try_divide(_total(F.col("months")), F.size(F.array_compact("months"))))
+        by_year.withColumn("months", F.slice("history", start + 1, 12))
+        .withColumn("mean", F.try_divide(_total(F.col("months")), F.size(F.array_compact("months"))))
         .select("*", F.posexplode_outer("months").alias("month", "units"))
         .where(units.isNotNull())
         .groupBy("month")
         .agg(
-            F.sum(units).alias("sold"),
-            F.sum("mean").alias("usual"),
-            F.sum(F.when(comparable, units).otherwise(0)).alias("later"),
-            F.sum(F.when(comparable, year_before).otherwise(0)).alias("earlier"),
+            F.sum(season_weight * units).alias("sold"),
+            F.sum(season_weight * F.col("mean")).alias("usual"),
+            F.sum(growth_weight * units).alias("later"),
+            F.sum(growth_weight * year_before).alias("earlier"),
+            F.sum(growth_weight).alias("evidence"),
         )
         .collect()
     )
     seasons = {row.month: (row.sold + 1) / (row.usual + 1) for row in by_month}
-    growth = (sum(row.later for row in by_month) + 1) / (sum(row.earlier for row in by_month) + 1)
-    growth = min(max(growth, _GROWTH_LIMITS[0]), _GROWTH_LIMITS[1])
-    return [seasons.get(place % 12, 1.0) * growth ** (place // 12) for place in range(_HISTORY_MONTHS + 12)]
+    later, earlier, evidence = (sum(row[name] or 0 for row in by_month) for name in ("later", "earlier", "evidence"))
+    growth = ((later + 1) / (earlier + 1)) ** (evidence / (evidence + _EVEN_EVIDENCE))
+    return [seasons.get(place % 12, 1.0) * growth ** (place // 12 - years) for place in range(12 * years + 12)]
 
 
 def forecast_sales(sales: DataFrame, year: int) -> DataFrame:
     """The ``forecast`` and ``actual`` of each month of the year, for each series with a figure the year before.
 
-    Nothing from the forecast year or later is learned from.
+    Every month before the year is learned from, the recent ones most, and nothing from the year itself or later.
     """
-    years = range(year - _HISTORY_YEARS, year + 1)
-    sales = sales.drop(*[name for name, month in month_columns(sales).items() if month.year not in years])
+    years = max(year - first_month(sales).year, 1)
+    history_months = 12 * years
     january = months_between(first_month(sales), date(year, 1, 1))
 
     def months_from(start: int, count: int) -> Column:
         return F.transform(F.sequence(F.lit(start), F.lit(start + count - 1)), lambda place: F.get("units", place))
 
-    past = months_from(january - _HISTORY_MONTHS, _HISTORY_MONTHS)
+    past = months_from(january - history_months, history_months)
     without_returns = F.transform(past, lambda units: F.when(units < 0, 0).otherwise(units))
     series = materialize(
         monthly_series(sales, SALES_SERIES).select(
@@ -75,11 +77,11 @@ def forecast_sales(sales: DataFrame, year: int) -> DataFrame:
         "series",
     ).where(F.exists(F.slice("history", -12, 12), lambda units: units.isNotNull()))
 
-    index = _market_index(series)
-    market = F.lit(index[:_HISTORY_MONTHS])
+    index = _market_index(series, years)
+    market, newest = F.lit(index[:history_months]), history_months - 1
 
     def recent_total(value) -> Column:
-        weighted = F.transform("history", lambda units, place: value(units, place) * F.pow(_DECAY, -place))
+        weighted = F.transform("history", lambda units, place: value(units, place) * F.pow(_DECAY, newest - place))
         return _total(weighted)
 
     sold = recent_total(lambda units, place: units)
@@ -91,6 +93,6 @@ def forecast_sales(sales: DataFrame, year: int) -> DataFrame:
             *SALES_SERIES,
             F.add_months(F.lit(date(year, 1, 1)), "place").alias("month"),
             "actual",
-            (F.col("level") * F.get(F.lit(index[_HISTORY_MONTHS:]), "place")).alias("forecast"),
+            (F.col("level") * F.get(F.lit(index[history_months:]), "place")).alias("forecast"),
         )
     )

@@ -9,9 +9,10 @@ from statistics import mean
 import pytest
 from pyspark.sql import functions as F
 
+from plugmart import QualityError
 from plugmart.plans.changes.history import county_snapshots
 from plugmart.plans.models import adoption, cars, jobs, sales
-from plugmart.schemas import ELIGIBILITY
+from plugmart.schemas import ELIGIBILITY, text_columns
 from plugmart.sources import tables
 from tests import plain
 from tests.awkward_tables import MONTH_COLUMNS, MONTHS
@@ -63,6 +64,19 @@ def test_models_learn_nothing_from_test_rows(spark, model):
     assert_rows(predictions("999", "B"), rows_of(predictions("5", "other")))
 
 
+@pytest.mark.parametrize("model", [cars.estimate_ranges, cars.predict_eligibility])
+def test_a_fit_that_has_not_converged_is_an_error(spark, awkward_dir, monkeypatch, model):
+    monkeypatch.setattr(cars, "_MOST_ITERATIONS", 2)
+    with pytest.raises(ArithmeticError, match="not converged"):
+        model(tables.registrations(spark, awkward_dir))
+
+
+def test_a_column_of_countless_verdicts_is_refused(spark):
+    raw = registrations(spark, *[{"electric_range": "9", ELIGIBILITY: str(number)} for number in range(65)])
+    with pytest.raises(QualityError, match="different verdicts"):
+        cars.predict_eligibility(raw)
+
+
 def test_models_with_one_training_value_or_none(spark):
     one = registrations(spark, {"electric_range": "40", ELIGIBILITY: "yes"}, {})
     assert_rows(cars.estimate_ranges(one), [("s0", "train", 40, 40.0), ("s1", "score", None, 40.0)])
@@ -114,6 +128,27 @@ def test_sales_forecast_learns_nothing_from_its_year(spark, sample_dir):
     )
 
 
+def test_sales_forecast_learns_from_the_oldest_year_too(spark, sample_dir):
+    sheets = tables.sales(spark, sample_dir)
+    altered = sheets.withColumn(MONTH_COLUMNS[0], F.lit("999"))
+    january = [
+        sales.forecast_sales(some, 2019).where("month = '2019-01-01'").agg(F.sum("forecast")).first()[0]
+        for some in (sheets, altered)
+    ]
+    assert january[1] > 1.5 * january[0]
+
+
+def test_growth_is_believed_as_far_as_there_is_evidence(spark):
+    tripling = {name: str(3 ** (month.year - 2012)) for name, month in zip(MONTH_COLUMNS, MONTHS)}
+    schema = f"outlet_id long, make string, model string, {text_columns(MONTH_COLUMNS)}"
+    alone, among_many = (
+        sales.forecast_sales(frame(spark, schema, [{"outlet_id": n, **tripling} for n in range(outlets)]), 2019).first()
+        for outlets in (1, 200)
+    )
+    assert alone.actual / 3 < alone.forecast < alone.actual / math.sqrt(3)
+    assert among_many.forecast == pytest.approx(among_many.actual, rel=0.03)
+
+
 def test_adoption_forecast_starts_from_the_true_fleet_and_widens(spark, data_dir):
     fleets = county_snapshots(tables.registrations(spark, data_dir), tables.changes(spark, data_dir)).collect()
     last_month = max(row.month_end for row in fleets)
@@ -146,3 +181,24 @@ def test_adoption_bands_hold_a_held_out_year(spark):
     rows = adoption.project_fleet(known, until=MONTHS[48]).where("months_ahead = 12").collect()
     assert 0.75 <= mean(row.lower <= outcomes[row.county] <= row.upper for row in rows) <= 0.98
     assert mean(abs(row.forecast / outcomes[row.county] - 1) for row in rows) < 0.03
+
+
+def test_months_of_long_ago_enter_the_county_fit(spark):
+    def upper(early: list[int]) -> float:
+        history = [("XA", "A", month, added) for month, added in zip(MONTHS, [*early, *[9, 11] * 24])]
+        known = frame(spark, "state string, county string, month date, added long", history)
+        return adoption.project_fleet(known, until=MONTHS[70]).where("months_ahead = 12").first().upper
+
+    assert upper([10, 10, 10, 10]) != pytest.approx(upper([1, 1, 1, 37]))
+
+
+def test_adoption_bands_hold_in_backtests_on_the_sample(spark, sample_dir):
+    readers = (tables.prior_registrations, tables.registrations, tables.changes)
+    additions = adoption.net_additions(*[read(spark, sample_dir) for read in readers]).cache()
+    for origin in date(2022, 6, 1), date(2023, 6, 1), date(2023, 12, 1), date(2024, 6, 1):
+        bands = adoption.project_fleet(additions.where(F.col("month") <= origin))
+        year_on = additions.where(F.col("month") <= origin.replace(year=origin.year + 1))
+        fleets = year_on.groupBy("state", "county").agg(F.sum("added").alias("fleet"))
+        rows = bands.where("months_ahead = 12 and current_vehicles >= 30").join(fleets, ["state", "county"]).collect()
+        assert len(rows) > 10 and mean(row.lower <= row.fleet <= row.upper for row in rows) >= 0.85
+        assert mean((row.upper - row.forecast) / row.fleet for row in rows) < (1 if origin.year == 2022 else 0.5)
