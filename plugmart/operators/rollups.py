@@ -13,6 +13,16 @@ def rollup_level(*columns: str) -> Column:
     return F.get(F.lit([*reversed(columns), _TOTAL]), F.bit_count(F.grouping_id())).alias("level")
 
 
+def rollup_keys(row: Column, columns: Sequence[str]) -> Column:
+    """For a struct of the columns, the ``level`` and key of every row of their rollup that it counts in."""
+
+    def key(kept: int) -> Column:
+        fields = [F.when(F.lit(place < kept), row[name]).alias(name) for place, name in enumerate(columns)]
+        return F.struct(F.lit([_TOTAL, *columns][kept]).alias("level"), *fields)
+
+    return F.array(*map(key, range(len(columns) + 1)))
+
+
 def with_grand_total(rollup: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The counts of a rollup over the columns, added up per row, and a total of zeros if it had no input."""
     total = rollup.sparkSession.range(1, numPartitions=1).select(F.lit(_TOTAL).alias("level"))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from plugmart.functions.evaluation import once
 from plugmart.functions.text import to_int, to_positive_int, utility_at
 from plugmart.operators.quantiles import distribution
-from plugmart.operators.rollups import rollup_level, with_grand_total
+from plugmart.operators.rollups import rollup_keys, rollup_level, with_grand_total
 from plugmart.schemas import COUNTY, ELIGIBILITY, MAKE_MODEL, VEHICLE_ID, VEHICLE_TYPE
 
 _PLACE = (*COUNTY, "city")
@@ -15,10 +15,18 @@ _PLACE = (*COUNTY, "city")
 def geography_rollup(raw: DataFrame) -> DataFrame:
     """Registrations, distinct vehicles and distinct models per city, county and state, and in total.
 
-    The two distinct counts are made apart: together they would triple every row before the shuffle.
+    The two distinct counts are made apart: together they would triple every row before the shuffle. Each vehicle's
+    distinct places are shuffled once, and only then expanded to the levels above them.
     """
     level = rollup_level(*_PLACE)
-    vehicles = raw.rollup(*_PLACE).agg(level, F.count_distinct(VEHICLE_ID).alias("vehicles"))
+    vehicles = (
+        raw.dropna(subset=VEHICLE_ID)
+        .groupBy(VEHICLE_ID)
+        .agg(F.collect_set(F.struct(*_PLACE)).alias("places"))
+        .select(F.inline(F.array_distinct(F.flatten(F.transform("places", lambda place: rollup_keys(place, _PLACE))))))
+        .groupBy("level", *_PLACE)
+        .agg(F.count("*").alias("vehicles"))
+    )
     models = (
         raw.groupBy(*_PLACE, *MAKE_MODEL)
         .count()

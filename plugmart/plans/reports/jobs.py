@@ -53,7 +53,7 @@ def weekly_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def iso_weekly_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report new registrations by ISO year and week, so that no week mixes both ends of a year."""
-    return timeline.weekly_series(tables.registrations(spark, data_dir), iso_year=True)
+    return timeline.iso_weekly_series(tables.registrations(spark, data_dir))
 
 
 def registration_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
-"""New registrations over time. Windows run over counts per day, so the calendar bounds their size."""
+"""New registrations over time. Windows run over counts per day, so the number of days bounds their size."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from plugmart.functions.dates import epoch_date
+from plugmart.functions.dates import epoch_date, is_weekend
 from plugmart.functions.evaluation import once
 from plugmart.operators import calendar
 from plugmart.schemas import VEHICLE_TYPE
@@ -13,7 +13,7 @@ MONTH_SHEETS = "gold.registration_month_sheets"
 
 def _per_day(raw: DataFrame, *groups: str) -> DataFrame:
     counts = raw.groupBy(*groups, epoch_date("created_at").alias("date")).agg(F.count("*").alias("registrations"))
-    return counts.withColumn("date", once(F.col("date"))).where(calendar.in_calendar(F.col("date")))
+    return counts.withColumn("date", once(F.col("date")))
 
 
 def daily_series(raw: DataFrame) -> DataFrame:
@@ -22,6 +22,7 @@ def daily_series(raw: DataFrame) -> DataFrame:
     last_covered = F.coalesce(F.date_sub(F.lead("date").over(in_order), 1), "date")
     return (
         _per_day(raw, "state")
+        .where(calendar.in_calendar(F.col("date")))
         .withColumn("last_covered", last_covered)
         .select("state", "registrations", F.posexplode(F.sequence("date", "last_covered")).alias("days_later", "date"))
         .withColumn("registrations", F.when(F.col("days_later") == 0, F.col("registrations")).otherwise(0))
@@ -37,20 +38,31 @@ def daily_series(raw: DataFrame) -> DataFrame:
     )
 
 
-def weekly_series(raw: DataFrame, iso_year: bool = False) -> DataFrame:
-    """Registrations per week of the week dimension and vehicle type, with the type's share of the week."""
-    week = ["year", "week_of_year"]
-    days = calendar.days(raw.sparkSession)
-    week_dates = calendar.weeks(days, iso_year).select(*week, F.col("date").alias("week_date"))
+def _per_week(days: DataFrame) -> DataFrame:
     registrations = F.col("registrations")
     return (
-        _per_day(raw, VEHICLE_TYPE)
-        .join(F.broadcast(days.withColumn("year", calendar.week_year("date", iso_year))), "date")
-        .join(F.broadcast(week_dates), week)
-        .groupBy(*week, VEHICLE_TYPE, "week_date")
+        days.groupBy(*calendar.WEEK_KEY, VEHICLE_TYPE, "week_date")
         .agg(
             F.sum(registrations).alias("registrations"),
-            F.sum(registrations * F.col("is_weekend")).alias("weekend_registrations"),
+            F.sum(registrations * is_weekend("date")).alias("weekend_registrations"),
         )
-        .withColumn("share", registrations / F.sum(registrations).over(Window.partitionBy(*week)))
+        .withColumn("share", registrations / F.sum(registrations).over(Window.partitionBy(*calendar.WEEK_KEY)))
     )
+
+
+def weekly_series(raw: DataFrame) -> DataFrame:
+    """Registrations per week of the week dimension and vehicle type, with the type's share of the week."""
+    days = calendar.days(raw.sparkSession)
+    week_dates = calendar.weeks(days).select(*calendar.WEEK_KEY, F.col("date").alias("week_date"))
+    in_calendar = _per_day(raw, VEHICLE_TYPE).join(F.broadcast(days), "date")
+    return _per_week(in_calendar.join(F.broadcast(week_dates), list(calendar.WEEK_KEY)))
+
+
+def iso_weekly_series(raw: DataFrame) -> DataFrame:
+    """The same for every registration that has a date, by ISO year and week. ``week_date`` is the week's Monday."""
+    week = {
+        "year": calendar.week_year("date", iso_year=True),
+        "week_of_year": F.weekofyear("date"),
+        "week_date": F.trunc("date", "week"),
+    }
+    return _per_week(_per_day(raw, VEHICLE_TYPE).dropna(subset="date").withColumns(week))
