@@ -3,10 +3,40 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plugmart.parallel import shuffle_tasks
 from plugmart.storage.scratch import materialize
 
+PATHS_PER_SALT = 100_000
 
-def shortest_paths(edges: DataFrame, graph: str, start: str, end: str) -> DataFrame:
+# Any node beyond this many of the busiest joins up less than a thousandth of the paths.
+_MOST_HUBS = 1_000
+
+
+def _joined_up(heads: DataFrame, tails: DataFrame, at: list[str], paths_per_salt: int) -> DataFrame | None:
+    """Every head with every tail that starts ``at`` its end; None if there is no such pair.
+
+    A node joins up its heads times its tails, which can be vast although both are few. So the heads of such a hub
+    are salted by that product, and its tails are copied to each salt.
+    """
+    node = F.xxhash64(*at)
+    ends = heads.select(node.alias("node"), F.lit(True).alias("is_head")).union(tails.select(node, F.lit(False)))
+    arriving, leaving = F.count_if("is_head"), F.count_if(~F.col("is_head"))
+    needed = F.least(F.ceil(arriving * (leaving / paths_per_salt)), arriving).alias("salts")
+    busiest = ends.groupBy("node").agg(needed).where("salts > 0").orderBy(F.desc("salts")).take(_MOST_HUBS)
+    hubs = [hub for hub in busiest if hub.salts > 1]
+    if not hubs:
+        return heads.join(tails, at) if busiest else None
+    salts = F.coalesce(F.create_map(*[F.lit(value).cast("long") for hub in hubs for value in hub])[node], F.lit(1))
+    salted = heads.withColumn("salt", F.pmod(F.xxhash64(*heads.columns), salts))
+    copied = tails.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # Spark would combine these tasks by the few bytes that they read.
+    tasks = max(shuffle_tasks(heads.sparkSession), sum(hub.salts for hub in hubs) // 100)
+    return salted.repartition(tasks, *at, "salt").join(copied.repartition(tasks, *at, "salt"), [*at, "salt"])
+
+
+def shortest_paths(
+    edges: DataFrame, graph: str, start: str, end: str, paths_per_salt: int = PATHS_PER_SALT
+) -> DataFrame:
     """Every pair of nodes that one or more edges connect within a ``graph``, with the fewest as ``depth``.
 
     Once all pairs up to depth d are known, a pair up to depth 2d is one of exactly d followed by a known
@@ -15,14 +45,12 @@ def shortest_paths(edges: DataFrame, graph: str, start: str, end: str) -> DataFr
     pair = [graph, start, end]
     known = newest = materialize(edges.select(*pair).distinct().withColumn("depth", F.lit(1)), "paths")
     reach = 1
-    while not (longest := newest.where(F.col("depth") == reach)).isEmpty():
-        heads = longest.select(graph, start, F.col(end).alias("via"))
-        longer = (
-            heads.join(known.withColumnRenamed(start, "via"), [graph, "via"])
-            .groupBy(*pair)
-            .agg((F.min("depth") + reach).alias("depth"))
-        )
+    while True:
+        heads = newest.where(F.col("depth") == reach).select(graph, start, F.col(end).alias("via"))
+        paths = _joined_up(heads, known.withColumnRenamed(start, "via"), [graph, "via"], paths_per_salt)
+        if paths is None:
+            return known
+        longer = paths.groupBy(*pair).agg((F.min("depth") + reach).alias("depth"))
         newest = materialize(longer.join(known, pair, "left_anti"), "paths")
         known = known.unionByName(newest)
         reach *= 2
-    return known

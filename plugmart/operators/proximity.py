@@ -11,7 +11,7 @@ from functools import reduce
 from itertools import product
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +26,10 @@ _AXES = ("x", "y", "z")
 _CUBE = [f"cube_{axis}" for axis in _AXES]
 _CURVE_BITS = 16
 
+# Blocks are compared in tiles of two runs of this many consecutive blocks, so that each travels once for many pairs.
+_RUN_BLOCKS = 64
+_RIM_PAIRS_PER_TASK = 2_000
+
 
 def neighbours_within(
     points: DataFrame, weight: str, radius_km: float, block_points: int = BLOCK_POINTS, bundle_boxes: int = BUNDLE_BOXES
@@ -127,13 +131,19 @@ def _adjoining(boxes: DataFrame) -> DataFrame:
 
 
 def _rim(pairs: DataFrame) -> DataFrame:
-    """The pairs that need a closer look. Each is a few bytes but much work, so all cores get a share."""
-    return pairs.where(~F.col("whole")).select("box", "other_box").repartition(cores(pairs.sparkSession), "other_box")
+    """The pairs that need a closer look."""
+    return pairs.where(~F.col("whole")).select("box", "other_box")
+
+
+def _tasks_for(rim: DataFrame) -> int:
+    """A pair is a few bytes but much work, so tasks follow from the number of pairs, not from their size."""
+    return max(cores(rim.sparkSession), rim.count() // _RIM_PAIRS_PER_TASK)
 
 
 def _opened(pairs: DataFrame, smaller_boxes: DataFrame) -> DataFrame:
     """Each pair of bundles on the rim as the pairs of the boxes in them."""
-    bundles = _rim(pairs).toDF("bundle", "other_bundle")
+    rim = _rim(pairs)
+    bundles = rim.repartition(_tasks_for(rim), "other_box").toDF("bundle", "other_bundle")
     return bundles.join(_as_other(smaller_boxes), "other_bundle").join(smaller_boxes, "bundle")
 
 
@@ -160,28 +170,38 @@ def _whole_totals(pairs: DataFrame, blocks: DataFrame, span: int) -> DataFrame:
 
 
 def _compare_points(pairs: DataFrame, blocks: DataFrame, reach: float) -> DataFrame:
-    """For each point of a rim pair's first block, the number and weight of the second's points within reach."""
-
-    def count_near(batches):
-        for batch in batches:
-            found = {}
-            for pair in batch.itertuples():
-                # Squared distances come from a matrix product, which is precise only for short vectors.
-                origin = np.array([[pair.x[0]], [pair.y[0]], [pair.z[0]]])
-                own = np.array([pair.x, pair.y, pair.z]) - origin
-                other = np.array([pair.other_x, pair.other_y, pair.other_z]) - origin
-                apart = own.T @ (-2 * other)
-                apart += (other**2).sum(axis=0)
-                near = np.less_equal(apart, (reach**2 - (own**2).sum(axis=0))[:, None], out=apart)
-                totals = near @ np.array([np.ones(len(pair.other_x)), pair.other_weight]).T
-                _, so_far = found.get(pair.box, (None, 0))
-                found[pair.box] = pair.point, so_far + totals.astype(np.int64)
-            counts = np.concatenate([np.column_stack(block) for block in found.values()])
-            yield pd.DataFrame(counts, columns=["point", "nearby_points", "nearby_weight"])
-
-    named = blocks.withColumn("box", _box(1))
-    own_points = named.select("box", *[f"points.{name}" for name in ("point", *_AXES)])
-    other_points = _as_other(named.select("box", *[f"points.{name}" for name in ("weight", *_AXES)]))
-    detailed = _rim(pairs).join(other_points, "other_box").repartition(cores(pairs.sparkSession), "box")
-    compared = detailed.join(own_points, "box")
-    return compared.mapInPandas(count_near, "point long, nearby_points long, nearby_weight long")
+    """For each point of a block on the rim, the number and weight of the points within reach in its partners there.
+
+    Nearness is mutual, so each pair of blocks is compared once, for the benefit of both.
+    """
+
+    def count_near(tile_pairs: pa.Table, tile_blocks: pa.Table) -> pa.Table:
+        lists = tile_blocks["points"].combine_chunks()
+        numbers, *axes, weights = (field.to_numpy() for field in lists.flatten().flatten())
+        ends = np.cumsum(lists.value_lengths()).tolist()
+        spans = dict(zip(tile_blocks["box"].to_pylist(), map(slice, [0, *ends], ends)))
+        vectors, counted = np.column_stack(axes), np.column_stack([np.ones(len(weights)), weights])
+        totals = np.zeros(counted.shape, np.int64)
+        for box, other_box in zip(tile_pairs["box"].to_pylist(), tile_pairs["other_box"].to_pylist()):
+            # Squared distances come from a matrix product, which is precise only for short vectors.
+            own, other = (vectors[spans[name]] - vectors[spans[box].start] for name in (box, other_box))
+            apart = own @ (-2 * other.T)
+            apart += (other**2).sum(axis=1)
+            near = np.less_equal(apart, (reach**2 - (own**2).sum(axis=1))[:, None], out=apart)
+            totals[spans[box]] += (near @ counted[spans[other_box]]).astype(np.int64)
+            if box != other_box:
+                totals[spans[other_box]] += (near.T @ counted[spans[box]]).astype(np.int64)
+        gained = totals[:, 0] > 0
+        return pa.table([numbers[gained], *totals[gained].T], ["point", "nearby_points", "nearby_weight"])
+
+    def run_of(box: str) -> Column:
+        return F.expr(f"bigint(substring_index({box}, ' ', -1)) div {_RUN_BLOCKS:d}")
+
+    runs = {"run": run_of("box"), "other_run": run_of("other_box")}
+    rim = _rim(pairs).withColumns(runs).where("run < other_run or run = other_run and box <= other_box")
+    needed = rim.select(*runs, F.explode(F.array("box", "other_box")).alias("box")).distinct()
+    shipped = needed.join(blocks.select(_box(1).alias("box"), "points"), "box").toDF("box", "row", "column", "points")
+    tasks = _tasks_for(rim)
+    tiles = rim.repartition(tasks, *runs).groupBy(*runs)
+    tiles = tiles.cogroup(shipped.repartition(tasks, "row", "column").groupBy("row", "column"))
+    return tiles.applyInArrow(count_near, "point long, nearby_points long, nearby_weight long")

@@ -10,6 +10,8 @@ Two names within distance k share a signature, so the join loses no match:
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from plugmart.parallel import shuffle_tasks
+
 SHORT_NAME = 48
 
 
@@ -42,7 +44,7 @@ def similar_names(names: DataFrame, candidates: DataFrame, max_distance: int, sh
 
 
 def _by_signature(rows: DataFrame, signatures: Column) -> DataFrame:
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = shuffle_tasks(rows.sparkSession)
     return rows.repartition(tasks, *rows.columns).select("*", F.explode(signatures).alias("signature"))
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plugmart.operators import quality
+from plugmart.operators import closure
 from plugmart.operators.closure import shortest_paths
 from plugmart.operators.clustering import settle
 from plugmart.operators.components import connected_components
@@ -177,6 +178,16 @@ def test_shortest_paths_on_a_long_cycle_with_shortcuts(spark):
     assert_rows(shortest_paths(frame(spark, "g int, a int, b int", edges), "g", "a", "b"), [*expected, (2, 0, 50, 1)])
 
 
+def test_the_paths_through_a_hub_are_joined_up_by_many_tasks(spark):
+    edges = [(1, node, 0) for node in range(1, 201)] + [(1, 0, -node) for node in range(1, 201)]
+    stored = frame(spark, "g int, a int, b int", edges)
+    heads, tails = stored.withColumnRenamed("b", "via"), stored.withColumnRenamed("a", "via")
+    per_task = Counter(rows_of(closure._joined_up(heads, tails, ["g", "via"], 1_000).select(F.spark_partition_id())))
+    assert per_task.total() == 40_000 and max(per_task.values()) < 14_000
+    through = [(1, start, -end, 2) for start in range(1, 201) for end in range(1, 201)]
+    assert_rows(shortest_paths(stored, "g", "a", "b", 1_000), [*[(*edge, 1) for edge in edges], *through])
+
+
 @pytest.mark.parametrize("max_distance, short", [(2, 48), (2, 6), (1, 0), (3, 5), (0, 4)])
 def test_similar_names_finds_every_pair(spark, max_distance, short):
     rng = random.Random(1)
