@@ -4,22 +4,24 @@
 value, and it respells numbers that are read as text (12.50 as '12.5', 1e3 as '1000.0').
 """
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A code point that Unicode keeps out of interchange, so that programs can use it as a mark.
-_MARK = "\ufdd0"
+# A code point that Unicode keeps out of interchange, and a random tail, so that no document can hold the mark.
+_MARK = "\ufdd0" + secrets.token_hex(8)
 
-# From the previous match, past strings, punctuation and plain integers, to the next other number.
+# From the previous match, past strings, punctuation and short integers, to the next other number.
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
-_PLAIN_INTEGER = r"(?:0|-?[1-9]\d*+)(?![.eE])"
+_PLAIN_INTEGER = r"(?:0|-?[1-9]\d{0,98}+)(?![\d.eE])"
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _NEXT_NUMBER = rf'\G((?:{_STRING}|[^"\d-]++|{_PLAIN_INTEGER})*+)({_NUMBER})(?=\s*+[,\]}}])'
 
-# What may be a number that does not survive parsing. Integers and short decimals such as 12.5 do.
-_FRAGILE_NUMBER = r"[\[,:]\s*+(?:-0|-?(?!\d{1,6}\.\d(?![\deE]))\d++[.eE])"
+# What may be a number that the parser respells or finds too long. Short integers and decimals such as 12.5 are safe.
+_FRAGILE_NUMBER = r"[\[,:]\s*+(?:-0|-?\d{100}|-?(?!\d{1,6}\.\d(?![\deE]))\d++[.eE])"
 
 
 def parse_object(text: Column | str, fields: str) -> Column:

@@ -93,6 +93,11 @@ def test_json_values_keep_their_spelling(spark):
     check(spark, _values, {body: [*strings, *spellings, None]})
 
 
+def test_json_may_hold_noncharacters_and_endless_numbers(spark):
+    posing, endless = "\ufdd012\ufdd0", "9" * 1200
+    check(spark, _values, {f'{{"v": ["{posing}", 1.50]}}': [posing, "1.50"], f'{{"v": [{endless}]}}': [endless]})
+
+
 def test_a_number_keeps_its_spelling_as_the_only_one_of_its_text(spark):
     number = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?")
     spellings = [text for text in random_texts("0001234579..-e", count=20_000, longest=10) if number.fullmatch(text)]
