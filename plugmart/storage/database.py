@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing, contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,7 +25,7 @@ _DERBY_LOG_BYTES = {
 class Database:
     """A connection: the JDBC URL, and options of Spark's JDBC source such as ``user`` and ``password``.
 
-    ``numPartitions`` bounds how many connections write to one table at the same time.
+    ``numPartitions`` bounds how many connections write at the same time.
     """
 
     url: str
@@ -57,6 +57,15 @@ class Database:
                 system.setProperty(name, str(value))
         return cls(f"jdbc:derby:{folder};create=true")
 
+    @property
+    def connections(self) -> int:
+        """How many connections may write at the same time."""
+        return int({**_WRITE_OPTIONS, **self.options}["numPartitions"])
+
+    def shared_by(self, writers: int) -> "Database":
+        """The database for one of so many simultaneous writers, with an equal share of the connections."""
+        return replace(self, options={**self.options, "numPartitions": str(max(self.connections // writers, 1))})
+
     def create_schemas(self, spark: SparkSession, schemas: Iterable[str]) -> None:
         """Create those of the schemas that are missing."""
         with self._transaction(spark) as (statement, catalog):
