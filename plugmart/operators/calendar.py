@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugmart.functions.dates import date_attributes, date_key
+from plugmart.functions.dates import date_attributes
 
 # The span of the warehouse's calendar, both ends included.
 FIRST_DAY = date(2020, 1, 1)
@@ -61,8 +61,3 @@ def months(day_rows: DataFrame) -> DataFrame:
 def in_calendar(day: Column) -> Column:
     """Whether the calendar has the day."""
     return day.between(FIRST_DAY, LAST_DAY)
-
-
-def calendar_key(day: Column) -> Column:
-    """The day's key in the day dimension, found without a join; null for a day outside the calendar."""
-    return F.when(in_calendar(day), date_key(day))

@@ -13,6 +13,7 @@ from plugmart.storage.warehouse import Warehouse
 DAYS = "bronze.day"
 WEEKS = "bronze.week"
 MONTHS = "bronze.month"
+SILVER_DAYS = "silver.day"
 
 # What silver keeps of the week and month tables.
 WEEK_COLUMNS = ("date", "date_key", "week_of_year", "month", "month_name", "quarter", "year", "week_of_month")
@@ -30,14 +31,15 @@ def load_bronze(warehouse: Warehouse, first: date, last: date, iso_year: bool =
     )
 
 
-def load_silver(warehouse: Warehouse) -> None:
-    """Replace the silver day, week and month tables from the stored bronze ones."""
-    together(
+def load_silver(warehouse: Warehouse) -> DataFrame:
+    """Replace the silver day, week and month tables from the stored bronze ones, and return the days."""
+    days, _, _ = together(
         warehouse.spark,
-        lambda: warehouse.overwrite("silver.day", warehouse.read(DAYS)),
+        lambda: warehouse.overwrite(SILVER_DAYS, warehouse.read(DAYS)),
         lambda: warehouse.overwrite("silver.week", warehouse.read(WEEKS).select(*WEEK_COLUMNS)),
         lambda: warehouse.overwrite("silver.month", warehouse.read(MONTHS).select(*MONTH_COLUMNS)),
     )
+    return days
 
 
 def extend_days(warehouse: Warehouse, dates: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
-"""The star schema: dimensions, the facts keyed to them, and the bridge to utilities."""
+"""The star schema: dimensions, the facts keyed to them, the monthly mart, and the bridge to utilities."""
 
 from collections.abc import Sequence
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plugmart.functions.dates import date_key, epoch_date
+from plugmart.functions.dates import date_key
 from plugmart.functions.text import utility_names
 from plugmart.operators import calendar
 from plugmart.operators.dimensions import Dimension
@@ -16,7 +17,8 @@ from plugmart.operators.reshape import month_columns, monthly_totals
 from plugmart.parallel import together
 from plugmart.plans.layers import silver
 from plugmart.plans.layers.calendars import MONTH_COLUMNS, WEEK_COLUMNS
-from plugmart.schemas import ADDRESS, ELIGIBILITY, MAKE_MODEL, VEHICLE_ID, VEHICLE_TYPE
+from plugmart.schemas import ADDRESS, COUNTY, ELIGIBILITY, MAKE_MODEL, VEHICLE_ID, VEHICLE_TYPE
+from plugmart.storage.scratch import materialize
 from plugmart.storage.warehouse import Warehouse
 
 _SPECIFICATION = (*MAKE_MODEL, "model_year", VEHICLE_TYPE, ELIGIBILITY, "electric_range", "base_msrp")
@@ -35,6 +37,7 @@ DIM_MONTH = "gold.dim_month"
 DIM_SALES_MONTH = "gold.dim_sales_month"
 FACT_REGISTRATION = "gold.fact_registration"
 FACT_MONTHLY_SALES = "gold.fact_monthly_sales"
+MART_REGISTRATIONS = "gold.mart_monthly_registrations"
 BRIDGE_UTILITY = "gold.bridge_utility"
 
 
@@ -64,10 +67,24 @@ def load_weeks(warehouse: Warehouse, days: DataFrame) -> DataFrame:
     return _load_dates(warehouse, DIM_WEEK, calendar.weeks(days).select(*WEEK_COLUMNS))
 
 
-def load_months(warehouse: Warehouse, days: DataFrame, table: str = DIM_MONTH) -> DataFrame:
-    """Replace a month dimension with every month that has one of the days, and prove that its key is unique."""
-    firsts = days.select(F.col("first_day_of_month").alias("date")).distinct()
-    return _load_dates(warehouse, table, calendar.with_date_attributes(firsts).select(*MONTH_COLUMNS))
+def _month_rows(firsts: DataFrame) -> DataFrame:
+    return calendar.with_date_attributes(firsts.toDF("date").distinct()).select(*MONTH_COLUMNS)
+
+
+def load_months(warehouse: Warehouse, days: DataFrame) -> DataFrame:
+    """Replace the month dimension with every month that has one of the days, and prove that its key is unique."""
+    return _load_dates(warehouse, DIM_MONTH, _month_rows(days.select("first_day_of_month")))
+
+
+def _extend_shared(warehouse: Warehouse, table: str, key: str, members: DataFrame) -> DataFrame:
+    """Give a dimension that several facts use the members that it lacks, and prove that its key is unique."""
+    if warehouse.finished_at(table):
+        missing = materialize(members.join(warehouse.read(table), key, "left_anti").to(members.schema), "members")
+        stored = warehouse.adopt(table, members.schema) if missing.isEmpty() else warehouse.append(table, missing)
+    else:
+        stored = warehouse.overwrite(table, members)
+    expect_unique(stored, [key], table)
+    return stored
 
 
 def load_star(
@@ -96,45 +113,85 @@ def with_attributes(warehouse: Warehouse, facts: DataFrame, dimensions: Sequence
     return described
 
 
-def load_registration_star(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    """One fact per bronze row, keyed to its day of creation, its location and its car specification."""
-    dimensions = [DIM_LOCATION, DIM_CAR_SPEC]
-    dated = silver.typed(raw.withColumn("date", epoch_date("created_at")), "date")
-    rows = dated.withColumn("date_key", calendar.calendar_key(F.col("date")))
-    facts, days = together(
-        warehouse.spark,
-        lambda: load_star(warehouse, FACT_REGISTRATION, rows, dimensions, keep=["vin", VEHICLE_ID, "date_key"]),
-        # A stored day dimension may have been widened beyond the calendar, and is kept.
-        lambda: warehouse.read_or_create(DIM_DAY, calendar.days(warehouse.spark)),
-    )
+def creation_key(first_day: date = calendar.FIRST_DAY, last_day: date = calendar.LAST_DAY) -> Column:
+    """The ``date_key`` of a silver registration; null if it has no date or one outside the calendar."""
+    created = F.col(silver.CREATED_ON)
+    return F.when(created.between(first_day, last_day), date_key(created)).alias("date_key")
+
+
+def load_registration_star(
+    warehouse: Warehouse,
+    registrations: DataFrame,
+    days: DataFrame,
+    first_day: date = calendar.FIRST_DAY,
+    last_day: date = calendar.LAST_DAY,
+) -> DataFrame:
+    """One fact per silver registration, keyed to its day of creation, location, car specification and individual car.
+
+    The stored ``days`` must hold the calendar between the two given ones.
+    """
+    described = {*DIM_LOCATION.attributes, *DIM_CAR_SPEC.attributes, silver.CREATED_ON}
+    degenerate = [name for name in registrations.columns if name not in described]
+    rows = registrations.select("*", creation_key(first_day, last_day))
+    dimensions = [DIM_LOCATION, DIM_CAR_SPEC, DIM_CAR]
+    facts = load_star(warehouse, FACT_REGISTRATION, rows, dimensions, keep=[*degenerate, "date_key"])
     together(
         warehouse.spark,
-        lambda: expect_unique(days, ["date_key"], DIM_DAY),
+        lambda: expect_unique(days, ["date_key"], "The day table"),
         lambda: expect_members(facts, days, "date_key", FACT_REGISTRATION),
     )
-    return with_attributes(warehouse, facts, dimensions)
+    return facts
 
 
-def load_sales_star(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
-    """One fact per model and month of the sheets, over all outlets, returned with its dimensions."""
-    covered = month_columns(sales).values()
-    days = calendar.days(warehouse.spark, min(covered), max(covered))
-    keyed = monthly_totals(sales, MAKE_MODEL).select(
-        DIM_SALES_MODEL.key_column(), date_key("month").alias("date_key"), "units", "cells"
-    )
+def load_registration_mart(warehouse: Warehouse, days: DataFrame) -> DataFrame:
+    """Replace the registrations and vehicles per month, county and make, from the stored star and its days alone.
+
+    Facts without a day count under a null month.
+    """
+    facts = warehouse.read(FACT_REGISTRATION).select(VEHICLE_ID, "date_key", DIM_LOCATION.key, DIM_CAR_SPEC.key)
+    month = ["month_key", "year", "quarter", "month_name"]
+    months = days.withColumn("month_key", date_key("first_day_of_month")).select("date_key", *month)
+    described = facts
+    for dimension, attributes in (DIM_LOCATION, COUNTY), (DIM_CAR_SPEC, ["make"]):
+        members = warehouse.read(dimension.table).select(dimension.key, *attributes)
+        described = lookup(described, members, [dimension.key], source=facts)
+    # A calendar has a few thousand days a decade.
+    by_month = described.join(F.broadcast(months), "date_key", "left").groupBy(*month, *COUNTY, "make")
+    mart = by_month.agg(F.count("*").alias("registrations"), F.count_distinct(VEHICLE_ID).alias("vehicles"))
+    return warehouse.overwrite(MART_REGISTRATIONS, mart)
+
+
+def load_sales_fact(
+    warehouse: Warehouse, table: str, figures: DataFrame, models: DataFrame, months: DataFrame
+) -> DataFrame:
+    """Replace a fact with the figures per make, model and ``month``, and return it with its dimensions.
+
+    The dimensions gain what occurs in ``models`` and ``months``, and keep the members of the other sales facts.
+    """
+    model_key = DIM_SALES_MODEL.key
+    keyed = figures.select(DIM_SALES_MODEL.key_column(), date_key("month").alias("date_key"), "*")
     facts, models, months = together(
         warehouse.spark,
-        lambda: warehouse.overwrite(FACT_MONTHLY_SALES, keyed),
-        lambda: load_dimension(warehouse, DIM_SALES_MODEL, sales),
-        lambda: load_months(warehouse, days, DIM_SALES_MONTH),
+        partial(warehouse.overwrite, table, keyed.drop(*MAKE_MODEL, "month")),
+        partial(_extend_shared, warehouse, DIM_SALES_MODEL.table, model_key, DIM_SALES_MODEL.members(models)),
+        partial(_extend_shared, warehouse, DIM_SALES_MONTH, "date_key", _month_rows(months.select("month"))),
     )
-    together(
+    described, _, _ = together(
         warehouse.spark,
-        lambda: expect_members(facts, models, DIM_SALES_MODEL.key, FACT_MONTHLY_SALES),
-        lambda: expect_members(facts, months, "date_key", FACT_MONTHLY_SALES),
+        lambda: lookup(facts, models, [model_key]),
+        lambda: expect_members(facts, models, model_key, table),
+        lambda: expect_members(facts, months, "date_key", table),
     )
     # Month labels reach over one century, so this dimension has 1,200 rows at most.
-    return facts.join(F.broadcast(months), "date_key").join(models, DIM_SALES_MODEL.key)
+    return described.join(F.broadcast(months), "date_key")
+
+
+def load_sales_star(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    """One fact per model and month of the sheets, over all outlets, returned with its dimensions."""
+    covered = month_columns(sales).values()
+    days = calendar.days(warehouse.spark, min(covered), max(covered))
+    months = days.select(F.col("first_day_of_month").alias("month"))
+    return load_sales_fact(warehouse, FACT_MONTHLY_SALES, monthly_totals(sales, MAKE_MODEL), sales, months)
 
 
 def utility_bridge(raw: DataFrame) -> DataFrame:

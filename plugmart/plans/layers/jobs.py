@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plugmart.functions.dates import epoch_date
 from plugmart.functions.months import ENGLISH_LABEL
+from plugmart.operators import calendar
 from plugmart.operators.dimensions import Dimension
 from plugmart.operators.reshape import melt_months
 from plugmart.plans.layers import bronze, calendars, gold, silver
-from plugmart.plans.layers.loads import LoadOptions, load_warehouse, resume_registration_layers
+from plugmart.plans.layers.loads import LoadOptions, load_mart, load_warehouse, resume_registration_layers
 from plugmart.plans.layers.publish import publish
-from plugmart.schemas import MAKE_MODEL, SALES_SERIES
+from plugmart.schemas import MAKE_MODEL, SALES_SERIES, VEHICLE_ID
 from plugmart.sources import exports, tables
 from plugmart.storage.database import Database
 from plugmart.storage.warehouse import Warehouse
@@ -21,6 +22,11 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_warehouse(spark, LoadOptions(*inputs, warehouse_root=Warehouse.of(spark).root))
 
 
+def registration_mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star from the export documents, and from it the registrations per month, county and make."""
+    return load_mart(Warehouse.of(spark), tables.exports(spark, data_dir))
+
+
 def warehouse_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take the registrations through all layers, keeping the tables that an interrupted run had finished."""
     return resume_registration_layers(spark, Warehouse.of(spark).root, tables.registrations(spark, data_dir))
@@ -65,7 +71,7 @@ def sales_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_registration_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the registrations typed, with the utility list split and without the system fields."""
-    return silver.load_registrations(Warehouse.of(spark), tables.registrations(spark, data_dir))
+    return silver.load_registrations(Warehouse.of(spark), tables.registrations(spark, data_dir)).drop(silver.CREATED_ON)
 
 
 def silver_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +138,12 @@ def dim_car_spec_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_registration_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the registration star, and return each fact with the attributes that its keys find."""
-    return gold.load_registration_star(Warehouse.of(spark), tables.registrations(spark, data_dir))
+    warehouse = Warehouse.of(spark)
+    # A stored day dimension may have been widened beyond the calendar, and is kept.
+    days = warehouse.read_or_create(gold.DIM_DAY, calendar.days(spark))
+    facts = gold.load_registration_star(warehouse, silver.dated(tables.registrations(spark, data_dir)), days)
+    keys = facts.select("vin", VEHICLE_ID, "date_key", gold.DIM_LOCATION.key, gold.DIM_CAR_SPEC.key)
+    return gold.with_attributes(warehouse, keys, [gold.DIM_LOCATION, gold.DIM_CAR_SPEC])
 
 
 def fact_monthly_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,25 +45,36 @@ def load_warehouse(spark: SparkSession, options: LoadOptions) -> DataFrame:
     """Replace bronze, silver and gold, and return each table's ``row_count`` as read back."""
     warehouse = (ResumedWarehouse if options.resume else Warehouse)(spark, options.warehouse_root)
     warehouse.begin_load()
-
     raw, _, _ = together(
         spark,
         lambda: bronze.load_registrations(warehouse, options.exports, options.by_name),
         lambda: bronze.load_sales(warehouse, options.sales_files),
         lambda: calendars.load_bronze(warehouse, options.first_day, options.last_day, options.iso_year),
     )
+    _load_star(warehouse, raw, options.first_day, options.last_day)
+    return row_counts(warehouse, FULL_LOAD_TABLES)
 
-    typed, _ = together(
-        spark,
+
+def _load_star(warehouse: Warehouse, raw: DataFrame, first_day: date, last_day: date) -> None:
+    typed, days = together(
+        warehouse.spark,
         lambda: silver.load_registrations(warehouse, raw),
         lambda: calendars.load_silver(warehouse),
     )
+    gold.load_registration_star(warehouse, typed, days, first_day, last_day)
 
-    dimensions = [gold.DIM_LOCATION, gold.DIM_CAR]
-    described = {attribute for dimension in dimensions for attribute in dimension.attributes}
-    degenerate = [name for name in typed.columns if name not in described]
-    gold.load_star(warehouse, gold.FACT_REGISTRATION, typed, dimensions, keep=degenerate)
-    return row_counts(warehouse, FULL_LOAD_TABLES)
+
+def load_mart(warehouse: Warehouse, exports: DataFrame) -> DataFrame:
+    """Store the calendar and the registration star as a full load does, and from them the monthly mart."""
+    span = calendar.FIRST_DAY, calendar.LAST_DAY
+    warehouse.begin_load()
+    raw, _ = together(
+        warehouse.spark,
+        lambda: bronze.load_registrations(warehouse, exports),
+        lambda: calendars.load_bronze(warehouse, *span),
+    )
+    _load_star(warehouse, raw, *span)
+    return gold.load_registration_mart(warehouse, warehouse.read(calendars.SILVER_DAYS))
 
 
 def load_registration_layers(warehouse: Warehouse, raw: DataFrame) -> None:

@@ -12,10 +12,11 @@ from plugmart import LoadOptions, QualityError, load_warehouse
 from plugmart.cli import main
 from plugmart.operators import calendar
 from plugmart.operators.dimensions import Dimension
-from plugmart.plans.layers import bronze, calendars, gold, jobs, loads, publish
+from plugmart.plans.layers import bronze, calendars, gold, jobs, loads, publish, silver
 from plugmart.schemas import RECORD_FIELDS
 from plugmart.sources import exports, files
 from plugmart.storage.database import Database
+from plugmart.storage.warehouse import ROOT_SETTING
 from tests.support import assert_rows, data_files, registrations, rows_of, settings, stopping_at
 
 
@@ -24,7 +25,7 @@ def downloads(tmp_path):
     folder = tmp_path / "downloads"
     (folder / "outlet_id=7").mkdir(parents=True)
     car = dict.fromkeys(RECORD_FIELDS) | {
-        "sid": "s1", "make": "Alba", "electric_range": 12.5, "electric_utility": "A||B"
+        "sid": "s1", "created_at": "1600000000", "make": "Alba", "electric_range": 12.5, "electric_utility": "A||B"
     }
     data = [list(car.values()), list(car.values()), ["short", None]]
     (folder / "page-1.json").write_text(json.dumps({"data": data}, indent=2))
@@ -58,6 +59,8 @@ def test_full_load_from_files_sets_faults_aside_and_can_be_repeated(spark, downl
     )
     star = "gold.fact_registration JOIN gold.dim_car USING (vehicle_key) JOIN gold.dim_location USING (location_key)"
     assert_rows(spark.sql(f"SELECT make, county FROM {star}"), [("Alba", None)] * 2)
+    dated = "gold.fact_registration JOIN silver.day USING (date_key) JOIN gold.dim_car_spec USING (car_key)"
+    assert_rows(spark.sql(f"SELECT make, date FROM {dated}"), [("Alba", date(2020, 9, 13))] * 2)
 
     first = {table: rows_of(spark.table(table)) for table in loads.FULL_LOAD_TABLES}
     load_warehouse(spark, _options(spark, downloads, warehouse))
@@ -153,12 +156,14 @@ def test_a_fact_without_a_member_fails_the_load(spark, warehouse, monkeypatch):
     members = Dimension.members
     monkeypatch.setattr(Dimension, "members", lambda self, rows: members(self, rows.where("make = 'A'")))
     with pytest.raises(QualityError, match="their dimension lacks"):
-        gold.load_registration_star(warehouse, registrations(spark, {"make": "A"}, {"make": "B"}))
+        typed = silver.dated(registrations(spark, {"make": "A"}, {"make": "B"}))
+        gold.load_registration_star(warehouse, typed, calendar.days(spark))
 
 
-def test_the_star_keeps_a_widened_day_dimension(spark, warehouse):
+def test_the_star_keeps_a_widened_day_dimension(spark, warehouse, empty_dir):
     gold.load_days(warehouse, calendar.days(spark, first=date(2019, 12, 31)))
-    gold.load_registration_star(warehouse, registrations(spark, {}))
+    with settings(spark, {ROOT_SETTING: warehouse.root}):
+        jobs.fact_registration_load(spark, empty_dir)
     assert spark.table(gold.DIM_DAY).count() == 3655
 
 
@@ -197,6 +202,15 @@ def test_a_failed_publication_leaves_all_published_tables_as_they_were(spark, tm
         assert_rows(database.read(spark, *name), [(0,)])
 
 
+def test_tables_that_are_published_together_share_the_connections(spark, monkeypatch):
+    shares = []
+    monkeypatch.setattr(Database, "create_schemas", lambda *_: None)
+    monkeypatch.setattr(Database, "swap_in", lambda *_: None)
+    monkeypatch.setattr(publish, "_send", lambda database, *_: shares.append(database.connections) or 0)
+    publish.publish(Database("jdbc:unused", {"numPartitions": "21"}), registrations(spark))
+    assert shares == [4] * 5
+
+
 def test_a_loaded_warehouse_can_be_published_and_reported_on(spark, downloads, warehouse, tmp_path):
     database, report = Database.embedded(spark, str(tmp_path / "database")), str(tmp_path / "report")
     bronze.load_registrations(warehouse, files.export_files(spark, downloads))
