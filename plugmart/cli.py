@@ -26,23 +26,21 @@ from plugmart.sources import files, tables
 from plugmart.storage.database import Database
 from plugmart.storage.scratch import tidied
 from plugmart.storage.warehouse import ROOT_SETTING, Warehouse
-from plugmart.streaming import jobs as replays
+from plugmart.streaming import jobs as streams
 from plugmart.streaming import loaders, running
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: job
-    for module in (layers, audits, cleansing, changes, reports, estimates, graphs, models, replays)
+    for module in (layers, audits, cleansing, changes, reports, estimates, graphs, models, streams)
     for name, job in vars(module).items()
     if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
 }
 
 _STREAMS = {
-    "exports": loaders.ExportIngest,
-    "silver-changes": loaders.SilverChanges,
-    "latest-vehicles": loaders.LatestVehicles,
-    "daily-changes": loaders.DailyChanges,
+    loader.name: loader
+    for loader in (loaders.ExportIngest, loaders.SilverChanges, loaders.LatestVehicles, loaders.DailyChanges)
 }
-_STREAMS_AFTER_EXPORT = {"change-facts": loaders.ChangeFacts, "county-fleet": loaders.CountyFleet}
+_STREAMS_AFTER_EXPORT = {loader.name: loader for loader in (loaders.ChangeFacts, loaders.CountyFleet)}
 
 
 def _load(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -102,7 +100,7 @@ def _stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
         raise SystemExit(f"{arguments.stream} starts from the full export; name its folder with --data.")
     schema = schemas.EXPORTS if arguments.stream == "exports" else schemas.CHANGES
     arrivals = running.arrivals(spark, arguments.inbox, schema, arguments.batch_bytes)
-    running.start(arrivals, loader, f"{warehouse.root}/progress/{arguments.stream}", arguments.every).awaitTermination()
+    running.start(arrivals, loader, arguments.every).awaitTermination()
 
 
 def _preview(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -151,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--warehouse", required=True, help="where the tables and the stream's progress are stored")
     stream.add_argument("--data", help="the folder of input tables, for streams that start from the full export")
     stream.add_argument("--every", help="run on at this interval, such as '5 minutes'; else catch up and stop")
-    stream.add_argument("--batch-bytes", type=int, help="about how much input one batch takes at most")
+    stream.add_argument("--batch-bytes", type=int, default=running.BATCH_BYTES, help="the most input per batch")
     stream.set_defaults(action=_stream)
 
     preview = commands.add_parser("preview", help="print a few rows of a stored table")

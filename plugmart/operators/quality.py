@@ -49,6 +49,14 @@ def expect_members(facts: DataFrame, dimension: DataFrame, key: str, table: str)
     expect_none(orphan_keys(facts, dimension, key), f"{table} holds keys that their dimension lacks")
 
 
+def expect_one_member_each(facts: DataFrame, dimension: DataFrame, key: str, table: str) -> None:
+    """Fail if a fact's non-null key finds no row in the dimension, or several. Other members are not looked at."""
+    used = facts.select(key).where(F.col(key).isNotNull()).distinct()
+    found = used.join(dimension.select(key, F.lit(1).alias("member")), key, "left").groupBy(key)
+    wrong = found.agg(F.count("member").alias("members")).where(F.col("members") != 1)
+    expect_none(wrong, f"{table} holds keys that their dimension lacks or repeats")
+
+
 def expect_count(found: int, expected: int, table: str) -> None:
     """Fail unless the table has the expected number of rows."""
     if found != expected:

@@ -1,14 +1,14 @@
 """Counts of the fleet that are kept current from the net effect of each load or stream batch."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugmart.parallel import together
-from plugmart.plans.changes.feed import CHANGE_ORDER, START, change_events, pending_loads, starting_events
+from plugmart.plans.changes.feed import CHANGE_ORDER, START, change_events, load_label, new_loads, starting_events
 from plugmart.schemas import VEHICLE_ID
-from plugmart.storage.keyed import KeyedTable
+from plugmart.storage.keyed import PART, KeyedTable
 from plugmart.storage.parts import PartedTable
 from plugmart.storage.scratch import materialize
 from plugmart.storage.warehouse import Warehouse
@@ -33,12 +33,12 @@ class FleetCounts:
             counts = self.state.read().groupBy(*self.groups).agg(F.count("*").alias("vehicles"))
             self.versions.add(START, counts.selectExpr("*", "0L as gained", "0L as lost"))
 
-    def apply(self, batches: Mapping[str, DataFrame]) -> None:
-        """Store a version per labelled batch of changes, in order, with what each group ``gained`` and ``lost``.
+    def apply(self, labels: Sequence[str], changes: DataFrame, batch: Column) -> None:
+        """Store a version per label, in order, with what each group ``gained`` and ``lost`` by that ``batch``.
 
         However many batches there are to catch up with, the vehicles' stored states are read once.
         """
-        self.state.merge_each({label: change_events(batch, self.groups) for label, batch in batches.items()})
+        self.state.merge_each(labels, change_events(changes.withColumn(PART, batch), [*self.groups, PART]))
         uncounted = [label for label in self.state.merges if label not in self.versions.ledger]
         if not uncounted:
             return
@@ -87,12 +87,11 @@ class FleetCounts:
 def refresh_make_summary(warehouse: Warehouse, export: DataFrame, changes: DataFrame) -> DataFrame:
     """Bring the vehicles per make up to date with each new load, and return the counts after every load."""
     summary = FleetCounts(warehouse, "fleet_by_make", ["make"])
-    needed = changes.select("load_date", "op", VEHICLE_ID, "make", *CHANGE_ORDER)
     loads, _ = together(
         warehouse.spark,
-        lambda: pending_loads(needed, summary.versions.ledger),
+        lambda: new_loads(changes, summary.versions.ledger),
         lambda: summary.start(export),
     )
-    summary.apply({load.label: load.rows for load in loads})
+    summary.apply([load.label for load in loads], changes, load_label())
     after_loads = summary.versions.read().where(F.col("part") != START)
     return after_loads.select(F.col("part").try_cast("date").alias("load_date"), "make", "vehicles", "gained", "lost")

@@ -5,15 +5,17 @@ follow in the order in which they happened, whenever they were loaded: a delete
 change sets its whole row. Rows with the same ``change_id`` are copies of each other.
 """
 
-from collections.abc import Container, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plugmart.operators.latest import latest
+from plugmart.operators.quality import QualityError
 from plugmart.schemas import VEHICLE_ID
+from plugmart.storage.parts import Ledger
 from plugmart.storage.scratch import scratch_path
 
 RECORD_ORDER = ("updated_at", "sid")
@@ -69,24 +71,47 @@ class Load:
         return self.load_date.isoformat()
 
 
-def pending_loads(changes: DataFrame, finished: Container[str] = ()) -> list[Load]:
-    """The loads of a stored feed whose labels are not yet finished, in date order.
+def load_label() -> Column:
+    """The label of the load that brought a change."""
+    return F.col("load_date").cast("string")
+
+
+def new_loads(changes: DataFrame, ledger: Ledger) -> list[Load]:
+    """The loads of a stored feed that the ledger does not list as finished, in date order.
+
+    A load is taken whole and only once. One that has gained changes since then would lose them unnoticed, so that
+    fails the job. Mere repeats do not.
+    """
+    counts = changes.groupBy("load_date").agg(F.count("*"), F.count_distinct("change_id")).collect()
+    taken, loads = ledger.sizes(), []
+    for load_date, row_count, distinct in sorted(counts):
+        load = Load(load_date, row_count, changes.where(F.col("load_date") == load_date))
+        if distinct > taken.get(load.label, distinct):
+            raise QualityError(
+                f"The load of {load.label} was finished with {taken[load.label]} changes and now has {distinct}."
+                " Deliver the new ones under a later load_date."
+            )
+        if load.label not in ledger:
+            ledger.note_size(load.label, distinct)
+            loads.append(load)
+    return loads
+
+
+def pending_loads(changes: DataFrame, ledger: Ledger) -> list[Load]:
+    """The ``new_loads``, for a job that reads each on its own.
 
     A feed usually lies in order of arrival, so that file statistics lead each load's scan to its own rows. Only
     one whose files mix many loads is first split into folders, so that it is not read whole for each.
     """
     spark = changes.sparkSession
-    loads = sorted(
-        changes.select("load_date", F.spark_partition_id().alias("split"))
-        .groupBy("load_date")
-        .agg(F.count("*").alias("size"), F.approx_count_distinct("split").alias("splits"), F.max("split").alias("last"))
-        .collect()
-    )
-    pending = [load for load in loads if load.load_date.isoformat() not in finished]
-    all_splits = max((load.last + 1 for load in loads), default=0)
-    if sum(load.splits for load in pending) > _PASSES_PER_COPY * all_splits:
-        path = scratch_path(spark, "loads")
-        wanted = changes.where(F.col("load_date").isin([load.load_date for load in pending]))
-        wanted.write.partitionBy("load_date").parquet(path)
-        changes = spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
-    return [Load(load.load_date, load.size, changes.where(F.col("load_date") == load.load_date)) for load in pending]
+    loads = new_loads(changes, ledger)
+    if len(loads) <= _PASSES_PER_COPY:
+        return loads
+    wanted = changes.where(F.col("load_date").isin([load.load_date for load in loads]))
+    by_split = wanted.select("load_date", F.spark_partition_id().alias("split")).distinct().groupBy("split").count()
+    if by_split.agg(F.avg("count")).first()[0] <= _PASSES_PER_COPY:
+        return loads
+    path = scratch_path(spark, "loads")
+    wanted.write.partitionBy("load_date").parquet(path)
+    copy = spark.read.schema(changes.schema).parquet(path).select(*changes.columns)
+    return [replace(load, rows=copy.where(F.col("load_date") == load.load_date)) for load in loads]

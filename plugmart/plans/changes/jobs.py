@@ -1,16 +1,24 @@
-"""Jobs on the change feed. Those that store tables pick up where the session's warehouse left off."""
+"""Jobs on the change feed. Those that store tables pick up where the session's warehouse left off.
+
+Where a job has the parameter ``source``, it takes the delivered ``feed`` after the latest export, or with ``exports``
+the feed that ``export_change_feed`` has stored in the warehouse, after the first export.
+"""
 
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from plugmart.plans.changes import counts, history, merges, restatements, snapshots, staging
+from plugmart.plans.changes import counts, history, incremental, merges, restatements, snapshots, staging
 from plugmart.schemas import ADDRESS, MAKE_MODEL, VEHICLE_ID
 from plugmart.sources import tables
 from plugmart.storage.warehouse import Warehouse
 
 
-def _export_and_changes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _export_and_changes(spark: SparkSession, data_dir: str, source: str = "feed") -> tuple[DataFrame, DataFrame]:
+    if source == "exports":
+        return snapshots.stored_feed(Warehouse.of(spark))
+    if source != "feed":
+        raise ValueError(f"The source of changes is 'feed' or 'exports', not {source!r}.")
     return tables.registrations(spark, data_dir), tables.changes(spark, data_dir)
 
 
@@ -29,26 +37,29 @@ def persistent_staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_compaction(spark: SparkSession, data_dir: str, recent_loads: int = 3) -> DataFrame:
-    """Stage all loads, then reduce the older ones to each vehicle's last change."""
-    warehouse = Warehouse.of(spark)
-    staging.backfill_staging(warehouse, tables.changes(spark, data_dir))
-    compacted = staging.compact_staging(warehouse, recent_loads)
-    return compacted.select("change_id", "load_date", "changed_at", "op", VEHICLE_ID, "tier")
+    """Stage all loads in a table of their own, then reduce the older ones to each vehicle's last change."""
+    staged = staging.stage_mixed(Warehouse.of(spark), tables.changes(spark, data_dir), recent_loads)
+    return staged.select("change_id", "load_date", "changed_at", "op", VEHICLE_ID, "tier")
+
+
+def warehouse_incremental_load(spark: SparkSession, data_dir: str, source: str = "feed") -> DataFrame:
+    """Carry each new load through bronze, silver and the star of the current fleet, without a full reload."""
+    return incremental.load_incrementally(Warehouse.of(spark), *_export_and_changes(spark, data_dir, source))
 
 
-def registration_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def registration_upsert(spark: SparkSession, data_dir: str, source: str = "feed") -> DataFrame:
     """Merge the monthly loads into the current registrations, safely against late and repeated changes."""
-    return merges.upsert_registrations(Warehouse.of(spark), *_export_and_changes(spark, data_dir))
+    return merges.upsert_registrations(Warehouse.of(spark), *_export_and_changes(spark, data_dir, source))
 
 
-def fleet_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def fleet_summary_refresh(spark: SparkSession, data_dir: str, source: str = "feed") -> DataFrame:
     """Keep the stored count of vehicles per make current from each load's net effect."""
-    return counts.refresh_make_summary(Warehouse.of(spark), *_export_and_changes(spark, data_dir))
+    return counts.refresh_make_summary(Warehouse.of(spark), *_export_and_changes(spark, data_dir, source))
 
 
-def dim_address_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_address_incremental(spark: SparkSession, data_dir: str, source: str = "feed") -> DataFrame:
     """Grow the address dimension load by load, never renumbering a member."""
-    return merges.grow_addresses(Warehouse.of(spark), *_export_and_changes(spark, data_dir))
+    return merges.grow_addresses(Warehouse.of(spark), *_export_and_changes(spark, data_dir, source))
 
 
 def late_change_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,15 +73,21 @@ def sales_restatement_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return restatements.restate_sales(Warehouse.of(spark), *inputs)
 
 
-def registration_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_restated_sales_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry the sales files through to a gold fact per outlet, model and month, beside the original figures."""
+    inputs = tables.sales(spark, data_dir), tables.sales_files(spark, data_dir)
+    return restatements.load_restated_star(Warehouse.of(spark), *inputs)
+
+
+def registration_history(spark: SparkSession, data_dir: str, source: str = "feed") -> DataFrame:
     """Store every vehicle's addresses with the periods in which they held."""
-    versions = history.address_history(*_export_and_changes(spark, data_dir))
+    versions = history.address_history(*_export_and_changes(spark, data_dir, source))
     return Warehouse.of(spark).overwrite(history.ADDRESS_HISTORY, versions)
 
 
-def vehicle_lifecycle_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def vehicle_lifecycle_load(spark: SparkSession, data_dir: str, source: str = "feed") -> DataFrame:
     """Store one row per vehicle ever registered, with the milestones of its life: entry, moves and retirement."""
-    lives = history.lifecycles(*_export_and_changes(spark, data_dir))
+    lives = history.lifecycles(*_export_and_changes(spark, data_dir, source))
     return Warehouse.of(spark).overwrite(history.LIFECYCLES, lives)
 
 
@@ -82,15 +99,15 @@ def registrations_as_of(
     return history.fleet_as_of(*_export_and_changes(spark, data_dir), moment, known_after, fields)
 
 
-def month_end_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+def month_end_fleet(spark: SparkSession, data_dir: str, source: str = "feed") -> DataFrame:
     """Store the vehicles on the road in each county at every month's end, in a folder per month."""
-    fleets = history.county_snapshots(*_export_and_changes(spark, data_dir)).hint("rebalance", "month_end")
+    fleets = history.county_snapshots(*_export_and_changes(spark, data_dir, source)).hint("rebalance", "month_end")
     return Warehouse.of(spark).overwrite(history.FLEET_SNAPSHOTS, fleets, partition_by=["month_end"])
 
 
-def county_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+def county_moves(spark: SparkSession, data_dir: str, source: str = "feed") -> DataFrame:
     """Count the vehicles that moved from one county to another."""
-    return history.moves_between_counties(*_export_and_changes(spark, data_dir))
+    return history.moves_between_counties(*_export_and_changes(spark, data_dir, source))
 
 
 def export_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,9 +116,8 @@ def export_snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_change_feed(spark: SparkSession, data_dir: str, exported_on: date = date(2024, 7, 1)) -> DataFrame:
-    """Store the difference of two full exports as a load of changes, for a source that has no change feed."""
-    feed = snapshots.change_feed(*_both_exports(spark, data_dir), exported_on)
-    return Warehouse.of(spark).overwrite(snapshots.DERIVED_CHANGES, feed)
+    """Add the difference of two full exports to a stored feed of changes, for a source that offers none."""
+    return snapshots.extend_feed(Warehouse.of(spark), *_both_exports(spark, data_dir), exported_on)
 
 
 def district_fleet_growth(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Tables that are kept up to date load by load. Offering a load again never changes them."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -18,11 +17,13 @@ from plugmart.plans.changes.feed import (
     change_events,
     change_month,
     is_delete,
+    load_label,
+    new_loads,
     pending_loads,
     starting_events,
 )
 from plugmart.schemas import ADDRESS, RECORD_FIELDS, VEHICLE_ID
-from plugmart.storage.keyed import KeyedTable
+from plugmart.storage.keyed import PART, KeyedTable
 from plugmart.storage.parts import Ledger, PartedTable
 from plugmart.storage.scratch import materialize
 from plugmart.storage.warehouse import Warehouse
@@ -41,10 +42,11 @@ def upsert_registrations(warehouse: Warehouse, export: DataFrame, changes: DataF
     current = KeyedTable(warehouse, CURRENT_REGISTRATIONS, [VEHICLE_ID], CHANGE_ORDER)
     loads, _ = together(
         warehouse.spark,
-        lambda: pending_loads(change_events(changes, [*fields, "load_date"]), current.ledger),
+        lambda: new_loads(changes, current.ledger),
         lambda: current.start(starting_events(export, fields)),
     )
-    current.merge_each({load.label: load.rows.drop("load_date") for load in loads})
+    events = change_events(changes.withColumn(PART, load_label()), [*fields, PART])
+    current.merge_each([load.label for load in loads], events)
     return current.read().where(~F.col("deleted")).select(*RECORD_FIELDS, F.col("change_id").alias("last_change_id"))
 
 
@@ -55,8 +57,8 @@ def grow_addresses(warehouse: Warehouse, export: DataFrame, changes: DataFrame)
     """
     dimension = PartedTable(warehouse, SERIAL_ADDRESSES)
     dimension.add(START, with_serial_keys(export.select(*ADDRESS).distinct(), "address_key"))
-    finished = [date.fromisoformat(label) for label in dimension.ledger.labels if label != START]
-    arrived = changes.where(~is_delete() & ~F.col("load_date").isin(finished))
+    pending = [load.load_date for load in new_loads(changes, dimension.ledger)]
+    arrived = changes.where(~is_delete() & F.col("load_date").isin(pending))
     brought = arrived.groupBy(*ADDRESS).agg(F.min("load_date").alias("load_date"))
     unknown = join_on(brought, dimension.read(), ADDRESS, "left_anti")
     numbered = materialize(with_serial_keys(unknown, "serial", per=["load_date"]), "addresses")

@@ -1,4 +1,4 @@
-"""Merging the figures that outlets restate in later files into the long sales table."""
+"""Merging the figures that outlets restate in later files into the long sales table, and on into gold."""
 
 import uuid
 from collections.abc import Iterable
@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 
 from plugmart.functions.months import sheet_label
 from plugmart.functions.text import empty_to_null, to_int
+from plugmart.operators.joins import lookup
 from plugmart.operators.reshape import first_month, month_columns, monthly_series, series_rows
-from plugmart.parallel import shuffle_tasks
+from plugmart.parallel import shuffle_tasks, together
+from plugmart.plans.layers import bronze, gold, silver
 from plugmart.schemas import MAKE_MODEL, SALES_SERIES
 from plugmart.sources import sheets
 from plugmart.storage.keyed import KeyedTable
@@ -19,6 +21,9 @@ from plugmart.storage.warehouse import Warehouse
 
 MONTHLY_SALES = "silver.monthly_sales"
 MERGED_FILES = "silver.monthly_sales_files"
+LANDED_FILES = "bronze.ev_sales_files"
+RESTATED_SALES = "silver.restated_sales"
+FACT_RESTATED_SALES = "gold.fact_restated_sales"
 
 _FILE_ORDER = ("received_at", "file_id")
 
@@ -57,3 +62,33 @@ def restate_sales(warehouse: Warehouse, sales: DataFrame, files: DataFrame) -> D
         table.merge(label, _file_figures(new, month_columns(sales).values()))
         merged.add(label, new.select("file_id"))
     return table.read().select(*SALES_SERIES, "month", "units", "file_id")
+
+
+def _last_figures(sales: DataFrame, cells: DataFrame, landed_files: DataFrame) -> DataFrame:
+    """For each outlet, model and month the newest figure with its file, beside the sheets' ``original_units``."""
+    by_file = cells.dropna(subset=["month", "units"]).groupBy("file_id", *MAKE_MODEL, "month")
+    restated = lookup(by_file.agg(F.sum("units").alias("units")), landed_files, ["file_id"], "inner", source=cells)
+    original = F.max(F.when(F.col("file_id").isNull(), F.col("units"))).alias("original_units")
+    return (
+        _sheet_figures(sales)
+        .unionByName(restated)
+        .groupBy(*SALES_SERIES, "month")
+        .agg(F.max(F.struct(*_FILE_ORDER, "units")).alias("last"), original)
+        .select(*SALES_SERIES, "month", "last.units", "original_units", "last.file_id")
+    )
+
+
+def load_restated_star(warehouse: Warehouse, sales: DataFrame, files: DataFrame) -> DataFrame:
+    """Take the files through bronze and silver to the fact of restated sales, and return it with its dimensions.
+
+    Unlike ``restate_sales``, this also takes the months that only the files have.
+    """
+    cells, landed_files = together(
+        warehouse.spark,
+        lambda: silver.load_sales(warehouse, bronze.load_sales(warehouse, files)),
+        lambda: warehouse.overwrite(LANDED_FILES, files.select("file_id", "outlet_id", "received_at")),
+    )
+    figures = warehouse.overwrite(RESTATED_SALES, _last_figures(sales, cells, landed_files))
+    star = gold.load_sales_fact(warehouse, FACT_RESTATED_SALES, figures, figures, figures)
+    measures = ("units", "original_units", "file_id")
+    return star.select("outlet_id", "model_key", *MAKE_MODEL, "date_key", "year", "quarter", *measures)

@@ -5,11 +5,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from plugmart.operators.dimensions import with_serial_keys
 from plugmart.plans.changes.feed import vehicles
-from plugmart.schemas import BUSINESS_FIELDS, RECORD_FIELDS, SYSTEM_FIELDS, VEHICLE_ID
+from plugmart.plans.changes.staging import by_load
+from plugmart.schemas import BUSINESS_FIELDS, CHANGES, RECORD_FIELDS, SYSTEM_FIELDS, VEHICLE_ID
+from plugmart.storage.warehouse import Warehouse
 
+FIRST_EXPORT = "bronze.first_export"
 DERIVED_CHANGES = "bronze.export_changes"
 
 _COMPARED = [name for name in BUSINESS_FIELDS if name != VEHICLE_ID]
@@ -68,6 +72,26 @@ def change_feed(prior: DataFrame, current: DataFrame, exported_on: date) -> Data
     )
 
 
+def extend_feed(warehouse: Warehouse, prior: DataFrame, current: DataFrame, exported_on: date) -> DataFrame:
+    """Add the changes between two exports to the stored feed, unless that day's load is there; return all its loads.
+
+    Exports must be offered in order, each with the one before. The very first is stored as the feed's start.
+    """
+    feed, label = by_load(warehouse, DERIVED_CHANGES), exported_on.isoformat()
+    if label not in feed.ledger and label < max(feed.ledger.labels, default=label):
+        raise ValueError(f"The feed already goes up to {max(feed.ledger.labels)}, so it cannot take {label}.")
+    warehouse.read_or_create(FIRST_EXPORT, prior)
+    feed.add(label, change_feed(prior, current, exported_on))
+    return feed.read_as(StructType.fromDDL(CHANGES))
+
+
+def stored_feed(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The first export that ``extend_feed`` was given, and all changes since."""
+    if not warehouse.finished_at(FIRST_EXPORT):
+        raise LookupError(f"No feed has been derived from exports in {warehouse.root}.")
+    return warehouse.read(FIRST_EXPORT), by_load(warehouse, DERIVED_CHANGES).read_as(StructType.fromDDL(CHANGES))
+
+
 def growth(prior: DataFrame, current: DataFrame, area: Sequence[str]) -> DataFrame:
     """Each area's vehicles in both exports, with the arrivals and departures that explain the difference."""
     sides = paired(prior, current, area).selectExpr(

@@ -4,13 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from plugmart.operators.latest import latest, without_copies
 from plugmart.operators.quality import expect_count
 from plugmart.parallel import started
-from plugmart.plans.changes.feed import CHANGE_ORDER, Load, is_delete, pending_loads
-from plugmart.schemas import CHANGES, VEHICLE_ID
+from plugmart.plans.changes.feed import CHANGE_ORDER, Load, is_delete, new_loads, pending_loads
+from plugmart.schemas import VEHICLE_ID
 from plugmart.sources.literals import small_frame
 from plugmart.storage.parts import PartedTable
 from plugmart.storage.warehouse import Warehouse
@@ -18,9 +17,11 @@ from plugmart.storage.warehouse import Warehouse
 TRANSIENT = "bronze.changes_transient"
 AUDIT = "bronze.changes_audit"
 PERSISTENT = "bronze.changes_staged"
+MIXED = "bronze.changes_mixed"
 
 
-def _by_load(warehouse: Warehouse, table: str) -> PartedTable:
+def by_load(warehouse: Warehouse, table: str) -> PartedTable:
+    """A table with a folder per ``load_date``."""
     return PartedTable(warehouse, table, "load_date", "date")
 
 
@@ -48,7 +49,7 @@ def stage_transient(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 
     While one load's audit row is being stored, the next load is already being staged.
     """
-    audit = _by_load(warehouse, AUDIT)
+    audit = by_load(warehouse, AUDIT)
     loads = pending_loads(changes, audit.ledger)
     with started(warehouse.spark, [partial(_pass_through, warehouse, load) for load in loads], at_once=1) as staging:
         for load, staged in zip(loads, staging):
@@ -58,31 +59,34 @@ def stage_transient(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
 
 def persistent_staging(warehouse: Warehouse) -> PartedTable:
     """The staging table that keeps every load, in a folder per ``load_date``."""
-    return _by_load(warehouse, PERSISTENT)
+    return by_load(warehouse, PERSISTENT)
 
 
-def stage_persistent(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Add each new load without its repeats, and return all staged changes.
-
-    Finished loads are neither read nor written again, so after a stop this is simply called once more.
-    """
-    staging = persistent_staging(warehouse)
+def stage_loads(staging: PartedTable, changes: DataFrame) -> None:
+    """Add each new load without its repeats. Finished ones are not written again, so after a stop call it again."""
     loads = pending_loads(changes, staging.ledger)
     staging.add_each({load.label: without_copies(load.rows, "change_id") for load in loads})
-    return staging.read_as(changes.schema)
 
 
-def backfill_staging(warehouse: Warehouse, changes: DataFrame) -> None:
-    """Add all new loads in one write. It is quicker than load by load, but a stop loses all of them."""
-    persistent_staging(warehouse).add_many(changes, partial(without_copies, key="change_id"))
+def stage_persistent(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+    """Add the new loads to the persistent staging table, and return all staged changes."""
+    staging = persistent_staging(warehouse)
+    stage_loads(staging, changes)
+    return staging.read_as(changes.schema)
 
 
-def compact_staging(warehouse: Warehouse, recent_loads: int = 3) -> DataFrame:
-    """Reduce all but the most recent loads to each vehicle's last change; return the table with its ``tier``."""
-    staging = persistent_staging(warehouse)
+def stage_mixed(warehouse: Warehouse, changes: DataFrame, recent_loads: int = 3) -> DataFrame:
+    """Add the new loads to the mixed staging table, and return it with each row's ``tier``.
+
+    All but the most recent loads are reduced to each vehicle's last change. That discards history, so this table
+    is not the persistent one. Unless a load has aged since the last time, nothing is rewritten.
+    """
+    staging = by_load(warehouse, MIXED)
+    if new_loads(changes, staging.ledger):
+        staging.add_many(changes, partial(without_copies, key="change_id"))
     labels = sorted(staging.ledger.labels)
-    older = labels[: max(len(labels) - recent_loads, 0)]
-    if older:
+    older = sorted({*labels[: max(len(labels) - recent_loads, 0)], *staging.rewritten})
+    if older != staging.rewritten:
         staging.rewrite(older, lambda rows: latest(rows.dropna(subset=VEHICLE_ID), [VEHICLE_ID], CHANGE_ORDER))
     tier = F.when(F.col("load_date").cast("string").isin(older), "compacted").otherwise("recent")
-    return staging.read_as(StructType.fromDDL(CHANGES)).withColumn("tier", tier)
+    return staging.read_as(changes.schema).withColumn("tier", tier)

@@ -34,10 +34,10 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
-def file_count(spark: SparkSession, path: str) -> int:
-    """How many files lie at or under the path."""
+def size(spark: SparkSession, path: str) -> int:
+    """How many bytes lie at or under the path; none if it does not exist."""
     file_system, location = _resolve(spark, path)
-    return file_system.getContentSummary(location).getFileCount()
+    return file_system.getContentSummary(location).getLength() if file_system.exists(location) else 0
 
 
 def remove(spark: SparkSession, folder: str) -> None:

@@ -1,10 +1,11 @@
 """Upserts on plain Parquet: a bucketed table that holds the newest row of each key."""
 
 import zlib
-from collections.abc import Mapping, Sequence
-from functools import partial
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugmart.operators.latest import latest
@@ -13,42 +14,52 @@ from plugmart.storage import folders
 from plugmart.storage.parts import Ledger, add_partitions, checked_label
 from plugmart.storage.warehouse import Warehouse
 
-BUCKETS_SETTING = "spark.plugmart.buckets"
+PART = "part"
+BUCKET_BYTES = 64 << 20
 
-_LEAST_BUCKET_BYTES = 16 << 20
-_PART = "part"
 _SNAPSHOT = "snapshot-"
 
+# Up to this many wanted keys are named to the scan, which then reads only their pages of so many rows. Every
+# bucket has a page that spans a key, so the bucket's number is stored as a column to rule out all but one.
+_MOST_NAMED_KEYS = 256
+_PAGE_ROWS = 1_000
+_BUCKET = "_bucket"
+
 
 class KeyedTable:
     """A merge-on-read table: a snapshot, followed by one part per merge with that merge's newest row of each key.
 
     Of two rows of a key, the one with the greater ``order`` wins, and a row whose order is null (a starting
     row) loses to any other. So a merge costs only as much as its own rows, and a late one cannot undo a newer
-    one. All parts are bucketed alike by key, and reading picks the winners without a shuffle. Once
-    ``max_parts`` have piled up they are folded into a new snapshot. In SQL, the table is a view of the winners.
+    one. A snapshot and its parts are bucketed alike and sorted by key: reading picks the winners without a shuffle,
+    and a few keys are found without reading the rest. Once ``max_parts`` have piled up, or the buckets have grown
+    to twice ``bucket_bytes``, they are folded into a new snapshot with as many buckets as its size needs.
+    In SQL, the table is a view of the winners for which ``shown`` holds.
     """
 
     def __init__(
-        self, warehouse: Warehouse, table: str, keys: Sequence[str], order: Sequence[str], max_parts: int = 32
+        self,
+        warehouse: Warehouse,
+        table: str,
+        keys: Sequence[str],
+        order: Sequence[str],
+        shown: str = "true",
+        max_parts: int = 32,
+        bucket_bytes: int = BUCKET_BYTES,
     ):
         self.warehouse = warehouse
         self.spark = warehouse.spark
         self.table = table
         self.keys = list(keys)
         self.order = list(order)
+        self.shown = shown
         self.max_parts = max_parts
-        path = warehouse.path(table)
-        self.ledger = Ledger(self.spark, path)
-        # Spark asks the catalog for the parts only when a query runs, so two folders must never share this name.
-        self._all_parts = f"{table}_parts_{zlib.crc32(path.encode()):08x}"
-        # The schema and the bucket count, as a file without rows in a folder that is named for the count.
-        self._layout = f"{path}/_layout"
-        recorded = folders.names_in(self.spark, self._layout)
-        self.buckets = int(recorded[0]) if recorded else None
-        self._columns: list[str] = []
+        self.bucket_bytes = bucket_bytes
+        self.path = warehouse.path(table)
+        self.ledger = Ledger(self.spark, self.path)
+        self._registered: set[str] = set()
         if self.ledger.labels:
-            self._register(self.spark.read.parquet(f"{self._layout}/{self.buckets}"))
+            self._schema = self.spark.read.parquet(f"{self.path}/_layout/columns").schema
             self._show()
 
     @property
@@ -56,35 +67,40 @@ class KeyedTable:
         """The labels of the finished merges, in order."""
         return [label for label in self.ledger.labels if not label.startswith(_SNAPSHOT)]
 
+    @property
+    def buckets(self) -> int:
+        """Into how many buckets the table is cut at present."""
+        return _buckets_of(_live(self.ledger.labels)[0])
+
     def start(self, rows: DataFrame) -> None:
         """Store the starting rows, one per key, unless the table has been started before."""
-        if not self.ledger.labels:
-            self.buckets = self.buckets or self._buckets_for(rows)
-            rows.where(F.lit(False)).write.parquet(f"{self._layout}/{self.buckets}", mode="overwrite")
-            self._register(rows)
-            self._add_snapshot(self._in_buckets(rows))
+        self._start(rows, sized_like=rows)
 
     def merge(self, label: str, rows: DataFrame) -> None:
         """Insert or update each key with its newest row, unless the table holds one at least as new."""
-        self.merge_each({label: rows})
+        self.merge_each([label], rows.withColumn(PART, F.lit(label)))
 
-    def merge_each(self, loads: Mapping[str, DataFrame]) -> None:
-        """Merge the loads whose labels are new. Their writes overlap, but they take effect one by one, in order."""
-        new = {label: rows for label, rows in loads.items() if label not in self.ledger}
+    def merge_each(self, labels: Sequence[str], rows: DataFrame) -> None:
+        """Merge the rows of each new label in their column ``part``: one write, taking effect label by label."""
+        new = [checked_label(label) for label in labels if label not in self.ledger]
         if not new:
             return
-        self.start(next(iter(new.values())).where(F.lit(False)))
-        if len(_live(self.ledger.labels)) >= self.max_parts:
+        self._start(rows.drop(PART).where(F.lit(False)), sized_like=rows)
+        if len(_live(self.ledger.labels)) >= self.max_parts or self._buckets_needed() >= 2 * self.buckets:
             self.compact()
-        self._add({label: self._in_buckets(self._winners(rows)) for label, rows in new.items()})
+        self._add(new, latest(rows.where(F.col(PART).isin(new)), [*self.keys, PART], self.order), self.buckets)
 
     def read(self) -> DataFrame:
         """The newest row of every key, as of now: later merges do not alter what this frame holds."""
-        return self._newest()
+        return self._newest(self._parts(_live(self.ledger.labels)))
+
+    def merged_in(self, label: str) -> DataFrame:
+        """The rows that one finished merge stored, whether or not they won."""
+        return self._parts([label]).drop(PART)
 
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The newest rows of the non-null keys that occur in ``wanted``."""
-        return self._newest(wanted.select(*self.keys).distinct())
+        return self._newest(self._of_keys(_live(self.ledger.labels), wanted))
 
     def effects(self, labels: Sequence[str]) -> DataFrame:
         """What finished merges did: per ``part`` and non-null key that it changed, the rows ``before`` and ``after``.
@@ -97,80 +113,119 @@ class KeyedTable:
         involved = _live(finished[:first]) + finished[first : last + 1]
         earlier = (
             Window.partitionBy(*self.keys)
-            .orderBy(F.array_position(F.lit(involved), F.col(_PART)))
+            .orderBy(F.array_position(F.lit(involved), F.col(PART)))
             .rowsBetween(Window.unboundedPreceding, -1)
         )
-        row, rank = F.struct(*self._columns), F.struct(*self.order)
+        row, rank = F.struct(*self._schema.names), F.struct(*self.order)
         wins = F.coalesce(rank > F.max(rank).over(earlier), F.lit(True))
         return (
-            self._parts(involved)
-            .join(self._parts(labels).select(*self.keys), self.keys, "left_semi")
+            self._of_keys(involved, self._parts(labels))
             .withColumns({"before": F.max_by(row, rank).over(earlier), "after": row, "wins": wins})
-            .where(F.col("wins") & F.col(_PART).isin(list(labels)))
-            .select(_PART, "before", "after")
+            .where(F.col("wins") & F.col(PART).isin(list(labels)))
+            .select(PART, "before", "after")
         )
 
     def compact(self) -> None:
-        """Fold all parts into one snapshot, bucket by bucket. The old parts stay for running readers."""
-        if len(_live(self.ledger.labels)) > 1:
-            self._add_snapshot(self.read())
-
-    def _buckets_for(self, rows: DataFrame) -> int:
-        """As many as a shuffle has tasks, so that the shuffle that finds the rows buckets them; fewer for few rows."""
-        buckets = max(cores(self.spark), min(shuffle_tasks(self.spark), estimated_bytes(rows) // _LEAST_BUCKET_BYTES))
-        most = int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        return int(self.spark.conf.get(BUCKETS_SETTING, None) or min(buckets, most))
+        """Fold all parts into one snapshot, with more buckets if it has grown. Old parts stay for running readers."""
+        self._add_snapshot(self.read(), max(self.buckets, self._buckets_needed()))
 
-    def _in_buckets(self, rows: DataFrame) -> DataFrame:
-        return rows.repartition(self.buckets, *self.keys)
+    def _start(self, rows: DataFrame, sized_like: DataFrame) -> None:
+        """An estimate can be far too high, so it gives no more buckets than a shuffle has tasks."""
+        if not self.ledger.labels:
+            self._schema = rows.schema.toNullable()
+            rows.where(F.lit(False)).write.parquet(f"{self.path}/_layout/columns", mode="overwrite")
+            estimated = min(shuffle_tasks(self.spark), self._buckets_for(estimated_bytes(sized_like)))
+            self._add_snapshot(rows, max(cores(self.spark), estimated))
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        return latest(rows, self.keys, self.order)
+    def _buckets_for(self, size: int) -> int:
+        return min(size // self.bucket_bytes, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
 
-    def _newest(self, wanted: DataFrame | None = None) -> DataFrame:
+    def _buckets_needed(self) -> int:
         live = _live(self.ledger.labels)
-        rows = self._parts(live).drop(_PART)
-        if wanted is not None:
-            rows = rows.join(wanted, self.keys, "left_semi")
-        return rows if len(live) == 1 else self._winners(rows)
-
-    def _parts(self, labels: Sequence[str]) -> DataFrame:
-        return self.spark.table(self._all_parts).where(F.col(_PART).isin(list(labels)))
-
-    def _add_snapshot(self, rows: DataFrame) -> None:
-        self._add({f"{_SNAPSHOT}{len(self.ledger.labels)}": rows})
-
-    def _add(self, parts: Mapping[str, DataFrame]) -> None:
-        self.ledger.write_each({label: partial(self._write, label, rows) for label, rows in parts.items()})
-        self._show()
-
-    def _write(self, label: str, rows: DataFrame) -> None:
-        labelled = rows.selectExpr(*self._columns, f"'{checked_label(label)}' as {_PART}")
-        labelled.write.insertInto(self._all_parts, overwrite=True)
-
-    def _register(self, rows: DataFrame) -> None:
-        layout = (
-            f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({_PART})"
-            f" CLUSTERED BY ({', '.join(self.keys)}) INTO {self.buckets} BUCKETS"
-        )
-        self._columns = [f"`{name}`" for name in rows.columns]
-        self.warehouse.register(self.table, rows.schema.toNullable().add(_PART, "string"), layout, self._all_parts)
-        add_partitions(self.spark, self._all_parts, _PART, self.ledger.labels)
+        return self._buckets_for(sum(folders.size(self.spark, f"{self.path}/{PART}={label}") for label in live))
+
+    def _newest(self, live_rows: DataFrame) -> DataFrame:
+        rows = live_rows.drop(PART)
+        return rows if len(_live(self.ledger.labels)) == 1 else latest(rows, self.keys, self.order)
+
+    def _of_keys(self, labels: Sequence[str], wanted: DataFrame) -> DataFrame:
+        wanted = wanted.select(*self.keys).dropna()
+        named = wanted.select(F.hash(*self.keys), self.keys[0]).take(_MOST_NAMED_KEYS + 1)
+        rows = self._parts(labels, named if len(named) <= _MOST_NAMED_KEYS else None)
+        return rows.join(wanted.distinct(), self.keys, "left_semi")
+
+    def _parts(self, labels: Sequence[str], named: list | None = None) -> DataFrame:
+        """The rows of finished parts; given the hashes and leading values of some keys, only those that match."""
+        by_buckets, buckets, labels, scans = defaultdict(list), None, set(labels), []
+        for label in self.ledger.labels:
+            buckets = _buckets_of(label) if label.startswith(_SNAPSHOT) else buckets
+            if label in labels:
+                by_buckets[buckets].append(label)
+        for buckets, some in by_buckets.items():
+            scan = self.spark.table(self._catalog_name(buckets, some)).where(F.col(PART).isin(some))
+            if named is not None:
+                bucket, leading = F.col(_BUCKET), F.col(self.keys[0])
+                scan = scan.where(_any_of([(bucket == hashed % buckets) & (leading == key) for hashed, key in named]))
+            scans.append(scan.drop(_BUCKET))
+        return reduce(DataFrame.union, scans)
+
+    def _catalog_name(self, buckets: int, labels: Sequence[str] = ()) -> str:
+        """The name under which the catalog knows the parts with so many buckets, the given ones among them."""
+        # Spark asks the catalog for the parts only when a query runs, so two folders must never share this name.
+        name = f"{self.table}_parts_{zlib.crc32(self.path.encode()):08x}_{buckets}"
+        if name not in self._registered:
+            keys = ", ".join(self.keys)
+            layout = (
+                f"OPTIONS (partitionOverwriteMode 'dynamic', 'parquet.page.row.count.limit' '{_PAGE_ROWS}')"
+                f" PARTITIONED BY ({PART}) CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS"
+            )
+            schema = self._schema.toNullable().add(_BUCKET, "integer").add(PART, "string")
+            self.warehouse.register(self.table, schema, layout, name)
+        add_partitions(self.spark, name, PART, [label for label in labels if label not in self._registered])
+        self._registered.update([name, *labels])
+        return name
+
+    def _add_snapshot(self, rows: DataFrame, buckets: int) -> None:
+        label = f"{_SNAPSHOT}{len(self.ledger.labels)}-{buckets}"
+        self._add([label], rows.withColumn(PART, F.lit(label)), buckets)
+
+    def _add(self, labels: list[str], rows: DataFrame, buckets: int) -> None:
+        bucket = F.pmod(F.hash(*self.keys), F.lit(buckets))
+        bucketed = rows.select(*self._schema.names, bucket, PART).repartition(buckets, *self.keys)
+        bucketed.write.insertInto(self._catalog_name(buckets), overwrite=True)
+        try:
+            for label in labels:
+                self.ledger.record(label)
+        finally:
+            if self.ledger.labels:
+                self._show()
 
     def _show(self) -> None:
         """Let the view under the table's name give what ``read`` gives now."""
-        live = ", ".join(f"'{checked_label(label)}'" for label in _live(self.ledger.labels))
+        live = _live(self.ledger.labels)
         newest_first = ", ".join(f"{name} DESC" for name in self.order)
         rank = f"row_number() OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {newest_first})"
+        parts = f"{self._catalog_name(self.buckets, live)} WHERE {PART} IN ({', '.join(map(repr, live))})"
         self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self.table} AS SELECT {', '.join(self._columns)}"
-            f" FROM (SELECT *, {rank} AS _rank FROM {self._all_parts} WHERE {_PART} IN ({live})) WHERE _rank = 1"
+            f"CREATE OR REPLACE VIEW {self.table} AS SELECT * EXCEPT ({_BUCKET}, {PART}, _rank)"
+            f" FROM (SELECT *, {rank} AS _rank FROM {parts}) WHERE _rank = 1 AND ({self.shown})"
         )
 
 
 def _live(labels: list[str]) -> list[str]:
     """The last snapshot and the parts after it."""
-    snapshots = [place for place, label in enumerate(labels) if label.startswith(_SNAPSHOT)]
-    if not snapshots:
-        raise LookupError("The table has not been started.")
-    return labels[snapshots[-1] :]
+    for place in reversed(range(len(labels))):
+        if labels[place].startswith(_SNAPSHOT):
+            return labels[place:]
+    raise LookupError("The table has not been started.")
+
+
+def _buckets_of(snapshot: str) -> int:
+    return int(snapshot.rpartition("-")[2])
+
+
+def _any_of(conditions: list[Column]) -> Column:
+    """Their disjunction as a shallow tree. For ``isin``, Parquet would read all pages from the least value on."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[::2]) | _any_of(conditions[1::2])

@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plugmart.parallel import started
+from plugmart.sources.literals import small_frame
 from plugmart.storage import folders
 from plugmart.storage.warehouse import Warehouse
 
 _LABEL = re.compile(r"[A-Za-z0-9-]+")
+_BEGUN = "begun"
 _READY = "ready"
 _APPLIED = "applied"
 _WRITES_AT_ONCE = 4
@@ -44,6 +46,15 @@ class Ledger:
         self.labels.append(label)
         _log.info("Finished %s of %s", label, self._table_path)
 
+    def note_size(self, label: str, size: int) -> None:
+        """Remember how much a part is about to be written from."""
+        folders.create_marker(self._spark, f"{self._table_path}/_sizes/{size:019d}_{label}")
+
+    def sizes(self) -> dict[str, int]:
+        """The greatest size that has been noted for each finished label."""
+        notes = (name.partition("_") for name in folders.names_in(self._spark, f"{self._table_path}/_sizes"))
+        return {label: int(size) for size, _, label in notes if label in self}
+
     def write_each(self, writes: Mapping[str, Callable[[], None]]) -> None:
         """Run the writes of the unfinished labels. A few run at a time, but they finish in the given order."""
         new = [checked_label(label) for label in writes if label not in self]
@@ -78,7 +89,8 @@ class PartedTable:
         self.column_type = column_type
         self.path = warehouse.path(table)
         self.ledger = Ledger(self.spark, self.path)
-        self._revision = f"{self.path}.revision"
+        self._revision = f"{self.path}.revision/rows"
+        self._revision_steps = Ledger(self.spark, f"{self.path}.revision")
         self._schema: str | None = None
         if self.ledger.labels:
             self._apply_revision()
@@ -118,15 +130,23 @@ class PartedTable:
         """Replace finished parts with what ``revise`` leaves of their rows; other parts are not touched.
 
         The revision is stored whole before any part is replaced. If the replacing stops, opening the table
-        finishes it, so no row is lost. Readers should keep away from these parts meanwhile.
+        finishes it, so no row is lost. Then the copy is emptied. Readers should keep away from these parts meanwhile.
         """
         revise(self.read(labels)).write.parquet(self._revision, mode="overwrite")
-        steps = Ledger(self.spark, self._revision)
-        for step in [*labels, _READY]:
-            steps.record(step)
+        for step in [_BEGUN, *labels, _READY]:
+            self._revision_steps.record(step)
         self._apply_revision()
         self.spark.catalog.refreshTable(self.table)
 
+    @property
+    def rewritten(self) -> list[str]:
+        """The labels of the last ``rewrite`` that took effect."""
+        labels, ready = [], []
+        for step in self._revision_steps.labels:
+            ready = labels if step == _READY else ready
+            labels = [] if step == _BEGUN else [*labels, step]
+        return ready
+
     def read(self, labels: list[str] | None = None) -> DataFrame:
         """The rows of the given parts, or of all finished ones."""
         labels = self.ledger.labels if labels is None else labels
@@ -160,14 +180,15 @@ class PartedTable:
             self._register(rows.drop(self.column))
 
     def _apply_revision(self) -> None:
-        steps = Ledger(self.spark, self._revision)
-        if steps.labels[-1:] != [_READY]:
+        if self._revision_steps.labels[-1:] != [_READY]:
             return
         revised = self.spark.read.parquet(self._revision)
+        no_rows = small_frame(self.spark, [], revised.schema.toDDL())
         self._write_many(revised)
-        for emptied in set(steps.labels[:-1]).difference(self._labels_in(revised)):
-            self._write(emptied, revised.where(F.lit(False)))
-        steps.record(_APPLIED)
+        for emptied in set(self.rewritten).difference(self._labels_in(revised)):
+            self._write(emptied, no_rows)
+        self._revision_steps.record(_APPLIED)
+        no_rows.write.parquet(self._revision, mode="overwrite")
 
     def _register(self, part: DataFrame) -> None:
         self._schema = f"{part.schema.toNullable().toDDL()}, {self.column} {self.column_type}"

@@ -1,4 +1,4 @@
-"""Jobs that rebuild a stream's tables in a new warehouse, by playing the stored history through it."""
+"""Jobs that stream an input table where it lies. Each reads only the files that its warehouse has not seen yet."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,41 +6,41 @@ from plugmart import schemas
 from plugmart.sources import tables
 from plugmart.storage.warehouse import Warehouse
 from plugmart.streaming import loaders
-from plugmart.streaming.running import Loader, replay
+from plugmart.streaming.running import BATCH_BYTES, arrivals, catch_up
 
 
-def _replay_changes(spark: SparkSession, data_dir: str, loader: Loader) -> DataFrame:
-    return replay(spark, tables.path(spark, data_dir, tables.CHANGES), schemas.CHANGES, "load_date", loader)
+def _changes(spark: SparkSession, data_dir: str, batch_bytes: int) -> DataFrame:
+    return arrivals(spark, tables.path(spark, data_dir, tables.CHANGES), schemas.CHANGES, batch_bytes)
 
 
-def stream_export_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_export_ingest(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Ingest export documents into bronze as they arrive, each record exactly once."""
-    loader = loaders.ExportIngest(Warehouse.new(spark))
-    return replay(spark, tables.path(spark, data_dir, tables.EXPORTS), schemas.EXPORTS, "fetched_at", loader)
+    documents = arrivals(spark, tables.path(spark, data_dir, tables.EXPORTS), schemas.EXPORTS, batch_bytes)
+    return catch_up(documents, loaders.ExportIngest(Warehouse.of(spark)))
 
 
-def stream_silver_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_silver_changes(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Type the change feed into silver, dropping redelivered changes."""
-    return _replay_changes(spark, data_dir, loaders.SilverChanges(Warehouse.new(spark)))
+    return catch_up(_changes(spark, data_dir, batch_bytes), loaders.SilverChanges(Warehouse.of(spark)))
 
 
-def stream_registration_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_registration_upsert(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep the latest state of every changed vehicle."""
-    return _replay_changes(spark, data_dir, loaders.LatestVehicles(Warehouse.new(spark)))
+    return catch_up(_changes(spark, data_dir, batch_bytes), loaders.LatestVehicles(Warehouse.of(spark)))
 
 
-def stream_daily_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_changes(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep daily counts of inserts, updates and deletes by event time."""
-    return _replay_changes(spark, data_dir, loaders.DailyChanges(Warehouse.new(spark)))
+    return catch_up(_changes(spark, data_dir, batch_bytes), loaders.DailyChanges(Warehouse.of(spark)))
 
 
-def stream_fact_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fact_lookup(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Turn arriving changes into facts through the stored vehicle, address and day dimensions."""
-    loader = loaders.ChangeFacts(Warehouse.new(spark), tables.registrations(spark, data_dir))
-    return _replay_changes(spark, data_dir, loader)
+    loader = loaders.ChangeFacts(Warehouse.of(spark), tables.registrations(spark, data_dir))
+    return catch_up(_changes(spark, data_dir, batch_bytes), loader)
 
 
-def stream_county_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_county_fleet(spark: SparkSession, data_dir: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Keep a live count of vehicles per county, which falls as well as rises."""
-    loader = loaders.CountyFleet(Warehouse.new(spark), tables.registrations(spark, data_dir))
-    return _replay_changes(spark, data_dir, loader)
+    loader = loaders.CountyFleet(Warehouse.of(spark), tables.registrations(spark, data_dir))
+    return catch_up(_changes(spark, data_dir, batch_bytes), loader)

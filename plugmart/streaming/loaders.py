@@ -1,15 +1,16 @@
 """What each stream does with a batch.
 
-No change is ever too late to count, so no watermark can bound a stream's state. The state is therefore
-the stored tables themselves, of which a batch reads only what it can collide with.
+No change is ever too late to count, so no watermark bounds a stream's memory. The ids of the changes seen so
+far are kept in Spark's state store, and what is known of each vehicle in a table that is sorted by its number.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugmart.operators import calendar
 from plugmart.operators.joins import lookup
-from plugmart.operators.latest import without_copies
 from plugmart.parallel import together
 from plugmart.plans.changes.counts import FleetCounts
 from plugmart.plans.changes.feed import CHANGE_ORDER, change_events, is_delete, starting_events
@@ -20,92 +21,97 @@ from plugmart.storage.keyed import KeyedTable
 from plugmart.storage.parts import PartedTable
 from plugmart.storage.scratch import cached
 from plugmart.storage.warehouse import Warehouse
+from plugmart.streaming.running import Loader
 
 _CHANGE = ("change_id", "load_date", "changed_at", "op")
 
 
-def first_deliveries(changes: DataFrame, stored: PartedTable) -> DataFrame:
-    """The changes that the table does not hold yet, each once. Both have ``change_id`` and ``load_date``.
-
-    Copies of a change share its load date, so file statistics rule out all stored loads but the batch's own.
-    """
-    arrived = without_copies(changes, "change_id")
-    if not stored.ledger.labels:
-        return arrived
-    loads = [load_date for (load_date,) in changes.select("load_date").distinct().collect()]
-    return arrived.join(stored.read().where(F.col("load_date").isin(loads)), "change_id", "left_anti")
+def first_deliveries(changes: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
+    """A stream of changes with the given fields, in which each comes once however much later it is repeated."""
+    return changes.select(*_CHANGE, *fields).dropDuplicates(["change_id"])
 
 
-class ExportIngest:
+class ExportIngest(Loader):
     """Appends the records of export documents to bronze, and what does not fit to a quarantine."""
 
-    columns = ("export_id", "body")
+    name = "exports"
 
     def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
         self.records = PartedTable(warehouse, "bronze.streamed_registration")
         self.quarantine = PartedTable(warehouse, "bronze.streamed_registration_quarantine")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return exports.records(stream.select("export_id", "body"))
+
     def load(self, label: str, batch: DataFrame) -> None:
-        with cached(exports.records(batch)) as records:
-            self.records.add(label, bronze.loaded_records(records))
-            self.quarantine.add(label, bronze.rejected_records(records))
+        self.records.add(label, bronze.loaded_records(batch))
+        self.quarantine.add(label, bronze.rejected_records(batch))
 
     def result(self) -> DataFrame:
         return self.records.read().drop(self.records.column)
 
 
-class SilverChanges:
+class SilverChanges(Loader):
     """Appends each change once to silver, typed like the registrations."""
 
-    columns = (*_CHANGE, *BUSINESS_FIELDS)
+    name = "silver-changes"
 
     def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
         self.changes = PartedTable(warehouse, "silver.registration_changes")
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return silver.typed(first_deliveries(stream, BUSINESS_FIELDS), *_CHANGE)
+
     def load(self, label: str, batch: DataFrame) -> None:
-        self.changes.add(label, silver.typed(first_deliveries(batch, self.changes), *_CHANGE))
+        self.changes.add(label, batch)
 
     def result(self) -> DataFrame:
         return self.changes.read().drop("load_date", self.changes.column)
 
 
-class LatestVehicles:
+class LatestVehicles(Loader):
     """Keeps the newest change of every vehicle; a deleted one stays, marked as such."""
 
+    name = "latest-vehicles"
     _FIELDS = ("vin", *MAKE_MODEL, *ADDRESS)
-    columns = (*_CHANGE, VEHICLE_ID, *_FIELDS)
 
     def __init__(self, warehouse: Warehouse):
+        super().__init__(warehouse)
         self.vehicles = KeyedTable(warehouse, "silver.changed_vehicles", [VEHICLE_ID], CHANGE_ORDER)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return change_events(stream, self._FIELDS)
+
     def load(self, label: str, batch: DataFrame) -> None:
-        self.vehicles.merge(label, change_events(batch, self._FIELDS))
+        self.vehicles.merge(label, batch)
 
     def result(self) -> DataFrame:
         return self.vehicles.read().select(VEHICLE_ID, "change_id", "changed_at", "deleted", *self._FIELDS)
 
 
-class DailyChanges:
+class DailyChanges(Loader):
     """Counts changes by the day on which they happened; late ones correct past days."""
 
-    columns = _CHANGE
+    name = "daily-changes"
 
     def __init__(self, warehouse: Warehouse):
-        self.counted = PartedTable(warehouse, "silver.counted_changes")
+        super().__init__(warehouse)
         self.versions = PartedTable(warehouse, "gold.daily_changes")
 
-    def load(self, label: str, batch: DataFrame) -> None:
-        self.counted.add(label, first_deliveries(batch, self.counted))
+    def prepare(self, stream: DataFrame) -> DataFrame:
         day = F.to_date("changed_at")
-        counts = self.counted.read([label]).select(
+        return first_deliveries(stream).select(
             day.alias("date"),
             "op",
             F.lit(1).alias("changes"),
             (F.col("load_date") > F.date_add(F.last_day(day), 1)).cast("int").alias("late_changes"),
             F.col("load_date").alias("last_load"),
         )
-        if self.versions.ledger.labels:
-            counts = counts.unionByName(self.result())
+
+    def load(self, label: str, batch: DataFrame) -> None:
+        counts = batch.unionByName(self.result()) if self.versions.ledger.labels else batch
         sums = [F.sum(name).alias(name) for name in ("changes", "late_changes")]
         self.versions.add(label, counts.groupBy("date", "op").agg(*sums, F.max("last_load").alias("last_load")))
 
@@ -113,36 +119,43 @@ class DailyChanges:
         return self.versions.read_last().drop(self.versions.column)
 
 
-class ChangeFacts:
+class ChangeFacts(Loader):
     """Turns inserts and updates into facts, looked up in dimensions that are stored once from a full export."""
 
-    columns = (*_CHANGE, VEHICLE_ID, *ADDRESS)
+    name = "change-facts"
 
     def __init__(self, warehouse: Warehouse, export: DataFrame):
+        super().__init__(warehouse)
+        address_key = [gold.DIM_ADDRESS.key]
         self.facts = PartedTable(warehouse, "gold.fact_streamed_change")
         self.vehicles = KeyedTable(warehouse, "gold.dim_export_vehicle", [VEHICLE_ID], CHANGE_ORDER)
-        self.addresses, self.days, _ = together(
+        self.addresses = KeyedTable(warehouse, "gold.dim_export_address", address_key, address_key)
+        self.days, _, _ = together(
             warehouse.spark,
-            lambda: warehouse.read_or_create("gold.dim_export_address", gold.DIM_ADDRESS.members(export)),
             lambda: warehouse.read_or_create(gold.DIM_DAY, calendar.days(warehouse.spark)).select("date", "date_key"),
+            lambda: self.addresses.start(gold.DIM_ADDRESS.members(export)),
             lambda: self.vehicles.start(starting_events(export, ["postal_code"])),
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        changes = first_deliveries(stream.where(~is_delete()), [VEHICLE_ID, *ADDRESS])
+        keys = [gold.DIM_ADDRESS.key_column(), F.to_date("changed_at").alias("date")]
+        return changes.select("change_id", "load_date", VEHICLE_ID, "postal_code", *keys)
+
     def load(self, label: str, batch: DataFrame) -> None:
-        kept = batch.where(~is_delete()).withColumn("date", F.to_date("changed_at"))
-        named = self.vehicles.rows_for(kept).select(
-            VEHICLE_ID, F.lit(True).alias("found"), F.col("postal_code").alias("export_postal_code")
+        address_key = gold.DIM_ADDRESS.key
+        vehicles = self.vehicles.rows_for(batch).select(
+            VEHICLE_ID, F.lit(True).alias("vehicle_known"), F.col("postal_code").alias("export_postal_code")
         )
-        with cached(named) as vehicles:
-            matched = lookup(first_deliveries(kept, self.facts), vehicles, [VEHICLE_ID], source=kept)
-            matched = lookup(matched, self.addresses, ADDRESS, source=kept)
+        addresses = self.addresses.rows_for(batch).select(address_key, F.lit(True).alias("address_known"))
+        with cached(vehicles), cached(addresses):
+            matched = lookup(lookup(batch, vehicles, [VEHICLE_ID]), addresses, [address_key], source=batch)
             facts = matched.join(F.broadcast(self.days), "date", "left").select(
                 "change_id",
                 VEHICLE_ID,
                 "postal_code",
                 "date_key",
-                F.col(gold.DIM_ADDRESS.key).isNotNull().alias("address_known"),
-                F.col("found").isNotNull().alias("vehicle_known"),
+                *[F.col(known).isNotNull().alias(known) for known in ("address_known", "vehicle_known")],
                 "export_postal_code",
                 "load_date",
             )
@@ -152,17 +165,21 @@ class ChangeFacts:
         return self.facts.read().drop("load_date", self.facts.column)
 
 
-class CountyFleet:
+class CountyFleet(Loader):
     """Counts the vehicles per county, from a full export on, as they arrive, move and leave."""
 
-    columns = (*_CHANGE, VEHICLE_ID, *COUNTY)
+    name = "county-fleet"
 
     def __init__(self, warehouse: Warehouse, export: DataFrame):
+        super().__init__(warehouse)
         self.counts = FleetCounts(warehouse, "fleet_by_county", COUNTY)
         self.counts.start(export)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream.select(*_CHANGE, VEHICLE_ID, *COUNTY)
+
     def load(self, label: str, batch: DataFrame) -> None:
-        self.counts.apply({label: batch})
+        self.counts.apply([label], batch, F.lit(label))
 
     def result(self) -> DataFrame:
         return self.counts.current()

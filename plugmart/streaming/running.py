@@ -1,71 +1,77 @@
-"""Running a loader on a stream of arriving files, or on a stored table played back in order of arrival."""
+"""Running a loader on a stream of arriving files."""
 
-from collections.abc import Sequence
-from typing import Protocol
+import posixpath
+from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from plugmart.parallel import spread_for_parsing
-from plugmart.storage import folders
-from plugmart.storage.scratch import scratch_path
+from plugmart.storage.scratch import cached
+from plugmart.storage.warehouse import Warehouse
 
+BATCH_BYTES = 64 << 30
 
-class Loader(Protocol):
-    """Stores the batches of a stream. Loading a batch again under its label must change nothing."""
+# State lies on the executors' disks rather than their heaps, and a batch saves only what it changed.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
-    # The input columns that it needs. Spark does not prune a scan from inside a batch, so this is done before.
-    columns: Sequence[str]
 
-    def load(self, label: str, batch: DataFrame) -> None: ...
+class Loader(ABC):
+    """Stores the batches of one stream in a warehouse, which also keeps that stream's progress."""
 
-    def result(self) -> DataFrame: ...
+    name: str
 
+    def __init__(self, warehouse: Warehouse):
+        self.progress = f"{warehouse.root}/progress/{self.name}"
 
-def arrivals(spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int | None = None) -> DataFrame:
-    """The rows of the Parquet files that arrive in a folder, in batches of about ``batch_bytes`` at most."""
-    limit = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(schema).options(**limit).parquet(inbox)
+    @abstractmethod
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The steps before the batches: only there does Spark prune the scan and keep state."""
 
+    @abstractmethod
+    def load(self, label: str, batch: DataFrame) -> None:
+        """Store a batch. Loading it again under its label must change nothing."""
 
-def start(stream: DataFrame, loader: Loader, progress: str, every: str | None = None) -> StreamingQuery:
-    """Feed the stream to the loader, going on from the progress saved in that folder.
+    @abstractmethod
+    def result(self) -> DataFrame:
+        """What all batches so far have led to."""
+
+
+def arrivals(spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """The rows of the Parquet files that arrive at or under a path, in batches of about ``batch_bytes`` at most."""
+    folder, name = posixpath.split(inbox.rstrip("/"))
+    # Spark takes a plain path to be a folder. A pattern that matches only that path may also be a single file.
+    pattern = posixpath.join(folder, f"{{{name}}}")
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+
+
+def start(stream: DataFrame, loader: Loader, every: str | None = None) -> StreamingQuery:
+    """Feed the stream to the loader, going on from its saved progress.
 
     With an interval such as '5 minutes' the query runs on; without, it stops once it has caught up. After a
     stop Spark repeats the unfinished batch under its old number, which makes the loader exactly-once.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.select(*loader.columns)
-        .writeStream.foreachBatch(lambda batch, number: loader.load(f"batch-{number}", batch))
-        .option("checkpointLocation", progress)
-        .trigger(**trigger)
-        .start()
-    )
 
+    def load(batch: DataFrame, number: int) -> None:
+        # State advances when a batch is computed, which must happen once, however often the loader reads it.
+        with cached(batch):
+            batch.write.format("noop").mode("overwrite").save()
+            loader.load(f"batch-{number}", batch)
+
+    settings = stream.sparkSession.conf
+    for name, value in _STATE_SETTINGS.items():
+        settings.set(name, settings.get(name, value))
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = loader.prepare(stream).writeStream.foreachBatch(load).option("checkpointLocation", loader.progress)
+    return writer.trigger(**trigger).start()
 
-def replay(spark: SparkSession, path: str, schema: str, arrived: str, loader: Loader, batches: int = 3) -> DataFrame:
-    """Rebuild a new loader's tables from the history stored at a path, in about so many batches; return its result.
 
-    A table of many files is itself the inbox. One of few files is cut into equal spans of the time in the
-    column ``arrived``. Each span's rows are delivered to an inbox unchanged, and the stream is started to
-    catch up with them, as a scheduled job would be.
-    """
-    folder = scratch_path(spark, "replay")
-    inbox, progress = f"{folder}/inbox", f"{folder}/progress"
-    files_per_batch = folders.file_count(spark, path) // batches
-    if files_per_batch > 1:
-        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
-        start(stream, loader, progress).awaitTermination()
-        return loader.result()
-    table = spark.read.schema(schema).parquet(path)
-    time = F.unix_seconds(F.col(arrived).cast("timestamp"))
-    first, last = table.agg(F.zeroifnull(F.min(time)), F.zeroifnull(F.max(time))).first()
-    span = F.floor((time - first) * batches / (last - first + 1))
-    for delivery in range(batches):
-        delivered = spread_for_parsing(table.where(span == delivery).select(*loader.columns))
-        delivered.write.parquet(inbox, mode="append")
-        start(arrivals(spark, inbox, delivered.schema), loader, progress).awaitTermination()
+def catch_up(stream: DataFrame, loader: Loader) -> DataFrame:
+    """Load all that has arrived since the last run, and return the loader's result."""
+    start(stream, loader).awaitTermination()
     return loader.result()

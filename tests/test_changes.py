@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from plugmart import QualityError
-from plugmart.plans.changes import history, merges, restatements, snapshots, staging
+from plugmart.plans.changes import history, incremental, jobs, merges, restatements, snapshots, staging
 from plugmart.plans.changes.counts import FleetCounts, refresh_make_summary
 from plugmart.plans.changes.feed import pending_loads
 from plugmart.sources import tables
 from plugmart.storage.parts import Ledger
-from plugmart.storage.warehouse import Warehouse
+from plugmart.storage.warehouse import ROOT_SETTING, Warehouse
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -59,6 +59,7 @@ LOADS = {
     "upsert": merges.upsert_registrations,
     "summary": refresh_make_summary,
     "addresses": merges.grow_addresses,
+    "mixed": lambda warehouse, _, feed: staging.stage_mixed(warehouse, feed, recent_loads=1),
 }
 
 
@@ -84,10 +85,10 @@ def test_a_stop_between_state_and_counts_loses_no_effect(warehouse, export, feed
     counts = FleetCounts(warehouse, "sample", ["county"])
     counts.start(export)
     with stopping_at(Ledger, "record", call=2):
-        counts.apply({"all": feed})
+        counts.apply(["all"], feed, F.lit("all"))
     counts = FleetCounts(warehouse, "sample", ["county"])
     assert_rows(counts.current(), [("North", 2)])
-    counts.apply({"all": feed})
+    counts.apply(["all"], feed, F.lit("all"))
     assert_rows(counts.current(), [("South", 1), (None, 1)])
 
 
@@ -104,15 +105,46 @@ def test_transient_staging_fails_if_rows_go_missing(warehouse, feed, monkeypatch
 
 
 def test_compaction_empties_outdated_loads_and_leaves_recent_ones_alone(spark, warehouse, feed):
-    staging.stage_persistent(warehouse, feed)
-    recent_folder = staging.persistent_staging(warehouse).folder("2024-10-01")
+    staging.stage_mixed(warehouse, feed, recent_loads=2)
+    recent_folder = staging.by_load(warehouse, staging.MIXED).folder("2024-10-01")
     recent = data_files(recent_folder)
-    for _ in range(2):
-        compacted = staging.compact_staging(warehouse, recent_loads=1)
-        assert_rows(compacted.select("change_id", "tier"), [(1, "compacted"), (2, "compacted"), (5, "recent")])
+    compacted = staging.stage_mixed(warehouse, feed, recent_loads=1)
+    assert_rows(compacted.select("change_id", "tier"), [(1, "compacted"), (2, "compacted"), (5, "recent")])
     assert data_files(recent_folder) == recent
     survivors = feed.where("change_id in (1, 2, 5)").distinct()
-    assert_rows(spark.table(staging.PERSISTENT).select(*feed.columns), rows_of(survivors))
+    assert_rows(spark.table(staging.MIXED).select(*feed.columns), rows_of(survivors))
+
+
+def test_compaction_spares_the_persistent_history_and_a_second_rewrites_nothing(warehouse, feed):
+    staging.stage_persistent(warehouse, feed)
+    staging.stage_mixed(warehouse, feed, recent_loads=1)
+    files = data_files(warehouse.root)
+    assert staging.stage_mixed(warehouse, feed, recent_loads=1).count() == 3
+    assert_rows(staging.stage_persistent(warehouse, feed), rows_of(feed.distinct()))
+    assert data_files(warehouse.root) == files
+
+
+def test_a_finished_load_may_be_repeated_but_not_grow(spark, warehouse, feed):
+    staging.stage_persistent(warehouse, feed)
+    assert staging.stage_persistent(warehouse, feed.union(feed)).count() == 5
+    straggler = changes(spark, change(6, "2024-09-01", "2024-08-30", "insert", "9"))
+    with pytest.raises(QualityError, match="2024-09-01 was finished with 2 changes and now has 3"):
+        staging.stage_persistent(warehouse, feed.union(straggler))
+
+
+def test_the_incremental_load_resumes_between_layers_and_only_adds_members(spark, warehouse, export, feed):
+    with stopping_at(incremental._Star, "keyed", call=3):
+        incremental.load_incrementally(warehouse, export, feed)
+    assert_rows(spark.table(incremental.FACT).select("dol_vehicle_id", "change_id"), [("1", 1)])
+    before = data_files(warehouse.root)
+    fleet = incremental.load_incrementally(warehouse, export, feed)
+    assert_rows(fleet.select("dol_vehicle_id", "county", "last_change_id"), [("1", "South", 1), ("3", None, 5)])
+    finished = data_files(warehouse.root)
+    assert before.items() < finished.items()
+    cars = spark.table("gold.dim_current_car").select("make", "part")
+    assert_rows(cars, [("A", "start"), ("B", "start"), (None, "2024-10-01")])
+    incremental.load_incrementally(warehouse, export, feed)
+    assert data_files(warehouse.root) == finished
 
 
 def test_late_rows_rewrite_no_stored_file_of_the_change_fact(spark, warehouse, feed):
@@ -138,22 +170,34 @@ def test_restatements_may_arrive_in_any_order_and_again(spark, warehouse, awkwar
 @pytest.mark.parametrize("day, copied", [("id div 10", False), ("id % 8", True)], ids=["in order", "mixed"])
 def test_a_feed_is_split_only_if_its_files_mix_many_loads(spark, tmp_path, day, copied):
     rows = spark.range(80, numPartitions=8).selectExpr(f"date_add(date'2024-01-01', int({day})) as load_date", "id")
+    rows, ledger = rows.withColumnRenamed("id", "change_id"), Ledger(spark, str(tmp_path / "table"))
+    ledger.record("2024-01-02")
     rows.write.parquet(str(tmp_path / "feed"))
     stored = spark.read.parquet(str(tmp_path / "feed"))
-    loads = pending_loads(stored, finished=["2024-01-02"])
+    loads = pending_loads(stored, ledger)
     assert [(load.load_date.day, load.row_count) for load in loads] == [(day, 10) for day in (1, 3, 4, 5, 6, 7, 8)]
     assert_rows(loads[1].rows, rows_of(rows.where("load_date = '2024-01-03'")))
     assert set(loads[1].rows.inputFiles()).isdisjoint(stored.inputFiles()) == copied
 
 
-def test_changes_derived_from_a_series_of_exports_lead_to_the_last(spark, warehouse, export):
+def test_changes_derived_from_a_series_of_exports_lead_to_the_last(spark, warehouse, export, tmp_path):
     second = registrations(spark, {"dol_vehicle_id": "1", "make": "A", "county": "South"}, {"dol_vehicle_id": "3"})
     third = registrations(spark, {"dol_vehicle_id": "2", "make": "B"}, {"dol_vehicle_id": "3"}, {"make": "nameless"})
-    feed = snapshots.change_feed(export, second, date(2024, 1, 1)).union(
-        snapshots.change_feed(second, third, date(2024, 1, 2))
-    )
-    assert feed.select("change_id").distinct().count() == feed.count() == 5
-    current = merges.upsert_registrations(warehouse, export, feed)
+    july, august = date(2024, 7, 1), date(2024, 8, 1)
+    with settings(spark, {ROOT_SETTING: warehouse.root}):
+        for day, prior, current in (july, export, second), (august, second, third):
+            prior.write.parquet(f"{tmp_path}/{day}/ev_registration_prior")
+            current.write.parquet(f"{tmp_path}/{day}/ev_registration")
+            jobs.export_change_feed(spark, f"{tmp_path}/{day}", day)
+        files = data_files(warehouse.root)
+        feed = jobs.export_change_feed(spark, f"{tmp_path}/{august}", august)
+        assert data_files(warehouse.root) == files and feed.select("change_id").distinct().count() == 5
+        steps = [(july, "update", "1"), (july, "delete", "2"), (july, "insert", "3")]
+        steps += [(august, "delete", "1"), (august, "insert", "2")]
+        assert_rows(feed.select("load_date", "op", "dol_vehicle_id"), steps)
+        with pytest.raises(ValueError, match="already goes up to 2024-08-01"):
+            jobs.export_change_feed(spark, f"{tmp_path}/{july}", date(2024, 7, 15))
+        current = jobs.registration_upsert(spark, f"{tmp_path}/{august}", source="exports")
     assert_rows(current.select("dol_vehicle_id", "make", "county"), [("2", "B", None), ("3", None, None)])
 
 

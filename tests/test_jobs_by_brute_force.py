@@ -9,7 +9,7 @@ import pytest
 from plugmart.cli import JOBS
 from plugmart.schemas import ADDRESS, BUSINESS_FIELDS, INTEGER_FIELDS, RECORD_FIELDS
 from tests import plain
-from tests.awkward_tables import MONTHS
+from tests.awkward_tables import MONTH_COLUMNS, MONTHS
 from tests.support import assert_rows, rows_of, table_rows
 
 
@@ -23,6 +23,36 @@ def test_sales_csv_load(spark, data_dir):
     assert_rows(JOBS["sales_csv_load"](spark, data_dir), expected)
 
 
+def test_fact_restated_sales_load(spark, data_dir):
+    def figures(cells) -> dict:
+        sums = defaultdict(int)
+        for outlet, make, model, month, text in cells:
+            if month and plain.integer(text) is not None:
+                sums[outlet, make or None, model or None, month] += plain.integer(text)
+        return dict(sums)
+
+    original = figures(
+        (line["outlet_id"], line["make"], line["model"], month, line[name])
+        for line in table_rows(data_dir, "ev_sales")
+        for name, month in zip(MONTH_COLUMNS, MONTHS)
+    )
+    last = {key: (units, None) for key, units in original.items()}
+    for file in sorted(table_rows(data_dir, "sales_files"), key=lambda file: (file["received_at"], file["file_id"])):
+        restated = figures(
+            (file["outlet_id"], make, model, plain.LABEL_MONTHS.get(label), text)
+            for make, model, _, label, text in plain.sheet_cells(file["body"])
+        )
+        last |= {key: (units, file["file_id"]) for key, units in restated.items()}
+    expected = [
+        (*key, int(f"{month:%Y%m%d}"), month.year, (month.month + 2) // 3, units, original.get((*key, month)), file)
+        for (*key, month), (units, file) in last.items()
+    ]
+    result = JOBS["fact_restated_sales_load"](spark, data_dir)
+    assert_rows(result.drop("model_key"), expected)
+    models = rows_of(result.select("model_key", "make", "model").distinct())
+    assert len({key for key, *_ in models if key}) == len({model[1:] for model in models}) == len(models)
+
+
 def test_silver_sales_load(spark, data_dir):
     months = {label: (month, int(f"{month:%Y%m%d}")) for label, month in plain.LABEL_MONTHS.items()}
     expected = [

@@ -8,10 +8,10 @@ import pytest
 from plugmart.parallel import cores, together
 from plugmart.storage import folders, scratch
 from plugmart.storage.csv_files import export_csv
-from plugmart.storage.keyed import BUCKETS_SETTING, KeyedTable
+from plugmart.storage.keyed import KeyedTable
 from plugmart.storage.parts import Ledger, PartedTable
 from plugmart.storage.warehouse import ROOT_SETTING, Warehouse
-from tests.support import assert_rows, data_files, executed_plan, frame, rows_of, settings, stopping_at
+from tests.support import assert_rows, data_files, executed_plan, frame, rows_of, rows_scanned, settings, stopping_at
 
 
 def test_overwrite_replaces_rows_and_schema_at_the_table_path(spark, warehouse):
@@ -90,6 +90,7 @@ def test_an_interrupted_rewrite_is_finished_on_opening(spark, warehouse):
         table.rewrite(["a", "b"], lambda rows: rows.where("id = 2"))
     assert_rows(PartedTable(warehouse, "bronze.sample").read(), [(2, "a"), (4, "c")])
     assert data_files(table.folder("c")) == untouched
+    assert spark.read.parquet(f"{table.path}.revision/rows").isEmpty()
 
 
 def _versions(spark, *rows):
@@ -127,12 +128,41 @@ def test_a_late_row_loses_to_a_compacted_one(spark, warehouse):
 
 
 def test_merges_take_effect_in_order_up_to_a_failure(spark, warehouse):
-    failing = _versions(spark, ("a", 2, "two")).selectExpr("key", "version", "string(raise_error('no space')) as value")
-    loads = {"one": _versions(spark, ("a", 1, "one")), "two": failing, "three": _versions(spark, ("a", 3, "three"))}
+    loads = _versions(spark, ("a", 1, "one"), ("a", 2, "two"), ("a", 3, "three")).selectExpr("*", "value as part")
+    _keyed(warehouse).start(_versions(spark))
+    with stopping_at(Ledger, "record", call=2):
+        _keyed(warehouse).merge_each(["one", "two", "three"], loads)
+    failing = loads.selectExpr("key", "version", "if(version = 2, raise_error('no space'), value) as value", "part")
     with pytest.raises(Exception, match="no space"):
-        _keyed(warehouse).merge_each(loads)
-    assert_rows(_keyed(warehouse).read(), [("a", 1, "one")])
+        _keyed(warehouse).merge_each(["one", "two", "three"], failing)
     assert_rows(spark.table("silver.sample"), [("a", 1, "one")])
+    assert_rows(_keyed(warehouse).read(), [("a", 1, "one")])
+
+
+def _numbered_versions(spark, count: int, version: int):
+    return spark.range(count).selectExpr("string(id) as key", f"{version} as version", "md5(string(id)) as value")
+
+
+def test_buckets_grow_with_a_table_that_starts_empty(spark, warehouse):
+    table = _keyed(warehouse, bucket_bytes=1_000_000 // cores(spark))
+    table.start(_versions(spark))
+    table.merge("one", _numbered_versions(spark, 80_000, 1))
+    assert table.buckets == cores(spark)
+    table.merge("two", _versions(spark, ("7", 2, "new")))
+    reopened = _keyed(warehouse)
+    assert reopened.buckets > 2 * cores(spark) and reopened.read().count() == 80_000
+    effects = reopened.effects(["one", "two"]).where("after.key = '7'")
+    assert_rows(effects.select("part", "before.version", "after.version"), [("one", None, 1), ("two", 1, 2)])
+
+
+def test_a_few_keys_cost_no_more_in_a_table_of_ten_times_the_size(spark):
+    for size in 50_000, 500_000:
+        table = _keyed(Warehouse.new(spark))
+        table.start(_numbered_versions(spark, size, 1))
+        batch = _versions(spark, *[(str(key), 2, "new") for key in range(7, 50_000, 5_000)])
+        table.merge("batch", batch)
+        for touched in table.rows_for(batch), table.effects(["batch"]):
+            assert rows_scanned(touched) < 12_000 and touched.count() == 10
 
 
 def test_merges_survive_stops_compaction_and_another_cluster_size(spark, warehouse):
@@ -143,7 +173,8 @@ def test_merges_survive_stops_compaction_and_another_cluster_size(spark, warehou
             (key, version, f"{key}{version}")
             for key, version in zip(rng.choices("abcdefgh", k=6), rng.sample(range(50), 6))
         ]
-        with settings(spark, {BUCKETS_SETTING: str(step + 2)}):
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr("plugmart.storage.keyed.cores", lambda _: step + 2)
             _keyed(warehouse).start(_versions(spark))
             with stopping_at(Ledger, "record"):
                 _keyed(warehouse, max_parts=3).merge(str(step), _versions(spark, *rows))

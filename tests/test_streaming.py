@@ -9,8 +9,9 @@ from pyspark.errors import StreamingQueryException
 
 from plugmart import schemas
 from plugmart.sources import tables
+from plugmart.storage.warehouse import ROOT_SETTING
 from plugmart.streaming import jobs, loaders, running
-from tests.support import Stop, assert_matches_sql
+from tests.support import Stop, assert_matches_sql, assert_rows, change, changes, data_files, settings
 
 SQL = Path(loaders.__file__).parent
 
@@ -29,7 +30,7 @@ class StopsAfterSecondBatch:
 
     def __init__(self, loader):
         self.loader = loader
-        self.columns = loader.columns
+        self.prepare, self.progress = loader.prepare, loader.progress
 
     def load(self, label, batch):
         self.loader.load(label, batch)
@@ -48,23 +49,37 @@ def test_shuffled_arrivals_and_a_restart(spark, warehouse, awkward_dir, tmp_path
     stream = running.arrivals(
         spark, str(tmp_path / "inbox"), schemas.EXPORTS if exports else schemas.CHANGES, batch_bytes=1
     )
-    export, progress = tables.registrations(spark, awkward_dir), str(tmp_path / "progress")
+    export = tables.registrations(spark, awkward_dir)
 
     with pytest.raises(StreamingQueryException, match="Stop"):
-        running.start(stream, StopsAfterSecondBatch(LOADERS[job](warehouse, export)), progress).awaitTermination()
+        running.start(stream, StopsAfterSecondBatch(LOADERS[job](warehouse, export))).awaitTermination()
     loader = LOADERS[job](warehouse, export)
-    resumed = running.start(stream, loader, progress)
+    resumed = running.start(stream, loader)
     resumed.awaitTermination()
 
     assert [batch.batchId for batch in resumed.recentProgress] == [1, 2]
     assert_matches_sql(loader.result(), (SQL / f"{job}.sql").read_text(), awkward_dir)
 
 
-def test_a_history_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
-    table = pq.read_table(f"{awkward_dir}/registration_changes.parquet")
-    (tmp_path / tables.CHANGES).mkdir()
-    for file in range(8):
-        pq.write_table(table.take(list(range(file, len(table), 8))), tmp_path / tables.CHANGES / f"{file}.parquet")
-    result = jobs.stream_silver_changes(spark, str(tmp_path))
-    assert_matches_sql(result, (SQL / "stream_silver_changes.sql").read_text(), awkward_dir)
-    assert spark.table("silver.registration_changes").select("part").distinct().count() == 4
+@pytest.mark.parametrize("job", ["stream_silver_changes", "stream_daily_changes", "stream_registration_upsert"])
+def test_a_job_that_is_called_again_reads_only_the_new_files(spark, warehouse, awkward_dir, tmp_path, job):
+    table, inbox = pq.read_table(f"{awkward_dir}/registration_changes.parquet"), tmp_path / tables.CHANGES
+    inbox.mkdir()
+    with settings(spark, {ROOT_SETTING: warehouse.root}):
+        pq.write_table(table.take(list(range(0, len(table), 2))), inbox / "first.parquet")
+        getattr(jobs, job)(spark, str(tmp_path))
+        (inbox / "first.parquet").write_text("deliberately spoiled, so that reading it again would fail")
+        pq.write_table(table.take(list(range(1, len(table), 2))), inbox / "second.parquet")
+        result = getattr(jobs, job)(spark, str(tmp_path))
+    assert_matches_sql(result, (SQL / f"{job}.sql").read_text(), awkward_dir)
+
+
+def test_a_batch_drops_repeats_without_opening_earlier_batches(spark, warehouse, tmp_path):
+    inbox, loader = str(tmp_path / "inbox"), loaders.SilverChanges(warehouse)
+    first, second = (change(number, "2024-08-01", "2024-07-20", "insert", "1") for number in (1, 2))
+    for delivery in [first], [first, second]:
+        for stored in data_files(warehouse.root):
+            stored.write_text("deliberately spoiled, so that opening it would fail")
+        changes(spark, *delivery).write.parquet(inbox, mode="append")
+        running.start(running.arrivals(spark, inbox, schemas.CHANGES), loader).awaitTermination()
+    assert_rows(loader.changes.read_last().select("change_id"), [(2,)])
