@@ -196,12 +196,17 @@ def _schemas() -> dict[str, list]:
     }
 
 
-def write(folder: Path, seed: int = 1, empty: bool = False) -> str:
-    """Write all seven input tables into the folder, and return its path."""
+def write_tables(folder: Path, **tables: list[dict]) -> str:
+    """Write all seven input tables into the folder, with the given rows or none, and return its path."""
+    for name, fields in _schemas().items():
+        pq.write_table(pa.Table.from_pylist(tables.get(name, []), pa.schema(fields)), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def write(folder: Path, seed: int = 1) -> str:
+    """Write all seven input tables into the folder, full of awkward rows, and return its path."""
     rng = random.Random(seed)
     contents = [
         *_registrations(rng), _changes(rng), _exports(rng), _dataset_columns(rng), _sales(rng), _sales_files(rng)
     ]
-    for (name, fields), rows in zip(_schemas().items(), contents):
-        pq.write_table(pa.Table.from_pylist([] if empty else rows, pa.schema(fields)), folder / f"{name}.parquet")
-    return str(folder)
+    return write_tables(folder, **dict(zip(_schemas(), contents)))

@@ -38,6 +38,8 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The sample tables at a hundredth of their full size."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01.")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -50,7 +52,7 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     """All tables, without a row."""
-    return awkward_tables.write(tmp_path_factory.mktemp("empty"), empty=True)
+    return awkward_tables.write_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])

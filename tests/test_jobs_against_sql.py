@@ -8,7 +8,8 @@ import plugmart
 from plugmart.cli import JOBS
 from tests.support import assert_matches_sql
 
-SQL_FILES = sorted(Path(plugmart.__file__).parent.rglob("*.sql"))
+PACKAGE = Path(plugmart.__file__).parent
+SQL_FILES = sorted(file for folder in ("plans", "streaming") for file in (PACKAGE / folder).rglob("*.sql"))
 
 
 @pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda file: file.stem)
