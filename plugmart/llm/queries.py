@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plugmart.llm import bpe, corpus, decontamination, jaccard, language, lines, scoring, search, secrets, token_counts
+from plugmart.llm import (
+    bpe,
+    chat,
+    corpus,
+    decontamination,
+    jaccard,
+    language,
+    lines,
+    scoring,
+    search,
+    secrets,
+    token_counts,
+)
 
 _LANGUAGE_TEST_FOLD = 0
 _SCORING_TEST_FOLD = 1
@@ -31,6 +43,11 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.dedup_lines(corpus.documents(spark, data_dir).select("doc_id", "text"))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Format every conversation as one training text, with the spans of the assistant's turns."""
+    return chat.format_conversations(corpus.conversations(spark, data_dir))
+
+
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group all documents whose five-word shingles have a Jaccard similarity of 0.8 or more."""
     return jaccard.near_duplicate_groups(corpus.documents(spark, data_dir))
