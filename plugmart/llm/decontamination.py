@@ -22,7 +22,7 @@ from plugmart.llm.columns import text_of, unwrapped, whole_row
 from plugmart.llm.steps import stored
 
 # The benchmark is searched for in blocks of about this many characters, which bounds the index that tasks hold.
-BLOCK_CHARS = 2_000_000
+BLOCK_CHARS = 1_000_000
 
 _LONGEST_GRAM = 10
 _MULTIPLIER = np.uint32(0x9E3779B1)
