@@ -7,13 +7,13 @@ from plugmart.llm import (
     bpe,
     chat,
     corpus,
+    credentials,
     decontamination,
     jaccard,
     language,
     lines,
     scoring,
     search,
-    secrets,
     token_counts,
 )
 
@@ -68,17 +68,17 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the secrets in every document. Each document stands for a repository, and its source for the owner."""
-    scanned = secrets.scan_secrets(corpus.documents(spark, data_dir), repository="doc_id", owner="source")
-    base = F.filter("secrets", lambda secret: secret["kind"].isin(secrets.BASE_KINDS))
+    scanned = credentials.scan_secrets(corpus.documents(spark, data_dir), repository="doc_id", owner="source")
+    base = F.filter("secrets", lambda secret: secret["kind"].isin(credentials.BASE_KINDS))
 
     def count(field: str, value: str):
         return F.size(F.filter("secrets", lambda secret: secret[field] == value)).cast("long").alias(f"n_{value}")
 
     return scanned.select(
         "doc_id",
-        *[count("kind", kind) for kind in secrets.BASE_KINDS],
-        F.sha2(secrets.span_list(base), 256).alias("base_sha256"),
-        secrets.span_list(F.col("secrets")).alias("spans"),
+        *[count("kind", kind) for kind in credentials.BASE_KINDS],
+        F.sha2(credentials.span_list(base), 256).alias("base_sha256"),
+        credentials.span_list(F.col("secrets")).alias("spans"),
         count("verdict", "live"),
         count("verdict", "example"),
     )

@@ -85,7 +85,7 @@ def test_tables_without_rows_or_without_any_text(spark):
 
 def test_broken_utf8_is_repaired_and_a_filter_does_not_count_again(spark):
     docs = frame(spark, "text binary", [(b"a\xff",)]).select(F.col("text").cast("string"))
-    assert bpe.round_trip(docs, byte_tokenizer()).first().decoded == "a�"
+    assert bpe.round_trip(docs, byte_tokenizer()).first().decoded == "a\ufffd"
     plan = executed_plan(count_tokens(docs, piece_tokenizer()).where("n_tokens > 0"))
     assert plan.count("ArrowEvalPython") == 1 and "Exchange" not in plan
 

@@ -16,10 +16,10 @@ ODD_TEXTS = [
     "  \t\r\n\v\f ",
     "a",
     "it's we'LL ''s 'tis  'd x've'm'",
-    "two  blanks,   three\n\n and  wide　 ones \u0085x\x1cy ",
+    "two  blanks,   three\n\n and\u00a0\u2003wide\u3000 ones \u0085x\x1cy ",
     "<|endoftext|> <s>x</s> a<|endoftext|><|endoftext|>  <|endoftext",
     "▁looks like▁▁a blank▁",
-    "﻿nul\0byte � 😀👩‍👩‍👧 é é İ ß 日本語のテキスト ٣٤ ½ 12345",
+    "\ufeffnul\0byte \ufffd 😀👩\u200d👩\u200d👧 é e\u0301 İ ß 日本語のテキスト ٣٤ ½ 12345",
     "aaaaaaaaaaaaa ......... ----------  00000000" + " " * 37,
 ]
 
