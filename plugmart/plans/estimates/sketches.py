@@ -84,13 +84,18 @@ def heavy_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataF
 def _frequent_items(rows: DataFrame, columns: Sequence[str], most: int) -> Row:
     """The number of rows, and for each column its most frequent values with their estimated counts.
 
-    The tasks' sketches are merged in two steps, so that no task has to take in all of them.
+    The tasks' sketches are merged in three steps, so that no task has to take in more than a few hundred.
     """
     tracked = most * _TRACKED_PER_ITEM
-    merged = [f"approx_top_k_estimate(approx_top_k_combine(`{name}`, {tracked}), {most})" for name in columns]
-    sketches = rows.groupBy(F.spark_partition_id() % shuffle_tasks(rows.sparkSession)).agg(
+    combined = {name: f"approx_top_k_combine(`{name}`, {tracked})" for name in columns}
+    merged = [f"approx_top_k_estimate({sketch}, {most})" for sketch in combined.values()]
+    lanes = shuffle_tasks(rows.sparkSession)
+    sketches = rows.groupBy((F.spark_partition_id() % lanes).alias("_lane")).agg(
         F.count("*").alias("_rows"),
         *[F.expr(f"approx_top_k_accumulate(`{name}`, {tracked})").alias(name) for name in columns],
     )
+    sketches = sketches.groupBy(F.col("_lane") % math.isqrt(lanes)).agg(
+        F.sum("_rows").alias("_rows"), *[F.expr(sketch).alias(name) for name, sketch in combined.items()]
+    )
     found = sketches.groupBy(F.lit(True)).agg(F.struct(F.sum("_rows"), *map(F.expr, merged)).alias("all")).first()
     return found["all"] if found else Row(0, *[[] for _ in columns])
