@@ -18,7 +18,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from plugmart.llm.batches import bounds_of, sums_within
 
 _LOGIT_LIMIT = np.float32(30)
-_SCORED_WINDOWS = 512
+_SCORED_WINDOWS = 1024
 _TRAINED_WINDOWS = 32
 
 
@@ -98,9 +98,9 @@ class _Pass(NamedTuple):
     seen: np.ndarray
     own: np.ndarray
     queries: np.ndarray
+    values: np.ndarray
     attention: np.ndarray
     totals: np.ndarray
-    context: np.ndarray
     attended: np.ndarray
     inner: np.ndarray
     output: np.ndarray
@@ -145,26 +145,31 @@ class Network:
         tokens = sliding_window_view(stream, self.shape.window + 1)[np.repeat(starts[:-1], counts) + done]
         return Windows(tokens, np.arange(stride) < (np.repeat(scored, counts) - done)[:, None], window_bounds)
 
-    def _forward(self, weights: Weights, tokens: np.ndarray) -> _Pass:
-        """With a single head, the query and key projections are one matrix, and so are the value and output ones."""
-        width = self.shape.width
-        seen = weights.embedding.take(tokens[:, :-1], axis=0)
+    def _forward(self, weights: Weights, tokens: np.ndarray, projected: tuple | None = None) -> _Pass:
+        """With a single head, the query and key projections are one matrix, and so are the value and output ones.
+
+        While the weights stand still, the queries and values of all tokens can be ``projected`` once and looked up.
+        """
+        width, inputs = self.shape.width, tokens[:, :-1].astype(np.intp)
+        seen = weights.embedding.take(inputs, axis=0)
         own = seen[:, self.shape.overlap :].reshape(-1, width)
-        queries = (own @ weights.query_key).reshape(len(tokens), -1, width)
+        if projected:
+            queries, values = projected[0].take(inputs[:, self.shape.overlap :], axis=0), projected[1].take(inputs, 0)
+        else:
+            queries, values = seen[:, self.shape.overlap :] @ weights.query_key, seen @ weights.value
         attention = queries @ seen.transpose(0, 2, 1)
         np.exp(attention.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=attention), out=attention)
         # The mask: a position gives no weight at all to those after it.
         attention *= np.exp(weights.distance_bias)[self.distances] * (self.distances >= 0)
         totals = (attention.reshape(len(own), -1) @ np.ones(self.shape.window, own.dtype))[:, None]
-        context = (attention @ seen).reshape(-1, width)
-        context /= totals
-        attended = context @ weights.value
+        attended = (attention @ values).reshape(-1, width)
+        attended /= totals
         attended += own
         inner = attended @ weights.expand
         inner.clip(0, np.inf, out=inner)
         output = inner @ weights.contract
         output += attended
-        return _Pass(seen, own, queries, attention, totals, context, attended, inner, output)
+        return _Pass(seen, own, queries, values, attention, totals, attended, inner, output)
 
     def _targets(self, tokens: np.ndarray, is_scored: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The scored positions of a batch and their tokens, in the order for climbing the tree."""
@@ -173,22 +178,26 @@ class Network:
         order = self.tree.deepest_first(targets)
         return positions[order], targets[order]
 
-    def _odds_against(self, outputs: np.ndarray, choices: np.ndarray, branches: np.ndarray) -> np.ndarray:
-        logits = np.einsum("ij,ij->i", outputs[: len(choices)], choices) * self.tree.side.take(branches)
-        return np.exp(np.minimum(-self.tree.log_odds.take(branches) - logits, _LOGIT_LIMIT))
+    def _odds_against(self, outputs: np.ndarray, against: np.ndarray, branches: np.ndarray) -> np.ndarray:
+        """The odds against each branch, given its fork's vector turned to point away from it."""
+        logits = np.einsum("ij,ij->i", outputs[: len(branches)], against)
+        logits -= self.tree.log_odds.take(branches)
+        return np.exp(np.minimum(logits, _LOGIT_LIMIT, out=logits), out=logits)
 
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log10 probability of each text's tokens and its end."""
         windows, weights = self.windows(ids, bounds), self.weights
+        against = weights.choice[self.tree.fork] * -self.tree.side[:, None]
+        projected = weights.embedding @ weights.query_key, weights.embedding @ weights.value
         by_window = np.zeros(len(windows.tokens))
         for start in range(0, len(by_window), _SCORED_WINDOWS):
             batch = slice(start, start + _SCORED_WINDOWS)
             tokens = windows.tokens[batch]
             positions, targets = self._targets(tokens, windows.is_scored[batch])
-            outputs = self._forward(weights, tokens).output.take(positions, axis=0)
+            outputs = self._forward(weights, tokens, projected).output.take(positions, axis=0)
             inverse = np.ones(len(targets))
-            for branches, forks in self.tree.climb(targets):
-                inverse[: len(forks)] *= 1 + self._odds_against(outputs, weights.choice.take(forks, axis=0), branches)
+            for branches, _ in self.tree.climb(targets):
+                inverse[: len(branches)] *= 1 + self._odds_against(outputs, against.take(branches, axis=0), branches)
             by_window[batch] = np.bincount(positions // self.shape.stride, -np.log10(inverse), len(tokens))
         return sums_within(by_window, windows.bounds)
 
@@ -200,9 +209,9 @@ class Network:
         outputs = steps.output[positions]
         by_target, used_forks, by_fork = np.zeros_like(outputs), [], []
         for branches, forks in self.tree.climb(targets):
-            choices = weights.choice[forks]
-            odds = self._odds_against(outputs, choices, branches)
-            slope = (-self.tree.side[branches] * odds / (1 + odds))[:, None]
+            choices, away = weights.choice[forks], -self.tree.side[branches, None]
+            odds = self._odds_against(outputs, choices * away, branches)[:, None]
+            slope = away * odds / (1 + odds)
             by_target[: len(forks)] += slope * choices
             used_forks.append(forks)
             by_fork.append(slope * outputs[: len(forks)])
@@ -211,12 +220,13 @@ class Network:
         by_output[positions] = by_target
         by_inner = (by_output @ weights.contract.T) * (steps.inner > 0)
         by_attended = by_output + by_inner @ weights.expand.T
-        by_context = (by_attended @ weights.value.T).reshape(steps.queries.shape)
+        by_context = by_attended.reshape(steps.queries.shape)
         shares = steps.attention / steps.totals.reshape(len(tokens), -1, 1)
-        by_share = by_context @ steps.seen.transpose(0, 2, 1)
+        by_share = by_context @ steps.values.transpose(0, 2, 1)
         by_logit = shares * (by_share - (by_share * shares).sum(axis=2, keepdims=True))
         by_query = (by_logit @ steps.seen).reshape(-1, width)
-        by_seen = shares.transpose(0, 2, 1) @ by_context + by_logit.transpose(0, 2, 1) @ steps.queries
+        by_value = shares.transpose(0, 2, 1) @ by_context
+        by_seen = by_value @ weights.value.T + by_logit.transpose(0, 2, 1) @ steps.queries
         by_seen[:, self.shape.overlap :] += (by_attended + by_query @ weights.query_key.T).reshape(by_context.shape)
 
         # The rows of the forks follow those of the tokens, so both tables are summed up as one.
@@ -227,7 +237,7 @@ class Network:
             np.bincount((which[:, None] * width + np.arange(width)).ravel(), by_use.ravel()),
             steps.own.T @ by_query,
             np.bincount(np.maximum(self.distances, 0).ravel(), by_logit.sum(axis=0).ravel()),
-            steps.context.T @ by_attended,
+            steps.seen.reshape(-1, width).T @ by_value.reshape(-1, width),
             steps.attended.T @ by_inner,
             steps.inner.T @ by_output,
         ]

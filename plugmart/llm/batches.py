@@ -18,19 +18,35 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from plugmart.llm.columns import text_of
+from plugmart.llm.columns import exactly, text_of
 
 SLICE_BYTES = 1 << 20
 
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 8 << 20
+
 # Even an empty text takes room in a slice.
 _BYTES_PER_ROW = 16
 
 
-def slices(texts: pa.Array, most_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of whole texts that take at most the given size, apart from the first text of each."""
+def limit_batches(rows: DataFrame) -> DataFrame:
+    """The rows, in a session that hands texts to Python in small batches, unless it has chosen a size itself.
+
+    A batch is held several times over outside the executor's heap, and Spark's own limit is eight times as high.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_BATCH_SETTING, settings.get(_BATCH_SETTING, str(_BATCH_BYTES)))
+    return rows
+
+
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of whole texts that are equally large, and about the given size unless a single text is larger."""
     ends = np.cumsum(pc.binary_length(texts).to_numpy() + _BYTES_PER_ROW)
-    for start, end in pairwise([*run_starts(ends // most_bytes).tolist(), len(texts)]):
+    total = ends.max(initial=0) + 1
+    for start, end in pairwise([*run_starts(ends * round(total / slice_bytes) // total).tolist(), len(texts)]):
         yield slice(start, end)
+    # Arrow would otherwise keep what these slices took, even while its process waits for the next task.
+    pa.default_memory_pool().release_unused()
 
 
 def with_results(
@@ -51,8 +67,9 @@ def with_results(
                 yield pa.StructArray.from_arrays(arrays, fields=fields)
 
     computed = F.arrow_udf(apply, results)(text_of())
+    kept = [exactly(name) for name in docs.drop(*results.names).columns]
     # As the output of a generator, a result is not computed again for a filter that uses it.
-    return docs.select(*[docs[f"`{name}`"] for name in docs.drop(*results.names).columns], F.inline(F.array(computed)))
+    return limit_batches(docs).select(*kept, F.inline(F.array(computed)))
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:

@@ -13,10 +13,14 @@ def text_of(name: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(name).cast("string"), F.lit("")))
 
 
+def exactly(name: str) -> Column:
+    """The column of this very name, even if that holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def whole_row(rows: DataFrame, *without: str) -> Column:
     """The caller's columns in one struct named ``row``, where their names cannot clash with working columns."""
-    kept = [F.col("`" + name.replace("`", "``") + "`") for name in rows.columns if name not in without]
-    return F.struct(*kept).alias("row")
+    return F.struct(*[exactly(name) for name in rows.columns if name not in without]).alias("row")
 
 
 def unwrapped(rows: DataFrame, **results: Column) -> DataFrame:

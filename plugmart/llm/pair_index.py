@@ -44,12 +44,12 @@ class _PairIndex:
         end = len(symbols)
         self.rules = rules
         self.symbols = np.append(symbols, rules.no_symbol).astype(np.int32)
-        self.next = np.arange(1, end + 2, dtype=np.int32)
-        self.previous = np.arange(-1, end, dtype=np.int32)
+        self.next = np.arange(1, end + 2)
+        self.previous = np.arange(-1, end)
         self.next[bounds[1:] - 1] = self.next[end] = self.previous[bounds[:-1]] = end
         self.positions: dict[int, list[np.ndarray]] = {}
         self.active_ranks: list[int] = []
-        self._enter(np.flatnonzero(self.next != end).astype(np.int32))
+        self._enter(np.flatnonzero(self.next != end))
 
     def _enter(self, positions: np.ndarray) -> None:
         pairs = self.rules.pair(self.symbols[positions], self.symbols[self.next[positions]])

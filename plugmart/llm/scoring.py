@@ -18,16 +18,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plugmart.llm.attention import Network, Shape
-from plugmart.llm.batches import hash_words, places_in, slices, split_words, sums_within, with_results
-from plugmart.llm.bpe import BLOCK_BYTES
+from plugmart.llm.batches import hash_words, limit_batches, places_in, slices, split_words, sums_within, with_results
 from plugmart.llm.byte_level import ByteLevelVocabulary
 from plugmart.llm.columns import text_of, unwrapped, whole_row
-from plugmart.llm.steps import stored
-from plugmart.operators.joins import lookup
+from plugmart.llm.steps import most_common, stored
 from plugmart.parallel import shuffle_tasks
 
-# The counts of this many of the most common words are broadcast, so those words never meet in a task. All others
-# are looked up by a join.
+# The counts of up to this many of the most common words are broadcast, so those words never meet in a task.
+# All others are looked up by a join.
 COMMON_WORDS = 1 << 19
 
 # Common words of up to this size are also split into subwords in advance.
@@ -39,6 +37,9 @@ _PRIOR = 0.5
 # No word is empty, so the empty word can stand for the end of a text.
 _END = ""
 
+_SLICE_BYTES = 4 << 20
+_PENDING_COUNTS = 800_000
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -64,17 +65,25 @@ class ScoringModel:
 
 
 def _count_words(training: DataFrame) -> DataFrame:
+    def summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
+        by_word = pa.concat_tables(counts).group_by("word", use_threads=False)
+        return by_word.aggregate([("count", "sum")]).to_batches()
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = []
         for batch in batches:
-            counts = [pa.table({"word": [_END], "count": [len(batch)]})]
-            for part in slices(batch["text"], BLOCK_BYTES):
+            pending.append(pa.table({"word": [_END], "count": [len(batch)]}))
+            for part in slices(batch["text"], _SLICE_BYTES):
                 words = split_words(batch["text"][part].cast(pa.string()))
-                counts.append(pa.table({"word": words.distinct, "count": np.bincount(words.places)}))
-            summed = pa.concat_tables(counts).group_by("word", use_threads=False).aggregate([("count", "sum")])
-            yield from summed.to_batches()
+                pending.append(pa.table({"word": words.distinct, "count": np.bincount(words.places)}))
+            if sum(map(len, pending)) > _PENDING_COUNTS:
+                yield from summed(pending)
+                pending = []
+        if pending:
+            yield from summed(pending)
 
-    by_batch = training.select(text_of().alias("text")).mapInArrow(count, "word string, count_sum long")
-    return by_batch.groupBy("word").agg(F.sum("count_sum").alias("count"))
+    by_task = limit_batches(training).select(text_of().alias("text")).mapInArrow(count, "word string, count_sum long")
+    return by_task.groupBy("word").agg(F.sum("count_sum").alias("count"))
 
 
 def _subwords(vocabulary: ByteLevelVocabulary, words: pa.Array) -> pa.ListArray:
@@ -101,7 +110,7 @@ def _count_subwords(word_counts: DataFrame, vocabulary: ByteLevelVocabulary) ->
         totals, pending = np.zeros(end + 1, np.int64), []
         for batch in batches:
             pending.append(batch)
-            if sum(waiting.nbytes for waiting in pending) > BLOCK_BYTES // 2:
+            if sum(waiting.nbytes for waiting in pending) > _SLICE_BYTES // 2:
                 totals, pending = totals + count_in(pending), []
         totals += count_in(pending) if pending else 0
         yield pa.record_batch({"id": np.flatnonzero(totals), "count": totals[totals > 0]})
@@ -162,13 +171,13 @@ class _CommonWords:
     def __init__(self, model: ScoringModel, how_many: int):
         spelling = F.when(F.octet_length("word") <= _COMMON_WORD_BYTES, F.col("word")).alias("word")
         words = model.word_counts.select(F.xxhash64("word").alias("hash"), "count", spelling)
-        table = words.orderBy(F.desc("count"), "hash").limit(how_many).toArrow().sort_by("hash")
+        table = most_common(words, "count", how_many).sort_by("hash")
         self.hashes = table["hash"].to_numpy()
         # A word's gain is how much likelier it is than one that was never seen.
         self.gains = np.append(np.log10(1 + table["count"].to_numpy() / _PRIOR), 0)
         self._is_split = np.append(table["word"].is_valid().to_numpy(), False)
         self._vocabulary, spellings = model.vocabulary, table["word"].fill_null("").combine_chunks()
-        split = [_subwords(model.vocabulary, spellings[part]) for part in slices(spellings, BLOCK_BYTES // 2)]
+        split = [_subwords(model.vocabulary, spellings[part]) for part in slices(spellings, _SLICE_BYTES // 2)]
         self._ids = pa.chunked_array(split, pa.list_(pa.int32())).combine_chunks()
 
     def subwords(self, words: pa.Array, places: np.ndarray) -> pa.ListArray:
@@ -196,6 +205,8 @@ def score_texts(docs: DataFrame, model: ScoringModel, common_words: int = COMMON
 
     def compute(texts: pa.Array) -> list:
         words = split_words(texts)
+        # Arrow would hold on to what splitting took, while NumPy needs the room from here on.
+        pa.default_memory_pool().release_unused()
         hashes = hash_words(words.distinct)
         places = places_in(common.hashes, hashes)
         rare = np.flatnonzero((places < 0)[words.places])
@@ -207,10 +218,12 @@ def score_texts(docs: DataFrame, model: ScoringModel, common_words: int = COMMON
         ]
 
     schema = "n_words long, common_gain double, rare array<long>, score double"
-    scored = with_results(docs.select(whole_row(docs, "text"), "text"), schema, compute, BLOCK_BYTES).drop("text")
+    scored = with_results(docs.select(whole_row(docs, "text"), "text"), schema, compute, _SLICE_BYTES).drop("text")
     scored = stored(scored.withColumn("row_number", F.monotonically_increasing_id()), "scores")
+    # A word can only be heavy here if it was rare in training, and Spark splits such a side of this join itself.
     rare = (
-        lookup(scored.select("row_number", F.explode("rare").alias("hash")), counts, ["hash"], "inner", 0)
+        scored.select("row_number", F.explode("rare").alias("hash"))
+        .join(counts, "hash")
         .groupBy("row_number")
         .agg(F.count("*").alias("rare_known"), F.sum(F.log10(1 + count / _PRIOR)).alias("rare_gain"))
     )

@@ -1,6 +1,10 @@
-"""Cutting a long job into steps that survive the loss of executors and give their disk back."""
+"""Steps that long jobs share: storing a result so that it survives lost executors, and fetching a bounded part."""
 
+from itertools import accumulate
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from plugmart.storage.scratch import materialize
 
@@ -19,3 +23,15 @@ def stored(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
     finally:
         settings.set(_FREE_SHUFFLES, before)
+
+
+def most_common(rows: DataFrame, count: str, most_rows: int) -> pa.Table:
+    """The rows of greatest positive count, at most so many. Rows of nearly equal count come together or not at all.
+
+    The cut is read off a histogram. Sorting with a limit would send that many rows of every task to a single one.
+    """
+    level = F.floor(16 * F.log2(count))
+    histogram = sorted(rows.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(size for _, size in histogram)
+    cut = next((step for (step, _), total in zip(histogram, totals) if total > most_rows), -1)
+    return rows.where(level > cut).toArrow()
