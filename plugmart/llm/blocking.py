@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from plugmart.llm.batches import bounds_of, places_in, run_starts, slices, with_results
 from plugmart.llm.columns import text_of
 from plugmart.llm.shingles import shingle_sets
+from plugmart.llm.steps import most_common
 
 # The shingles are counted in ranges of their hashes, with about this many postings in each.
 RANGE_POSTINGS = 1_500_000
@@ -76,15 +77,12 @@ def _level(holders: np.ndarray) -> np.ndarray:
 
 
 def _frequent(measured: DataFrame) -> _Frequent:
-    table = (
+    shingles = (
         measured.select("doc_id", F.inline("frequent"))
         .groupBy("shingle")
         .agg(F.sum("holders").alias("holders"), F.coalesce(F.min("doc_id"), F.lit(0)).alias("anchor"))
-        .orderBy(F.desc("holders"), "shingle")
-        .limit(_MOST_FREQUENT)
-        .toArrow()
-        .sort_by("shingle")
     )
+    table = most_common(shingles, "holders", _MOST_FREQUENT).sort_by("shingle")
     return _Frequent(table["shingle"].to_numpy(), _level(table["holders"].to_numpy()), table["anchor"].to_numpy())
 
 

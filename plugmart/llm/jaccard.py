@@ -30,9 +30,12 @@ THRESHOLD = 0.8
 SLICE_BYTES = 4 << 20
 _LEAST_BYTES = 2 << 10
 
+# In the first sweep only the pivot is copied, so slices cost next to nothing and can hold far fewer documents.
+_HOME_SLICE_DOCUMENTS = 64
 
-def _slices_for(weight: Column, slice_bytes: int) -> Column:
-    return F.ceil(weight / slice_bytes).cast("int")
+
+def _slices_for(amount: Column, per_slice: int) -> Column:
+    return F.ceil(amount / per_slice).cast("int")
 
 
 def _slice_among(slices: Column) -> Column:
@@ -58,7 +61,9 @@ def _with_block_facts(members: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _home_tiles(members: DataFrame, slice_bytes: int) -> DataFrame:
     """Each document in one slice of its home block, and the block's pivot in all of them."""
-    slices, is_pivot = _slices_for(F.col("home_weight"), slice_bytes), F.col("doc_id") == F.col("pivot")
+    by_size = _slices_for(F.col("home_weight"), slice_bytes)
+    slices = F.greatest(by_size, _slices_for(F.col("at_home"), _HOME_SLICE_DOCUMENTS))
+    is_pivot = F.col("doc_id") == F.col("pivot")
     chosen = F.when(is_pivot, F.sequence(F.lit(0), slices - 1)).otherwise(F.array(_slice_among(slices)))
     return (
         members.where(F.col("is_home") & (F.col("at_home") > 1))
