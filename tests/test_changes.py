@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from plugmart import QualityError
-from plugmart.plans.changes import history, incremental, jobs, merges, restatements, snapshots, staging
+from plugmart.plans.changes import history, incremental, jobs, merges, restatements, staging
 from plugmart.plans.changes.counts import FleetCounts, refresh_make_summary
 from plugmart.plans.changes.feed import pending_loads
 from plugmart.sources import tables
