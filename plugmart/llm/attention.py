@@ -15,11 +15,14 @@ from typing import NamedTuple
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from plugmart.llm.batches import bounds_of, sums_within
+from plugmart.llm.batches import bounds_of, run_starts, sums_within
 
 _LOGIT_LIMIT = np.float32(30)
 _SCORED_WINDOWS = 1024
-_TRAINED_WINDOWS = 32
+
+# A pass of training takes this many steps, unless its batches would then have fewer or more windows than these.
+_STEPS = 300
+_TRAINED_WINDOWS = (16, 512)
 
 
 @dataclass(frozen=True)
@@ -59,8 +62,11 @@ class TokenTree:
         self.depth = np.array(depths[: self.tokens], np.int8)
 
     def deepest_first(self, tokens: np.ndarray) -> np.ndarray:
-        """The order in which ``climb`` wants the tokens."""
-        return np.argsort(-self.depth[tokens], kind="stable")
+        """The order in which ``climb`` wants the tokens. Deeper forks were made earlier, so their numbers give it.
+
+        At every step of the climb, the tokens that are at the same fork are then neighbours.
+        """
+        return np.argsort(self.fork[tokens].astype(np.min_scalar_type(self.tokens)), kind="stable")
 
     def climb(self, tokens: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Step by step towards the root: the branches and forks of the leading tokens that are still on their way."""
@@ -156,7 +162,8 @@ class Network:
         if projected:
             queries, values = projected[0].take(inputs[:, self.shape.overlap :], axis=0), projected[1].take(inputs, 0)
         else:
-            queries, values = seen[:, self.shape.overlap :] @ weights.query_key, seen @ weights.value
+            queries = (own @ weights.query_key).reshape(len(tokens), -1, width)
+            values = (seen.reshape(-1, width) @ weights.value).reshape(seen.shape)
         attention = queries @ seen.transpose(0, 2, 1)
         np.exp(attention.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=attention), out=attention)
         # The mask: a position gives no weight at all to those after it.
@@ -178,9 +185,8 @@ class Network:
         order = self.tree.deepest_first(targets)
         return positions[order], targets[order]
 
-    def _odds_against(self, outputs: np.ndarray, against: np.ndarray, branches: np.ndarray) -> np.ndarray:
-        """The odds against each branch, given its fork's vector turned to point away from it."""
-        logits = np.einsum("ij,ij->i", outputs[: len(branches)], against)
+    def _odds_against(self, branches: np.ndarray, logits: np.ndarray) -> np.ndarray:
+        """The odds against each branch: those of the counts, moved by the network's logits, which are used up."""
         logits -= self.tree.log_odds.take(branches)
         return np.exp(np.minimum(logits, _LOGIT_LIMIT, out=logits), out=logits)
 
@@ -197,7 +203,8 @@ class Network:
             outputs = self._forward(weights, tokens, projected).output.take(positions, axis=0)
             inverse = np.ones(len(targets))
             for branches, _ in self.tree.climb(targets):
-                inverse[: len(branches)] *= 1 + self._odds_against(outputs, against.take(branches, axis=0), branches)
+                logits = np.einsum("ij,ij->i", outputs[: len(branches)], against.take(branches, axis=0))
+                inverse[: len(branches)] *= 1 + self._odds_against(branches, logits)
             by_window[batch] = np.bincount(positions // self.shape.stride, -np.log10(inverse), len(tokens))
         return sums_within(by_window, windows.bounds)
 
@@ -206,15 +213,16 @@ class Network:
         weights, width = self.weights, self.shape.width
         steps = self._forward(weights, tokens)
         positions, targets = self._targets(tokens, is_scored)
-        outputs = steps.output[positions]
-        by_target, used_forks, by_fork = np.zeros_like(outputs), [], []
+        outputs = steps.output.take(positions, axis=0)
+        by_target, columns, used_forks, by_fork = np.zeros_like(outputs), outputs.T.copy(), [], []
         for branches, forks in self.tree.climb(targets):
-            choices, away = weights.choice[forks], -self.tree.side[branches, None]
-            odds = self._odds_against(outputs, choices * away, branches)[:, None]
+            climbing, starts = len(forks), run_starts(forks)
+            choices, away = weights.choice.take(forks, axis=0), -self.tree.side.take(branches)
+            odds = self._odds_against(branches, np.einsum("ij,ij->i", outputs[:climbing], choices) * away)
             slope = away * odds / (1 + odds)
-            by_target[: len(forks)] += slope * choices
-            used_forks.append(forks)
-            by_fork.append(slope * outputs[: len(forks)])
+            by_target[:climbing] += np.einsum("i,ij->ij", slope, choices)
+            used_forks.append(forks[starts])
+            by_fork.append(np.add.reduceat(columns[:, :climbing] * slope, starts, axis=1).T)
 
         by_output = np.zeros_like(steps.output)
         by_output[positions] = by_target
@@ -223,10 +231,12 @@ class Network:
         by_context = by_attended.reshape(steps.queries.shape)
         shares = steps.attention / steps.totals.reshape(len(tokens), -1, 1)
         by_share = by_context @ steps.values.transpose(0, 2, 1)
-        by_logit = shares * (by_share - (by_share * shares).sum(axis=2, keepdims=True))
+        by_share -= np.einsum("ijk,ijk->ij", by_share, shares)[..., None]
+        by_logit = by_share * shares
         by_query = (by_logit @ steps.seen).reshape(-1, width)
-        by_value = shares.transpose(0, 2, 1) @ by_context
-        by_seen = by_value @ weights.value.T + by_logit.transpose(0, 2, 1) @ steps.queries
+        by_value = (shares.transpose(0, 2, 1) @ by_context).reshape(-1, width)
+        by_seen = by_logit.transpose(0, 2, 1) @ steps.queries
+        by_seen += (by_value @ weights.value.T).reshape(by_seen.shape)
         by_seen[:, self.shape.overlap :] += (by_attended + by_query @ weights.query_key.T).reshape(by_context.shape)
 
         # The rows of the forks follow those of the tokens, so both tables are summed up as one.
@@ -237,7 +247,7 @@ class Network:
             np.bincount((which[:, None] * width + np.arange(width)).ravel(), by_use.ravel()),
             steps.own.T @ by_query,
             np.bincount(np.maximum(self.distances, 0).ravel(), by_logit.sum(axis=0).ravel()),
-            steps.seen.reshape(-1, width).T @ by_value.reshape(-1, width),
+            steps.seen.reshape(-1, width).T @ by_value,
             steps.attended.T @ by_inner,
             steps.inner.T @ by_output,
         ]
@@ -248,7 +258,7 @@ class Network:
         """One pass of Adam over the shuffled windows of the texts. A step moves only the parameters that it touches."""
         windows = self.windows(ids, bounds)
         order = np.random.default_rng(len(ids)).permutation(len(windows.tokens))
-        batches = np.array_split(order, -(-len(order) // _TRAINED_WINDOWS))
+        batches = np.array_split(order, -(-len(order) // np.clip(len(order) // _STEPS, *_TRAINED_WINDOWS)))
         mean, square, weight = np.zeros((3, len(self.parameters)), np.float32)
         for batch, rate in zip(batches, np.linspace(first_rate, last_rate, len(batches)).tolist()):
             places, slopes = self.gradient(windows.tokens[batch], windows.is_scored[batch])

@@ -2,8 +2,8 @@
 
 Both models see a text as its words, with A to Z in lower case, and then one end.
 
-Words and subwords are counted over all training documents. The network then learns in rounds: tasks each take
-gradient steps on a bounded lot of documents, and their changes are averaged. Scoring shuffles no text.
+Words and subwords are counted over all training documents. The network then learns from all of them, in cycles:
+tasks each take gradient steps on a bounded lot of documents, and their changes are averaged. Scoring shuffles no text.
 """
 
 import copy
@@ -22,7 +22,6 @@ from plugmart.llm.batches import hash_words, limit_batches, places_in, slices, s
 from plugmart.llm.byte_level import ByteLevelVocabulary
 from plugmart.llm.columns import text_of, unwrapped, whole_row
 from plugmart.llm.steps import most_common, stored
-from plugmart.parallel import shuffle_tasks
 
 # The counts of up to this many of the most common words are broadcast, so those words never meet in a task.
 # All others are looked up by a join.
@@ -43,15 +42,14 @@ _PENDING_COUNTS = 800_000
 
 @dataclass(frozen=True)
 class Schedule:
-    """How the network is trained: in all ``rounds`` together, on a ``share`` of the training text.
+    """How the network is trained: for one epoch over all training text, which is dealt into ``cycles``.
 
-    Lots of about ``lot_bytes`` are drawn by a hash of the text, anew for each round and one at least. Their number
-    grows with the corpus. A share of 1 is one epoch, which costs about six times as much as scoring the same text.
+    A cycle's text is dealt into lots of up to about ``lot_bytes``, so their number grows with the corpus. The
+    ``learning_rate`` falls to zero over the cycles.
     """
 
-    share: float = 0.02
-    rounds: int = 4
-    lot_bytes: int = 600_000
+    cycles: int = 4
+    lot_bytes: int = 4 << 20
     learning_rate: float = 0.04
 
 
@@ -119,34 +117,22 @@ def _count_subwords(word_counts: DataFrame, vocabulary: ByteLevelVocabulary) ->
     return np.bincount(summed["id"].to_numpy(), summed["sum(count)"].to_numpy(), end + 1)
 
 
-def _draw_lots(training: DataFrame, text_bytes: int, schedule: Schedule) -> DataFrame:
-    """The ``text`` of each ``lot`` of each ``round``. Copies of a text count once, so none can fill a lot."""
-    lots = max(1, math.ceil(text_bytes / schedule.lot_bytes))
-    drawn = math.ceil(lots * schedule.share / schedule.rounds)
-    return (
-        training.select("text", F.xxhash64("text").alias("hash"))
-        .withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(schedule.rounds - 1))))
-        .withColumn("lot", F.pmod(F.xxhash64("hash", "round"), F.lit(lots)))
-        .where(F.col("lot") < drawn)
-        .select("round", "lot", text_of().alias("text"))
-        .distinct()
-    )
-
-
-def _train_round(network: Network, vocabulary: ByteLevelVocabulary, lots: DataFrame, rates: list[float]) -> None:
-    """Move each parameter by the mean of the changes that the lots which touched it made."""
+def _train_cycle(network: Network, vocabulary: ByteLevelVocabulary, texts: DataFrame, lots: int, rates: list) -> None:
+    """Train a copy of the network on each lot, and move each parameter by the mean of the changes made to it."""
 
-    def train(lot: pa.Table) -> pa.Table:
-        own = copy.copy(network)
-        own.parameters = network.parameters.copy()
-        words = split_words(lot.sort_by("text")["text"].combine_chunks().cast(pa.string()))
-        own.train(*_flat(words.expand(_subwords(vocabulary, words.distinct))), *rates)
-        changes = own.parameters - network.parameters
-        return pa.table({"place": np.flatnonzero(changes), "change": changes[changes != 0]})
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if lot := [batch["text"].cast(pa.string()) for batch in batches]:
+            own = copy.copy(network)
+            own.parameters = network.parameters.copy()
+            words = split_words(pa.concat_arrays(lot).sort())
+            pa.default_memory_pool().release_unused()
+            own.train(*_flat(words.expand(_subwords(vocabulary, words.distinct))), *rates)
+            changes = own.parameters - network.parameters
+            yield pa.record_batch({"place": np.flatnonzero(changes), "change": changes[changes != 0]})
 
-    # A lot is small for the work it takes, so Spark must not combine its tasks by their bytes.
-    by_lot = lots.repartition(shuffle_tasks(lots.sparkSession), "lot").groupBy("lot")
-    means = by_lot.applyInArrow(train, "place long, change float").groupBy("place").avg("change").toArrow()
+    # Copies of a text are learned once, so that no text can fill a lot. Each lot is a task of its own.
+    by_lot = texts.distinct().repartitionById(lots, F.pmod(F.xxhash64(F.lit("lot"), "text"), F.lit(lots)).cast("int"))
+    means = by_lot.mapInArrow(train, "place long, change float").groupBy("place").avg("change").toArrow()
     network.parameters[means["place"].to_numpy()] += means["avg(change)"].to_numpy()
 
 
@@ -158,10 +144,11 @@ def fit_scoring_model(
     word_counts = stored(_count_words(training), "word-counts")
     network = Network(_count_subwords(word_counts, vocabulary), shape)
     text_bytes = word_counts.agg(F.sum((F.octet_length("word") + 1) * F.col("count"))).first()[0] or 0
-    lots = stored(_draw_lots(training, text_bytes, schedule), "training-lots")
-    rates = np.linspace(schedule.learning_rate, 0, schedule.rounds + 1).tolist()
-    for number in range(schedule.rounds):
-        _train_round(network, vocabulary, lots.where(F.col("round") == number), rates[number : number + 2])
+    lots = 1 + text_bytes // (schedule.cycles * schedule.lot_bytes)
+    rates = np.linspace(schedule.learning_rate, 0, schedule.cycles + 1).tolist()
+    for cycle in range(schedule.cycles):
+        due = training.where(F.pmod(F.xxhash64("text"), F.lit(schedule.cycles)) == cycle)
+        _train_cycle(network, vocabulary, due.select(text_of().alias("text")), lots, rates[cycle : cycle + 2])
     return ScoringModel(word_counts, vocabulary, network)
 
 

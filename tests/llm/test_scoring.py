@@ -81,7 +81,7 @@ def test_the_gradient_matches_finite_differences(network):
 def test_training_on_several_lots_learns_word_order(spark):
     chance, cycle = random.Random(0), "one two three four five six seven".split()
     texts = [" ".join((cycle * 60)[chance.randrange(7) : chance.randrange(200, 400)]) for _ in range(300)]
-    model = fit_scoring_model(numbered(spark, texts), byte_tokenizer(), schedule=Schedule(2, 2, 150_000))
+    model = fit_scoring_model(numbered(spark, texts), byte_tokenizer(), schedule=Schedule(2, 150_000))
     scored = score_texts(numbered(spark, [" ".join(cycle * 9), " ".join(cycle[::-1] * 9)]), model)
     forwards, backwards = scored.orderBy("doc_id").collect()
     assert forwards.base_score == pytest.approx(backwards.base_score)
@@ -91,7 +91,7 @@ def test_training_on_several_lots_learns_word_order(spark):
 def test_odd_rows_and_words_beyond_the_common_ones(spark):
     training = [*ODD_TEXTS, *ODD_TEXTS, prose(random.Random(0), 300, "abc")]
     texts = [*ODD_TEXTS, "A", "A", prose(random.Random(1), 50_000, "abC")]
-    model = fit_scoring_model(numbered(spark, training), byte_tokenizer(), schedule=Schedule(rounds=1))
+    model = fit_scoring_model(numbered(spark, training), byte_tokenizer(), schedule=Schedule(cycles=1))
     scored = score_texts(numbered(spark, texts).withColumns({"score": F.lit("x"), "rare": F.lit(1)}), model, 10)
     expected = [(number, 1, *row) for number, row in enumerate(plain_baseline(training, texts))]
     assert_rows(scored.where("score < 0 and score > -1e9").drop("score"), expected)
@@ -99,7 +99,7 @@ def test_odd_rows_and_words_beyond_the_common_ones(spark):
 
 
 def test_without_training_every_subword_is_equally_likely(spark):
-    model = fit_scoring_model(numbered(spark, []), byte_tokenizer(), schedule=Schedule(rounds=1))
+    model = fit_scoring_model(numbered(spark, []), byte_tokenizer(), schedule=Schedule(cycles=1))
     row = score_texts(numbered(spark, ["the"]), model).first()
     assert row[1:] == (2, 0, 0, 0.0, pytest.approx(-2 * math.log10(50_258)))
 
