@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from plugmart.llm.batches import cut, with_results
 from plugmart.llm.byte_level import ByteLevelVocabulary
 
-# A larger block shares each rank's fixed cost among more text, and takes about twenty times its size in memory.
-BLOCK_BYTES = 6 << 20
+# A larger block shares each rank's fixed cost among more text, and takes about thirty times its size in memory.
+BLOCK_BYTES = 4 << 20
 
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:

@@ -7,13 +7,23 @@ and a further language is admitted only if it raises the likelihood by more than
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from plugmart.llm.batches import alphabet, bounds_of, fold_characters, slices, sums_within, with_results
+from plugmart.llm.batches import (
+    alphabet,
+    bounds_of,
+    fold_characters,
+    limit_batches,
+    run_starts,
+    slices,
+    sums_within,
+    with_results,
+)
 from plugmart.llm.columns import text_of, unwrapped, whole_row
 
 UNDETERMINED = "und"
@@ -44,13 +54,22 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
 
-def _gram_buckets(characters: np.ndarray) -> list[np.ndarray]:
-    """For each length, the bucket of the n-gram that ends at each character. N-grams stop at the word's start."""
-    continues = np.roll(characters, 1) > 0
-    hashes = [(characters + np.uint32(1)) * _MULTIPLIER]
-    for length in range(2, _LONGEST_GRAM + 1):
-        hashes.append((np.roll(hashes[-1], 1) * continues + characters + np.uint32(length << 24)) * _MULTIPLIER)
-    return [(hashed >> np.uint32(32 - _BUCKET_BITS)).astype(np.intp) for hashed in hashes]
+def _word_bounds(characters: np.ndarray) -> np.ndarray:
+    return np.append(0, np.flatnonzero(characters == 0) + 1)
+
+
+def _gram_buckets(characters: np.ndarray, word_bounds: np.ndarray) -> Iterator[tuple[slice, list[np.ndarray]]]:
+    """Bounded runs of words, each with the buckets of the n-grams of every length that end at its characters.
+
+    An n-gram reaches back no further than the start of its word.
+    """
+    for first, last in pairwise([*run_starts(word_bounds[:-1] // _SLICE_BYTES).tolist(), len(word_bounds) - 1]):
+        run = characters[word_bounds[first] : word_bounds[last]]
+        continues = np.roll(run, 1) > 0
+        hashes = [(run + np.uint32(1)) * _MULTIPLIER]
+        for length in range(2, _LONGEST_GRAM + 1):
+            hashes.append((np.roll(hashes[-1], 1) * continues + run + np.uint32(length << 24)) * _MULTIPLIER)
+        yield slice(first, last), [(hashed >> np.uint32(32 - _BUCKET_BITS)).astype(np.intp) for hashed in hashes]
 
 
 def fit_languages(labelled: DataFrame) -> LanguageModel:
@@ -71,13 +90,14 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
             for label in np.unique(labels):
                 texts = batch["text"].filter(labels == label).cast(pa.string())
                 for part in slices(texts):
-                    for buckets in _gram_buckets(fold_characters(texts[part], letters)[0]):
-                        counts[label] += np.bincount(buckets, minlength=_BUCKETS)
+                    characters, _ = fold_characters(texts[part], letters)
+                    for _, by_length in _gram_buckets(characters, _word_bounds(characters)):
+                        counts[label] += np.bincount(np.concatenate(by_length), minlength=_BUCKETS)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "grams": counts.ravel()[cells]})
 
     label = F.array_position(F.lit(languages).cast("array<string>"), F.col("lang")) - 1
-    by_task = rows.select(label.alias("label"), "text").mapInArrow(count, "cell long, grams long")
+    by_task = limit_batches(rows).select(label.alias("label"), "text").mapInArrow(count, "cell long, grams long")
     totals = by_task.groupBy("cell").agg(F.sum("grams").alias("grams")).toArrow()
     counts = np.zeros((len(languages), _BUCKETS), np.float32)
     counts.put(totals["cell"].to_numpy(), totals["grams"].to_numpy())
@@ -87,13 +107,13 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
 def _word_likelihoods(model: LanguageModel, characters: np.ndarray, word_bounds: np.ndarray) -> np.ndarray:
     """Languages by words: how likely each word is, compared with the language in which it is likeliest."""
-    first, *longer = _gram_buckets(characters)
     logs = np.empty((len(model.languages), len(word_bounds) - 1), np.float32)
-    for row, table in zip(logs, model.log_probabilities):
-        by_character = table.take(first)
-        for buckets in longer:
-            by_character += table.take(buckets)
-        np.add.reduceat(by_character, word_bounds[:-1], out=row)
+    for words, (shortest, *longer) in _gram_buckets(characters, word_bounds):
+        for row, table in zip(logs, model.log_probabilities):
+            by_character = table.take(shortest)
+            for buckets in longer:
+                by_character += table.take(buckets)
+            row[words] = np.add.reduceat(by_character, word_bounds[words] - word_bounds[words.start])
     # The n-grams of the several lengths tell of the same characters, which should count only once.
     return np.exp(np.maximum((logs - logs.max(axis=0)) / _LONGEST_GRAM, np.float32(np.log(_LEAST_LIKELIHOOD))))
 
@@ -153,7 +173,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, word_penalty: floa
 
     def compute(texts: pa.Array) -> list:
         characters, bounds = fold_characters(texts, letters)
-        word_bounds = np.append(0, np.flatnonzero(characters == 0) + 1)
+        word_bounds = _word_bounds(characters)
         words = np.diff(np.searchsorted(word_bounds, bounds))
         main, scores = np.full(len(texts), len(model.languages)), np.zeros(len(texts))
         shares = np.zeros((len(texts), len(model.languages)))
