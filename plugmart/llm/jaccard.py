@@ -30,11 +30,11 @@ THRESHOLD = 0.8
 SLICE_BYTES = 4 << 20
 _LEAST_BYTES = 2 << 10
 
-# In the first sweep only the pivot is copied, so slices cost next to nothing and can hold far fewer documents.
-_HOME_SLICE_DOCUMENTS = 64
+# Slices to which only a few documents are copied cost next to nothing, and hold as few documents as this.
+_SMALL_SLICE_DOCUMENTS = 64
 
 
-def _slices_for(amount: Column, per_slice: int) -> Column:
+def _slices_for(amount: Column, per_slice: Column | int) -> Column:
     return F.ceil(amount / per_slice).cast("int")
 
 
@@ -62,7 +62,7 @@ def _with_block_facts(members: DataFrame, threshold: Fraction) -> DataFrame:
 def _home_tiles(members: DataFrame, slice_bytes: int) -> DataFrame:
     """Each document in one slice of its home block, and the block's pivot in all of them."""
     by_size = _slices_for(F.col("home_weight"), slice_bytes)
-    slices = F.greatest(by_size, _slices_for(F.col("at_home"), _HOME_SLICE_DOCUMENTS))
+    slices = F.greatest(by_size, _slices_for(F.col("at_home"), _SMALL_SLICE_DOCUMENTS))
     is_pivot = F.col("doc_id") == F.col("pivot")
     chosen = F.when(is_pivot, F.sequence(F.lit(0), slices - 1)).otherwise(F.array(_slice_among(slices)))
     return (
@@ -92,18 +92,21 @@ def _remaining_tiles(members: DataFrame, links: DataFrame, threshold: Fraction,
         ),
         "banded",
     )
+    open_weight = F.col("weight") - F.col("largest.weight")
+    # The open documents are copied to every settled slice, which is kept four times their size where it can be.
+    wanted_bytes = F.greatest(4 * open_weight, F.lit(_SMALL_SLICE_DOCUMENTS * _LEAST_BYTES))
     bands = stored(
         banded.groupBy("anchor", "band", "group")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("anchor", "band")
         .agg(F.max(F.struct("weight", "group")).alias("largest"), F.sum("weight").alias("weight"))
-        .where(F.col("weight") > F.col("largest.weight"))
+        .where(open_weight > 0)
         .select(
             "anchor",
             "band",
             F.col("largest.group").alias("settled"),
-            _slices_for(F.col("largest.weight"), slice_bytes).alias("settled_slices"),
-            _slices_for(F.col("weight") - F.col("largest.weight"), slice_bytes).alias("open_slices"),
+            _slices_for(F.col("largest.weight"), F.least(wanted_bytes, F.lit(slice_bytes))).alias("settled_slices"),
+            _slices_for(open_weight, slice_bytes).alias("open_slices"),
         ),
         "bands",
     )
