@@ -28,9 +28,9 @@ from plugmart.llm.shingles import shingle_sets
 from plugmart.llm.steps import most_common
 
 # The shingles are counted in ranges of their hashes, with about this many postings in each.
-RANGE_POSTINGS = 1_500_000
+RANGE_POSTINGS = 1_000_000
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 # A shingle is frequent if this many documents of one slice hold it. Only the most frequent are broadcast; the
 # others are counted like any shingle, so these numbers change how work is spread and never a result.
