@@ -92,8 +92,8 @@ def _wide_totals(sheet: DataFrame, keys: Sequence[str], column_groups: Sequence[
     )
 
 
-def series_rows(series: DataFrame, first: date) -> DataFrame:
-    """The rows of ``monthly_series`` in long form, with one ``month`` and its ``units`` each."""
+def series_rows(series: DataFrame, first: date | Column) -> DataFrame:
+    """The rows of ``monthly_series`` in long form, with one ``month`` and its ``units`` each, from the first on."""
     keys = series.drop("units").columns
     cells = series.select(*keys, F.posexplode_outer("units").alias("place", "units"))
     return cells.select(*keys, F.add_months(F.lit(first), "place").alias("month"), "units")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 _LEAST_SPLIT_BYTES = 4 << 20
 _PARSED_BYTES_PER_TASK = 400 << 10
 
+_GROUPED_ROWS_PER_TASK = 1_000_000
+
 
 @contextmanager
 def started(spark: SparkSession, steps: Sequence[Callable], at_once: int) -> Iterator[list[Future]]:
@@ -40,6 +42,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """Over how many tasks to spread so many narrow rows, so that each can group its share in memory.
+
+    Spark sizes tasks by compressed bytes, of which such a row may take less than one.
+    """
+    return max(cores(spark), -(-rows // _GROUPED_ROWS_PER_TASK))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's estimate of the rows' stored size, from the sizes of their files. It is no bound on memory."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -4,14 +4,14 @@ import uuid
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plugmart.functions.months import sheet_label
 from plugmart.functions.text import empty_to_null, to_int
 from plugmart.operators.joins import lookup
 from plugmart.operators.reshape import first_month, month_columns, monthly_series, series_rows
-from plugmart.parallel import shuffle_tasks, together
+from plugmart.parallel import shuffle_tasks, tasks_for, together
 from plugmart.plans.layers import bronze, gold, silver
 from plugmart.schemas import MAKE_MODEL, SALES_SERIES
 from plugmart.sources import sheets
@@ -28,11 +28,13 @@ FACT_RESTATED_SALES = "gold.fact_restated_sales"
 _FILE_ORDER = ("received_at", "file_id")
 
 
+def _sheet_series(sales: DataFrame) -> DataFrame:
+    return monthly_series(sales.withColumns({name: empty_to_null(name) for name in MAKE_MODEL}), SALES_SERIES)
+
+
 def _sheet_figures(sales: DataFrame) -> DataFrame:
-    named = sales.withColumns({name: empty_to_null(name) for name in MAKE_MODEL})
     no_file = {"received_at": F.lit(None).cast("timestamp_ntz"), "file_id": F.lit(None).cast("long")}
-    figures = series_rows(monthly_series(named, SALES_SERIES), first_month(sales))
-    return figures.dropna(subset="units").withColumns(no_file)
+    return series_rows(_sheet_series(sales), first_month(sales)).dropna(subset="units").withColumns(no_file)
 
 
 def _file_figures(files: DataFrame, months: Iterable[date]) -> DataFrame:
@@ -64,18 +66,35 @@ def restate_sales(warehouse: Warehouse, sales: DataFrame, files: DataFrame) -> D
     return table.read().select(*SALES_SERIES, "month", "units", "file_id")
 
 
+def _landed_series(cells: DataFrame, landed_files: DataFrame, tasks: int) -> DataFrame:
+    """Each file's own sums, as series of one month, with the ``version`` that counts its outlet's files from 1."""
+    in_order = Window.partitionBy("outlet_id").orderBy(*_FILE_ORDER)
+    versions = landed_files.select("file_id", "outlet_id", F.row_number().over(in_order).alias("version"))
+    sums = (
+        cells.dropna(subset=["month", "units"])
+        .repartition(tasks, "file_id", *MAKE_MODEL)
+        .groupBy("file_id", *MAKE_MODEL, F.col("month").alias("first"))
+        .agg(F.array(F.sum("units")).alias("units"))
+    )
+    return lookup(sums, versions, ["file_id"], "inner", source=cells)
+
+
 def _last_figures(sales: DataFrame, cells: DataFrame, landed_files: DataFrame) -> DataFrame:
-    """For each outlet, model and month the newest figure with its file, beside the sheets' ``original_units``."""
-    by_file = cells.dropna(subset=["month", "units"]).groupBy("file_id", *MAKE_MODEL, "month")
-    restated = lookup(by_file.agg(F.sum("units").alias("units")), landed_files, ["file_id"], "inner", source=cells)
-    original = F.max(F.when(F.col("file_id").isNull(), F.col("units"))).alias("original_units")
-    return (
-        _sheet_figures(sales)
-        .unionByName(restated)
-        .groupBy(*SALES_SERIES, "month")
-        .agg(F.max(F.struct(*_FILE_ORDER, "units")).alias("last"), original)
-        .select(*SALES_SERIES, "month", "last.units", "original_units", "last.file_id")
+    """For each outlet, model and month the newest figure with its file, beside the sheets' ``original_units``.
+
+    Series are dealt to tasks by the number of their cells, and only then taken apart into months, which stay put.
+    """
+    spark, file_cells, sheet_cells = sales.sparkSession, cells.count(), sales.count() * len(month_columns(sales))
+    series = (
+        _sheet_series(sales)
+        .withColumns({"first": F.lit(first_month(sales)), "file_id": F.lit(None).cast("long"), "version": F.lit(0)})
+        .unionByName(_landed_series(cells, landed_files, tasks_for(spark, file_cells)))
+        .repartition(tasks_for(spark, sheet_cells + file_cells), *SALES_SERIES)
     )
+    units, file_id = (F.max_by(name, "version").alias(name) for name in ("units", "file_id"))
+    original = F.max(F.when(F.col("file_id").isNull(), F.col("units"))).alias("original_units")
+    figures = series_rows(series, F.col("first")).dropna(subset="units")
+    return figures.groupBy(*SALES_SERIES, "month").agg(units, original, file_id)
 
 
 def load_restated_star(warehouse: Warehouse, sales: DataFrame, files: DataFrame) -> DataFrame:

@@ -1,15 +1,18 @@
 """The shapes of the plans that large inputs depend on: few shuffles, pruned scans, and work in the right place."""
 
 import re
+from datetime import datetime
 
+import pyarrow.parquet as pq
 import pytest
 
+from plugmart import parallel, schemas
 from plugmart.cli import JOBS
 from plugmart.operators.latest import latest, without_copies
-from plugmart.plans.changes import history
+from plugmart.plans.changes import history, restatements
 from plugmart.plans.layers import bronze, silver
 from plugmart.sources import exports, sheets, tables
-from tests.support import executed_plan, settings
+from tests.support import assert_rows, data_files, executed_plan, frame, settings
 
 WHOLE_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
 
@@ -40,6 +43,20 @@ def test_the_address_history_shuffles_each_input_once(spark, sample_dir):
     assert _shuffles(executed_plan(versions)) == 2
 
 
+@pytest.mark.parametrize("outlets", [300, 1200])
+def test_a_task_restates_no_more_figures_when_there_are_more_outlets(spark, warehouse, monkeypatch, outlets):
+    monkeypatch.setattr(parallel, "_GROUPED_ROWS_PER_TASK", 200, raising=False)
+    columns = "outlet_id long, make string, model string, janv_12 string, feb_2012 string"
+    sales = frame(spark, columns, [(outlet, "Alba", None, "1", "2") for outlet in range(outlets)])
+    body, sent = "Make,Model,Logo,Feb 2012,mars-12\nAlba,,,3,4\nAlba,,,5,\n", datetime(2020, 1, 1)
+    files = [{"file_id": outlet, "outlet_id": outlet, "received_at": sent, "body": body} for outlet in range(outlets)]
+    star = restatements.load_restated_star(warehouse, sales, frame(spark, schemas.SALES_FILES, files))
+    expected = [(20120101, 1, 1, outlets), (20120201, 8, 2, outlets), (20120301, 4, None, outlets)]
+    assert_rows(star.groupBy("date_key", "units", "original_units").count(), expected)
+    by_task = data_files(warehouse.path(restatements.RESTATED_SALES))
+    assert max(pq.read_metadata(file).num_rows for file in by_task) <= 300
+
+
 def test_going_back_in_time_reads_only_the_loads_and_columns_it_needs(spark, awkward_dir):
     with settings(spark, WHOLE_PLAN_TEXT):
         plan = executed_plan(JOBS["registrations_as_of"](spark, awkward_dir))
