@@ -3,6 +3,7 @@
 import json
 import re
 import sys
+from collections.abc import Callable
 from itertools import pairwise
 from pathlib import Path
 
@@ -112,8 +113,8 @@ class ByteLevelVocabulary:
         is_start[ranges(spans[:, 0] + 1, spans[:, 1] - spans[:, 0] - 1)] = False
         return Pieces.starting_at(is_start[:-1], data, bounds)
 
-    def merge(self, pre_tokens: pa.Array) -> pa.ListArray:
-        """The token ids of each non-empty pre-token."""
+    def merge(self, pre_tokens: pa.Array, method: Callable = merge_words) -> pa.ListArray:
+        """The token ids of each non-empty pre-token, by the pair index unless another ``method`` is given."""
         data, bounds = bytes_of(pre_tokens)
         symbols, sizes = self._byte_ids[data], np.diff(bounds)
         which = pc.index_in(pre_tokens, pa.array(self._added, pre_tokens.type)).fill_null(-1).to_numpy()
@@ -121,7 +122,7 @@ class ByteLevelVocabulary:
             symbols[bounds[:-1][is_added]] = np.array(list(self._added.values()))[which[is_added]]
             sizes[is_added] = 1
             symbols, bounds = symbols[ranges(bounds[:-1], sizes)], bounds_of(sizes)
-        ids, bounds = merge_words(self._rules, symbols, bounds)
+        ids, bounds = method(self._rules, symbols, bounds)
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
     def merged_lengths(self, pre_tokens: pa.Array) -> np.ndarray:

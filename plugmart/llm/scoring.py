@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plugmart.llm import lockstep
 from plugmart.llm.attention import Network, Shape
 from plugmart.llm.batches import hash_words, limit_batches, places_in, slices, split_words, sums_within, with_results
 from plugmart.llm.byte_level import ByteLevelVocabulary
@@ -86,7 +87,8 @@ def _count_words(training: DataFrame) -> DataFrame:
 
 def _subwords(vocabulary: ByteLevelVocabulary, words: pa.Array) -> pa.ListArray:
     """The ids of each word on its own, after a blank."""
-    return vocabulary.merge(pc.binary_join_element_wise("", words.cast(pa.string()), " ").cast(pa.binary()))
+    spaced = pc.binary_join_element_wise("", words.cast(pa.string()), " ").cast(pa.binary())
+    return vocabulary.merge(spaced, lockstep.merge_words)
 
 
 def _flat(ids: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:

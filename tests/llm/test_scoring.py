@@ -7,11 +7,13 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from plugmart.llm import queries
+from plugmart.llm import lockstep, pair_index, queries, scoring
 from plugmart.llm.attention import Network, Shape
+from plugmart.llm.byte_level import ByteLevelVocabulary
 from plugmart.llm.scoring import Schedule, fit_scoring_model, score_texts
 from tests.llm.texts import ODD_TEXTS, byte_tokenizer, numbered, prose
 from tests.support import assert_rows, table_rows
@@ -78,6 +80,23 @@ def test_the_gradient_matches_finite_differences(network):
         assert slope == pytest.approx(measured, abs=1e-4)
 
 
+def test_merging_in_lockstep_gives_the_tokens_of_the_pair_index():
+    chance, vocabulary = random.Random(0), ByteLevelVocabulary(byte_tokenizer())
+    # Made up for the test: runs of equal pairs, and random bytes that need not be UTF-8.
+    alphabets = [b"a", b"=-", b"01", b" etaoinshr", "é漢".encode(), range(256)]
+    words = [bytes(chance.choices(letters, k=size)) for letters in alphabets for size in [*range(1, 70), 500] * 5]
+    for some in [], [b"a"], [b"a" * 65], words, vocabulary.strings.to_pylist():
+        pieces = pa.array(some, pa.binary())
+        assert vocabulary.merge(pieces, lockstep.merge_words).equals(vocabulary.merge(pieces))
+
+
+def test_short_words_are_split_without_a_step_for_each_rank(monkeypatch):
+    vocabulary, words = ByteLevelVocabulary(byte_tokenizer()), prose(random.Random(0), 2000).split()
+    expected = vocabulary.merge(pa.array([f" {word}" for word in words], pa.binary()))
+    monkeypatch.setattr(pair_index._PairIndex, "apply_lowest_rank", lambda _: pytest.fail("Merged rank by rank."))
+    assert scoring._subwords(vocabulary, pa.array(words)).equals(expected)
+
+
 def test_training_on_several_lots_learns_word_order(spark):
     chance, cycle = random.Random(0), "one two three four five six seven".split()
     texts = [" ".join((cycle * 60)[chance.randrange(7) : chance.randrange(200, 400)]) for _ in range(300)]
