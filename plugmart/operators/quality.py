@@ -51,9 +51,10 @@ def expect_members(facts: DataFrame, dimension: DataFrame, key: str, table: str)
 
 def expect_one_member_each(facts: DataFrame, dimension: DataFrame, key: str, table: str) -> None:
     """Fail if a fact's non-null key finds no row in the dimension, or several. Other members are not looked at."""
-    used = facts.select(key).where(F.col(key).isNotNull()).distinct()
-    found = used.join(dimension.select(key, F.lit(1).alias("member")), key, "left").groupBy(key)
-    wrong = found.agg(F.count("member").alias("members")).where(F.col("members") != 1)
+    used = facts.where(F.col(key).isNotNull()).select(key, F.lit(True).alias("used"))
+    by_key = used.union(dimension.select(key, F.lit(False))).groupBy(key)
+    found = by_key.agg(F.bool_or("used").alias("used"), F.count_if(~F.col("used")).alias("members"))
+    wrong = found.where(F.col("used") & (F.col("members") != 1)).drop("used")
     expect_none(wrong, f"{table} holds keys that their dimension lacks or repeats")
 
 

@@ -21,3 +21,9 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROW
     counts = rows.groupBy(key.alias("key")).count().where(F.col("count") > heavy_rows)
     heavy = [row["key"] for row in counts.orderBy(F.desc("count")).take(_MOST_HEAVY_KEYS)]
     return key.isin(heavy) if heavy else None
+
+
+def heavy_values(rows: DataFrame, columns: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> DataFrame:
+    """The heaviest values of several key columns, from one pass: a row for each, with null in the other columns."""
+    counts = rows.groupingSets([[column] for column in columns], *columns).count()
+    return counts.where(F.col("count") > heavy_rows).orderBy(F.desc("count")).limit(_MOST_HEAVY_KEYS).drop("count")

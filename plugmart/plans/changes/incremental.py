@@ -2,8 +2,10 @@
 
 Every table takes each load once, and each layer reads the stored one before it. The fact table comes last, so a
 load that it has finished is finished everywhere, and after a stop any other is simply offered to all again.
+Loads that wait together share their passes over silver and the dimensions, and take effect one by one, in order.
 """
 
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -14,13 +16,16 @@ from plugmart.operators import calendar
 from plugmart.operators.dimensions import Dimension
 from plugmart.operators.joins import lookup
 from plugmart.operators.quality import expect_one_member_each
+from plugmart.operators.skew import heavy_values
 from plugmart.parallel import together
-from plugmart.plans.changes.feed import CHANGE_ORDER, START, change_events, starting_events
+from plugmart.plans.changes.feed import CHANGE_ORDER, START, change_events, load_label, starting_events
 from plugmart.plans.changes.staging import by_load, stage_loads
 from plugmart.plans.layers import gold, silver
 from plugmart.schemas import BUSINESS_FIELDS, VEHICLE_ID
-from plugmart.storage.keyed import KeyedTable
+from plugmart.storage import folders
+from plugmart.storage.keyed import PART, KeyedTable
 from plugmart.storage.parts import PartedTable
+from plugmart.storage.scratch import cached, materialize, scratch_path
 from plugmart.storage.warehouse import Warehouse
 
 EXPORT = "bronze.fleet_export"
@@ -36,6 +41,24 @@ _FIELDS = ("created_at", *[name for name in BUSINESS_FIELDS if name != VEHICLE_I
 _EVENT = (*CHANGE_ORDER, "deleted")
 
 
+def _used_values(vehicles: DataFrame, labels: list[str], groups: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
+    """The distinct values of each named group of columns, all from one pass over the vehicles.
+
+    Their ``part`` is the first of the labels under which a present vehicle has them; null if only deleted ones do.
+    """
+    columns = [column for group in groups.values() for column in group]
+    group_name = F.coalesce(*[F.when(F.grouping(group[0]) == 0, name) for name, group in groups.items()])
+    # Spark finds the least of some numbers by hashing, but would sort all rows to find the least label.
+    first = F.min(F.when(~F.col("deleted"), F.array_position(F.lit(labels), F.col(PART)).cast("int")))
+    values = vehicles.groupingSets(list(groups.values()), *columns).agg(
+        F.get(F.lit(labels), first - 1).alias(PART), group_name.alias("group")
+    )
+    path = scratch_path(vehicles.sparkSession, "values")
+    values.write.partitionBy("group").parquet(path)
+    stored = vehicles.sparkSession.read.schema(values.schema).parquet(path)
+    return {name: stored.where(F.col("group") == name).select(*group, PART) for name, group in groups.items()}
+
+
 class _Star:
     """The fact with a row per vehicle, and its dimensions, which only ever gain members."""
 
@@ -44,29 +67,56 @@ class _Star:
         self.members = {dimension: PartedTable(warehouse, dimension.table) for dimension in DIMENSIONS}
         self.days = warehouse.read_or_create(gold.DIM_DAY, calendar.days(warehouse.spark))
 
-    def keyed(self, label: str, vehicles: DataFrame) -> DataFrame:
-        """The facts of some silver rows, once their new members are stored and all their keys are checked."""
-        keys = [gold.creation_key(), *[dimension.key_column() for dimension in DIMENSIONS]]
-        facts = vehicles.select("vin", VEHICLE_ID, *keys, *_EVENT)
-        present = ~F.col("deleted")
+    def admit(self, labels: list[str], vehicles: DataFrame) -> None:
+        """Store the new members of some silver rows, each with the first ``part`` that has it, and check all keys."""
+        attributes = {dimension.key: dimension.attributes for dimension in DIMENSIONS}
+        used = _used_values(vehicles, labels, {"date_key": [silver.CREATED_ON], **attributes})
 
         def grow(dimension: Dimension) -> None:
-            table, new = self.members[dimension], dimension.members(vehicles.where(present))
-            table.add(label, new.join(table.read(), dimension.key, "left_anti") if table.ledger.labels else new)
-            expect_one_member_each(facts.where(present), table.read(), dimension.key, FACT)
-
-        check_days = partial(expect_one_member_each, facts, self.days, "date_key", FACT)
+            table, values = self.members[dimension], used[dimension.key].dropna(subset=PART)
+            wanted = values.select(dimension.key_column(), "*")
+            if table.ledger.labels:
+                new = wanted.join(table.read(), dimension.key, "left_anti")
+                table.add_many(materialize(new.hint("rebalance"), "members"))
+            else:
+                table.add(START, dimension.members(values))
+            expect_one_member_each(wanted, table.read(), dimension.key, FACT)
+
+        date_keys = used["date_key"].select(gold.creation_key())
+        check_days = partial(expect_one_member_each, date_keys, self.days, "date_key", FACT)
         together(vehicles.sparkSession, check_days, *[partial(grow, dimension) for dimension in DIMENSIONS])
-        return facts
+
+    def keyed(self, vehicles: DataFrame) -> DataFrame:
+        """The facts of some silver rows that have been admitted."""
+        keys = [gold.creation_key(), *[dimension.key_column() for dimension in self.members]]
+        return vehicles.select("vin", VEHICLE_ID, *keys, *_EVENT)
 
     def described(self) -> DataFrame:
         """The vehicles that are present, with the attributes that their keys find."""
-        described = facts = self.facts.read().where(~F.col("deleted"))
-        for dimension, table in self.members.items():
-            described = lookup(described, table.read().drop(table.column), [dimension.key], source=facts)
+        present = ~F.col("deleted")
+        described = self.facts.read().where(present)
+        # Counting superseded rows too misses no heavy key, and spares picking the winners once more.
+        heavy = heavy_values(self.facts.stored().where(present), [dimension.key for dimension in self.members])
+        with cached(heavy):
+            for dimension, table in self.members.items():
+                members, known_heavy = table.read().drop(table.column), heavy.dropna(subset=dimension.key)
+                described = lookup(described, members, [dimension.key], heavy_rows=0, source=known_heavy)
         return described.withColumn("last_change_id", F.col("change_id")).drop(*_EVENT)
 
 
+def _batches(staged: PartedTable, labels: list[str], most_bytes: int) -> list[list[str]]:
+    """The labels in order, cut wherever another load would take a batch beyond so many stored bytes."""
+    batches, room = [], 0
+    for label in labels:
+        size = folders.size(staged.spark, staged.folder(label))
+        if not batches or size > room:
+            batches.append([])
+            room = most_bytes
+        batches[-1].append(label)
+        room -= size
+    return batches
+
+
 def load_incrementally(warehouse: Warehouse, export: DataFrame, changes: DataFrame) -> DataFrame:
     """Start all layers from the export if that is not done, take up the unfinished loads, and return the fleet."""
     staged = by_load(warehouse, CHANGES)
@@ -76,10 +126,17 @@ def load_incrementally(warehouse: Warehouse, export: DataFrame, changes: DataFra
     def start() -> None:
         if not star.facts.ledger.labels:
             vehicles.start(silver.dated(starting_events(warehouse.read_or_create(EXPORT, export), _FIELDS), *_EVENT))
-            star.facts.start(star.keyed(START, vehicles.read()))
+            fleet = vehicles.read()
+            star.admit([START], fleet.withColumn(PART, F.lit(START)))
+            star.facts.start(star.keyed(fleet))
 
     together(warehouse.spark, start, partial(stage_loads, staged, changes))
-    for label in sorted(set(staged.ledger.labels).difference(star.facts.merges)):
-        vehicles.merge(label, silver.dated(change_events(staged.read([label]), _FIELDS), *_EVENT))
-        star.facts.merge(label, star.keyed(label, vehicles.merged_in(label)))
+    unfinished = sorted(set(staged.ledger.labels).difference(star.facts.merges))
+    # However long the backlog, loads are put together only until a task has a bucket's worth of rows.
+    for labels in _batches(staged, unfinished, vehicles.buckets * vehicles.bucket_bytes):
+        events = change_events(staged.read(labels).withColumn(PART, load_label()), [*_FIELDS, PART])
+        vehicles.merge_each(labels, silver.dated(events, *_EVENT, PART))
+        star.admit(labels, vehicles.stored(labels))
+        for label in labels:
+            star.facts.merge(label, star.keyed(vehicles.merged_in(label)))
     return star.described()

@@ -98,6 +98,10 @@ class KeyedTable:
         """The rows that one finished merge stored, whether or not they won."""
         return self._parts([label]).drop(PART)
 
+    def stored(self, labels: Sequence[str] | None = None) -> DataFrame:
+        """The rows of some finished merges, or all that ``read`` picks its winners from, each with its ``part``."""
+        return self._parts(_live(self.ledger.labels) if labels is None else labels)
+
     def rows_for(self, wanted: DataFrame) -> DataFrame:
         """The newest rows of the non-null keys that occur in ``wanted``."""
         return self._newest(self._of_keys(_live(self.ledger.labels), wanted))

@@ -11,7 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -84,6 +84,26 @@ def executed_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession):
+    """Gather the physical plan of every frame that is written or collected within the block."""
+    plans = []
+
+    def recording(action):
+        def run(subject, *arguments, **options):
+            rows = subject._df if isinstance(subject, DataFrameWriter) else subject
+            plans.append(rows._jdf.queryExecution().executedPlan().toString())
+            return action(subject, *arguments, **options)
+
+        return run
+
+    actions = [(DataFrameWriter, "parquet"), (DataFrameWriter, "insertInto"), (type(spark.range(0)), "collect")]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}), pytest.MonkeyPatch.context() as patch:
+        for owner, name in actions:
+            patch.setattr(owner, name, recording(getattr(owner, name)))
+        yield plans
+
+
 def rows_scanned(result: DataFrame) -> int:
     """How many rows the file scans of a query give, once Parquet has skipped what it can."""
     with settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):

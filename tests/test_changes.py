@@ -1,17 +1,21 @@
 """Incremental loads end the same after stops and repeats, and a very busy vehicle changes no result."""
 
+import re
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from plugmart import QualityError
+from plugmart.operators.skew import heavy_values
 from plugmart.plans.changes import history, incremental, jobs, merges, restatements, staging
 from plugmart.plans.changes.counts import FleetCounts, refresh_make_summary
 from plugmart.plans.changes.feed import pending_loads
 from plugmart.sources import tables
-from plugmart.storage.parts import Ledger
+from plugmart.storage.keyed import KeyedTable
+from plugmart.storage.parts import Ledger, PartedTable
 from plugmart.storage.warehouse import ROOT_SETTING, Warehouse
 from tests.support import (
     assert_matches_sql,
@@ -19,6 +23,8 @@ from tests.support import (
     change,
     changes,
     data_files,
+    executed_plan,
+    recorded_plans,
     registrations,
     rows_of,
     settings,
@@ -147,6 +153,57 @@ def test_the_incremental_load_resumes_between_layers_and_only_adds_members(spark
     assert data_files(warehouse.root) == finished
 
 
+def test_the_incremental_load_does_not_read_its_tables_again_for_each_load_and_key(spark, warehouse, export, feed):
+    with recorded_plans(spark) as plans:
+        incremental.load_incrementally(warehouse, export, feed)
+    scans = re.findall(r"FileScan .*", "\n".join(plans))
+    # For the members at the start and for all loads together, and for each of the four parts of the fact.
+    assert sum(incremental.VEHICLES in scan for scan in scans) == 2 + 4
+    # To check the start, to find and check the members of all loads, and to measure it for the lookup.
+    assert sum("dim_current_car" in scan for scan in scans) == 4
+
+
+@pytest.mark.parametrize("options", [{}, {"bucket_bytes": 2_000}], ids=["one batch", "small batches"])
+def test_a_member_is_stored_with_the_first_load_in_which_a_vehicle_has_it(spark, warehouse, monkeypatch, options):
+    monkeypatch.setattr(incremental, "KeyedTable", partial(KeyedTable, **options))
+    export = registrations(spark, {"make": "nameless"})
+    feed = changes(
+        spark,
+        change(1, "2024-08-01", "2024-07-01", "delete", "1", make="B"),
+        change(2, "2024-09-01", "2024-08-01", "insert", "2", make="overwritten"),
+        change(3, "2024-09-01", "2024-08-02", "update", "2"),
+        change(4, "2024-09-01", "2024-08-03", "insert", None, make="nameless"),
+        change(5, "2024-10-01", "2024-09-01", "insert", "3"),
+        change(6, "2024-10-01", "2024-09-02", "insert", "4", make="B"),
+        change(7, "2024-10-01", "2024-07-02", "update", "2", make=""),
+        change(8, "2024-10-01", "2024-09-03", "delete", "5", make="only deleted", county="only deleted"),
+    )
+    fleet = incremental.load_incrementally(warehouse, export, feed.union(feed))
+    expected = [("2", None, 3), ("3", None, 5), ("4", "B", 6)]
+    assert_rows(fleet.select("dol_vehicle_id", "make", "last_change_id"), expected)
+    cars = spark.table("gold.dim_current_car").select("make", "part")
+    assert_rows(cars, [(None, "2024-09-01"), ("B", "2024-10-01"), ("", "2024-10-01")])
+    assert_rows(spark.table("gold.dim_current_location").select("county", "part"), [(None, "2024-09-01")])
+
+
+def test_a_repeated_member_stops_the_incremental_load_before_its_facts(spark, warehouse, export, feed):
+    incremental.load_incrementally(warehouse, export, changes(spark))
+    cars = PartedTable(warehouse, "gold.dim_current_car")
+    cars.add("copy", cars.read())
+    with pytest.raises(QualityError, match="lacks or repeats"):
+        incremental.load_incrementally(warehouse, export, feed)
+    assert_rows(spark.table(incremental.FACT).select("dol_vehicle_id", "change_id"), [("1", None), ("2", None)])
+
+
+def test_the_fleet_is_salted_only_for_the_dimension_that_has_a_heavy_key(spark, warehouse, export, monkeypatch):
+    monkeypatch.setattr(incremental, "heavy_values", partial(heavy_values, heavy_rows=1))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        fleet = incremental.load_incrementally(warehouse, export, changes(spark))
+        (salted,) = re.findall(r"SortMergeJoin .*_salt.*", executed_plan(fleet))
+    assert "location_key" in salted
+    assert_rows(fleet.select("dol_vehicle_id", "county", "make"), [("1", "North", "A"), ("2", "North", "B")])
+
+
 def test_late_rows_rewrite_no_stored_file_of_the_change_fact(spark, warehouse, feed):
     merges.backfill_change_fact(warehouse, feed.where("load_date = '2024-08-01'"))
     before = data_files(warehouse.root)

@@ -40,6 +40,14 @@ def test_failed_checks_show_the_offenders(spark):
         quality.expect_count(rows.count(), 5, "sample")
 
 
+def test_only_the_keys_that_facts_use_need_exactly_one_member(spark):
+    members = frame(spark, "key string", [(key,) for key in (None, None, "a", "b", "b", "unused", "unused")])
+    facts = frame(spark, "key string", [(key,) for key in (None, "a", "a", "b", "b", "c")])
+    quality.expect_one_member_each(facts.where("key is null or key = 'a'"), members, "key", "sample")
+    with pytest.raises(quality.QualityError, match=r"\[{'key': 'b', 'members': 2}, {'key': 'c', 'members': 0}\]"):
+        quality.expect_one_member_each(facts, members, "key", "sample")
+
+
 def test_broken_input_rules_are_counted(spark):
     rows = frame(spark, "id int, text string", [(1, "a"), (1, "a"), (2, ""), (2, None), (3, None)])
     assert_rows(
