Shuffle each input of registration_upsert once

Symptom: registration_upsert shuffled 513 MB for 65 MB of input (10 x sf0.1).
Evidence: Whole records moved twice, to pick the newest and again to reach their bucket: 204 + 202 MB for the export and 54 + 52 MB for the changes.
Fix: The table's bucket count now divides the shuffle that picks each vehicle's record, so that shuffle also places it; changes go straight to their buckets, and only busy vehicles are reduced first.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 663 -> 669 s, shuffle 5.14 -> 2.73 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.60 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 570 -> 453 MB; at 6 GB of input CPU 2762 -> 2164 s, shuffle 31.03 -> 16.36 GB, spill 0.00 -> 0.00 GB, read 9.14 -> 9.38 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 906 -> 872 MB; with hot keys, at 1 GB of input CPU 610 -> 600 s, shuffle 5.11 -> 2.72 GB, spill 0.00 -> 0.00 GB, read 1.52 -> 1.59 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 570 -> 453 MB.

@@ -23,6 +23,12 @@ def heavy_keys(rows: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROW
     return key.isin(heavy) if heavy else None
 
 
+def light_keys(rows: DataFrame, keys: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> Column:
+    """A condition that holds for all but the ``heavy_keys``."""
+    heavy = heavy_keys(rows, keys, heavy_rows)
+    return F.lit(True) if heavy is None else ~heavy
+
+
 def heavy_values(rows: DataFrame, columns: Sequence[str], heavy_rows: int = HEAVY_ROWS) -> DataFrame:
     """The heaviest values of several key columns, from one pass: a row for each, with null in the other columns."""
     counts = rows.groupingSets([[column] for column in columns], *columns).count()

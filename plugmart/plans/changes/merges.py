@@ -9,6 +9,7 @@ from plugmart.operators.dimensions import with_serial_keys
 from plugmart.operators.joins import join_on
 from plugmart.operators.latest import without_copies
 from plugmart.operators.quality import expect_unique
+from plugmart.operators.skew import light_keys
 from plugmart.parallel import together
 from plugmart.plans.changes.feed import (
     CHANGE_ORDER,
@@ -43,10 +44,11 @@ def upsert_registrations(warehouse: Warehouse, export: DataFrame, changes: DataF
     loads, _ = together(
         warehouse.spark,
         lambda: new_loads(changes, current.ledger),
-        lambda: current.start(starting_events(export, fields)),
+        lambda: current.start(starting_events(export, fields), grouped=True),
     )
-    events = change_events(changes.withColumn(PART, load_label()), [*fields, PART])
-    current.merge_each([load.label for load in loads], events)
+    if labels := [load.label for load in loads]:
+        events = change_events(changes.withColumn(PART, load_label()), [*fields, PART])
+        current.merge_each(labels, events, light_keys(events.where(F.col(PART).isin(labels)), [VEHICLE_ID]))
     return current.read().where(~F.col("deleted")).select(*RECORD_FIELDS, F.col("change_id").alias("last_change_id"))
 
 

@@ -3,7 +3,7 @@
 import zlib
 from collections import defaultdict
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,23 +72,33 @@ class KeyedTable:
         """Into how many buckets the table is cut at present."""
         return _buckets_of(_live(self.ledger.labels)[0])
 
-    def start(self, rows: DataFrame) -> None:
-        """Store the starting rows, one per key, unless the table has been started before."""
-        self._start(rows, sized_like=rows)
+    def start(self, rows: DataFrame, grouped: bool = False) -> None:
+        """Store the starting rows, one per key, unless the table has been started before.
+
+        ``grouped`` rows come straight from a shuffle by the keys. The buckets are then fitted to it, to spare another.
+        """
+        self._start(rows, sized_like=rows, grouped=grouped)
 
     def merge(self, label: str, rows: DataFrame) -> None:
         """Insert or update each key with its newest row, unless the table holds one at least as new."""
         self.merge_each([label], rows.withColumn(PART, F.lit(label)))
 
-    def merge_each(self, labels: Sequence[str], rows: DataFrame) -> None:
-        """Merge the rows of each new label in their column ``part``: one write, taking effect label by label."""
+    def merge_each(self, labels: Sequence[str], rows: DataFrame, light: Column | None = None) -> None:
+        """Merge the rows of each new label in their column ``part``: one write, taking effect label by label.
+
+        One shuffle reduces each key, however heavy, and a second takes it to its bucket. ``light`` is a condition,
+        never null, for the rows whose keys are known to have few rows. Those skip the first.
+        """
         new = [checked_label(label) for label in labels if label not in self.ledger]
         if not new:
             return
         self._start(rows.drop(PART).where(F.lit(False)), sized_like=rows)
         if len(_live(self.ledger.labels)) >= self.max_parts or self._buckets_needed() >= 2 * self.buckets:
             self.compact()
-        self._add(new, latest(rows.where(F.col(PART).isin(new)), [*self.keys, PART], self.order), self.buckets)
+        rows, newest = rows.where(F.col(PART).isin(new)), partial(latest, keys=[*self.keys, PART], order=self.order)
+        if light is not None:
+            rows = rows.where(light).union(newest(rows.where(~light))).repartition(self.buckets, *self.keys)
+        self._add(new, newest(rows), self.buckets)
 
     def read(self) -> DataFrame:
         """The newest row of every key, as of now: later merges do not alter what this frame holds."""
@@ -133,13 +143,18 @@ class KeyedTable:
         """Fold all parts into one snapshot, with more buckets if it has grown. Old parts stay for running readers."""
         self._add_snapshot(self.read(), max(self.buckets, self._buckets_needed()))
 
-    def _start(self, rows: DataFrame, sized_like: DataFrame) -> None:
+    def _start(self, rows: DataFrame, sized_like: DataFrame, grouped: bool = False) -> None:
         """An estimate can be far too high, so it gives no more buckets than a shuffle has tasks."""
         if not self.ledger.labels:
             self._schema = rows.schema.toNullable()
             rows.where(F.lit(False)).write.parquet(f"{self.path}/_layout/columns", mode="overwrite")
-            estimated = min(shuffle_tasks(self.spark), self._buckets_for(estimated_bytes(sized_like)))
-            self._add_snapshot(rows, max(cores(self.spark), estimated))
+            tasks = shuffle_tasks(self.spark)
+            buckets = max(cores(self.spark), min(tasks, self._buckets_for(estimated_bytes(sized_like))))
+            # A task that both groups and writes sorts its rows twice, so it must get no more than half as many.
+            if grouped and tasks >= 2 * buckets:
+                self._add_snapshot(rows, _divisor(tasks, at_least=2 * buckets), tasks)
+            else:
+                self._add_snapshot(rows, buckets)
 
     def _buckets_for(self, size: int) -> int:
         return min(size // self.bucket_bytes, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
@@ -189,13 +204,14 @@ class KeyedTable:
         self._registered.update([name, *labels])
         return name
 
-    def _add_snapshot(self, rows: DataFrame, buckets: int) -> None:
+    def _add_snapshot(self, rows: DataFrame, buckets: int, tasks: int | None = None) -> None:
         label = f"{_SNAPSHOT}{len(self.ledger.labels)}-{buckets}"
-        self._add([label], rows.withColumn(PART, F.lit(label)), buckets)
+        self._add([label], rows.withColumn(PART, F.lit(label)), buckets, tasks)
 
-    def _add(self, labels: list[str], rows: DataFrame, buckets: int) -> None:
+    def _add(self, labels: list[str], rows: DataFrame, buckets: int, tasks: int | None = None) -> None:
+        """The tasks may be a multiple of the buckets. Rows that are already hashed to as many are not moved."""
         bucket = F.pmod(F.hash(*self.keys), F.lit(buckets))
-        bucketed = rows.select(*self._schema.names, bucket, PART).repartition(buckets, *self.keys)
+        bucketed = rows.select(*self._schema.names, bucket, PART).repartition(tasks or buckets, *self.keys)
         bucketed.write.insertInto(self._catalog_name(buckets), overwrite=True)
         try:
             for label in labels:
@@ -228,6 +244,10 @@ def _buckets_of(snapshot: str) -> int:
     return int(snapshot.rpartition("-")[2])
 
 
+def _divisor(number: int, at_least: int) -> int:
+    return next(divisor for divisor in range(at_least, number + 1) if number % divisor == 0)
+
+
 def _any_of(conditions: list[Column]) -> Column:
     """Their disjunction as a shallow tree. For ``isin``, Parquet would read all pages from the least value on."""
     if len(conditions) < 2:

@@ -2,6 +2,7 @@
 
 import re
 from datetime import datetime
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -9,10 +10,21 @@ import pytest
 from plugmart import parallel, schemas
 from plugmart.cli import JOBS
 from plugmart.operators.latest import latest, without_copies
-from plugmart.plans.changes import history, restatements
+from plugmart.operators.skew import light_keys
+from plugmart.plans.changes import history, merges, restatements
 from plugmart.plans.layers import bronze, silver
 from plugmart.sources import exports, sheets, tables
-from tests.support import assert_rows, data_files, executed_plan, frame, settings
+from tests.support import (
+    assert_rows,
+    change,
+    changes,
+    data_files,
+    executed_plan,
+    frame,
+    recorded_plans,
+    registrations,
+    settings,
+)
 
 WHOLE_PLAN_TEXT = {"spark.sql.maxMetadataStringLength": "2000"}
 
@@ -43,6 +55,42 @@ def test_the_address_history_shuffles_each_input_once(spark, sample_dir):
     assert _shuffles(executed_plan(versions)) == 2
 
 
+@pytest.mark.parametrize("tasks_per_core", [1, 2, 6])
+def test_the_upsert_shuffles_each_input_once(spark, warehouse, tasks_per_core):
+    export = registrations(
+        spark,
+        *[{"dol_vehicle_id": str(number), "make": "old", "updated_at": "1"} for number in range(60)],
+        *[{"dol_vehicle_id": str(number), "make": "kept", "updated_at": "2"} for number in range(60)],
+        {"make": "nameless"},
+    )
+    feed = changes(
+        spark,
+        *[change(number, "2024-08-01", "2024-07-20", "update", str(number)) for number in range(30)],
+        change(30, "2024-08-01", "2024-07-21", "delete", "0"),
+        change(31, "2024-09-01", "2024-07-10", "update", "0", make="too late to revive"),
+        change(32, "2024-09-01", "2024-08-10", "update", None, make="nameless"),
+    )
+    tasks = str(tasks_per_core * parallel.cores(spark))
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.initialPartitionNum": tasks}):
+        with recorded_plans(spark) as plans:
+            current = merges.upsert_registrations(warehouse, export.union(export), feed.union(feed))
+    assert [_shuffles(plan) for plan in plans if "row_number" in plan] == [1, 1]
+    expected = [(str(number), None, number) for number in range(1, 30)]
+    expected += [(str(number), "kept", None) for number in range(30, 60)]
+    assert_rows(current.select("dol_vehicle_id", "make", "last_change_id"), expected)
+
+
+def test_the_upsert_reduces_a_busy_vehicle_before_it_is_shuffled(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(merges, "light_keys", partial(light_keys, heavy_rows=4))
+    vehicles = ["busy"] * 9 + ["quiet", "quiet", None]
+    rows = [change(number, "2024-08-01", "2024-07-20", "update", vehicle) for number, vehicle in enumerate(vehicles)]
+    with recorded_plans(spark) as plans:
+        current = merges.upsert_registrations(warehouse, registrations(spark), changes(spark, *rows, *rows))
+    assert _shuffles(plans[-1]) == 2
+    assert re.search("WindowGroupLimit .* 1, Partial", plans[-1].rpartition("- Exchange ")[2])
+    assert_rows(current.select("dol_vehicle_id", "last_change_id"), [("busy", 8), ("quiet", 10)])
+
+
 @pytest.mark.parametrize("outlets", [300, 1200])
 def test_a_task_restates_no_more_figures_when_there_are_more_outlets(spark, warehouse, monkeypatch, outlets):
     monkeypatch.setattr(parallel, "_GROUPED_ROWS_PER_TASK", 200, raising=False)
