Bucket the table of sales_restatement_merge by series

Symptom: sales_restatement_merge shuffled 102 MB for 5 MB of input (10 x sf0.1).
Evidence: The month helped choose the bucket, so 48,000 sheet series moved as 2.7 million rows (37 MB), and the files' figures moved twice (24 + 14 MB).
Fix: Outlet, make and model now choose the bucket, with buckets counted from the sheets' cells; series move before they are split into months, and only busy outlets' figures are reduced in a shuffle of their own. Tables that are already stored keep their layout.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 736 -> 645 s, shuffle 1.34 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.14 GB, longest task 27 -> 18 s, peak JVM execution memory of a task 436 -> 134 MB; at 6 GB of input CPU 2470 -> 1730 s, shuffle 8.24 -> 2.30 GB, spill 5.81 -> 0.00 GB, read 1.24 -> 0.85 GB, longest task 60 -> 15 s, peak JVM execution memory of a task 839 -> 415 MB; with hot keys, at 1 GB of input CPU 605 -> 747 s, shuffle 1.18 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.15 GB, longest task 13 -> 22 s, peak JVM execution memory of a task 336 -> 107 MB.

@@ -11,6 +11,7 @@ from plugmart.functions.months import sheet_label
 from plugmart.functions.text import empty_to_null, to_int
 from plugmart.operators.joins import lookup
 from plugmart.operators.reshape import first_month, month_columns, monthly_series, series_rows
+from plugmart.operators.skew import HEAVY_ROWS, light_keys
 from plugmart.parallel import shuffle_tasks, tasks_for, together
 from plugmart.plans.layers import bronze, gold, silver
 from plugmart.schemas import MAKE_MODEL, SALES_SERIES
@@ -32,9 +33,11 @@ def _sheet_series(sales: DataFrame) -> DataFrame:
     return monthly_series(sales.withColumns({name: empty_to_null(name) for name in MAKE_MODEL}), SALES_SERIES)
 
 
-def _sheet_figures(sales: DataFrame) -> DataFrame:
+def _sheet_figures(sales: DataFrame, tasks: int) -> DataFrame:
+    """The sheets' sums. Series are dealt to the tasks while still whole, so their months stay put."""
     no_file = {"received_at": F.lit(None).cast("timestamp_ntz"), "file_id": F.lit(None).cast("long")}
-    return series_rows(_sheet_series(sales), first_month(sales)).dropna(subset="units").withColumns(no_file)
+    series = _sheet_series(sales).repartition(tasks, *SALES_SERIES)
+    return series_rows(series, first_month(sales)).dropna(subset="units").withColumns(no_file)
 
 
 def _file_figures(files: DataFrame, months: Iterable[date]) -> DataFrame:
@@ -55,13 +58,18 @@ def restate_sales(warehouse: Warehouse, sales: DataFrame, files: DataFrame) -> D
     For each outlet, model and month the newest file with a figure wins, in whatever order files are merged
     and however often. Empty cells erase nothing, and months that the sheets lack are not taken.
     """
-    table = KeyedTable(warehouse, MONTHLY_SALES, [*SALES_SERIES, "month"], _FILE_ORDER)
-    table.start(_sheet_figures(sales))
+    spark, months = warehouse.spark, month_columns(sales).values()
+    table = KeyedTable(warehouse, MONTHLY_SALES, [*SALES_SERIES, "month"], _FILE_ORDER, bucket_keys=SALES_SERIES)
+    if not table.ledger.labels:
+        buckets = tasks_for(spark, sales.count() * len(months))
+        table.start(_sheet_figures(sales, buckets), buckets=buckets)
     merged = PartedTable(warehouse, MERGED_FILES)
     new = files.join(merged.read(), "file_id", "left_anti") if merged.ledger.labels else files
     if not new.isEmpty():
         label = uuid.uuid4().hex
-        table.merge(label, _file_figures(new, month_columns(sales).values()))
+        # A file has at most one sum per model and month, so only an outlet with many files can have a heavy series.
+        light = light_keys(new, ["outlet_id"], HEAVY_ROWS // len(months))
+        table.merge(label, _file_figures(new, months), light, shuffle_tasks(spark))
         merged.add(label, new.select("file_id"))
     return table.read().select(*SALES_SERIES, "month", "units", "file_id")
 

@@ -1,5 +1,6 @@
 """Upserts on plain Parquet: a bucketed table that holds the newest row of each key."""
 
+import math
 import zlib
 from collections import defaultdict
 from collections.abc import Sequence
@@ -35,6 +36,8 @@ class KeyedTable:
     and a few keys are found without reading the rest. Once ``max_parts`` have piled up, or the buckets have grown
     to twice ``bucket_bytes``, they are folded into a new snapshot with as many buckets as its size needs.
     In SQL, the table is a view of the winners for which ``shown`` holds.
+
+    ``bucket_keys`` are those of the keys that choose a row's bucket, by default all. A stored table keeps its own.
     """
 
     def __init__(
@@ -46,6 +49,7 @@ class KeyedTable:
         shown: str = "true",
         max_parts: int = 32,
         bucket_bytes: int = BUCKET_BYTES,
+        bucket_keys: Sequence[str] = (),
     ):
         self.warehouse = warehouse
         self.spark = warehouse.spark
@@ -58,6 +62,8 @@ class KeyedTable:
         self.path = warehouse.path(table)
         self.ledger = Ledger(self.spark, self.path)
         self._registered: set[str] = set()
+        named = folders.names_in(self.spark, f"{self.path}/_layout/bucket_keys") if self.ledger.labels else bucket_keys
+        self.bucket_keys = [key for key in self.keys if key in named] or self.keys
         if self.ledger.labels:
             self._schema = self.spark.read.parquet(f"{self.path}/_layout/columns").schema
             self._show()
@@ -72,22 +78,24 @@ class KeyedTable:
         """Into how many buckets the table is cut at present."""
         return _buckets_of(_live(self.ledger.labels)[0])
 
-    def start(self, rows: DataFrame, grouped: bool = False) -> None:
+    def start(self, rows: DataFrame, grouped: bool = False, buckets: int | None = None) -> None:
         """Store the starting rows, one per key, unless the table has been started before.
 
         ``grouped`` rows come straight from a shuffle by the keys. The buckets are then fitted to it, to spare another.
+        Rows that the caller has hashed to some tasks by the bucket keys stay put if the table gets as many ``buckets``.
         """
-        self._start(rows, sized_like=rows, grouped=grouped)
+        self._start(rows, sized_like=rows, grouped=grouped, buckets=buckets)
 
-    def merge(self, label: str, rows: DataFrame) -> None:
+    def merge(self, label: str, rows: DataFrame, light: Column | None = None, tasks: int = 1) -> None:
         """Insert or update each key with its newest row, unless the table holds one at least as new."""
-        self.merge_each([label], rows.withColumn(PART, F.lit(label)))
+        self.merge_each([label], rows.withColumn(PART, F.lit(label)), light, tasks)
 
-    def merge_each(self, labels: Sequence[str], rows: DataFrame, light: Column | None = None) -> None:
+    def merge_each(self, labels: Sequence[str], rows: DataFrame, light: Column | None = None, tasks: int = 1) -> None:
         """Merge the rows of each new label in their column ``part``: one write, taking effect label by label.
 
         One shuffle reduces each key, however heavy, and a second takes it to its bucket. ``light`` is a condition,
         never null, for the rows whose keys are known to have few rows. Those skip the first.
+        Each bucket is written by one task, or by as many as it takes to have ``tasks`` in all.
         """
         new = [checked_label(label) for label in labels if label not in self.ledger]
         if not new:
@@ -96,9 +104,10 @@ class KeyedTable:
         if len(_live(self.ledger.labels)) >= self.max_parts or self._buckets_needed() >= 2 * self.buckets:
             self.compact()
         rows, newest = rows.where(F.col(PART).isin(new)), partial(latest, keys=[*self.keys, PART], order=self.order)
+        tasks = self.buckets * math.ceil(tasks / self.buckets)
         if light is not None:
-            rows = rows.where(light).union(newest(rows.where(~light))).repartition(self.buckets, *self.keys)
-        self._add(new, newest(rows), self.buckets)
+            rows = rows.where(light).union(newest(rows.where(~light))).repartition(tasks, *self.bucket_keys)
+        self._add(new, newest(rows), self.buckets, tasks)
 
     def read(self) -> DataFrame:
         """The newest row of every key, as of now: later merges do not alter what this frame holds."""
@@ -143,21 +152,27 @@ class KeyedTable:
         """Fold all parts into one snapshot, with more buckets if it has grown. Old parts stay for running readers."""
         self._add_snapshot(self.read(), max(self.buckets, self._buckets_needed()))
 
-    def _start(self, rows: DataFrame, sized_like: DataFrame, grouped: bool = False) -> None:
+    def _start(self, rows: DataFrame, sized_like: DataFrame, grouped: bool = False, buckets: int | None = None) -> None:
         """An estimate can be far too high, so it gives no more buckets than a shuffle has tasks."""
         if not self.ledger.labels:
             self._schema = rows.schema.toNullable()
             rows.where(F.lit(False)).write.parquet(f"{self.path}/_layout/columns", mode="overwrite")
+            for key in self.bucket_keys:
+                folders.create_marker(self.spark, f"{self.path}/_layout/bucket_keys/{key}")
             tasks = shuffle_tasks(self.spark)
-            buckets = max(cores(self.spark), min(tasks, self._buckets_for(estimated_bytes(sized_like))))
+            estimated = min(tasks, self._buckets_for(estimated_bytes(sized_like)))
+            buckets = min(buckets, self._most_buckets()) if buckets else max(cores(self.spark), estimated)
             # A task that both groups and writes sorts its rows twice, so it must get no more than half as many.
             if grouped and tasks >= 2 * buckets:
                 self._add_snapshot(rows, _divisor(tasks, at_least=2 * buckets), tasks)
             else:
                 self._add_snapshot(rows, buckets)
 
+    def _most_buckets(self) -> int:
+        return int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+
     def _buckets_for(self, size: int) -> int:
-        return min(size // self.bucket_bytes, int(self.spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+        return min(size // self.bucket_bytes, self._most_buckets())
 
     def _buckets_needed(self) -> int:
         live = _live(self.ledger.labels)
@@ -169,7 +184,7 @@ class KeyedTable:
 
     def _of_keys(self, labels: Sequence[str], wanted: DataFrame) -> DataFrame:
         wanted = wanted.select(*self.keys).dropna()
-        named = wanted.select(F.hash(*self.keys), self.keys[0]).take(_MOST_NAMED_KEYS + 1)
+        named = wanted.select(F.hash(*self.bucket_keys), self.keys[0]).take(_MOST_NAMED_KEYS + 1)
         rows = self._parts(labels, named if len(named) <= _MOST_NAMED_KEYS else None)
         return rows.join(wanted.distinct(), self.keys, "left_semi")
 
@@ -193,10 +208,10 @@ class KeyedTable:
         # Spark asks the catalog for the parts only when a query runs, so two folders must never share this name.
         name = f"{self.table}_parts_{zlib.crc32(self.path.encode()):08x}_{buckets}"
         if name not in self._registered:
-            keys = ", ".join(self.keys)
+            keys, bucket_keys = ", ".join(self.keys), ", ".join(self.bucket_keys)
             layout = (
                 f"OPTIONS (partitionOverwriteMode 'dynamic', 'parquet.page.row.count.limit' '{_PAGE_ROWS}')"
-                f" PARTITIONED BY ({PART}) CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS"
+                f" PARTITIONED BY ({PART}) CLUSTERED BY ({bucket_keys}) SORTED BY ({keys}) INTO {buckets} BUCKETS"
             )
             schema = self._schema.toNullable().add(_BUCKET, "integer").add(PART, "string")
             self.warehouse.register(self.table, schema, layout, name)
@@ -210,8 +225,8 @@ class KeyedTable:
 
     def _add(self, labels: list[str], rows: DataFrame, buckets: int, tasks: int | None = None) -> None:
         """The tasks may be a multiple of the buckets. Rows that are already hashed to as many are not moved."""
-        bucket = F.pmod(F.hash(*self.keys), F.lit(buckets))
-        bucketed = rows.select(*self._schema.names, bucket, PART).repartition(tasks or buckets, *self.keys)
+        bucket = F.pmod(F.hash(*self.bucket_keys), F.lit(buckets))
+        bucketed = rows.select(*self._schema.names, bucket, PART).repartition(tasks or buckets, *self.bucket_keys)
         bucketed.write.insertInto(self._catalog_name(buckets), overwrite=True)
         try:
             for label in labels:

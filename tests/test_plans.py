@@ -1,7 +1,7 @@
 """The shapes of the plans that large inputs depend on: few shuffles, pruned scans, and work in the right place."""
 
 import re
-from datetime import datetime
+from datetime import date, datetime
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -91,6 +91,27 @@ def test_the_upsert_reduces_a_busy_vehicle_before_it_is_shuffled(spark, warehous
     assert_rows(current.select("dol_vehicle_id", "last_change_id"), [("busy", 8), ("quiet", 10)])
 
 
+@pytest.mark.parametrize("heavy_rows, by_month", [(20_000, 0), (4, 1)], ids=["even", "busy outlet"])
+def test_restated_figures_are_shuffled_by_month_only_for_busy_outlets(
+    spark, warehouse, monkeypatch, heavy_rows, by_month
+):
+    monkeypatch.setattr(restatements, "HEAVY_ROWS", heavy_rows, raising=False)
+    lines = [(1, "Alba", None, "1", "2"), (1, "Alba", "", "1", "x"), (2, None, None, None, "3"), (3, "", "", "", None)]
+    sales = frame(spark, "outlet_id long, make string, model string, janv_12 string, feb_2012 string", lines)
+    head = "Make,Model,Logo,janv-12,Feb 2012\n"
+    sent = [(1, f"{head}Alba,,,,9"), (1, f"{head}Alba,,,,3\nAlba,,,,3"), (1, f"{head}Alba,,,,x"), (1, None)]
+    sent += [(2, f"{head},,,7,"), (3, "")]
+    files = [(number, outlet, datetime(2020, 1, 1), body) for number, (outlet, body) in enumerate(sent)]
+    with recorded_plans(spark) as plans:
+        restated = restatements.restate_sales(warehouse, sales, frame(spark, schemas.SALES_FILES, files))
+    shuffled = re.findall(r"Exchange hashpartitioning\(.*month#.*\n(.*)", "\n".join(plans))
+    assert [bool(re.search("WindowGroupLimit .* 1, Partial", step)) for step in shuffled] == [True] * by_month
+    assert _shuffles(executed_plan(restated)) == 0
+    january, february = date(2012, 1, 1), date(2012, 2, 1)
+    expected = [(1, "Alba", None, january, 2, None), (1, "Alba", None, february, 6, 1)]
+    assert_rows(restated, expected + [(2, None, None, january, 7, 4), (2, None, None, february, 3, None)])
+
+
 @pytest.mark.parametrize("outlets", [300, 1200])
 def test_a_task_restates_no_more_figures_when_there_are_more_outlets(spark, warehouse, monkeypatch, outlets):
     monkeypatch.setattr(parallel, "_GROUPED_ROWS_PER_TASK", 200, raising=False)

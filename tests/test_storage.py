@@ -209,6 +209,24 @@ def test_stored_rows_of_a_keyed_table_are_not_shuffled(spark, warehouse):
         assert "Exchange" not in executed_plan(table.read()) + executed_plan(table.effects(["one"]))
 
 
+@pytest.mark.parametrize("first, later", [([], ["key"]), (["key"], [])])
+def test_a_stored_table_keeps_the_bucket_keys_that_it_was_started_with(spark, warehouse, monkeypatch, first, later):
+    def opened(bucket_keys):
+        return KeyedTable(warehouse, "silver.sample", ["key", "value"], ["version"], bucket_keys=bucket_keys)
+
+    def rows(version):
+        return [(key, version, value) for key in ("a", "b", "c", None) for value in ("x", "y", "z", None)]
+
+    create_marker = folders.create_marker
+    if not first:
+        # A table may also lack any note of its bucket keys.
+        monkeypatch.setattr(folders, "create_marker", lambda _, path: "/_layout/" in path or create_marker(spark, path))
+    opened(first).start(_versions(spark, *rows(1)))
+    opened(later).merge("two", _versions(spark, *rows(2)))
+    assert_rows(opened(later).read(), rows(2))
+    assert_rows(opened(later).rows_for(_versions(spark, ("b", 0, "y"))).select("version"), [(2,)])
+
+
 def test_csv_export_reads_back_exactly(spark, warehouse):
     rng = random.Random(1)
     names = [
